@@ -41,11 +41,16 @@ class ModelUnavailable(LookupError):
 
 @dataclass(frozen=True)
 class Model:
-    """A loaded version."""
+    """A network and the id of its version."""
 
     model_id: str
     network: Network
 
+    @classmethod
+    def new(cls, network: Network) -> "Model":
+        """A network under an id that was never used."""
+        return cls(uuid4().hex, network)
+
 
 @dataclass(frozen=True)
 class Registry:
@@ -157,19 +162,19 @@ class ModelStore:
     def save(
         self,
         model_name: str,
-        network: Network,
+        model: Model,
         scaler: Scaler,
         *,
         parent_id: str | None = None,
         data_rows: int | None = None,
         test_mse: float | None = None,
         at: datetime | None = None,
-    ) -> str:
-        """Store a network with the features it takes, register it, and return its new id.
+    ) -> None:
+        """Store a model with the names and ranges of the features it takes, then register it.
 
         It is registered `at` the given time, by default now or just after every other version.
         """
-        model_id = uuid4().hex
+        model_id, network = model.model_id, model.network
         at = at or self._next_time()
         layers = [{"kernel": list(kernel), "bias": bias} for kernel, bias in network.layers()]
         ranges = (scaler.features, scaler.lows, scaler.highs)

@@ -76,6 +76,11 @@ class History:
         """The history of games that have an id and a date and are unique within `keys`."""
         return cls._lay_out(games, tuple(keys), lambda rows: rows)
 
+    @property
+    def games(self) -> DataFrame:
+        """All games, with those of an ordinary team lying together."""
+        return self.apply(lambda part: part.games)
+
     def apply(self, step: Callable[[Part], DataFrame]) -> DataFrame:
         """The result of `step` for all teams."""
         return union_all(map(step, self.parts))

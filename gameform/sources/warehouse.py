@@ -1,6 +1,6 @@
 """The tables that the jobs keep, all in one folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gameform.models.registry import ModelStore
 from gameform.schema import ATTACK, DEFENCE, GAME_KEY, STATS, Columns, Family, mean_names
@@ -118,6 +118,10 @@ class Warehouse:
         """An empty warehouse in shared scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def read_features(self) -> dict[Family, DataFrame]:
+        """Both feature tables, by family."""
+        return {family: table.read() for family, table in self.features.items()}
+
     def progress(self, stream: str) -> str:
         """The folder in which a streaming job saves how far it has read."""
         return f"{self.folder}/progress/{stream}"

@@ -41,7 +41,8 @@ def finite(value: str) -> str:
 
 def nan_if_missing(value: str) -> str:
     """The value as a double, or NaN if it is null or not finite, so that it spoils any sum."""
-    return f"IF({is_finite(f'double({value})')}, double({value}), double('nan'))"
+    # Zero times an infinity is NaN.
+    return f"coalesce({value} * 0D + {value}, double('nan'))"
 
 
 def parse_number(text: str) -> str:

@@ -10,7 +10,7 @@ from gameform.jobs.training import train_next_version
 from gameform.models.registry import Registry
 from gameform.models.trainer import TrainingSettings
 from gameform.plans import forecasts, slates
-from gameform.plans.features import Features
+from gameform.plans.features import Features, forms_of_tables
 from gameform.plans.training_data import TrainingData
 from gameform.schema import FAMILIES, Family
 from gameform.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ def rolling_backtest(
     week's `cutoff`. Those versions go into `rehearsal`, which should not be the live warehouse.
     Returns the forecasts with the versions and the cutoff behind each.
     """
-    sides = slates.scaled_within_slates(slates.slate_sides(matchups, features))
+    sides = slates.scaled_within_slates(slates.slate_sides(matchups, forms_of_tables(features)))
     mondays = sorted(monday for (monday,) in sides.selectExpr(MONDAY).distinct().collect())
     if mondays:
         known = registry.versions.where(F.col("inserted_time") < _eve_of(mondays[0]))

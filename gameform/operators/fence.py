@@ -1,13 +1,14 @@
 """Outlier fences: Tukey's rule, drawn around the 5th and 95th percentiles."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from gameform.functions.numbers import TOLERANCE, array, double, doubles, snap_to_zero
-from gameform.operators.quantiles import PercentileSearch, exact_percentiles
+from gameform.operators.frames import with_evaluated
+from gameform.operators.quantiles import Histogram, PercentileSearch, exact_percentiles
 
 # The percentiles that span the usual values, and how many such spans a fence lies beyond them.
 FENCE_SHARES = (0.05, 0.95)
@@ -50,9 +51,9 @@ class FenceStep:
     removed: int
 
 
-def survives(steps: Sequence[FenceStep]) -> str:
-    """The condition that a row passes every step."""
-    return " AND ".join(step.fence.admits for step in steps) or "true"
+def inside_all(fences: Iterable[Fence]) -> str:
+    """The condition that a row lies inside every fence."""
+    return " AND ".join(fence.admits for fence in fences) or "true"
 
 
 def sequential_fence(
@@ -63,33 +64,33 @@ def sequential_fence(
     The columns must hold finite numbers, and `rows` should be a stored table. Percentiles are
     exact unless a `rank_error` is given; the row counts always are. No rows give no steps.
 
-    Taking one column at a time would cost several scans per column. Instead, every scan draws all
-    fences anew, each over the rows that the previous scan's earlier fences leave. Once no new
-    fence divides its rows differently from the one it replaces, all are the sequential ones. The
-    first is right from the start and each makes the next one right, so this always ends, and since
-    outliers barely move a percentile it does so within a few scans.
+    Taking one column at a time would cost several scans per column. Instead, every pass draws all
+    fences anew, each over the rows that the previous pass's earlier fences leave; for that it only
+    has to count the few rows they remove. Once no new fence divides its rows differently from the
+    one it replaces, all are the sequential ones. The first is right from the start and each makes
+    the next one right, so this always ends; as outliers barely move a percentile, it ends soon.
     """
+    search = PercentileSearch(columns, FENCE_SHARES, rank_error)
+    reached = everything = search.count(rows)
+    if not everything[0].total:
+        return []
     fences = [Fence(column) for column in columns]
-    search = PercentileSearch(len(columns) + 1, FENCE_SHARES, rank_error)
     while True:
-        *reached, survivors = search.scan(rows, _values_until_removed(fences))
-        if not reached[0].total:
-            return []
-        previous, fences = fences, [
-            Fence(column, *map(values.percentile, FENCE_SHARES)) if values.total else Fence(column)
-            for column, values in zip(columns, reached)
-        ]
-        moved = any(
-            values.may_separate(before, after)
-            for values, old, new in zip(reached, previous, fences)
-            for before, after in zip(old.limits, new.limits)
-        )
-        if search.settled and not moved:
-            counts = [values.total for values in (*reached, survivors)]
-            return [
-                FenceStep(fence, rows_in, rows_in - rows_out)
-                for fence, rows_in, rows_out in zip(fences, counts, counts[1:])
-            ]
+        previous, fences = fences, list(map(_fence_around, columns, reached))
+        if search.refine(reached):
+            everything = search.count(rows)
+        elif not any(map(_divides_differently, reached, previous, fences)):
+            break
+        reached = everything
+        if any(map(_divides_differently, everything, map(Fence, columns), fences)):
+            removed = search.count(_removed_rows(rows, fences), skipped="turn")
+            reached = list(map(Histogram.without, everything, removed))
+
+    survivors = reached[-1].count_between(*fences[-1].limits)
+    if survivors is None:
+        survivors = rows.where(inside_all(fences)).count()
+    counts = [*(values.total for values in reached), survivors]
+    return [FenceStep(each, n, n - left) for each, n, left in zip(fences, counts, counts[1:])]
 
 
 def outlying_values(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -112,8 +113,23 @@ def outlying_values(rows: DataFrame, ids: Sequence[str], columns: Sequence[str])
     )
 
 
-def _values_until_removed(fences: Sequence[Fence]) -> str:
-    """A row's values up to the first one outside its fence; a survivor has one more, a zero."""
-    stops = " ".join(f"WHEN NOT {each.admits} THEN {turn}" for turn, each in enumerate(fences, 1))
-    values = array([*(f"double({each.feature})" for each in fences), "0D"])
-    return f"slice({values}, 1, CASE {stops} ELSE {len(fences) + 1} END)"
+def _removed_rows(rows: DataFrame, fences: Sequence[Fence]) -> DataFrame:
+    """The rows outside a fence, with the `turn`, from 1, of the first such fence.
+
+    The limits come in as a column, not as constants, so that all passes share their compiled code.
+    """
+    lower, upper = map(doubles, zip(*(fence.limits for fence in fences)))
+    stops = " ".join(
+        f"WHEN {fence.feature} < _lower[{index}] OR {fence.feature} > _upper[{index}] THEN {index + 1}"
+        for index, fence in enumerate(fences)
+    )
+    limited = with_evaluated(rows, _lower=lower, _upper=upper)
+    return with_evaluated(limited, turn=f"CASE {stops} END").where("turn IS NOT NULL")
+
+
+def _fence_around(column: str, values: Histogram) -> Fence:
+    return Fence(column, *map(values.percentile, FENCE_SHARES)) if values.total else Fence(column)
+
+
+def _divides_differently(values: Histogram, one: Fence, other: Fence) -> bool:
+    return any(map(values.may_separate, one.limits, other.limits))

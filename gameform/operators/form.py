@@ -5,7 +5,7 @@ enter the sums as NaN, which spoils exactly the means they belong to, so no wind
 values per column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -49,26 +49,27 @@ def preceding_form(
     return series.looking_back(games, span, add_form)
 
 
-def prior_form(
-    games: DataFrame, series: Series, stats: Sequence[str], name: str, span: int = FORM_GAMES
+def prior_forms(
+    games: DataFrame, series: Series, forms: Mapping[str, Sequence[str]], span: int = FORM_GAMES
 ) -> DataFrame:
-    """Add the form over the last games dated strictly before each game; null unless complete.
+    """Add forms over the last games dated strictly before each game; each is null unless complete.
 
-    All games of one date share it, so no game sees its own day. `<name>_games` says how many
-    earlier games were found, up to `span`.
+    `forms` gives their names and statistics. All games of one date share them, so no game sees its
+    own day. `<name>_games` says how many earlier games were found, up to `span`.
     """
-
-    def add_form(rows: DataFrame) -> DataFrame:
-        summed = _window_sums(rows, series, stats, f"{span} PRECEDING AND 1 PRECEDING")
+    day = f"{series.day_window} ROWS UNBOUNDED PRECEDING"
+    all_stats = list(dict.fromkeys(stat for stats in forms.values() for stat in stats))
+    columns = []
+    for name, stats in forms.items():
         form = f"IF({_is_complete(stats, span)}, {_all_means(stats, span)}, NULL)"
-        day = f"{series.day_window} ROWS UNBOUNDED PRECEDING"
-        return summed.selectExpr(
-            *rows.columns,
-            f"first({form}) OVER ({day}) AS {name}",
-            f"first(_games) OVER ({day}) AS {name}_games",
-        )
+        columns.append(f"first({form}) OVER ({day}) AS {name}")
+        columns.append(f"first(_games) OVER ({day}) AS {name}_games")
 
-    return series.looking_back(games, span, add_form)
+    def add_forms(rows: DataFrame) -> DataFrame:
+        summed = _window_sums(rows, series, all_stats, f"{span} PRECEDING AND 1 PRECEDING")
+        return summed.selectExpr(*rows.columns, *columns)
+
+    return series.looking_back(games, span, add_forms)
 
 
 def form_on(
@@ -125,7 +126,7 @@ def _sum_of(stat: str) -> str:
 
 
 def _is_complete(stats: Sequence[str], span: int) -> str:
-    return " AND ".join([f"_games = {span}", *(is_finite(_sum_of(stat)) for stat in stats)])
+    return f"_games = {span} AND {is_finite(' + '.join(map(_sum_of, stats)))}"
 
 
 def _all_means(stats: Sequence[str], span: int) -> str:

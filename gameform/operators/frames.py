@@ -35,6 +35,16 @@ def with_evaluated(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan with too few splits out to all cores, ahead of work that is costly per row.
+
+    Well-compressed rows can fit one split and still keep a core busy for long. A table with enough
+    splits is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows of results, sent as Arrow so that reading it starts no Python task."""
     struct = StructType.fromDDL(schema)

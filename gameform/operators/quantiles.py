@@ -1,9 +1,9 @@
 """Exact percentiles of many columns at once, without sorting or gathering their values.
 
-Spark's own exact `percentile` holds all distinct values of a column in one task. Here each scan
+Spark's own exact `percentile` holds all distinct values of a column in one task. Here a scan
 counts the values per cell of a grid instead, an ordinary pre-aggregated `groupBy`. The counts show
 which cell holds a wanted rank, and the next scan lays a finer grid over that cell, until it holds
-one distinct value. Only cell counts are collected, and their number does not depend on the rows.
+one distinct value. Only cell counts are collected, and the grids bound their number.
 """
 
 import math
@@ -26,8 +26,9 @@ Interval = tuple[float, float]
 
 @dataclass(frozen=True)
 class Histogram:
-    """The non-empty cells of one column in ascending order: their sizes and extreme values."""
+    """One column's cells in ascending order: their numbers, sizes and the values they span."""
 
+    cells: np.ndarray
     sizes: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
@@ -37,6 +38,12 @@ class Histogram:
         """The number of values."""
         return int(self.sizes.sum())
 
+    def without(self, part: "Histogram") -> "Histogram":
+        """What is left after taking out some of the values, counted on the same grids."""
+        sizes = self.sizes.copy()
+        sizes[np.searchsorted(self.cells, part.cells)] -= part.sizes
+        return Histogram(*(each[sizes > 0] for each in (self.cells, sizes, self.lows, self.highs)))
+
     def cells_at(self, share: float) -> tuple[int, int, float]:
         """The cells of the two values around a percentile, and the weight of the upper one."""
         position = share * (self.total - 1)
@@ -52,6 +59,12 @@ class Histogram:
             return float(values[below])
         return float((1 - weight) * values[below] + weight * values[above])
 
+    def count_between(self, lower: float, upper: float) -> int | None:
+        """The number of values from `lower` to `upper`, or `None` if either falls within a cell."""
+        inside = (self.lows >= lower) & (self.highs <= upper)
+        outside = (self.highs < lower) | (self.lows > upper)
+        return int(self.sizes[inside].sum()) if (inside | outside).all() else None
+
     def may_separate(self, one: float, other: float) -> bool:
         """False if two thresholds are sure to divide the values in the same way."""
         low, high = sorted((one, other))
@@ -59,44 +72,64 @@ class Histogram:
 
 
 class PercentileSearch:
-    """Narrows down on some percentiles of each element of an array, scan by scan.
+    """The grids that narrow down on some percentiles of several columns.
 
-    With a `rank_error`, a percentile is settled once it is within that share of the ranks.
+    With a `rank_error`, a cell is fine enough once it holds no more than that share of the values.
     """
 
-    def __init__(self, width: int, shares: Sequence[float], rank_error: float = 0.0) -> None:
+    def __init__(self, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0):
+        self._values = array(f"double({column})" for column in columns)
         self._shares = shares
         self._rank_error = rank_error
-        self._grids: list[list[Interval]] = [[] for _ in range(width)]
-        self.settled = False
-
-    def scan(self, rows: DataFrame, values: str) -> list[Histogram]:
-        """Count the finite elements of the array `values`, and update `settled`.
+        self._grids: list[list[Interval]] = [[] for _ in columns]
 
-        The values may differ from one scan to the next; the search then follows them.
-        """
+    def count(self, rows: DataFrame, skipped: str = "0") -> list[Histogram]:
+        """Count each column's finite values, leaving out the first `skipped` columns of a row."""
         elements = (
-            rows.selectExpr(f"posexplode({values}) AS (place, value)")
-            .where(is_finite("value"))
-            .selectExpr("*", f"{self._cell()} AS cell")
+            rows.selectExpr(f"{skipped} AS skipped", f"posexplode({self._values}) AS (place, value)")
+            .where(f"place >= skipped AND {is_finite('value')}")
+            .selectExpr("place", f"{self._cell()} AS cell", "value")
         )
         cells = aggregate(
             elements, ["place", "cell"], "count(*) AS n", "min(value) AS low", "max(value) AS high"
         )
-        collected = cells.drop("cell").toArrow().sort_by("low")
-        place, *figures = (column.to_numpy() for column in collected.columns)
-        histograms = [
+        place, *figures = (each.to_numpy() for each in cells.toArrow().sort_by("cell").columns)
+        return [
             Histogram(*(figure[place == index] for figure in figures))
             for index in range(len(self._grids))
         ]
-        refined = [self._refine(index, histogram) for index, histogram in enumerate(histograms)]
-        self.settled = not any(refined)
-        return histograms
+
+    def refine(self, histograms: Sequence[Histogram]) -> bool:
+        """Lay a grid over each wanted cell that is too coarse. If none is, nothing changes."""
+        plans = [self._plan(*column) for column in zip(histograms, self._grids)]
+        if not any(added for _, added in plans):
+            return False
+        self._grids = [kept + added for kept, added in plans]
+        return True
+
+    def _plan(self, values: Histogram, grids: list[Interval]) -> tuple[list, list]:
+        """The grids of one column that still cover a wanted cell, and those it needs as well."""
+        if not values.total:
+            return grids, []
+        wanted = sorted({cell for share in self._shares for cell in values.cells_at(share)[:2]})
+        lows, highs = values.lows, values.highs
+        kept = [
+            (low, high)
+            for low, high in grids
+            if any(low <= highs[cell] and lows[cell] <= high for cell in wanted)
+        ]
+        added = [
+            (lows[cell], highs[cell])
+            for cell in wanted
+            if values.sizes[cell] > self._rank_error * values.total
+            and not math.isclose(lows[cell], highs[cell], rel_tol=SAME_VALUE, abs_tol=1e-300)
+        ]
+        return kept, added
 
     def _cell(self) -> str:
         """The cell of `value`. Each grid adds a step function, so cells are in value order."""
         steps = ["0L"]
-        for level in range(max(map(len, self._grids))):
+        for level in range(max(1, *map(len, self._grids))):
             grids = [each[level] if level < len(each) else (0, math.inf) for each in self._grids]
             # Halves keep the width of any interval of finite values finite.
             start = doubles(low / 2 for low, _ in grids)
@@ -105,35 +138,16 @@ class PercentileSearch:
             steps.append(f"floor(least(greatest({step}, -1D), {CELLS_PER_GRID + 1}D))")
         return " + ".join(steps)
 
-    def _refine(self, index: int, histogram: Histogram) -> bool:
-        """Add a grid over each wanted cell that is still too coarse; false if none is."""
-        if not histogram.total:
-            return False
-        wanted = {cell for share in self._shares for cell in histogram.cells_at(share)[:2]}
-        lows, highs = histogram.lows, histogram.highs
-        coarse = [
-            (lows[cell], highs[cell])
-            for cell in sorted(wanted)
-            if histogram.sizes[cell] > self._rank_error * histogram.total
-            and not math.isclose(lows[cell], highs[cell], rel_tol=SAME_VALUE, abs_tol=1e-300)
-        ]
-        in_use = [
-            (low, high)
-            for low, high in self._grids[index]
-            if any(low <= highs[cell] and lows[cell] <= high for cell in wanted)
-        ]
-        self._grids[index] = in_use + coarse
-        return bool(coarse)
-
 
 def exact_percentiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
 ) -> list[tuple[float, ...] | None]:
-    """The percentiles of each column or expression, or `None` for one without finite values.
+    """The percentiles of each column, or `None` for one without finite values.
 
     `rows` is scanned a few times, so it should be a stored table.
     """
-    search = PercentileSearch(len(columns), shares)
-    while not search.settled:
-        histograms = search.scan(rows, array(f"double({column})" for column in columns))
+    search = PercentileSearch(columns, shares)
+    histograms = search.count(rows)
+    while search.refine(histograms):
+        histograms = search.count(rows)
     return [tuple(map(each.percentile, shares)) if each.total else None for each in histograms]

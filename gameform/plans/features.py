@@ -1,47 +1,101 @@
-"""The two feature tables: form before a game, labelled with what then happened in it."""
+"""The two feature tables: form before a game, labelled with what then happened in it.
 
-from collections.abc import Mapping
+A frame of forms holds the same facts for looking games up. Beside `team` and `game_id` it has
+`sp_id`, the labels as `runs` and `runs_allowed`, and the means in two arrays, `attack` and
+`defence`. A family's label and array are null where the game has no feature row of that family.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from gameform.functions.dates import utc_date
-from gameform.functions.numbers import TOLERANCE, array, finite, unpack
+from gameform.functions.numbers import TOLERANCE, array, finite, is_finite, unpack
 from gameform.operators.dedup import first_per_key
-from gameform.operators.form import prior_form
-from gameform.operators.frames import aggregate
+from gameform.operators.form import prior_forms
+from gameform.operators.frames import aggregate, union_all, union_tagged
 from gameform.operators.history import IS_KEYED, History, Part
 from gameform.operators.known_form import known_form
-from gameform.schema import ATTACK, BATTING, DEFENCE, FORM_GAMES, GAME_KEY, PITCHING, Family
+from gameform.schema import ATTACK, BATTING, DEFENCE, FAMILIES, FORM_GAMES, GAME_KEY, Family
 
 # Both feature tables, stored or computed, by family.
 Features = Mapping[Family, DataFrame]
 
 
-def attack_rows(history: History) -> DataFrame:
-    """Each game's batting form from earlier dates, labelled with the runs it then scored."""
-    formed = history.apply(lambda part: prior_form(part.games, part.teams, BATTING, "form"))
-    return labelled(formed, ATTACK, *history.keys, "game_id", "game_date", "sp_id")
+def with_forms(history: History, families: Sequence[Family] = FAMILIES) -> DataFrame:
+    """Every game with each family's form from earlier dates, in a column named after the family.
+
+    A family that goes by starter has the starter's form if that is complete and otherwise the
+    team's, never a mix; `form_source` says which.
+    """
+
+    def add_forms(part: Part) -> DataFrame:
+        rows = prior_forms(part.games, part.teams, {each.name: each.stats for each in families})
+        for family in families:
+            if family.by_starter:
+                has_own = "sp_id IS NOT NULL AND own IS NOT NULL"
+                rows = prior_forms(rows, part.starters, {"own": family.stats}).selectExpr(
+                    f"* EXCEPT ({family.name}, own, own_games)",
+                    f"IF({has_own}, own, {family.name}) AS {family.name}",
+                    f"IF({has_own}, 'starter', 'team') AS form_source",
+                )
+        return rows
+
+    return history.apply(add_forms)
 
 
-def defence_rows(history: History) -> DataFrame:
-    """Each game's pitching form from earlier dates, labelled with the runs then allowed.
+def with_run_forms(loads: DataFrame) -> DataFrame:
+    """`with_forms` for a table of loads, with forms that hold only the mean of the runs.
 
-    The form is the starter's if that is complete and otherwise the team's, never a mix.
+    A game's runs count as missing if any statistic of their family is. So the same forms are
+    complete, but two columns go through the shuffle and the windows instead of thirty-two.
     """
-    formed = history.apply(lambda part: _with_pitching_form(part, part.games, "form"))
-    return labelled(formed, DEFENCE, *history.keys, "game_id", "game_date", "sp_id", "form_source")
+    plain = [replace(family, stats=(f"{family.name}_runs",)) for family in FAMILIES]
+    runs = (
+        f"IF({is_finite(' + '.join(('0D', *each.stats)))}, {each.target}, NULL) AS {each.name}_runs"
+        for each in FAMILIES
+    )
+    return with_forms(History.of_loads(loads.selectExpr("*", *runs)), plain)
 
 
 def feature_rows(history: History, family: Family) -> DataFrame:
     """The feature table of one family."""
-    return attack_rows(history) if family is ATTACK else defence_rows(history)
+    formed = with_forms(history, [family]).withColumnRenamed(family.name, "form")
+    return labelled(formed, family, *history.keys, *table_ids(family))
+
+
+def table_ids(family: Family) -> tuple[str, ...]:
+    """The columns of a feature table between the team and the means."""
+    return ("game_id", "game_date", "sp_id", *(["form_source"] if family.by_starter else []))
+
+
+def forms_of_games(formed: DataFrame, *kept: str) -> DataFrame:
+    """The frame of forms for the result of `with_forms`, with any other columns to be `kept`."""
+    columns = []
+    for family, label in zip(FAMILIES, ("runs", "runs_allowed")):
+        has_row = _has_row(family.name, label_of(family))
+        columns.append(f"IF({has_row}, {label_of(family)}, NULL) AS {label}")
+        columns.append(f"IF({has_row}, {family.name}, NULL) AS {family.name}")
+    return formed.selectExpr(*GAME_KEY, "sp_id", *columns, *kept)
+
+
+def forms_of_tables(features: Features) -> DataFrame:
+    """The frame of forms for both feature tables. A team-game has one row per table it is in."""
+    attack = features[ATTACK].selectExpr(
+        *GAME_KEY, "label AS runs", f"{array(ATTACK.means)} AS attack"
+    )
+    defence = features[DEFENCE].selectExpr(
+        *GAME_KEY, "sp_id", "label AS runs_allowed", f"{array(DEFENCE.means)} AS defence"
+    )
+    return union_all([attack, defence])
 
 
 def labelled(formed: DataFrame, family: Family, *ids: str) -> DataFrame:
     """The games that have a `form`, a starter and a label, as `ids`, the means and the label."""
     return (
         formed.selectExpr("*", f"{label_of(family)} AS label")
-        .where("form IS NOT NULL AND sp_id IS NOT NULL AND label IS NOT NULL")
+        .where(_has_row("form", "label"))
         .selectExpr(*ids, *unpack("form", family.means), "label")
     )
 
@@ -68,21 +122,45 @@ def side_by_side(features: Features) -> DataFrame:
     )
 
 
-def affected_history(games: DataFrame, changed: DataFrame) -> DataFrame:
-    """The games needed to redo every feature row that the `changed` games can affect.
+def affected_history(games: DataFrame, added: DataFrame) -> DataFrame:
+    """For each team and day `stored_on` with `added` games, the games needed to follow them up.
 
-    For each of their teams, `since` is the date of its earliest change. Its games from then on are
-    kept, and of the older ones only each starter's last few, which include the team's last few.
-    Feature rows dated before `since` must be discarded, as their own history is not here.
+    These are the games whose `load_day`, if they have one, is not later. `since` is the date of
+    the earliest addition. All games from then on are kept, and of the older ones only each
+    starter's last few, which include the team's last few.
     """
-    touched = games.join(aggregate(changed, ["team"], "min(game_date) AS since"), "team")
+    starts = aggregate(added, ["team", "stored_on"], "min(game_date) AS since")
+    known = games.join(starts, "team").where("load_day IS NULL OR load_day <= stored_on")
     lead_in = first_per_key(
-        touched.where("game_date < since"),
-        ["team", "sp_id"],
+        known.where("game_date < since"),
+        ["team", "stored_on", "sp_id"],
         "game_date DESC, game_id DESC",
         FORM_GAMES,
     )
-    return touched.where("game_date >= since").unionByName(lead_in)
+    return known.where("game_date >= since").unionByName(lead_in)
+
+
+def absent_rows(affected: DataFrame, stored: Features) -> DataFrame:
+    """From `affected_history`, each `family` and `form` that is not stored, on its first day."""
+    history = History.of_games(affected, ("team", "stored_on"))
+    offers = (
+        f"struct('{each.name}' AS family, {each.name} AS form, {label_of(each)} AS target)"
+        for each in FAMILIES
+    )
+    keys = union_tagged({each.name: stored[each].select(*GAME_KEY) for each in FAMILIES}, "family")
+    absent = (
+        with_forms(history)
+        .where("game_date >= since")
+        .selectExpr(
+            *history.keys,
+            *table_ids(DEFENCE),
+            *(family.target for family in FAMILIES),
+            f"inline({array(offers)})",
+        )
+        .where(_has_row("form", "target"))
+        .join(keys, keys.columns, "left_anti")
+    )
+    return first_per_key(absent, keys.columns, "stored_on")
 
 
 def differences(old: DataFrame, new: DataFrame, family: Family) -> DataFrame:
@@ -118,10 +196,6 @@ def attack_rows_as_loaded(history: History) -> DataFrame:
 def dropped_loads(loads: DataFrame) -> DataFrame:
     """Per family, every load that is not behind a feature row, with the first reason why."""
 
-    def add_forms(part: Part) -> DataFrame:
-        batted = prior_form(part.games, part.teams, BATTING, ATTACK.name)
-        return _with_pitching_form(part, batted, DEFENCE.name)
-
     def finding(family: Family) -> str:
         reason = f"""CASE WHEN NOT ({IS_KEYED}) THEN 'no_key'
                           WHEN earlier_games IS NULL THEN 'repeat'
@@ -131,8 +205,7 @@ def dropped_loads(loads: DataFrame) -> DataFrame:
                           WHEN lacks_{family.name} THEN 'missing_stat' END"""
         return f"struct('{family.name}' AS family, {reason} AS reason)"
 
-    games = History.of_loads(loads).apply(add_forms)
-    outcomes = games.selectExpr(
+    outcomes = with_run_forms(loads).selectExpr(
         "row_id",
         "attack_games AS earlier_games",
         "attack IS NULL AS lacks_attack",
@@ -140,17 +213,11 @@ def dropped_loads(loads: DataFrame) -> DataFrame:
     )
     return (
         loads.join(outcomes, "row_id", "left")
-        .selectExpr("row_id", *GAME_KEY, f"inline({array(map(finding, (ATTACK, DEFENCE)))})")
+        .selectExpr("row_id", *GAME_KEY, f"inline({array(map(finding, FAMILIES))})")
         .where("reason IS NOT NULL")
         .select("family", "row_id", *GAME_KEY, "reason")
     )
 
 
-def _with_pitching_form(part: Part, games: DataFrame, name: str) -> DataFrame:
-    by_team = prior_form(games, part.teams, PITCHING, "team_form")
-    own_form = "sp_id IS NOT NULL AND starter_form IS NOT NULL"
-    return prior_form(by_team, part.starters, PITCHING, "starter_form").selectExpr(
-        *games.columns,
-        f"IF({own_form}, 'starter', 'team') AS form_source",
-        f"IF({own_form}, starter_form, team_form) AS {name}",
-    )
+def _has_row(form: str, label: str) -> str:
+    return f"{form} IS NOT NULL AND sp_id IS NOT NULL AND {label} IS NOT NULL"

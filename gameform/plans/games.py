@@ -83,18 +83,23 @@ def current_form(games: DataFrame) -> DataFrame:
     )
 
 
-def paired_sides(games: DataFrame) -> DataFrame:
-    """Games with exactly one home and one away row, as one row with the actual margin."""
-    record = "struct(team, game_date, sp_id, runs, runs_p)"
+def opponents(games: DataFrame, *fields: str) -> DataFrame:
+    """The games with exactly one home and one away row, whose `fields` become two structs."""
+    record = f"struct({', '.join(fields)})"
     pairs = aggregate(
         games,
         ["game_id"],
         *(f"count_if(side = '{side}') AS {side}_rows" for side in SIDES),
         *(f"any_value(IF(side = '{side}', {record}, NULL), true) AS {side}" for side in SIDES),
     )
+    return pairs.where("home_rows = 1 AND away_rows = 1").select("game_id", *SIDES)
+
+
+def paired_sides(games: DataFrame) -> DataFrame:
+    """Both sides of each game as one row, with the actual margin and whether the two agree."""
     own_columns = {"sp_id": "sp_id", "runs": "runs", "runs_p": "runs_allowed"}
     agree = "home.game_date = away.game_date AND home.runs = away.runs_p AND away.runs = home.runs_p"
-    return pairs.where("home_rows = 1 AND away_rows = 1").selectExpr(
+    return opponents(games, "team", "game_date", *own_columns).selectExpr(
         "game_id",
         "home.game_date",
         *(f"{side}.team AS {side}" for side in SIDES),

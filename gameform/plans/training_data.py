@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from gameform.functions.dates import Day, date_literal
 from gameform.functions.numbers import TOLERANCE, array, double, snap_to_zero
 from gameform.models.linear import RowSummary, linear_model, summarise_rows
-from gameform.operators.fence import FenceStep, sequential_fence, survives
+from gameform.operators.fence import FenceStep, inside_all, sequential_fence
 from gameform.operators.frames import small_frame
 from gameform.operators.sampling import BATCH_SIZE, TEST_SHARE, with_split
 from gameform.operators.scaling import Scaler
@@ -49,7 +49,7 @@ class TrainingData:
     @property
     def cleaned(self) -> DataFrame:
         """The history without outliers, unscaled."""
-        return self.history.where(survives(self.fence))
+        return self.history.where(inside_all(step.fence for step in self.fence))
 
     @property
     def size(self) -> int:

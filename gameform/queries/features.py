@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameform.jobs.cycle import run_daily
-from gameform.jobs.features import build_features, extend_features, refresh_features
-from gameform.jobs.games import apply_corrections, seed_games
+from gameform.jobs.features import build_features, refresh_features, seed_features
+from gameform.jobs.games import apply_corrections
 from gameform.plans import date_aligned
 from gameform.plans import features as plans
 from gameform.queries.inputs import history_in
@@ -75,6 +75,5 @@ def _stored_features(spark: SparkSession, data_dir: str, family: Family) -> Data
 
 def _seeded_warehouse(feeds: Feeds) -> Warehouse:
     warehouse = Warehouse.temporary(feeds.spark)
-    seed_games(warehouse.games, feeds.read(BOX_SCORE))
-    extend_features(warehouse)
+    seed_features(warehouse, feeds.read(BOX_SCORE))
     return warehouse

@@ -9,7 +9,7 @@ from gameform.functions.dates import ALL_DATES, DateRange
 from gameform.models.registry import Registry
 from gameform.operators.frames import union_tagged
 from gameform.operators.history import History
-from gameform.plans.features import Features, feature_rows
+from gameform.plans.features import Features, feature_rows, forms_of_games, with_forms
 from gameform.plans.schedule import matchups
 from gameform.plans.training_data import TrainingData
 from gameform.schema import FAMILIES, Family
@@ -28,6 +28,11 @@ def features_in(spark: SparkSession, data_dir: str) -> Features:
     return {family: feature_rows(history, family) for family in FAMILIES}
 
 
+def forms_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both families' forms for every game, from one pass over the box-score table."""
+    return forms_of_games(with_forms(history_in(spark, data_dir)))
+
+
 def matchups_in(spark: SparkSession, data_dir: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """The finished regular-season games of some dates, with their teams."""
     feeds = Feeds(spark, data_dir)

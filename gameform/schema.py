@@ -40,13 +40,17 @@ def mean_names(stats: tuple[str, ...]) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Family:
-    """One of the two prediction problems: which statistics feed which model, to predict what."""
+    """One of the two prediction problems: which statistics feed which model, to predict what.
+
+    With `by_starter`, the starting pitcher's form is preferred to the team's.
+    """
 
     name: str
     model_name: str
     stats: tuple[str, ...]
     target: str
     prediction: str
+    by_starter: bool = False
 
     @property
     def means(self) -> tuple[str, ...]:
@@ -69,6 +73,6 @@ class Family:
         return f"{self.target}_avg"
 
 
-ATTACK = Family("attack", "att", BATTING, target="runs", prediction="pred_score")
-DEFENCE = Family("defence", "def", PITCHING, target="runs_p", prediction="pred_loss")
+ATTACK = Family("attack", "att", BATTING, "runs", "pred_score")
+DEFENCE = Family("defence", "def", PITCHING, "runs_p", "pred_loss", by_starter=True)
 FAMILIES = (ATTACK, DEFENCE)

@@ -4,15 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameform.operators.frames import spread
 from gameform.schema import RATES, STATS, Columns, ddl
 
 
 @dataclass(frozen=True)
 class Feed:
-    """An input table: the name of its file or folder, and its columns."""
+    """An input table: the name of its file or folder, and its columns.
+
+    A feed whose rows are costly to process names a unique column to be `spread_by`.
+    """
 
     name: str
     columns: Columns
+    spread_by: str | None = None
 
 
 # The statistics of the old text export, in its column order.
@@ -43,6 +48,7 @@ FETCHES = Feed(
         "fetched_at": "timestamp",
         "doc": "string",
     },
+    spread_by="fetch_id",
 )
 BOX_SCORE = Feed(
     "box_score",
@@ -93,8 +99,8 @@ class Feeds:
 
     def read(self, feed: Feed) -> DataFrame:
         """All rows of a feed."""
-        reader = self.spark.read.format(self.format).schema(ddl(feed.columns))
-        return reader.load(self.path(feed))
+        rows = self.spark.read.format(self.format).schema(ddl(feed.columns)).load(self.path(feed))
+        return spread(rows, feed.spread_by) if feed.spread_by else rows
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of the files that land in it, oldest first."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameform.models.registry import ModelStore
-from gameform.schema import ATTACK, DEFENCE, GAME_KEY, STATS, Columns, Family, mean_names
+from gameform.schema import FAMILIES, GAME_KEY, STATS, Columns, Family, mean_names
 from gameform.sources.feeds import BOX_SCORE, FETCHES
 from gameform.sources.scratch import scratch_folder
 from gameform.sources.table import Table
@@ -80,7 +80,7 @@ def _feature_columns(family: Family) -> Columns:
         "game_id": "bigint",
         "game_date": "date",
         "sp_id": "bigint",
-        **({"form_source": "string"} if family is DEFENCE else {}),
+        **({"form_source": "string"} if family.by_starter else {}),
         **_doubles(*family.measures),
         "stored_on": "date",
     }
@@ -104,7 +104,7 @@ class Warehouse:
         self.games = self._table("games", GAMES, *GAME_KEY)
         self.features = {
             family: self._table(f"{family.name}_features", _feature_columns(family), *GAME_KEY)
-            for family in (ATTACK, DEFENCE)
+            for family in FAMILIES
         }
         self.current_form = self._table("current_form", CURRENT_FORM, "team")
 

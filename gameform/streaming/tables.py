@@ -13,8 +13,8 @@ from gameform.jobs.features import add_updates_by_day
 from gameform.jobs.forecasting import forecast_games
 from gameform.jobs.games import from_feed
 from gameform.models.registry import Registry
+from gameform.operators.frames import spread
 from gameform.operators.history import first_loads
-from gameform.plans.features import Features
 from gameform.plans.games import current_form
 from gameform.plans.schedule import matchups
 from gameform.sources.feeds import BOX_SCORE
@@ -25,36 +25,40 @@ def stream_archive(warehouse: Warehouse, fetches: DataFrame, schedule: DataFrame
     """Archive a stream of fetches under the home teams that the static schedule lists."""
 
     def archive(batch: DataFrame, token: str) -> None:
-        archive_documents(warehouse, schedule, batch, token=token)
+        archive_documents(warehouse, schedule, spread(batch, "fetch_id"), token=token)
 
     _drain(fetches, warehouse.progress("archive"), archive)
 
 
 def stream_live_sides(warehouse: Warehouse, fetches: DataFrame) -> None:
     """Follow in-play, final and corrected box scores, keeping each game's newest two rows."""
-    _drain(
-        fetches, warehouse.progress("live_sides"), lambda batch, _: update_live_sides(warehouse, batch)
-    )
+
+    def update(batch: DataFrame, _: str) -> None:
+        update_live_sides(warehouse, spread(batch, "fetch_id"))
+
+    _drain(fetches, warehouse.progress("live_sides"), update)
 
 
 def stream_features(warehouse: Warehouse, updates: DataFrame) -> None:
     """Extend the game and feature tables from updates that land in order of their load day."""
-    _drain(
-        updates, warehouse.progress("features"), lambda batch, _: add_updates_by_day(warehouse, batch)
-    )
+
+    def extend(batch: DataFrame, _: str) -> None:
+        add_updates_by_day(warehouse, batch)
+
+    _drain(updates, warehouse.progress("features"), extend)
 
 
 def stream_forecasts(
     warehouse: Warehouse,
     listings: DataFrame,
     fetches: DataFrame,
-    features: Features,
+    forms: DataFrame,
     registry: Registry,
 ) -> None:
     """Forecast a stream of listings. Those of one date must land together, to be scaled together."""
 
     def forecast(batch: DataFrame, _: str) -> None:
-        forecast_games(warehouse.forecasts, matchups(batch, fetches), features, registry)
+        forecast_games(warehouse.forecasts, matchups(batch, fetches), forms, registry)
 
     _drain(listings, warehouse.progress("forecasts"), forecast)
 

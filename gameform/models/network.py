@@ -35,14 +35,17 @@ class Network:
             kernel[:] = random.uniform(-limit, limit, kernel.shape)
         return network
 
-    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each layer's kernel, with one row per input, and its bias, as views of `weights`."""
-        layers, start = [], 0
+    def blocks(self) -> list[np.ndarray]:
+        """Each layer as a view of `weights`: one row per input, then the bias."""
+        blocks, start = [], 0
         for inputs, units in pairwise(self.widths):
-            block = self.weights[start : start + (inputs + 1) * units].reshape(inputs + 1, units)
-            layers.append((block[:-1], block[-1]))
-            start += block.size
-        return layers
+            blocks.append(self.weights[start : start + (inputs + 1) * units].reshape(-1, units))
+            start += blocks[-1].size
+        return blocks
+
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's kernel and bias."""
+        return [(block[:-1], block[-1]) for block in self.blocks()]
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The output for each row of `inputs`, without dropout."""
@@ -57,32 +60,6 @@ class Network:
             outputs[start : start + SCORING_ROWS] = signal @ last_kernel[:, 0] + last_bias[0]
         return outputs
 
-    def backpropagate(
-        self, inputs: np.ndarray, labels: np.ndarray, dropout: "Dropout", gradient: np.ndarray
-    ) -> float:
-        """Return a batch's mean squared error under dropout, and fill in its `gradient`."""
-        *hidden, (last_kernel, last_bias) = layers = self.layers()
-        signals, gates = [inputs], []
-        for kernel, bias in hidden:
-            signal = signals[-1] @ kernel
-            signal += bias
-            gate = (signal > 0).astype(signal.dtype)
-            gate *= dropout.mask(signal.shape)
-            signal *= gate
-            signals.append(signal)
-            gates.append(gate)
-        errors = signals[-1] @ last_kernel + last_bias - labels[:, None]
-
-        blame = errors * (2 / len(labels))
-        slopes = Network(self.widths, gradient).layers()
-        for (kernel, _), (kernel_slope, bias_slope) in zip(layers[::-1], slopes[::-1]):
-            np.matmul(signals.pop().T, blame, out=kernel_slope)
-            blame.sum(axis=0, out=bias_slope)
-            if gates:
-                blame = blame @ kernel.T
-                blame *= gates.pop()
-        return float(np.vdot(errors, errors)) / len(labels)
-
 
 class Dropout:
     """Random masks that silence a share of the units and scale up the others to make up for it.
@@ -103,6 +80,42 @@ class Dropout:
         return self._draws[start : start + size].reshape(shape)
 
 
+class Backpropagation:
+    """The gradient of a network's mean squared error on batches of one size, under dropout.
+
+    Activations have one column per row of the batch and a last row of ones, so each layer takes
+    one matrix product forwards and two backwards, its bias included.
+    """
+
+    def __init__(self, network: Network, batch_size: int, dropout: Dropout) -> None:
+        self.gradient = np.empty_like(network.weights)
+        self._blocks = network.blocks()
+        self._slopes = Network(network.widths, self.gradient).blocks()
+        self._signals = [np.ones((len(block), batch_size), block.dtype) for block in self._blocks]
+        self._dropout = dropout
+
+    def run(self, inputs: np.ndarray, labels: np.ndarray) -> float:
+        """Fill in `gradient` for the network's present weights, and return the batch's error."""
+        blocks, signals = self._blocks, self._signals
+        signals[0][:-1] = inputs.T
+        gates = []
+        for block, (before, after) in zip(blocks, pairwise(signals)):
+            signal = np.matmul(block.T, before, out=after[:-1])
+            gate = (signal > 0).astype(signal.dtype)
+            gate *= self._dropout.mask(signal.shape)
+            signal *= gate
+            gates.append(gate)
+        errors = blocks[-1].T @ signals[-1] - labels
+
+        blame = errors * (2 / len(labels))
+        for layer in reversed(range(len(blocks))):
+            np.matmul(signals[layer], blame.T, out=self._slopes[layer])
+            if layer:
+                blame = blocks[layer][:-1] @ blame
+                blame *= gates[layer - 1]
+        return float(np.vdot(errors, errors)) / len(labels)
+
+
 class Adam:
     """The Adam optimiser. `moments` holds the decayed sums of gradients and of their squares."""
 

@@ -1,14 +1,14 @@
 """Outlier fences: Tukey's rule, drawn around the 5th and 95th percentiles."""
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from gameform.functions.numbers import TOLERANCE, array, double, doubles, snap_to_zero
 from gameform.operators.frames import with_evaluated
-from gameform.operators.quantiles import Histogram, PercentileSearch, exact_percentiles
+from gameform.operators.quantiles import Distribution, Histogram
 
 # The percentiles that span the usual values, and how many such spans a fence lies beyond them.
 FENCE_SHARES = (0.05, 0.95)
@@ -23,6 +23,11 @@ class Fence:
     lo: float = -math.inf
     hi: float = math.inf
 
+    @classmethod
+    def between(cls, feature: str, percentiles: Sequence[float | None]) -> "Fence":
+        """The fence around two percentiles; unbounded if there were no values to take them from."""
+        return cls(feature) if None in percentiles else cls(feature, *percentiles)
+
     @property
     def bounds(self) -> tuple[float, float]:
         """The lower and the upper bound."""
@@ -51,14 +56,16 @@ class FenceStep:
     removed: int
 
 
-def inside_all(fences: Iterable[Fence]) -> str:
-    """The condition that a row lies inside every fence."""
-    return " AND ".join(fence.admits for fence in fences) or "true"
+@dataclass(frozen=True)
+class Fenced:
+    """The steps of a sequential fence, and the rows and their distribution before and after it."""
+
+    steps: list[FenceStep]
+    before: Distribution
+    after: Distribution
 
 
-def sequential_fence(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0
-) -> list[FenceStep]:
+def sequential_fence(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> Fenced:
     """Fence the columns in turn, each by its percentiles over the rows that are still left.
 
     The columns must hold finite numbers, and `rows` should be a stored table. Percentiles are
@@ -70,33 +77,30 @@ def sequential_fence(
     one it replaces, all are the sequential ones. The first is right from the start and each makes
     the next one right, so this always ends; as outliers barely move a percentile, it ends soon.
     """
-    search = PercentileSearch(columns, FENCE_SHARES, rank_error)
-    reached = everything = search.count(rows)
-    if not everything[0].total:
-        return []
-    fences = [Fence(column) for column in columns]
+    everything = Distribution.of(rows, columns)
+    fences = unbounded = [Fence(column) for column in columns]
     while True:
+        reached = left = everything.histograms
+        if any(map(_divides_differently, reached, unbounded, fences)):
+            earlier, removed = everything.count(_removed_rows(rows, fences), "place > stop", "true")
+            reached = list(map(Histogram.without, everything.histograms, earlier))
+            left = list(map(Histogram.without, everything.histograms, removed))
         previous, fences = fences, list(map(_fence_around, columns, reached))
-        if search.refine(reached):
-            everything = search.count(rows)
+        if finer := everything.finer(reached, FENCE_SHARES, rank_error):
+            everything = finer
         elif not any(map(_divides_differently, reached, previous, fences)):
             break
-        reached = everything
-        if any(map(_divides_differently, everything, map(Fence, columns), fences)):
-            removed = search.count(_removed_rows(rows, fences), skipped="turn")
-            reached = list(map(Histogram.without, everything, removed))
 
-    survivors = reached[-1].count_between(*fences[-1].limits)
-    if survivors is None:
-        survivors = rows.where(inside_all(fences)).count()
-    counts = [*(values.total for values in reached), survivors]
-    return [FenceStep(each, n, n - left) for each, n, left in zip(fences, counts, counts[1:])]
+    counts = [values.total for values in (*reached, left[0])]
+    steps = [FenceStep(each, n, n - out) for each, n, out in zip(fences, counts, counts[1:]) if n]
+    survivors = rows.where(" AND ".join(fence.admits for fence in fences))
+    return Fenced(steps, everything, replace(everything, rows=survivors, histograms=left))
 
 
 def outlying_values(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per value outside its column's fence, with every fence drawn over all the rows."""
-    found = exact_percentiles(rows, columns, FENCE_SHARES)
-    fences = [Fence(column, *(pair or ())) for column, pair in zip(columns, found)]
+    found = Distribution.of(rows, columns).percentiles(FENCE_SHARES)
+    fences = list(map(Fence.between, columns, found))
     lower, upper = (f"{doubles(side)}[place]" for side in zip(*(each.bounds for each in fences)))
     names = array(f"'{column}'" for column in columns)
     outside = array(f"IF({each.admits}, NULL, double({each.feature}))" for each in fences)
@@ -114,21 +118,21 @@ def outlying_values(rows: DataFrame, ids: Sequence[str], columns: Sequence[str])
 
 
 def _removed_rows(rows: DataFrame, fences: Sequence[Fence]) -> DataFrame:
-    """The rows outside a fence, with the `turn`, from 1, of the first such fence.
+    """The rows outside a fence, with `stop`, the index of the first such fence.
 
     The limits come in as a column, not as constants, so that all passes share their compiled code.
     """
     lower, upper = map(doubles, zip(*(fence.limits for fence in fences)))
     stops = " ".join(
-        f"WHEN {fence.feature} < _lower[{index}] OR {fence.feature} > _upper[{index}] THEN {index + 1}"
+        f"WHEN {fence.feature} < _lower[{index}] OR {fence.feature} > _upper[{index}] THEN {index}"
         for index, fence in enumerate(fences)
     )
     limited = with_evaluated(rows, _lower=lower, _upper=upper)
-    return with_evaluated(limited, turn=f"CASE {stops} END").where("turn IS NOT NULL")
+    return with_evaluated(limited, stop=f"CASE {stops} END").where("stop IS NOT NULL")
 
 
 def _fence_around(column: str, values: Histogram) -> Fence:
-    return Fence(column, *map(values.percentile, FENCE_SHARES)) if values.total else Fence(column)
+    return Fence.between(column, [values.percentile(share) for share in FENCE_SHARES])
 
 
 def _divides_differently(values: Histogram, one: Fence, other: Fence) -> bool:

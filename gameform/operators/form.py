@@ -1,8 +1,8 @@
 """Form: the means of some statistics over consecutive games of a series.
 
 A form is an array with one mean per statistic. Null, NaN and infinite values are missing. They
-enter the sums as NaN, which spoils exactly the means they belong to, so no window needs to count
-values per column.
+are all turned into NaN, in the returned rows too. That spoils exactly the sums they belong to, so
+no window needs to count values per column.
 """
 
 from collections.abc import Mapping, Sequence
@@ -114,10 +114,11 @@ def latest_form(
 
 def _window_sums(rows: DataFrame, series: Series, stats: Sequence[str], frame: str) -> DataFrame:
     window = f"{series.window} ROWS BETWEEN {frame}"
-    return rows.selectExpr(
+    cleaned = (f"{nan_if_missing(stat)} AS {stat}" for stat in stats)
+    return rows.selectExpr(f"* EXCEPT ({', '.join(stats)})", *cleaned).selectExpr(
         "*",
         f"count(*) OVER ({window}) AS _games",
-        *(f"sum({nan_if_missing(stat)}) OVER ({window}) AS {_sum_of(stat)}" for stat in stats),
+        *(f"sum({stat}) OVER ({window}) AS {_sum_of(stat)}" for stat in stats),
     )
 
 

@@ -25,6 +25,12 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
+def one_row_per_value(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's `place` and `value`, so that one narrow aggregation serves all of them."""
+    values = ", ".join(f"double({column})" for column in columns)
+    return rows.selectExpr("*", f"posexplode(array({values})) AS (place, value)")
+
+
 def with_evaluated(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns that are computed once per row, at this point of the plan.
 

@@ -3,35 +3,48 @@
 Spark's own exact `percentile` holds all distinct values of a column in one task. Here a scan
 counts the values per cell of a grid instead, an ordinary pre-aggregated `groupBy`. The counts show
 which cell holds a wanted rank, and the next scan lays a finer grid over that cell, until it holds
-one distinct value. Only cell counts are collected, and the grids bound their number.
+one distinct value. Only cell counts are collected, and their number is bounded whatever the rows.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gameform.functions.numbers import array, doubles, is_finite
-from gameform.operators.frames import aggregate
+from gameform.functions.numbers import doubles, is_finite
+from gameform.operators.frames import aggregate, one_row_per_value
 
 CELLS_PER_GRID = 8192
 
+# A column with this few distinct values, as means of counts have, cannot fill many cells. Its first
+# grid can therefore be fine enough to separate them all at once.
+FEW_VALUES = 50_000
+CELLS_FOR_FEW_VALUES = 2**40
+
 # Equal means differ in their last bits when their terms were added in another order.
 SAME_VALUE = 1e-14
 
-Interval = tuple[float, float]
+
+class Grid(NamedTuple):
+    """Equal cells from `low` to `high`, with one more on either side for all other values."""
+
+    low: float = 0.0
+    high: float = math.inf
+    cells: int = CELLS_PER_GRID
 
 
 @dataclass(frozen=True)
 class Histogram:
-    """One column's cells in ascending order: their numbers, sizes and the values they span."""
+    """One column's cells in ascending order: their numbers, the values they span, their sizes."""
 
     cells: np.ndarray
-    sizes: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
+    sizes: np.ndarray
 
     @property
     def total(self) -> int:
@@ -42,112 +55,122 @@ class Histogram:
         """What is left after taking out some of the values, counted on the same grids."""
         sizes = self.sizes.copy()
         sizes[np.searchsorted(self.cells, part.cells)] -= part.sizes
-        return Histogram(*(each[sizes > 0] for each in (self.cells, sizes, self.lows, self.highs)))
+        return Histogram(*(each[sizes > 0] for each in (self.cells, self.lows, self.highs, sizes)))
 
-    def cells_at(self, share: float) -> tuple[int, int, float]:
-        """The cells of the two values around a percentile, and the weight of the upper one."""
-        position = share * (self.total - 1)
-        ranks = [math.floor(position), math.ceil(position)]
-        below, above = np.searchsorted(self.sizes.cumsum(), ranks, side="right")
-        return below, above, position - ranks[0]
-
-    def percentile(self, share: float) -> float:
+    def percentile(self, share: float) -> float | None:
         """The linearly interpolated percentile. While its cells are coarse, it errs outwards."""
-        below, above, weight = self.cells_at(share)
-        values = self.lows if share < 0.5 else self.highs
-        if below == above:
-            return float(values[below])
-        return float((1 - weight) * values[below] + weight * values[above])
-
-    def count_between(self, lower: float, upper: float) -> int | None:
-        """The number of values from `lower` to `upper`, or `None` if either falls within a cell."""
-        inside = (self.lows >= lower) & (self.highs <= upper)
-        outside = (self.highs < lower) | (self.lows > upper)
-        return int(self.sizes[inside].sum()) if (inside | outside).all() else None
+        if not self.total:
+            return None
+        below, above = (self.lows if share < 0.5 else self.highs)[self._cells_around(share)]
+        weight = share * (self.total - 1) % 1
+        return float(below if below == above else (1 - weight) * below + weight * above)
 
     def may_separate(self, one: float, other: float) -> bool:
         """False if two thresholds are sure to divide the values in the same way."""
         low, high = sorted((one, other))
         return low < high and bool(((self.highs >= low) & (self.lows <= high)).any())
 
+    def finer_grids(
+        self, grids: list[Grid], shares: Sequence[float], rank_error: float
+    ) -> list[Grid] | None:
+        """The grids to count on next, or `None` if the cells at `shares` are fine enough."""
+        if not self.total:
+            return None
+        wanted = np.unique([self._cells_around(share) for share in shares])
+        lows, highs = self.lows[wanted], self.highs[wanted]
+        added = [
+            Grid(low, high)
+            for low, high, size in zip(lows, highs, self.sizes[wanted])
+            if size > rank_error * self.total
+            and not math.isclose(low, high, rel_tol=SAME_VALUE, abs_tol=1e-300)
+        ]
+        in_use = [grid for grid in grids if ((grid.low <= highs) & (lows <= grid.high)).any()]
+        return in_use + added if added else None
+
+    def _cells_around(self, share: float) -> np.ndarray:
+        position = share * (self.total - 1)
+        ranks = [math.floor(position), math.ceil(position)]
+        return np.searchsorted(self.sizes.cumsum(), ranks, side="right")
+
 
-class PercentileSearch:
-    """The grids that narrow down on some percentiles of several columns.
+@dataclass(frozen=True)
+class Distribution:
+    """A histogram of the finite values in each of some columns.
 
-    With a `rank_error`, a cell is fine enough once it holds no more than that share of the values.
+    `rows` is scanned again whenever finer cells are needed, so it should be a stored table.
     """
 
-    def __init__(self, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.0):
-        self._values = array(f"double({column})" for column in columns)
-        self._shares = shares
-        self._rank_error = rank_error
-        self._grids: list[list[Interval]] = [[] for _ in columns]
-
-    def count(self, rows: DataFrame, skipped: str = "0") -> list[Histogram]:
-        """Count each column's finite values, leaving out the first `skipped` columns of a row."""
-        elements = (
-            rows.selectExpr(f"{skipped} AS skipped", f"posexplode({self._values}) AS (place, value)")
-            .where(f"place >= skipped AND {is_finite('value')}")
-            .selectExpr("place", f"{self._cell()} AS cell", "value")
+    rows: DataFrame
+    columns: Sequence[str]
+    grids: Sequence[list[Grid]]
+    histograms: Sequence[Histogram] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Distribution":
+        """Scan once for each column's extent, and once to count on a grid across it."""
+        extents = aggregate(
+            one_row_per_value(rows, columns).where(is_finite("value")),
+            ["place"],
+            "min(value)",
+            "max(value)",
+            f"approx_count_distinct(value, 0.15) <= {FEW_VALUES}",
         )
+        grids = [[Grid()] for _ in columns]
+        for place, low, high, has_few in extents.collect():
+            if low / 2 < high / 2:
+                grids[place] = [Grid(low, high, CELLS_FOR_FEW_VALUES if has_few else CELLS_PER_GRID)]
+        return cls(rows, columns, grids)._counted()
+
+    def percentiles(self, shares: Sequence[float]) -> list[tuple[float | None, ...]]:
+        """The exact percentiles of each column; `None` for one without values."""
+        current = self
+        while finer := current.finer(current.histograms, shares):
+            current = finer
+        return [tuple(map(histogram.percentile, shares)) for histogram in current.histograms]
+
+    def finer(
+        self, parts: Sequence[Histogram], shares: Sequence[float], rank_error: float = 0.0
+    ) -> "Distribution | None":
+        """A recount that narrows down on the percentiles of `parts` of these histograms.
+
+        The result is `None` if each lies in a cell of one value, or of at most `rank_error` of all.
+        """
+        finer = [part.finer_grids(own, shares, rank_error) for part, own in zip(parts, self.grids)]
+        if not any(finer):
+            return None
+        return replace(self, grids=[new or old for new, old in zip(finer, self.grids)])._counted()
+
+    def count(self, rows: DataFrame, *conditions: str) -> list[list[Histogram]]:
+        """Histograms of other rows on the same grids: one set per condition, from a single scan.
+
+        A condition may use the row's columns and `place`, the index of the column being counted.
+        """
+        values = one_row_per_value(rows, self.columns).where(is_finite("value"))
         cells = aggregate(
-            elements, ["place", "cell"], "count(*) AS n", "min(value) AS low", "max(value) AS high"
+            values.selectExpr("*", f"{self._cell()} AS cell"),
+            ["place", "cell"],
+            "min(value)",
+            "max(value)",
+            *(f"count_if({condition})" for condition in conditions),
         )
         place, *figures = (each.to_numpy() for each in cells.toArrow().sort_by("cell").columns)
+        masks = [place == index for index in range(len(self.columns))]
         return [
-            Histogram(*(figure[place == index] for figure in figures))
-            for index in range(len(self._grids))
+            [Histogram(*(figure[mask] for figure in (*figures[:3], sizes))) for mask in masks]
+            for sizes in figures[3:]
         ]
 
-    def refine(self, histograms: Sequence[Histogram]) -> bool:
-        """Lay a grid over each wanted cell that is too coarse. If none is, nothing changes."""
-        plans = [self._plan(*column) for column in zip(histograms, self._grids)]
-        if not any(added for _, added in plans):
-            return False
-        self._grids = [kept + added for kept, added in plans]
-        return True
-
-    def _plan(self, values: Histogram, grids: list[Interval]) -> tuple[list, list]:
-        """The grids of one column that still cover a wanted cell, and those it needs as well."""
-        if not values.total:
-            return grids, []
-        wanted = sorted({cell for share in self._shares for cell in values.cells_at(share)[:2]})
-        lows, highs = values.lows, values.highs
-        kept = [
-            (low, high)
-            for low, high in grids
-            if any(low <= highs[cell] and lows[cell] <= high for cell in wanted)
-        ]
-        added = [
-            (lows[cell], highs[cell])
-            for cell in wanted
-            if values.sizes[cell] > self._rank_error * values.total
-            and not math.isclose(lows[cell], highs[cell], rel_tol=SAME_VALUE, abs_tol=1e-300)
-        ]
-        return kept, added
+    def _counted(self) -> "Distribution":
+        return replace(self, histograms=self.count(self.rows, "true")[0])
 
     def _cell(self) -> str:
         """The cell of `value`. Each grid adds a step function, so cells are in value order."""
-        steps = ["0L"]
-        for level in range(max(1, *map(len, self._grids))):
-            grids = [each[level] if level < len(each) else (0, math.inf) for each in self._grids]
+        steps = []
+        for level in zip_longest(*self.grids, fillvalue=Grid()):
             # Halves keep the width of any interval of finite values finite.
-            start = doubles(low / 2 for low, _ in grids)
-            width = doubles(high / 2 - low / 2 for low, high in grids)
-            step = f"(value / 2 - {start}[place]) / {width}[place] * {CELLS_PER_GRID}"
-            steps.append(f"floor(least(greatest({step}, -1D), {CELLS_PER_GRID + 1}D))")
+            start = doubles(grid.low / 2 for grid in level)
+            width = doubles(grid.high / 2 - grid.low / 2 for grid in level)
+            cells = f"{doubles(grid.cells for grid in level)}[place]"
+            step = f"(value / 2 - {start}[place]) / {width}[place] * {cells}"
+            steps.append(f"floor(least(greatest({step}, -1D), {cells} + 1))")
         return " + ".join(steps)
-
-
-def exact_percentiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
-) -> list[tuple[float, ...] | None]:
-    """The percentiles of each column, or `None` for one without finite values.
-
-    `rows` is scanned a few times, so it should be a stored table.
-    """
-    search = PercentileSearch(columns, shares)
-    histograms = search.count(rows)
-    while search.refine(histograms):
-        histograms = search.count(rows)
-    return [tuple(map(each.percentile, shares)) if each.total else None for each in histograms]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from gameform.functions.numbers import array, double, unit_scale, unit_scale_all
 from gameform.operators.frames import aggregate
+from gameform.operators.quantiles import Distribution
 
 
 @dataclass(frozen=True)
@@ -18,13 +19,10 @@ class Scaler:
     highs: tuple[float | None, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Find the extremes in one scan."""
-        lows, highs = rows.selectExpr(
-            array(f"min({feature})" for feature in features),
-            array(f"max({feature})" for feature in features),
-        ).first()
-        return cls(tuple(features), tuple(lows), tuple(highs))
+    def fit(cls, distribution: Distribution, features: Sequence[str]) -> "Scaler":
+        """The extremes of some of a distribution's columns."""
+        extremes = dict(zip(distribution.columns, distribution.percentiles((0, 1))))
+        return cls(tuple(features), *zip(*(extremes[feature] for feature in features)))
 
     def scaled(self, values: Sequence[str] | None = None) -> list[str]:
         """Expressions that scale the features, or other `values` standing in for them."""

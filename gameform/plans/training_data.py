@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from gameform.functions.dates import Day, date_literal
 from gameform.functions.numbers import TOLERANCE, array, double, snap_to_zero
 from gameform.models.linear import RowSummary, linear_model, summarise_rows
-from gameform.operators.fence import FenceStep, inside_all, sequential_fence
+from gameform.operators.fence import Fenced, sequential_fence
 from gameform.operators.frames import small_frame
 from gameform.operators.sampling import BATCH_SIZE, TEST_SHARE, with_split
 from gameform.operators.scaling import Scaler
@@ -23,7 +23,7 @@ class TrainingData:
     """One family's features at each stage of cleaning.
 
     `features` is scanned several times, so it should be a stored table. The fence and the scaler
-    are fitted when first needed, and are a few numbers per column.
+    are fitted when first needed.
     """
 
     features: DataFrame
@@ -42,24 +42,24 @@ class TrainingData:
         return self.features.where(f"game_date >= {date_literal(self.cutoff)}")
 
     @cached_property
-    def fence(self) -> list[FenceStep]:
+    def fenced(self) -> Fenced:
         """The outlier fence over the history: each mean in turn, then the label."""
         return sequential_fence(self.history, self.family.measures, self.rank_error)
 
     @property
     def cleaned(self) -> DataFrame:
         """The history without outliers, unscaled."""
-        return self.history.where(inside_all(step.fence for step in self.fence))
+        return self.fenced.after.rows
 
     @property
     def size(self) -> int:
         """The number of cleaned rows."""
-        return self.fence[-1].rows_in - self.fence[-1].removed if self.fence else 0
+        return self.fenced.after.histograms[0].total
 
     @cached_property
     def scaler(self) -> Scaler:
         """The range of each mean over the cleaned rows."""
-        return Scaler.fit(self.cleaned, self.family.means)
+        return Scaler.fit(self.fenced.after, self.family.means)
 
     @property
     def scaled(self) -> DataFrame:
@@ -78,7 +78,7 @@ def fence_trace(data: TrainingData) -> DataFrame:
     steps = [
         (turn, step.fence.feature, step.rows_in, step.fence.lo, step.fence.hi)
         + (*step.fence.bounds, step.removed)
-        for turn, step in enumerate(data.fence, 1)
+        for turn, step in enumerate(data.fenced.steps, 1)
     ]
     columns = (
         "step int, feature string, rows_in bigint, lo double, hi double, "
@@ -105,7 +105,7 @@ def range_breaches(data: TrainingData) -> DataFrame:
 
 def run_size(data: TrainingData) -> DataFrame:
     """One row: the rows at each stage, the planned split, and the steps of an epoch."""
-    before_cutoff = data.fence[0].rows_in if data.fence else 0
+    before_cutoff = data.fenced.before.histograms[0].total
     test_rows = f"ceil({data.size}L * {double(TEST_SHARE)})"
     return data.features.selectExpr(
         "count(*) AS feature_rows",

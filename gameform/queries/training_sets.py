@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameform.concurrency import together
 from gameform.jobs.training import store_scaler
 from gameform.operators.fence import outlying_values
 from gameform.operators.frames import union_tagged
@@ -36,7 +35,7 @@ def fence_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fence_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequential fence from approximate percentiles, which settle in fewer scans."""
+    """The sequential fence from approximate percentiles, which never need many scans."""
     return inputs.report_by_family(
         spark, data_dir, lambda data: fence_trace(replace(data, rank_error=RANK_ERROR))
     )
@@ -53,11 +52,8 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every feature and the label, before and after outlier removal."""
 
     def both_stages(data: TrainingData) -> DataFrame:
-        columns = data.family.measures
-        before, after = together(
-            spark, lambda: describe(data.history, columns), lambda: describe(data.cleaned, columns)
-        )
-        return union_tagged({"before": before, "after": after}, "stage")
+        stages = {"before": describe(data.fenced.before), "after": describe(data.fenced.after)}
+        return union_tagged(stages, "stage")
 
     return inputs.report_by_family(spark, data_dir, both_stages)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gameform.models.network import Adam, Dropout, Network
+from gameform.models.network import Adam, Backpropagation, Dropout, Network
 from gameform.models.scoring import prediction
 from gameform.models.trainer import MAX_SHARD_ROWS, TrainingSettings, train_network
 from gameform.operators.frames import small_frame
@@ -40,14 +40,15 @@ def test_gradients_match_finite_differences():
     weights = random.normal(size=Network.fresh(widths, 0).weights.size)
     inputs, labels = random.normal(size=(8, 3)), random.normal(size=8)
 
-    def loss(at, gradient):
-        dropout = Dropout(0.2, 48, np.random.default_rng(2))
-        return Network(widths, at).backpropagate(inputs, labels, dropout, gradient)
+    def loss_and_gradient(at):
+        step = Backpropagation(Network(widths, at), 8, Dropout(0.2, 48, np.random.default_rng(2)))
+        return step.run(inputs, labels), step.gradient
 
-    gradient, unused = np.empty((2, len(weights)))
-    loss(weights, gradient)
-    nudges = np.eye(len(weights)) * 1e-6
-    slopes = [(loss(weights + by, unused) - loss(weights - by, unused)) / 2e-6 for by in nudges]
+    _, gradient = loss_and_gradient(weights)
+    slopes = [
+        (loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-6
+        for nudge in np.eye(len(weights)) * 1e-6
+    ]
     assert gradient == pytest.approx(slopes, rel=1e-5, abs=1e-6)
 
 

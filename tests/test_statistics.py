@@ -5,16 +5,20 @@ import pyarrow as pa
 import pytest
 
 from gameform.models.linear import RowSummary, summarise_rows
-from gameform.operators.fence import inside_all, outlying_values, sequential_fence
+from gameform.operators.fence import outlying_values, sequential_fence
 from gameform.operators.partials import FAN_IN, reduce_partitions
 from gameform.operators.profile import correlations, describe
-from gameform.operators.quantiles import exact_percentiles
+from gameform.operators.quantiles import FEW_VALUES, Distribution
+from gameform.sources.scratch import materialize
 from tests.samples import lookup
 
+# Enough distinct values that percentiles have to be narrowed down over several scans.
+MANY = 2 * FEW_VALUES
+
 
 def table_of(spark, **columns):
     arrays = {name: np.asarray(values, float) for name, values in columns.items()}
-    return spark.createDataFrame(pa.table(arrays))
+    return materialize(spark.createDataFrame(pa.table(arrays)), "columns")
 
 
 def awkward_columns(size, seed):
@@ -30,42 +34,43 @@ def awkward_columns(size, seed):
     }
 
 
-@pytest.mark.parametrize("size", [1, 2, 20_000])
+@pytest.mark.parametrize("size", [1, 2, MANY])
 def test_percentiles_are_exact(spark, size):
     columns = awkward_columns(size, seed=size)
     columns["extreme"] = np.resize([-1.7e308, 1.0, 2.0, 3.0, 1.7e308], size)
     shares = (0, 0.05, 0.5, 0.95, 1)
-    found = exact_percentiles(table_of(spark, **columns), list(columns), shares)
+    found = Distribution.of(table_of(spark, **columns), list(columns)).percentiles(shares)
     for percentiles, values in zip(found, columns.values()):
         assert percentiles == pytest.approx(np.quantile(values, shares), rel=1e-11)
 
 
 def test_percentiles_ignore_values_that_are_not_finite(spark):
     rows = table_of(spark, some=[1, np.nan, 3, np.inf], none=[np.nan] * 4)
-    assert exact_percentiles(rows, ["some", "none"], [0.5]) == [(2.0,), None]
+    assert Distribution.of(rows, ["some", "none"]).percentiles([0.5]) == [(2.0,), (None,)]
 
 
-@pytest.mark.parametrize("size", [1, 3, 40, 5_000])
+@pytest.mark.parametrize("size", [1, 3, 40, 5_000, MANY])
 def test_the_fence_equals_taking_one_column_at_a_time(spark, size):
     columns = awkward_columns(size, seed=size)
-    rows = table_of(spark, **columns)
-    steps = sequential_fence(rows, list(columns))
+    fenced = sequential_fence(table_of(spark, **columns), list(columns))
 
     left = np.ones(size, bool)
-    for step, values in zip(steps, columns.values(), strict=True):
+    for step, values in zip(fenced.steps, columns.values(), strict=True):
         lo, hi = np.quantile(values[left], [0.05, 0.95])
         inside = (values >= lo - 1.5 * (hi - lo) - 1e-9) & (values <= hi + 1.5 * (hi - lo) + 1e-9)
         assert (step.fence.lo, step.fence.hi) == pytest.approx((lo, hi), rel=1e-11)
         assert (step.rows_in, step.removed) == (left.sum(), (left & ~inside).sum())
         left &= inside
-    assert rows.where(inside_all(step.fence for step in steps)).count() == left.sum()
+    assert fenced.after.rows.count() == left.sum()
+    for found, values in zip(fenced.after.percentiles([0, 0.5, 1]), columns.values()):
+        assert found == pytest.approx(np.quantile(values[left], [0, 0.5, 1]), rel=1e-11)
 
 
 def test_the_approximate_fence_keeps_its_rank_error_and_counts_exactly(spark):
-    columns = awkward_columns(20_000, seed=1)
-    steps = sequential_fence(table_of(spark, **columns), list(columns), rank_error=0.001)
+    columns = awkward_columns(MANY, seed=1)
+    steps = sequential_fence(table_of(spark, **columns), list(columns), rank_error=0.001).steps
 
-    left = np.ones(20_000, bool)
+    left = np.ones(MANY, bool)
     for step, values in zip(steps, columns.values(), strict=True):
         for share, found in ((0.05, step.fence.lo), (0.95, step.fence.hi)):
             assert np.quantile(values[left], share - 0.001, method="lower") <= found
@@ -77,17 +82,17 @@ def test_the_approximate_fence_keeps_its_rank_error_and_counts_exactly(spark):
 
 def test_the_order_of_columns_matters_only_to_the_sequential_fence(spark):
     rows = table_of(spark, a=[*range(1, 21), 1000], b=[0] * 19 + [100, 100])
-    first_a = sequential_fence(rows, ["a", "b"])
+    first_a = sequential_fence(rows, ["a", "b"]).steps
     assert [step.fence.bounds for step in first_a] == [(-25, 47), pytest.approx((-7.5, 12.5))]
     assert [step.removed for step in first_a] == [1, 1]
-    assert [step.removed for step in sequential_fence(rows, ["b", "a"])] == [0, 1]
+    assert [step.removed for step in sequential_fence(rows, ["b", "a"]).steps] == [0, 1]
     assert lookup(outlying_values(rows, [], ["a", "b"]), "feature", "value") == {"a": 1000}
 
 
 def test_no_rows_give_no_fence_and_no_summary(spark):
-    rows = table_of(spark, a=[])
-    assert sequential_fence(rows, ["a"]) == []
-    assert describe(rows, ["a"]).isEmpty()
+    fenced = sequential_fence(table_of(spark, a=[]), ["a"])
+    assert fenced.steps == []
+    assert describe(fenced.after).isEmpty()
 
 
 def test_a_constant_column_has_no_correlation(spark):

@@ -88,7 +88,7 @@ def forecast(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
     """Forecast the finished regular-season games of some dates with the newest models."""
     scalers = None
     if args.scaling == "training":
-        scalers = {each: training.training_scaler(warehouse, each, args.cutoff) for each in FAMILIES}
+        scalers = {each: training.stored_scaler(warehouse, each, args.cutoff) for each in FAMILIES}
     forecast_games(
         warehouse.forecasts,
         matchups(feeds.read(SCHEDULE), feeds.read(FETCHES), _dates(args)),
@@ -144,7 +144,7 @@ def stream(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
             )
 
 
-def query(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
+def query(warehouse: None, feeds: Feeds, args: Arguments) -> DataFrame:
     """Run a ready-made query on Parquet feeds."""
     return QUERIES[args.name](feeds.spark, feeds.folder)
 
@@ -192,7 +192,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gameform").setLevel(logging.INFO)
     spark = build_session(args.master)
-    warehouse = Warehouse(spark, args.warehouse) if "warehouse" in args else Warehouse.temporary(spark)
+    warehouse = Warehouse(spark, args.warehouse) if "warehouse" in args else None
     result = args.command(warehouse, Feeds(spark, args.feeds, args.format), args)
     if result is not None and args.output:
         result.write.parquet(args.output)

@@ -22,7 +22,9 @@ def map_together(
     All items run to their end even if one fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}
 
 

@@ -216,10 +216,7 @@ def _shapes(files: DataFrame) -> DataFrame:
 def _to_network(model_id: str, layers: pa.ListScalar) -> Network:
     """A stored list of layers as a network with one output."""
     try:
-        blocks = [
-            np.vstack([*layer["kernel"].values.to_numpy(zero_copy_only=False), layer["bias"].values])
-            for layer in layers
-        ]
+        blocks = list(map(_to_block, layers))
         widths = (len(blocks[0]) - 1, *(block.shape[1] for block in blocks))
         weights = np.concatenate([block.ravel() for block in blocks])
         chained = [len(block) - 1 for block in blocks] + [1] == list(widths)
@@ -228,3 +225,8 @@ def _to_network(model_id: str, layers: pa.ListScalar) -> Network:
     except (AttributeError, LookupError, TypeError, ValueError) as error:
         raise ModelUnavailable(f"version {model_id!r} has missing or ragged layers") from error
     raise ModelUnavailable(f"version {model_id!r} has ill-fitting layers or missing weights")
+
+
+def _to_block(layer: pa.StructScalar) -> np.ndarray:
+    kernel_rows = layer["kernel"].values.to_numpy(zero_copy_only=False)
+    return np.vstack([*kernel_rows, layer["bias"].values])

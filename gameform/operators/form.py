@@ -1,139 +1,120 @@
 """Form: the means of some statistics over consecutive games of a series.
 
-A form is an array with one mean per statistic. Null, NaN and infinite values are missing. They
-are all turned into NaN, in the returned rows too. That spoils exactly the sums they belong to, so
-no window needs to count values per column.
+A game's statistics travel as one array, and a form is the array of their means. Plans then stay
+small however many statistics there are. A missing value is NaN in that array, which spoils exactly
+the means it belongs to. A form is null while the series is still too short.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gameform.functions.numbers import array, finite, is_finite, nan_if_missing
+from gameform.functions.numbers import array, finite, is_finite, nan_if_missing, unpack
 from gameform.operators.dedup import first_per_key
-from gameform.operators.frames import aggregate, union_all
-from gameform.operators.series import Series
-from gameform.schema import FORM_GAMES
+from gameform.operators.frames import union_all
+from gameform.operators.series import LATEST_FIRST, Series
+from gameform.schema import FORM_GAMES, mean_names
 
 
-def trailing_form(
-    games: DataFrame, series: Series, stats: Sequence[str], name: str, span: int = FORM_GAMES
-) -> DataFrame:
-    """Add the form over each game and those just before it. Each mean is null on its own."""
+def packed(stats: Iterable[str]) -> str:
+    """The array of a game's statistics, with NaN for a null or infinite one."""
+    return array(map(nan_if_missing, stats))
+
+
+def is_complete(form: str) -> str:
+    """True if a form exists and none of its means is spoiled; never null."""
+    return f"coalesce({is_finite(f'array_max({form}) - array_min({form})')}, false)"
+
+
+def if_complete(form: str) -> str:
+    """The form if it is complete, else null."""
+    return f"IF({is_complete(form)}, {form}, NULL)"
 
-    def add_form(rows: DataFrame) -> DataFrame:
-        summed = _window_sums(rows, series, stats, f"{span - 1} PRECEDING AND CURRENT ROW")
-        return summed.selectExpr(*rows.columns, f"{_each_mean(stats, span)} AS {name}")
 
-    return series.looking_back(games, span, add_form)
+def spelled_out(formed: DataFrame, ids: Sequence[str], stats: tuple[str, ...]) -> DataFrame:
+    """The `ids`, then the column `form` as one column per mean, each null on its own if spoiled."""
+    means = formed.selectExpr("*", f"transform(form, mean -> {finite('mean')}) AS _means")
+    return means.selectExpr(*ids, *unpack("_means", mean_names(stats)))
+
+
+def trailing_form(
+    games: DataFrame, series: Series, values: str, span: int = FORM_GAMES
+) -> DataFrame:
+    """Add the `form` of the array `values` over each game and those just before it."""
+    form = _means(series, values, span, newest=0)
+    return series.looking_back(games, span, lambda rows: rows.selectExpr("*", f"{form} AS form"))
 
 
 def preceding_form(
-    games: DataFrame, series: Series, stats: Sequence[str], name: str, span: int = FORM_GAMES
+    games: DataFrame, series: Series, values: str, name: str, span: int = FORM_GAMES
 ) -> DataFrame:
     """Add the form that the game before each game ended with, even one on the same date.
 
     The column is a struct of that game's `game_date` and `game_id` and its `form`, or null unless
     the form is complete.
     """
-
-    def add_form(rows: DataFrame) -> DataFrame:
-        summed = _window_sums(rows, series, stats, f"{span} PRECEDING AND 1 PRECEDING")
-        source = (
-            f"struct(lag(game_date) OVER ({series.window}) AS game_date, "
-            f"lag(game_id) OVER ({series.window}) AS game_id, {_all_means(stats, span)} AS form)"
-        )
-        complete = _is_complete(stats, span)
-        return summed.selectExpr(*rows.columns, f"IF({complete}, {source}, NULL) AS {name}")
-
-    return series.looking_back(games, span, add_form)
+    source = (
+        f"struct(lag(game_date) OVER ({series.window}) AS game_date, "
+        f"lag(game_id) OVER ({series.window}) AS game_id, "
+        f"{_means(series, values, span, newest=1)} AS form) AS _source"
+    )
+    return series.looking_back(games, span, lambda rows: rows.selectExpr("*", source)).selectExpr(
+        "* EXCEPT (_source)", f"IF({is_complete('_source.form')}, _source, NULL) AS {name}"
+    )
 
 
 def prior_forms(
-    games: DataFrame, series: Series, forms: Mapping[str, Sequence[str]], span: int = FORM_GAMES
+    games: DataFrame, series: Series, forms: Mapping[str, str], span: int = FORM_GAMES
 ) -> DataFrame:
-    """Add forms over the last games dated strictly before each game; each is null unless complete.
+    """Add forms over the last games dated strictly before each game.
 
-    `forms` gives their names and statistics. All games of one date share them, so no game sees its
-    own day. `<name>_games` says how many earlier games were found, up to `span`.
+    `forms` maps the new columns to the arrays they are taken over. All games of one date share the
+    forms that the first of them starts with, so no game sees its own day.
     """
+    own = [f"{_means(series, values, span, newest=1)} AS {name}" for name, values in forms.items()]
     day = f"{series.day_window} ROWS UNBOUNDED PRECEDING"
-    all_stats = list(dict.fromkeys(stat for stats in forms.values() for stat in stats))
-    columns = []
-    for name, stats in forms.items():
-        form = f"IF({_is_complete(stats, span)}, {_all_means(stats, span)}, NULL)"
-        columns.append(f"first({form}) OVER ({day}) AS {name}")
-        columns.append(f"first(_games) OVER ({day}) AS {name}_games")
+    shared = [f"first({name}) OVER ({day}) AS {name}" for name in forms]
 
     def add_forms(rows: DataFrame) -> DataFrame:
-        summed = _window_sums(rows, series, all_stats, f"{span} PRECEDING AND 1 PRECEDING")
-        return summed.selectExpr(*rows.columns, *columns)
+        return rows.selectExpr("*", *own).selectExpr(f"* EXCEPT ({', '.join(forms)})", *shared)
 
     return series.looking_back(games, span, add_forms)
 
 
 def form_on(
-    fixtures: DataFrame,
-    games: DataFrame,
-    keys: Sequence[str],
-    stats: Sequence[str],
-    name: str,
-    span: int = FORM_GAMES,
+    fixtures: DataFrame, games: DataFrame, keys: Sequence[str], values: str, span: int = FORM_GAMES
 ) -> DataFrame:
-    """The form that the keys had before each `game_date` among the fixtures: an as-of lookup.
+    """The `form` that the keys had before each `game_date` among the fixtures: an as-of lookup.
 
-    Fixtures do not count as history. Each mean is null on its own. Only the last games of a date
-    can be part of a later form, so the calendar bounds every window, however hot the key.
+    Fixtures do not count as history. Only the last games of a date can be part of a later form, so
+    the calendar bounds every window, however hot the key.
     """
     day = [*keys, "game_date"]
     wanted = games.join(fixtures.select(*keys).distinct(), list(keys), "left_semi")
-    closing = first_per_key(wanted.select(*day, "game_id", *stats), day, "game_id DESC", span)
+    slim = wanted.selectExpr(*day, "game_id", f"{values} AS _values")
     series = Series(tuple(keys))
-    forms = trailing_form(closing, series, stats, name, span).select(*day, "game_id", name)
+    forms = trailing_form(first_per_key(slim, day, "game_id DESC", span), series, "_values", span)
     # Having no game_id, a fixture's day sorts before the games played on it.
     timeline = union_all([forms, fixtures.select(*day).distinct()])
-    latest = f"last({name}, true) OVER ({series.window} ROWS UNBOUNDED PRECEDING)"
-    found = timeline.selectExpr(*day, "game_id", f"{latest} AS {name}").where("game_id IS NULL")
-    return found.drop("game_id")
+    latest = f"last(form, true) OVER ({series.window} ROWS UNBOUNDED PRECEDING)"
+    found = timeline.selectExpr(*day, "game_id", f"{latest} AS form")
+    return found.where("game_id IS NULL").drop("game_id")
 
 
 def latest_form(
-    games: DataFrame, keys: Sequence[str], stats: Sequence[str], name: str, span: int = FORM_GAMES
+    games: DataFrame, keys: Sequence[str], values: str, span: int = FORM_GAMES
 ) -> DataFrame:
-    """One row per key: its `last_game` and its form after it. Each mean is null on its own."""
-    recent = first_per_key(games, keys, "game_date DESC, game_id DESC", span)
-    summed = aggregate(
-        recent,
-        keys,
-        "max(struct(game_date, game_id)) AS last_game",
-        "count(*) AS _games",
-        *(f"sum({nan_if_missing(stat)}) AS {_sum_of(stat)}" for stat in stats),
-    )
-    return summed.selectExpr(*keys, "last_game", f"{_each_mean(stats, span)} AS {name}")
+    """The last game of each key, with the `form` it ended with. Only `span` games are shuffled."""
+    recent = first_per_key(games.selectExpr("*", f"{values} AS _values"), keys, LATEST_FIRST, span)
+    formed = trailing_form(recent, Series(tuple(keys)), "_values", span)
+    return first_per_key(formed, keys, LATEST_FIRST).drop("_values")
 
 
-def _window_sums(rows: DataFrame, series: Series, stats: Sequence[str], frame: str) -> DataFrame:
-    window = f"{series.window} ROWS BETWEEN {frame}"
-    cleaned = (f"{nan_if_missing(stat)} AS {stat}" for stat in stats)
-    return rows.selectExpr(f"* EXCEPT ({', '.join(stats)})", *cleaned).selectExpr(
-        "*",
-        f"count(*) OVER ({window}) AS _games",
-        *(f"sum({stat}) OVER ({window}) AS {_sum_of(stat)}" for stat in stats),
+def _means(series: Series, values: str, span: int, newest: int) -> str:
+    """The means over `span` games, the last of which lies `newest` games back."""
+    oldest, *later = (
+        f"lag({values}, {back}) OVER ({series.window})"
+        for back in reversed(range(newest, newest + span))
     )
-
-
-def _sum_of(stat: str) -> str:
-    return f"_sum_{stat}"
-
-
-def _is_complete(stats: Sequence[str], span: int) -> str:
-    return f"_games = {span} AND {is_finite(' + '.join(map(_sum_of, stats)))}"
-
-
-def _all_means(stats: Sequence[str], span: int) -> str:
-    return array(f"{_sum_of(stat)} / {span}" for stat in stats)
-
-
-def _each_mean(stats: Sequence[str], span: int) -> str:
-    means = array(f"{finite(_sum_of(stat))} / {span}" for stat in stats)
-    return f"IF(_games = {span}, {means}, NULL)"
+    total = " + ".join(["x", *(f"({game})[i]" for game in later)])
+    return f"transform({oldest}, (x, i) -> ({total}) / {span})"

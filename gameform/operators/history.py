@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gameform.operators.dedup import first_per_key
+from gameform.operators.form import packed
 from gameform.operators.frames import aggregate, union_all
 from gameform.operators.series import Series
-from gameform.schema import GAME_KEY
+from gameform.schema import FAMILIES, GAME_KEY
 
 IS_KEYED = "game_id IS NOT NULL AND game_date IS NOT NULL"
 
@@ -19,6 +20,12 @@ def first_loads(loads: DataFrame) -> DataFrame:
     return first_per_key(loads.where(IS_KEYED), GAME_KEY, "row_id")
 
 
+def with_blocks(games: DataFrame) -> DataFrame:
+    """Add the arrays `batting` and `pitching` that forms are taken over, unless they are there."""
+    lacking = [family for family in FAMILIES if family.block not in games.columns]
+    return games.selectExpr("*", *(f"{packed(each.stats)} AS {each.block}" for each in lacking))
+
+
 class WholeTeams:
     """Teams whose games fit in one task. One shuffle by team serves every step after it."""
 
@@ -60,7 +67,7 @@ Part = WholeTeams | HotTeams
 class History:
     """One row per team-game, with hot teams kept apart so that only they pay for being cut up.
 
-    Building one counts the rows per team, a scan of that column alone.
+    Its games come `with_blocks`. Building one counts the rows per team, a scan of that column.
     """
 
     keys: tuple[str, ...]
@@ -90,6 +97,7 @@ class History:
         cls, rows: DataFrame, keys: tuple[str, ...], to_games: Callable[[DataFrame], DataFrame]
     ) -> "History":
         teams = Series.measure(rows, keys)
+        rows = with_blocks(rows)
         if teams.cuts is None:
             return cls(keys, (WholeTeams(to_games(rows.repartition(*keys)), keys),))
         hot, others = rows.where(teams.cuts.is_hot), rows.where(f"NOT {teams.cuts.is_hot}")

@@ -1,20 +1,17 @@
 """Form as it was known at the time: over earlier games that had been loaded by then."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gameform.functions.numbers import nan_if_missing
 from gameform.operators.dedup import first_per_key
 from gameform.schema import FORM_GAMES
 
 MOMENT = ("team", "game_date", "load_day")
 
 
-def known_form(games: DataFrame, stats: Sequence[str], span: int = FORM_GAMES) -> DataFrame:
-    """The games that had a complete form on their `load_day`, with that `form`.
+def known_form(games: DataFrame, values: str, span: int = FORM_GAMES) -> DataFrame:
+    """The games that had a complete form of `values` on their `load_day`, with that `form`.
 
     `stale` is true where a game loaded later belongs among the games it was taken over.
 
@@ -23,28 +20,26 @@ def known_form(games: DataFrame, stats: Sequence[str], span: int = FORM_GAMES) -
     and only the last `span` of them can be part of another. Cutting each such moment down to
     those bounds a team's group by the calendar before it is searched in one task.
     """
-    closing = first_per_key(games, MOMENT, "game_id DESC", span).selectExpr(
-        *MOMENT, "game_id", *(f"{nan_if_missing(stat)} AS {stat}" for stat in stats)
-    )
+    closing = first_per_key(games, MOMENT, "game_id DESC", span).select(*MOMENT, "game_id", values)
     forms = closing.groupBy("team").applyInArrow(
-        lambda team: _forms_of_team(team, stats, span),
+        lambda team: _forms_of_team(team, values, span),
         "team string, game_date date, load_day date, stale boolean, form array<double>",
     )
     return games.join(forms, list(MOMENT))
 
 
-def _forms_of_team(team: pa.Table, stats: Sequence[str], span: int) -> pa.Table:
+def _forms_of_team(team: pa.Table, column: str, span: int) -> pa.Table:
     """One row per moment of one team at which its form was complete."""
     team = team.sort_by([("game_date", "ascending"), ("game_id", "ascending")])
     played, loaded = (team[day].cast(pa.int32()).to_numpy() for day in MOMENT[1:])
-    values = np.column_stack([team[stat].to_numpy() for stat in stats])
-    _, moments = np.unique(np.column_stack([played, loaded]), axis=0, return_index=True)
+    values = team[column].combine_chunks().flatten().to_numpy().reshape(len(team), -1)
+    _, moments = np.unique(played.astype(np.int64) * 2**32 + loaded, return_index=True)
 
     earlier_games = np.searchsorted(played, played[moments])
     known = _last_not_above(loaded, earlier_games, loaded[moments], span)
     form = values[known].sum(axis=0) / span
     complete = (known[0] >= 0) & np.isfinite(form).all(axis=1)
-    offsets = np.arange(len(moments) + 1, dtype=np.int32) * len(stats)
+    offsets = np.arange(len(moments) + 1, dtype=np.int32) * values.shape[1]
     return (
         team.select(MOMENT)
         .take(moments)

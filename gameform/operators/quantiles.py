@@ -118,7 +118,8 @@ class Distribution:
         grids = [[Grid()] for _ in columns]
         for place, low, high, has_few in extents.collect():
             if low / 2 < high / 2:
-                grids[place] = [Grid(low, high, CELLS_FOR_FEW_VALUES if has_few else CELLS_PER_GRID)]
+                cells = CELLS_FOR_FEW_VALUES if has_few else CELLS_PER_GRID
+                grids[place] = [Grid(low, high, cells)]
         return cls(rows, columns, grids)._counted()
 
     def percentiles(self, shares: Sequence[float]) -> list[tuple[float | None, ...]]:

@@ -27,7 +27,8 @@ def with_split(
     rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add `split`: 'test' for a random share of the keys and 'train' for the others."""
-    return rows.selectExpr("*", f"IF({uniform(keys, seed)} < {test_share}, 'test', 'train') AS split")
+    held_out = f"{uniform(keys, seed)} < {test_share}"
+    return rows.selectExpr("*", f"IF({held_out}, 'test', 'train') AS split")
 
 
 def deal_batches(
@@ -60,8 +61,9 @@ def deal_batches(
         f"sum(n) OVER (PARTITION BY epoch, shard) DIV {batch_size} AS batches",
     )
     order = f"PARTITION BY {', '.join(stretch)} ORDER BY draw, {', '.join(keys)}"
+    position = f"(rows_before + row_number() OVER ({order}) - 1)"
     return (
         dealt.join(F.broadcast(offsets), stretch)
-        .selectExpr("*", f"(rows_before + row_number() OVER ({order}) - 1) DIV {batch_size} AS turn")
+        .selectExpr("*", f"{position} DIV {batch_size} AS turn")
         .selectExpr("epoch", *keys, "shard", "IF(turn < batches, turn, NULL) AS batch")
     )

@@ -26,6 +26,7 @@ PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 200
 
 PLAY_ORDER = "game_date, game_id"
+LATEST_FIRST = "game_date DESC, game_id DESC"
 
 
 def max_pieces(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from gameform.operators.form import preceding_form
 from gameform.operators.history import History, Part
 from gameform.plans.features import labelled
-from gameform.schema import ATTACK, BATTING, DEFENCE, GAME_KEY, PITCHING
+from gameform.schema import ATTACK, DEFENCE, GAME_KEY
 
 IDS = (*GAME_KEY, "game_date", "sp_id")
 
@@ -19,11 +19,14 @@ def attack_rows_by_date(history: History) -> DataFrame:
     """Attack rows with the game that their form ended on, and whether it `leaks` the same day."""
 
     def add_source(part: Part) -> DataFrame:
-        stamped = preceding_form(part.games, part.teams, BATTING, "stamped")
+        stamped = preceding_form(part.games, part.teams, ATTACK.block, "stamped")
         return part.with_least(stamped, "game_date", "stamped", "source")
 
     formed = history.apply(add_source).selectExpr(
-        "*", "source.form", "source.game_id AS source_game_id", "source.game_date = game_date AS leaks"
+        "*",
+        "source.form",
+        "source.game_id AS source_game_id",
+        "source.game_date = game_date AS leaks",
     )
     return labelled(formed, ATTACK, *IDS, "source_game_id", "leaks")
 
@@ -32,8 +35,8 @@ def defence_rows_by_date(history: History) -> DataFrame:
     """Defence rows in which a date's games share the form of its longest-serving starter."""
 
     def add_source(part: Part) -> DataFrame:
-        stamped = preceding_form(part.games, part.teams, PITCHING, "of_team")
-        stamped = preceding_form(stamped, part.starters, PITCHING, "of_starter")
+        stamped = preceding_form(part.games, part.teams, DEFENCE.block, "of_team")
+        stamped = preceding_form(stamped, part.starters, DEFENCE.block, "of_starter")
         stamped = part.with_least(stamped, "sp_id", "struct(game_date, game_id)", "debut")
         # Offers compare field by field: 'starter' before 'team', then by debut, then by source.
         offer = """CASE

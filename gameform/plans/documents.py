@@ -11,7 +11,7 @@ from gameform.functions.json_text import is_json_object, json_integer, json_stri
 from gameform.functions.numbers import array, parse_number, unpack
 from gameform.operators.dedup import first_per_key
 from gameform.operators.frames import aggregate, with_evaluated
-from gameform.schema import BATTING, PITCHING, PITCHING_MARK, SIDES, STATS
+from gameform.schema import BATTING, PITCHING, PITCHING_MARK, SIDES, STATS, ddl
 
 # The keys of the two blocks of statistics that each side of a document has, in column order.
 BLOCK_KEYS = {
@@ -135,8 +135,8 @@ def _parse(fetches: DataFrame, blocks: dict[str, str]) -> DataFrame:
     """`with_teams`, keeping the parsed `body`, whose sides also hold `blocks`, typed as given."""
     # Variants keep a value's JSON type, so the number 7 does not pass as a team code.
     team = "struct<abbreviation: variant>"
-    side = ", ".join(f"{name}: {kind}" for name, kind in {"sp_id": "variant", **blocks}.items())
-    schema = f"teamInfo struct<home: {team}, away: {team}>, home struct<{side}>, away struct<{side}>"
+    own = f"struct<{ddl({'sp_id': 'variant', **blocks})}>"
+    schema = f"teamInfo struct<home: {team}, away: {team}>, home {own}, away {own}"
     checked = with_syntax_check(fetches).withColumnRenamed("defect", "_syntax")
     parsed = with_evaluated(checked, body=f"IF(_syntax IS NULL, {parse_json('doc', schema)}, NULL)")
     named = with_evaluated(

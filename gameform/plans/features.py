@@ -6,18 +6,18 @@ A frame of forms holds the same facts for looking games up. Beside `team` and `g
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from gameform.functions.dates import utc_date
 from gameform.functions.numbers import TOLERANCE, array, finite, is_finite, unpack
 from gameform.operators.dedup import first_per_key
-from gameform.operators.form import prior_forms
+from gameform.operators.form import if_complete, is_complete, packed, prior_forms
 from gameform.operators.frames import aggregate, union_all, union_tagged
-from gameform.operators.history import IS_KEYED, History, Part
+from gameform.operators.history import IS_KEYED, History, Part, with_blocks
 from gameform.operators.known_form import known_form
-from gameform.schema import ATTACK, BATTING, DEFENCE, FAMILIES, FORM_GAMES, GAME_KEY, Family
+from gameform.operators.series import LATEST_FIRST
+from gameform.schema import ATTACK, DEFENCE, FAMILIES, FORM_GAMES, GAME_KEY, Family
 
 # Both feature tables, stored or computed, by family.
 Features = Mapping[Family, DataFrame]
@@ -26,21 +26,24 @@ Features = Mapping[Family, DataFrame]
 def with_forms(history: History, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Every game with each family's form from earlier dates, in a column named after the family.
 
-    A family that goes by starter has the starter's form if that is complete and otherwise the
-    team's, never a mix; `form_source` says which.
+    A form is null unless it is complete, and `warming_up` is true while the team has too few games
+    for any. A family that goes by starter has the starter's form if that is complete and otherwise
+    the team's, never a mix; `form_source` says which.
     """
 
     def add_forms(part: Part) -> DataFrame:
-        rows = prior_forms(part.games, part.teams, {each.name: each.stats for each in families})
+        of_team = {f"_team_{family.name}": family.block for family in families}
+        rows = prior_forms(part.games, part.teams, of_team)
+        columns = [f"_team_{families[0].name} IS NULL AS warming_up"]
         for family in families:
+            form = if_complete(f"_team_{family.name}")
             if family.by_starter:
-                has_own = "sp_id IS NOT NULL AND own IS NOT NULL"
-                rows = prior_forms(rows, part.starters, {"own": family.stats}).selectExpr(
-                    f"* EXCEPT ({family.name}, own, own_games)",
-                    f"IF({has_own}, own, {family.name}) AS {family.name}",
-                    f"IF({has_own}, 'starter', 'team') AS form_source",
-                )
-        return rows
+                rows = prior_forms(rows, part.starters, {"_starter": family.block})
+                has_own = f"sp_id IS NOT NULL AND {is_complete('_starter')}"
+                form = f"IF({has_own}, _starter, {form})"
+                columns.append(f"IF({has_own}, 'starter', 'team') AS form_source")
+            columns.append(f"{form} AS {family.name}")
+        return rows.selectExpr("*", *columns).drop("_starter", *of_team)
 
     return history.apply(add_forms)
 
@@ -49,14 +52,9 @@ def with_run_forms(loads: DataFrame) -> DataFrame:
     """`with_forms` for a table of loads, with forms that hold only the mean of the runs.
 
     A game's runs count as missing if any statistic of their family is. So the same forms are
-    complete, but two columns go through the shuffle and the windows instead of thirty-two.
+    complete, but two numbers go through the shuffle and the windows instead of thirty-two.
     """
-    plain = [replace(family, stats=(f"{family.name}_runs",)) for family in FAMILIES]
-    runs = (
-        f"IF({is_finite(' + '.join(('0D', *each.stats)))}, {each.target}, NULL) AS {each.name}_runs"
-        for each in FAMILIES
-    )
-    return with_forms(History.of_loads(loads.selectExpr("*", *runs)), plain)
+    return with_forms(History.of_loads(loads.selectExpr("*", *map(_runs_as_block, FAMILIES))))
 
 
 def feature_rows(history: History, family: Family) -> DataFrame:
@@ -130,13 +128,9 @@ def affected_history(games: DataFrame, added: DataFrame) -> DataFrame:
     starter's last few, which include the team's last few.
     """
     starts = aggregate(added, ["team", "stored_on"], "min(game_date) AS since")
-    known = games.join(starts, "team").where("load_day IS NULL OR load_day <= stored_on")
-    lead_in = first_per_key(
-        known.where("game_date < since"),
-        ["team", "stored_on", "sp_id"],
-        "game_date DESC, game_id DESC",
-        FORM_GAMES,
-    )
+    known = with_blocks(games).join(starts, "team").where("coalesce(load_day <= stored_on, true)")
+    older = known.where("game_date < since")
+    lead_in = first_per_key(older, ["team", "stored_on", "sp_id"], LATEST_FIRST, FORM_GAMES)
     return known.where("game_date >= since").unionByName(lead_in)
 
 
@@ -188,7 +182,8 @@ def attack_rows_as_loaded(history: History) -> DataFrame:
     """Attack rows from only the games that had been loaded by each game's own load day."""
 
     def add_form(part: Part) -> DataFrame:
-        return known_form(part.games.selectExpr("*", f"{utc_date('loaded_at')} AS load_day"), BATTING)
+        games = part.games.selectExpr("*", f"{utc_date('loaded_at')} AS load_day")
+        return known_form(games, ATTACK.block)
 
     return labelled(history.apply(add_form), ATTACK, *GAME_KEY, "game_date", "load_day", "stale")
 
@@ -198,16 +193,16 @@ def dropped_loads(loads: DataFrame) -> DataFrame:
 
     def finding(family: Family) -> str:
         reason = f"""CASE WHEN NOT ({IS_KEYED}) THEN 'no_key'
-                          WHEN earlier_games IS NULL THEN 'repeat'
+                          WHEN warming_up IS NULL THEN 'repeat'
                           WHEN sp_id IS NULL THEN 'no_starter'
                           WHEN {label_of(family)} IS NULL THEN 'no_label'
-                          WHEN earlier_games < {FORM_GAMES} THEN 'warm_up'
+                          WHEN warming_up THEN 'warm_up'
                           WHEN lacks_{family.name} THEN 'missing_stat' END"""
         return f"struct('{family.name}' AS family, {reason} AS reason)"
 
     outcomes = with_run_forms(loads).selectExpr(
         "row_id",
-        "attack_games AS earlier_games",
+        "warming_up",
         "attack IS NULL AS lacks_attack",
         "defence IS NULL AS lacks_defence",
     )
@@ -219,5 +214,10 @@ def dropped_loads(loads: DataFrame) -> DataFrame:
     )
 
 
+def _runs_as_block(family: Family) -> str:
+    all_present = is_finite(" + ".join(("0D", *family.stats)))
+    return f"{packed([f'IF({all_present}, {family.target}, NULL)'])} AS {family.block}"
+
+
 def _has_row(form: str, label: str) -> str:
     return f"{form} IS NOT NULL AND sp_id IS NOT NULL AND {label} IS NOT NULL"

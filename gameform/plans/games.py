@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from gameform.functions.numbers import unpack
 from gameform.functions.win_rate import win_rate
-from gameform.operators.form import latest_form, trailing_form
+from gameform.operators.form import latest_form, packed, spelled_out, trailing_form
 from gameform.operators.frames import aggregate
 from gameform.operators.history import History, Part
 from gameform.plans.schedule import eligible_listings, of_listed_games
-from gameform.schema import PITCHING, SIDES, STATS, mean_names
+from gameform.schema import PITCHING, SIDES, STATS
 
 GAME_IDS = ("team", "game_id", "game_date")
 
@@ -57,30 +56,29 @@ def starter_debuts(history: History) -> DataFrame:
 
 def form_of_teams(history: History) -> DataFrame:
     """The team's means of every statistic as of the end of each game."""
-    formed = history.apply(lambda part: trailing_form(part.games, part.teams, STATS, "form"))
-    return formed.selectExpr(*GAME_IDS, *unpack("form", mean_names(STATS)))
+
+    def add_form(part: Part) -> DataFrame:
+        games = part.games.selectExpr("*", "concat(batting, pitching) AS stats")
+        return trailing_form(games, part.teams, "stats")
+
+    return spelled_out(history.apply(add_form), GAME_IDS, STATS)
 
 
 def form_of_starters(history: History) -> DataFrame:
     """The starter's pitching means for that team as of the end of each start."""
 
     def add_form(part: Part) -> DataFrame:
-        return trailing_form(part.games.where("sp_id IS NOT NULL"), part.starters, PITCHING, "form")
+        return trailing_form(part.games.where("sp_id IS NOT NULL"), part.starters, "pitching")
 
-    means = unpack("form", mean_names(PITCHING))
-    return history.apply(add_form).selectExpr(*GAME_IDS, "sp_id", *means)
+    return spelled_out(history.apply(add_form), (*GAME_IDS, "sp_id"), PITCHING)
 
 
 def current_form(games: DataFrame) -> DataFrame:
     """One row per team: its number of games, its last one, and its means as of then."""
     counts = aggregate(games, ["team"], "count(*) AS games")
-    return counts.join(latest_form(games, ["team"], STATS, "form"), "team").selectExpr(
-        "team",
-        "games",
-        "last_game.game_id AS last_game_id",
-        "last_game.game_date AS last_game_date",
-        *unpack("form", mean_names(STATS)),
-    )
+    formed = latest_form(games, ["team"], packed(STATS)).join(counts, "team")
+    ids = ("team", "games", "game_id AS last_game_id", "game_date AS last_game_date")
+    return spelled_out(formed, ids, STATS)
 
 
 def opponents(games: DataFrame, *fields: str) -> DataFrame:
@@ -98,14 +96,14 @@ def opponents(games: DataFrame, *fields: str) -> DataFrame:
 def paired_sides(games: DataFrame) -> DataFrame:
     """Both sides of each game as one row, with the actual margin and whether the two agree."""
     own_columns = {"sp_id": "sp_id", "runs": "runs", "runs_p": "runs_allowed"}
-    agree = "home.game_date = away.game_date AND home.runs = away.runs_p AND away.runs = home.runs_p"
+    agree = "home.runs = away.runs_p AND away.runs = home.runs_p"
     return opponents(games, "team", "game_date", *own_columns).selectExpr(
         "game_id",
         "home.game_date",
         *(f"{side}.team AS {side}" for side in SIDES),
         *(f"{side}.{own} AS {side}_{name}" for side in SIDES for own, name in own_columns.items()),
         "home.runs - away.runs AS real_winner",
-        f"coalesce({agree}, false) AS consistent",
+        f"coalesce(home.game_date = away.game_date AND {agree}, false) AS consistent",
     )
 
 

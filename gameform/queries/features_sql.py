@@ -47,7 +47,8 @@ loaded AS (SELECT team, game_id, game_date, {utc_day('loaded_at')} AS load_day F
 windows AS (
     SELECT g.team, g.game_id, g.load_day,
            arg_max(h.game_id, (h.game_date, h.game_id), 5) AS last_five,
-           arg_max(h.game_id, (h.game_date, h.game_id), 5) FILTER (h.load_day <= g.load_day) AS known
+           arg_max(h.game_id, (h.game_date, h.game_id), 5)
+               FILTER (h.load_day <= g.load_day) AS known
     FROM loaded g JOIN loaded h ON h.team = g.team AND h.game_date < g.game_date GROUP BY ALL)
 SELECT g.team, g.game_id, g.game_date, load_day, known != last_five AS stale,
        {each('avg(h.{0}) AS {0}_avg', BATTING)}, g.runs::double AS label

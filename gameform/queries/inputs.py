@@ -57,6 +57,15 @@ def map_training_data[Result](
     return map_together(spark, lambda family: work(training_data(history, family)), FAMILIES)
 
 
+def features_and_scalers(
+    spark: SparkSession, data_dir: str
+) -> tuple[Features, dict[Family, Scaler]]:
+    """Both feature tables, stored, and the ranges of their training rows."""
+    prepared = map_training_data(spark, data_dir, lambda data: (data.features, data.scaler))
+    features, scalers = zip(*prepared.values())
+    return dict(zip(prepared, features)), dict(zip(prepared, scalers))
+
+
 def by_family(frames: dict[Family, DataFrame]) -> DataFrame:
     """The frames as one, with a first column `family`."""
     return union_tagged({family.name: frame for family, frame in frames.items()}, "family")

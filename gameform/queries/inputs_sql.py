@@ -20,15 +20,18 @@ def per_family(template: str) -> str:
 
 def number(text: str) -> str:
     """The finite number that a text spells, or null."""
-    return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)? *')
+    return f"""CASE
+        WHEN regexp_full_match({text}, ' *[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)? *')
         AND isfinite(try_cast(trim({text}) AS double)) THEN try_cast(trim({text}) AS double) END"""
 
 
 def calendar_date(text: str) -> str:
     """The date that a text spells in either format, or null."""
     return f"""CASE
-        WHEN regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d') THEN try_strptime({text}, '%Y-%m-%d')
-        WHEN regexp_full_match({text}, '\\d\\d/\\d\\d/\\d{{4}}') THEN try_strptime({text}, '%m/%d/%Y')
+        WHEN regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d')
+            THEN try_strptime({text}, '%Y-%m-%d')
+        WHEN regexp_full_match({text}, '\\d\\d/\\d\\d/\\d{{4}}')
+            THEN try_strptime({text}, '%m/%d/%Y')
         END::date"""
 
 
@@ -101,7 +104,7 @@ def fence_of(rows: str, column: str) -> str:
 
 
 def _fenced(family: Family) -> str:
-    """`<family>_<n>` holds the rows that n steps leave; `_clean` the last, `_range` its extremes."""
+    """`<family>_<n>` is what n steps leave, `_clean` the last of these, `_range` its extremes."""
     name = family.name
     steps = [
         f"""{name}_fence_{step} AS MATERIALIZED ({fence_of(f'{name}_{step - 1}', column)}),
@@ -118,7 +121,7 @@ def _fenced(family: Family) -> str:
 def trained_scale(family: Family) -> str:
     """The list of a family's means, scaled by its training range."""
     scaled = each(
-        f"(SELECT CASE WHEN max_{{0}} - min_{{0}} < 1e-9 THEN 0 ELSE 1 / (max_{{0}} - min_{{0}}) END "
+        "(SELECT if(max_{0} - min_{0} < 1e-9, 0, 1 / (max_{0} - min_{0})) "
         f"FROM {family.name}_range) * ({{0}} - (SELECT min_{{0}} FROM {family.name}_range))",
         family.means,
     )
@@ -155,8 +158,8 @@ DOCUMENTS = f"""
         WHERE json_type(body) = 'OBJECT'),
     named AS MATERIALIZED (SELECT *, {_TEAM_CODES} FROM objects),
     usable AS (FROM named WHERE home != away),
-    newest AS (FROM usable
-        QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+    newest AS (FROM usable QUALIFY row_number() OVER (
+        PARTITION BY game_id ORDER BY fetched_at DESC, fetch_id DESC) = 1)
 """
 
 _STAT_PATHS = [f"$.batting.{stat}" for stat in BATTING] + [

@@ -99,7 +99,9 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shuffle_batches(spark: SparkSession, data_dir: str, epochs: int = 2, shards: int = 8) -> DataFrame:
+def shuffle_batches(
+    spark: SparkSession, data_dir: str, epochs: int = 2, shards: int = 8
+) -> DataFrame:
     """The attack training rows dealt into shuffled batches per shard, anew in each epoch."""
     data = inputs.training_data(inputs.history_in(spark, data_dir), ATTACK)
     return deal_batches(data.cleaned, GAME_KEY, epochs, shards)

@@ -42,11 +42,13 @@ def mean_names(stats: tuple[str, ...]) -> tuple[str, ...]:
 class Family:
     """One of the two prediction problems: which statistics feed which model, to predict what.
 
-    With `by_starter`, the starting pitcher's form is preferred to the team's.
+    `block` is the name that its statistics go by together. With `by_starter`, the starting
+    pitcher's form is preferred to the team's.
     """
 
     name: str
     model_name: str
+    block: str
     stats: tuple[str, ...]
     target: str
     prediction: str
@@ -73,6 +75,6 @@ class Family:
         return f"{self.target}_avg"
 
 
-ATTACK = Family("attack", "att", BATTING, "runs", "pred_score")
-DEFENCE = Family("defence", "def", PITCHING, "runs_p", "pred_loss", by_starter=True)
+ATTACK = Family("attack", "att", "batting", BATTING, "runs", "pred_score")
+DEFENCE = Family("defence", "def", "pitching", PITCHING, "runs_p", "pred_loss", by_starter=True)
 FAMILIES = (ATTACK, DEFENCE)

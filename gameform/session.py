@@ -9,12 +9,18 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fused code over a game's forty columns is too large for the JIT compiler to handle well.
+    "spark.sql.codegen.maxFields": "32",
+    # One job compiles more classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without `master`, the cluster is the one `spark-submit` was given."""
     builder = SparkSession.builder.appName("gameform").config(map=SETTINGS | (settings or {}))
     if master:

@@ -55,7 +55,7 @@ def stream_forecasts(
     forms: DataFrame,
     registry: Registry,
 ) -> None:
-    """Forecast a stream of listings. Those of one date must land together, to be scaled together."""
+    """Forecast a stream of listings. Those of a date must land together to be scaled together."""
 
     def forecast(batch: DataFrame, _: str) -> None:
         forecast_games(warehouse.forecasts, matchups(batch, fetches), forms, registry)

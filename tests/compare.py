@@ -35,8 +35,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        wrong = {name: (got[name], value) for name, value in wanted.items() if _differ(got[name], value)}
-        assert not wrong, f"(actual, expected) {wrong} in {wanted}"
+        wrong = {name: got[name] for name in wanted if _differ(got[name], wanted[name])}
+        assert not wrong, f"got {wrong} for {wanted}"
 
 
 def _differ(one, other) -> bool:

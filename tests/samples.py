@@ -90,7 +90,12 @@ def model_file(model_id: str, model_name: str, *widths: int, seed: int = 0) -> d
         }
         for inputs, units in zip(widths, widths[1:])
     ]
-    return {"model_id": model_id, "model_name": model_name, "uploaded_at": moment(1), "layers": layers}
+    return {
+        "model_id": model_id,
+        "model_name": model_name,
+        "uploaded_at": moment(1),
+        "layers": layers,
+    }
 
 
 def frame(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:

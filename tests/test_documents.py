@@ -36,7 +36,8 @@ def test_each_document_gets_its_first_verdict_and_bad_ones_are_quarantined(spark
 
     expected = {number: case[1:] for number, case in enumerate(cases, 1)}
     assert lookup(verdicts, "fetch_id", "verdict", "missing_stats") == expected
-    assert_same_rows(warehouse.quarantine.read().drop("reason"), frame(spark, FETCHES, fetches[:11]))
+    quarantined = warehouse.quarantine.read().drop("reason")
+    assert_same_rows(quarantined, frame(spark, FETCHES, fetches[:11]))
 
 
 def test_a_starter_must_be_a_json_integer(spark):

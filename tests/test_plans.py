@@ -44,7 +44,7 @@ def test_plain_form_forecasts_scan_each_table_once(spark, tiny_dir, plan_of):
     assert plan_of(forecasts.form_baseline_forecast(spark, tiny_dir)).count("FileScan") == 2
 
 
-def test_a_slate_filters_listings_in_the_scan_and_parses_only_its_documents(spark, tiny_dir, plan_of):
+def test_a_slate_is_filtered_in_the_scan_and_before_parsing(spark, tiny_dir, plan_of):
     plan = plan_of(inputs.matchups_in(spark, tiny_dir, DateRange.single("2023-10-01")))
     assert re.search(r"PushedFilters: \[[^]]*status,Final[^]]*game_date,2023-10-01", plan)
     assert plan.count("from_json") == 2

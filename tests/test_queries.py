@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from gameform.operators.frames import aggregate
 from gameform.operators.sampling import deal_batches, with_split
 from gameform.queries import games, inputs, training_sets, training_sets_sql
 from gameform.queries.catalog import QUERIES
@@ -61,8 +62,9 @@ def test_seasonal_percentiles_keep_their_rank_error(spark, small_dir):
 def test_a_quarter_of_every_season_and_team_is_held_out(spark, small_dir):
     rows = training_sets.train_test_split(spark, small_dir)
     for group in ("1", "year(game_date)", "team"):
-        counts = rows.selectExpr("family", f"{group} AS part", "int(split = 'test') AS held", "1 AS n")
-        for _, _, held, total in counts.groupBy("family", "part").sum("held", "n").collect():
+        parts = rows.selectExpr("*", f"{group} AS part")
+        counts = aggregate(parts, ["family", "part"], "count_if(split = 'test')", "count(*)")
+        for _, _, held, total in counts.collect():
             assert within_chance(held, total, 1 / 4)
 
 

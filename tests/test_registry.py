@@ -78,5 +78,6 @@ def test_a_saved_version_is_the_newest_and_loads_back_unchanged(spark, registry,
     newest = stored.load_newest("att")
     assert (newest.model_id, newest.network.widths) == (model.model_id, (2, 5, 1))
     assert np.array_equal(newest.network.weights, model.network.weights)
-    assert np.array_equal(stored.load("good").network.weights, registry.load("good").network.weights)
-    assert lookup(stored.files, "model_id", "features") == {"good": None, model.model_id: ["a", "b"]}
+    assert np.array_equal(*(each.load("good").network.weights for each in (stored, registry)))
+    features = lookup(stored.files, "model_id", "features")
+    assert features == {"good": None, model.model_id: ["a", "b"]}

@@ -22,7 +22,7 @@ def table(spark, tmp_path):
 
 
 def rows(table, **texts):
-    return small_frame(table.spark, [(id, text) for text, id in texts.items()], "id int, text string")
+    return small_frame(table.spark, zip(texts.values(), texts), "id int, text string")
 
 
 def contents(table):
@@ -108,8 +108,10 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_team_tables_are_found_and_matched_by_column_name(spark, tmp_path):
     current = small_frame(spark, [("007", 3), ("aaa ", 4)], "team string, runs bigint")
     store_by_team(current, str(tmp_path), "current")
-    for team, columns in {"BBB": "runs string, hits string", "CCC": "walks int, runs string"}.items():
-        values = ("+5", "x") if team == "BBB" else (2, "6")
+    for team, values, columns in (
+        ("BBB", ("+5", "x"), "runs string, hits string"),
+        ("CCC", (2, "6"), "walks int, runs string"),
+    ):
         small_frame(spark, [values], columns).write.parquet(f"{tmp_path}/old/team={team}")
 
     found = united(discover_sources(spark, str(tmp_path)))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gameform.functions.dates import DateRange, as_date
 from gameform.jobs import cycle, documents, features, games, training
@@ -14,7 +15,7 @@ from gameform.jobs.forecasting import forecast_games
 from gameform.models.registry import Registry
 from gameform.models.trainer import TrainingSettings
 from gameform.plans.evaluation import monthly_accuracy
-from gameform.plans.features import forms_of_tables
+from gameform.plans.features import forms_of_tables, side_by_side
 from gameform.plans.schedule import matchups
 from gameform.plans.training_data import TrainingData
 from gameform.queries.catalog import QUERIES
@@ -68,6 +69,13 @@ def correct(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
     return features.refresh_features(warehouse, feeds.read(UPDATES))
 
 
+def lookup(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
+    """Show one team's stored features for one game."""
+    wanted = (F.col("team") == args.team) & (F.col("game_id") == args.game_id)
+    stored = warehouse.read_features()
+    return side_by_side({family: rows.where(wanted) for family, rows in stored.items()})
+
+
 def adopt_models(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
     """Copy the model versions that come with the feeds into the warehouse."""
     warehouse.models.adopt(Registry.of_feeds(feeds))
@@ -111,10 +119,10 @@ def full_cycle(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
 def backtest(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
     """Forecast past dates as weekly retraining would have, leaving the warehouse unchanged."""
     return rolling_backtest(
-        Warehouse.temporary(warehouse.spark),
         matchups(feeds.read(SCHEDULE), feeds.read(FETCHES), _dates(args)),
         warehouse.read_features(),
         warehouse.models.registry(),
+        args.weekly_epochs,
         _settings(args),
     )
 
@@ -154,8 +162,11 @@ OPTIONS = {
     "--first": {"type": as_date, "help": "first day, YYYY-MM-DD or MM/DD/YYYY (default: open)"},
     "--last": {"type": as_date, "help": "last day (default: open)"},
     "--day": {"type": as_date, "help": "a single day, in place of --first and --last"},
+    "--team": {"required": True},
+    "--game-id": {"required": True, "type": int},
     "--cutoff": {"type": as_date, "default": TRAINING_CUTOFF, "help": "train on earlier games"},
     "--epochs": {"type": int, "default": TrainingSettings.epochs},
+    "--weekly-epochs": {"type": int, "default": 1, "help": "epochs of each weekly retraining"},
     "--shards": {"type": int, "help": "parallel training shards (default: one per core)"},
     "--model": {"choices": [family.model_name for family in FAMILIES]},
     "--linear": {"action": "store_true", "help": "fit least squares instead of the network"},
@@ -175,12 +186,13 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     daily: ("--warehouse", *DATES),
     insert: ("--warehouse",),
     correct: ("--warehouse", "--output"),
+    lookup: ("--warehouse", "--team", "--game-id", "--output"),
     adopt_models: ("--warehouse",),
     train: ("--warehouse", "--model", "--cutoff", "--epochs", "--shards", "--linear"),
     forecast: ("--warehouse", *DATES, "--scaling", "--cutoff"),
     accuracy: ("--warehouse", "--output"),
     full_cycle: ("--warehouse", "--stages", "--cutoff", "--epochs", "--shards"),
-    backtest: ("--warehouse", *DATES, "--epochs", "--shards", "--output"),
+    backtest: ("--warehouse", *DATES, "--weekly-epochs", "--epochs", "--shards", "--output"),
     stream: ("job", "--warehouse", "--files-per-batch"),
     query: ("name", "--output"),
 }

@@ -1,52 +1,86 @@
 """A rehearsal of live operation on past games: retrain every week, forecast every day."""
 
-from datetime import UTC, date, datetime, time, timedelta
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gameform.concurrency import map_together
-from gameform.jobs.training import train_next_version
+from gameform.functions.dates import date_literal, utc_date
+from gameform.jobs.training import DEFAULT_SETTINGS, starting_point
+from gameform.models.network import Network
 from gameform.models.registry import Registry
-from gameform.models.trainer import TrainingSettings
+from gameform.models.scoring import in_lots, score_by_id
+from gameform.models.trainer import TrainingSettings, train_network
 from gameform.plans import forecasts, slates
 from gameform.plans.features import Features, forms_of_tables
 from gameform.plans.training_data import TrainingData
-from gameform.schema import FAMILIES, Family
-from gameform.sources.warehouse import Warehouse
+from gameform.schema import FAMILIES, GAME_KEY, Family
+
+log = logging.getLogger(__name__)
 
 MONDAY = "trunc(slate_date, 'week')"
 
+# The weeks' fences do not depend on each other, so this many are fitted side by side.
+WEEKS_AT_ONCE = 4
+
 
 def rolling_backtest(
-    rehearsal: Warehouse,
     matchups: DataFrame,
     features: Features,
     registry: Registry,
-    settings: TrainingSettings,
+    weekly_epochs: int,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Forecast the matchups as they would have been with a retraining before each of their weeks.
 
-    Each network starts from the newest version that `registry` held before the first Monday. On
-    the eve of every week with games it is trained further on all games before that Monday, the
-    week's `cutoff`. Those versions go into `rehearsal`, which should not be the live warehouse.
-    Returns the forecasts with the versions and the cutoff behind each.
+    Each forecast carries its `cutoff`, the Monday of its week: its networks have seen no game from
+    that day on. `features` should be stored tables. Nothing is registered.
     """
     sides = slates.scaled_within_slates(slates.slate_sides(matchups, forms_of_tables(features)))
-    mondays = sorted(monday for (monday,) in sides.selectExpr(MONDAY).distinct().collect())
-    if mondays:
-        known = registry.versions.where(F.col("inserted_time") < _eve_of(mondays[0]))
-        rehearsal.models.adopt(Registry(known, registry.files))
+    sides = sides.where("defence IS NOT NULL").selectExpr("*", f"{MONDAY} AS cutoff")
+    mondays = sorted(monday for (monday,) in sides.select("cutoff").distinct().collect())
+
+    def retrain(family: Family) -> dict[str, Network]:
+        weeks = [TrainingData(features[family], family, monday) for monday in mondays]
+        return weekly_networks(weeks, registry, weekly_epochs, settings)
+
+    for family, networks in map_together(sides.sparkSession, retrain, FAMILIES).items():
+        sizes = {week: network.weights.size for week, network in networks.items()}
+        lots = ({week: networks[week] for week in lot} for lot in in_lots(sizes))
+        sides = score_by_id(sides, lots, "string(cutoff)", family.name, family.prediction)
+    return forecasts.results(sides, ("cutoff",))
 
-    def retrain_weekly(family: Family) -> None:
-        for monday in mondays:
-            data = TrainingData(features[family], family, cutoff=monday)
-            train_next_version(rehearsal, data, settings, at=_eve_of(monday))
 
-    map_together(rehearsal.spark, retrain_weekly, FAMILIES)
-    replayed = forecasts.replayed(sides, rehearsal.models.registry())
-    return replayed.selectExpr("*", f"{MONDAY} AS cutoff")
+def weekly_networks(
+    weeks: Sequence[TrainingData], registry: Registry, epochs: int, settings: TrainingSettings
+) -> dict[str, Network]:
+    """One network per week that has training rows, by cutoff, each `epochs` on from the last.
+
+    The first continues from the newest version registered before its cutoff. If there is none that
+    loads, it starts afresh and gets the full number of epochs in `settings`.
+    """
+    spark = registry.versions.sparkSession
+    by_cutoff = {data.cutoff: data for data in weeks}
+    prepared = map_together(spark, lambda day: by_cutoff[day].split, by_cutoff, WEEKS_AT_ONCE)
+    top_up = replace(settings, epochs=epochs)
+
+    networks, network = {}, None
+    for data in (week for week in weeks if week.size):
+        schedule = top_up
+        if network is None:
+            known = _as_of(registry, data.cutoff)
+            parent_id, network = starting_point(known, data.family, settings)
+            schedule = top_up if parent_id else settings
+        rows = prepared[data.cutoff].where("split = 'train'")
+        fit = train_network(rows, data.size, GAME_KEY, data.family.scaled, network, schedule)
+        network = networks[str(data.cutoff)] = fit.network
+        log.info("%s: retrained on the games before %s", data.family.model_name, data.cutoff)
+    return networks
 
 
-def _eve_of(day: date) -> datetime:
-    return datetime.combine(day, time(), UTC) - timedelta(seconds=1)
+def _as_of(registry: Registry, day: date) -> Registry:
+    known = registry.versions.where(f"{utc_date('inserted_time')} < {date_literal(day)}")
+    return replace(registry, versions=known)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.models.network import Network
-from gameform.models.scoring import MAX_BROADCAST_WEIGHTS
+from gameform.models.scoring import MAX_BROADCAST_WEIGHTS, in_lots
 from gameform.operators.frames import aggregate, small_frame, union_all
 from gameform.operators.scaling import Scaler
 from gameform.schema import FAMILIES, Family, ddl
@@ -122,6 +122,8 @@ class Registry:
                 f"version {model.model_id!r} takes {model.network.widths[0]} inputs, "
                 f"but there are {len(family.stats)} {family.name} features"
             )
+        if not np.isfinite(model.network.weights).all():
+            raise ModelUnavailable(f"version {model.model_id!r} has weights that are not numbers")
         return model
 
     def load_in_lots(
@@ -129,13 +131,8 @@ class Registry:
     ) -> Iterator[dict[str, Network]]:
         """The networks of any number of versions, by id, in lots small enough to broadcast."""
         wanted = self.files.where(F.col("model_id").isin(list(model_ids)))
-        lots, room = [[]], lot_weights
-        for model_id, size in sorted(_shapes(wanted).select("model_id", "parameters").collect()):
-            if size > room and lots[-1]:
-                lots, room = [*lots, []], lot_weights
-            lots[-1].append(model_id)
-            room -= size
-        for lot in lots:
+        sizes = dict(_shapes(wanted).select("model_id", "parameters").collect())
+        for lot in in_lots(sizes, lot_weights):
             found = wanted.where(F.col("model_id").isin(lot)).select("model_id", "layers").toArrow()
             ids = found["model_id"].to_pylist()
             yield dict(zip(ids, map(_to_network, ids, found["layers"])))
@@ -168,19 +165,17 @@ class ModelStore:
         parent_id: str | None = None,
         data_rows: int | None = None,
         test_mse: float | None = None,
-        at: datetime | None = None,
     ) -> None:
         """Store a model with the names and ranges of the features it takes, then register it.
 
-        It is registered `at` the given time, by default now or just after every other version.
+        Its time is now, or just after every other version's if a clock was ahead.
         """
         model_id, network = model.model_id, model.network
-        at = at or self._next_time()
+        at = self._next_time()
         layers = [{"kernel": list(kernel), "bias": bias} for kernel, bias in network.layers()]
         ranges = (scaler.features, scaler.lows, scaler.highs)
         self._append(self.files, (model_id, model_name, at, layers, *ranges))
         self._append(self.versions, (model_id, model_name, at, parent_id, data_rows, test_mse))
-        return model_id
 
     def _append(self, table: Table, row: Sequence) -> None:
         table.append(small_frame(self._spark, [row], ddl(table.columns)))
@@ -218,13 +213,11 @@ def _to_network(model_id: str, layers: pa.ListScalar) -> Network:
     try:
         blocks = list(map(_to_block, layers))
         widths = (len(blocks[0]) - 1, *(block.shape[1] for block in blocks))
-        weights = np.concatenate([block.ravel() for block in blocks])
-        chained = [len(block) - 1 for block in blocks] + [1] == list(widths)
-        if chained and np.isfinite(weights).all():
-            return Network(widths, weights)
     except (AttributeError, LookupError, TypeError, ValueError) as error:
         raise ModelUnavailable(f"version {model_id!r} has missing or ragged layers") from error
-    raise ModelUnavailable(f"version {model_id!r} has ill-fitting layers or missing weights")
+    if widths != (*(len(block) - 1 for block in blocks), 1):
+        raise ModelUnavailable(f"version {model_id!r} has layers that do not fit together")
+    return Network(widths, np.concatenate([block.ravel() for block in blocks]))
 
 
 def _to_block(layer: pa.StructScalar) -> np.ndarray:

@@ -1,14 +1,15 @@
 """Scoring rows with stored networks, in Arrow batches and in double precision."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.models.network import Network
+from gameform.operators.frames import union_all
 
 # The most weights that one scoring step sends to the executors: 256 MB of doubles.
 MAX_BROADCAST_WEIGHTS = 32_000_000
@@ -16,27 +17,51 @@ MAX_BROADCAST_WEIGHTS = 32_000_000
 
 def prediction(spark: SparkSession, network: Network, inputs: str) -> Column:
     """The network's output for the array `inputs`; null if that is null or holds a null."""
-    return prediction_by_id(spark, {"": network}, "''", inputs)
+    return _prediction_by_id(spark, {"": network}, "''", inputs)
 
 
-def prediction_by_id(
+def score_by_id(
+    rows: DataFrame, lots: Iterable[Mapping[str, Network]], model_id: str, inputs: str, output: str
+) -> DataFrame:
+    """The rows whose `model_id` names a network in one of the `lots`, with its `output`."""
+    return union_all(
+        rows.where(F.expr(model_id).isin(list(networks))).withColumn(
+            output, _prediction_by_id(rows.sparkSession, networks, model_id, inputs)
+        )
+        for networks in lots
+    )
+
+
+def in_lots(sizes: Mapping[str, int], limit: int = MAX_BROADCAST_WEIGHTS) -> list[list[str]]:
+    """Group networks, given their numbers of weights, into lots small enough to broadcast."""
+    lots, room = [[]], limit
+    for name, size in sorted(sizes.items()):
+        if size > room and lots[-1]:
+            lots.append([])
+            room = limit
+        lots[-1].append(name)
+        room -= size
+    return lots
+
+
+def _prediction_by_id(
     spark: SparkSession, networks: Mapping[str, Network], model_id: str, inputs: str
 ) -> Column:
-    """`prediction` with the network that each row names in `model_id`; null if it is not given."""
     if sum(network.weights.size for network in networks.values()) > MAX_BROADCAST_WEIGHTS:
-        raise ValueError("too many weights for one scoring step; use Registry.load_in_lots")
+        raise ValueError(f"cannot broadcast more than {MAX_BROADCAST_WEIGHTS} weights at once")
     shared = spark.sparkContext.broadcast(
-        {name: (each.widths, each.weights.astype(np.float64)) for name, each in networks.items()}
+        {name: (each.widths, each.weights) for name, each in networks.items()}
     )
 
     @F.arrow_udf("double")
     def predict(model_ids: pa.Array, rows: pa.Array) -> pa.Array:
         outputs = np.full(len(rows), np.nan)
         for name in shared.value.keys() & pc.unique(model_ids).to_pylist():
-            network = Network(*shared.value[name])
+            widths, weights = shared.value[name]
+            network = Network(widths, weights.astype(np.float64))
             chosen = pc.indices_nonzero(pc.and_(pc.equal(model_ids, name), rows.is_valid()))
             values = rows.take(chosen).flatten().to_numpy(zero_copy_only=False)
-            outputs[chosen] = network.predict(values.reshape(len(chosen), network.widths[0]))
+            outputs[chosen] = network.predict(values.reshape(len(chosen), widths[0]))
         return pa.array(outputs, from_pandas=True)
 
     return predict(F.expr(model_id), F.expr(inputs))

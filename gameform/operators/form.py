@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from gameform.functions.numbers import array, finite, is_finite, nan_if_missing, unpack
 from gameform.operators.dedup import first_per_key
 from gameform.operators.frames import union_all
+from gameform.operators.joins import games_of
 from gameform.operators.series import LATEST_FIRST, Series
 from gameform.schema import FORM_GAMES, mean_names
 
@@ -90,8 +91,7 @@ def form_on(
     the calendar bounds every window, however hot the key.
     """
     day = [*keys, "game_date"]
-    wanted = games.join(fixtures.select(*keys).distinct(), list(keys), "left_semi")
-    slim = wanted.selectExpr(*day, "game_id", f"{values} AS _values")
+    slim = games_of(games, fixtures, keys).selectExpr(*day, "game_id", f"{values} AS _values")
     series = Series(tuple(keys))
     forms = trailing_form(first_per_key(slim, day, "game_id DESC", span), series, "_values", span)
     # Having no game_id, a fixture's day sorts before the games played on it.

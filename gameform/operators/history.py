@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gameform.operators.dedup import first_per_key
 from gameform.operators.form import packed
 from gameform.operators.frames import aggregate, union_all
+from gameform.operators.joins import salted_join
 from gameform.operators.series import Series
 from gameform.schema import FAMILIES, GAME_KEY
 
@@ -39,6 +40,10 @@ class WholeTeams:
         group = ", ".join((*self.teams.keys, per))
         return rows.selectExpr("*", f"min({value}) OVER (PARTITION BY {group}) AS {name}")
 
+    def attach(self, rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join rows to what was worked out for groups of them within a team."""
+        return rows.join(per_key, list(keys))
+
 
 class HotTeams:
     """Teams with too many games for one task; no step may gather a whole team, date or starter."""
@@ -57,7 +62,11 @@ class HotTeams:
         """Add the least `value` among the rows with the same team and the same column `per`."""
         grouped = rows.selectExpr("*", f"struct({', '.join((*self.teams.keys, per))}) AS _group")
         least = aggregate(grouped, ["_group"], f"min({value}) AS {name}")
-        return grouped.join(least, "_group").drop("_group")
+        return self.attach(grouped, least, ["_group"]).drop("_group")
+
+    def attach(self, rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join rows to what was worked out for groups of them within a team."""
+        return salted_join(rows, per_key, keys)
 
 
 Part = WholeTeams | HotTeams

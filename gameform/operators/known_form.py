@@ -11,7 +11,7 @@ MOMENT = ("team", "game_date", "load_day")
 
 
 def known_form(games: DataFrame, values: str, span: int = FORM_GAMES) -> DataFrame:
-    """The games that had a complete form of `values` on their `load_day`, with that `form`.
+    """One row per `MOMENT` of the games at which the `form` of `values` was complete.
 
     `stale` is true where a game loaded later belongs among the games it was taken over.
 
@@ -21,11 +21,10 @@ def known_form(games: DataFrame, values: str, span: int = FORM_GAMES) -> DataFra
     those bounds a team's group by the calendar before it is searched in one task.
     """
     closing = first_per_key(games, MOMENT, "game_id DESC", span).select(*MOMENT, "game_id", values)
-    forms = closing.groupBy("team").applyInArrow(
+    return closing.groupBy("team").applyInArrow(
         lambda team: _forms_of_team(team, values, span),
         "team string, game_date date, load_day date, stale boolean, form array<double>",
     )
-    return games.join(forms, list(MOMENT))
 
 
 def _forms_of_team(team: pa.Table, column: str, span: int) -> pa.Table:

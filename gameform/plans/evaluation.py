@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gameform.functions.numbers import TOLERANCE, array
 from gameform.models.registry import Model, Registry
-from gameform.models.scoring import prediction, prediction_by_id
-from gameform.operators.frames import aggregate, union_all, union_tagged
+from gameform.models.scoring import prediction, score_by_id
+from gameform.operators.frames import aggregate, union_tagged
 from gameform.operators.scaling import Scaler
 from gameform.plans.training_data import TrainingData
 from gameform.schema import GAME_KEY, SIDES
@@ -35,12 +35,8 @@ def version_errors(data: TrainingData, registry: Registry) -> DataFrame:
     of_family = f"model_name = '{data.family.model_name}'"
     ids = [row.model_id for row in registry.usable().where(of_family).select("model_id").collect()]
     tests = data.later.selectExpr("label", f"{array(data.scaler.scaled())} AS inputs")
-    scored = union_all(
-        tests.withColumn("model_id", F.explode(F.lit(list(lot)).cast("array<string>"))).withColumn(
-            "prediction", prediction_by_id(spark, lot, "model_id", "inputs")
-        )
-        for lot in registry.load_in_lots(ids)
-    )
+    trials = tests.withColumn("model_id", F.explode(F.lit(ids).cast("array<string>")))
+    scored = score_by_id(trials, registry.load_in_lots(ids), "model_id", "inputs", "prediction")
     errors = aggregate(
         scored,
         ["model_id"],

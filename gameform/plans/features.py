@@ -14,8 +14,9 @@ from gameform.functions.numbers import TOLERANCE, array, finite, is_finite, unpa
 from gameform.operators.dedup import first_per_key
 from gameform.operators.form import if_complete, is_complete, packed, prior_forms
 from gameform.operators.frames import aggregate, union_all, union_tagged
-from gameform.operators.history import IS_KEYED, History, Part, with_blocks
-from gameform.operators.known_form import known_form
+from gameform.operators.history import IS_KEYED, History, Part
+from gameform.operators.joins import salted_join
+from gameform.operators.known_form import MOMENT, known_form
 from gameform.operators.series import LATEST_FIRST
 from gameform.schema import ATTACK, DEFENCE, FAMILIES, FORM_GAMES, GAME_KEY, Family
 
@@ -121,22 +122,27 @@ def side_by_side(features: Features) -> DataFrame:
 
 
 def affected_history(games: DataFrame, added: DataFrame) -> DataFrame:
-    """For each team and day `stored_on` with `added` games, the games needed to follow them up.
+    """The games needed to work out every feature row that the `added` games can bring.
 
-    These are the games whose `load_day`, if they have one, is not later. `since` is the date of
-    the earliest addition. All games from then on are kept, and of the older ones only each
-    starter's last few, which include the team's last few.
+    For each of their teams, `since` is the date of its earliest addition. Its games from then on
+    are kept, and of the older ones only each starter's last few, which include the team's last few.
     """
-    starts = aggregate(added, ["team", "stored_on"], "min(game_date) AS since")
-    known = with_blocks(games).join(starts, "team").where("coalesce(load_day <= stored_on, true)")
-    older = known.where("game_date < since")
-    lead_in = first_per_key(older, ["team", "stored_on", "sp_id"], LATEST_FIRST, FORM_GAMES)
-    return known.where("game_date >= since").unionByName(lead_in)
+    starts = aggregate(added, ["team"], "min(game_date) AS since")
+    touched = salted_join(games, starts, ["team"])
+    older = touched.where("game_date < since")
+    lead_in = first_per_key(older, ["team", "sp_id"], LATEST_FIRST, FORM_GAMES)
+    return touched.where("game_date >= since").unionByName(lead_in)
 
 
-def absent_rows(affected: DataFrame, stored: Features) -> DataFrame:
-    """From `affected_history`, each `family` and `form` that is not stored, on its first day."""
-    history = History.of_games(affected, ("team", "stored_on"))
+def daily_views(affected: DataFrame, added: DataFrame) -> DataFrame:
+    """A team's games once per day, `stored_on`, on which it gained some: those held by then."""
+    days = added.selectExpr("team", "load_day AS stored_on").distinct()
+    return salted_join(affected, days, ["team"]).where("load_day IS NULL OR load_day <= stored_on")
+
+
+def absent_rows(views: DataFrame, stored: Features) -> DataFrame:
+    """Each `family` and `form` that the daily views yield and is not stored, on its first day."""
+    history = History.of_games(views, ("team", "stored_on"))
     offers = (
         f"struct('{each.name}' AS family, {each.name} AS form, {label_of(each)} AS target)"
         for each in FAMILIES
@@ -183,7 +189,7 @@ def attack_rows_as_loaded(history: History) -> DataFrame:
 
     def add_form(part: Part) -> DataFrame:
         games = part.games.selectExpr("*", f"{utc_date('loaded_at')} AS load_day")
-        return known_form(games, ATTACK.block)
+        return part.attach(games, known_form(games, ATTACK.block), MOMENT)
 
     return labelled(history.apply(add_form), ATTACK, *GAME_KEY, "game_date", "load_day", "stale")
 

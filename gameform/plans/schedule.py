@@ -23,6 +23,19 @@ def of_listed_games(rows: DataFrame, listings: DataFrame) -> DataFrame:
     return rows.join(listings.select("game_id").distinct(), "game_id", "left_semi")
 
 
+def fetches_of(fetches: DataFrame, listings: DataFrame) -> DataFrame:
+    """The fetches of a few listed games, dealt out evenly for parsing even if one game is hot."""
+    return of_listed_games(fetches, listings).repartition("fetch_id")
+
+
+def fetches_within(fetches: DataFrame, listings: DataFrame, dates: DateRange) -> DataFrame:
+    """The fetches worth parsing for the listings of `dates`; possibly others too.
+
+    Over all dates nearly every game is listed, and picking them out would only shuffle documents.
+    """
+    return fetches if dates == ALL_DATES else fetches_of(fetches, listings)
+
+
 def listed_documents(listings: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each fetch once per listing of its game, with that listing's home team name and date."""
     named = listings.selectExpr("game_id", "nullif(home_name, '') AS home_name", "game_date")
@@ -31,7 +44,8 @@ def listed_documents(listings: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def matchups(schedule: DataFrame, fetches: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """Each day's finished regular-season games, with the teams of their latest usable fetch."""
-    games = _with_latest_teams(eligible_listings(schedule, dates).distinct(), fetches)
+    listed = eligible_listings(schedule, dates).distinct()
+    games = _with_latest_teams(listed, fetches_within(fetches, listed, dates))
     return games.select("game_id", "slate_date", "fetch_id", "home", "away")
 
 
@@ -42,8 +56,8 @@ def upcoming_matchups(schedule: DataFrame, fetches: DataFrame) -> DataFrame:
         ["game_id"],
         "max(game_date) AS slate_date",
         f"bool_or({IS_FINAL}) AS played",
-    )
-    return _with_latest_teams(games.where("NOT played"), fetches).select(
+    ).where("NOT played")
+    return _with_latest_teams(games, fetches_of(fetches, games)).select(
         "game_id", "slate_date", "home", "away", "home_sp_id", "away_sp_id"
     )
 
@@ -77,6 +91,4 @@ def coverage(schedule: DataFrame, fetches: DataFrame, loads: DataFrame) -> DataF
 
 
 def _with_latest_teams(games: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Only the documents of `games` are parsed."""
-    teams = latest_usable(with_teams(of_listed_games(fetches, games)))
-    return games.join(teams, "game_id")
+    return games.join(latest_usable(with_teams(fetches)), "game_id")

@@ -62,7 +62,9 @@ def union_team_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, folder = Feeds(spark, data_dir), scratch_folder(spark, "team-tables")
     sources = {"current": feeds.read(BOX_SCORE), "legacy": feeds.read(LEGACY)}
     map_together(spark, lambda name: store_by_team(sources[name], folder, name), sources)
-    return exports.united(discover_sources(spark, folder)).drop("loaded_at")
+    # A source without rows leaves no team to find, but its columns still belong in the result.
+    no_rows = {name: rows.where("false") for name, rows in sources.items()}
+    return exports.united(no_rows | discover_sources(spark, folder)).drop("loaded_at")
 
 
 def split_stat_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameform.concurrency import map_together
 from gameform.functions.dates import ALL_DATES, DateRange
+from gameform.jobs.forecasting import forecast_games
 from gameform.models.registry import Registry
 from gameform.operators.frames import union_tagged
 from gameform.operators.history import History
+from gameform.operators.scaling import Scaler
 from gameform.plans.features import Features, feature_rows, forms_of_games, with_forms
 from gameform.plans.schedule import matchups
 from gameform.plans.training_data import TrainingData
 from gameform.schema import FAMILIES, Family
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, Feeds
 from gameform.sources.scratch import materialize
+from gameform.sources.warehouse import Warehouse
 
 
 def history_in(spark: SparkSession, data_dir: str) -> History:
@@ -66,6 +69,19 @@ def features_and_scalers(
     return dict(zip(prepared, features)), dict(zip(prepared, scalers))
 
 
+def stored_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    forms: DataFrame,
+    dates: DateRange = ALL_DATES,
+    scalers: dict[Family, Scaler] | None = None,
+) -> DataFrame:
+    """A new results table after the forecast job has run over some dates."""
+    results, games = Warehouse.temporary(spark).forecasts, matchups_in(spark, data_dir, dates)
+    forecast_games(results, games, forms, registry_in(spark, data_dir), scalers)
+    return results.read()
+
+
 def by_family(frames: dict[Family, DataFrame]) -> DataFrame:
     """The frames as one, with a first column `family`."""
     return union_tagged({family.name: frame for family, frame in frames.items()}, "family")

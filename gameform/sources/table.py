@@ -10,10 +10,10 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameform.operators.frames import small_frame
+from gameform.operators.frames import aggregate, small_frame
 from gameform.schema import Columns, ddl
 from gameform.sources.folders import OwnFolder, glob
 
@@ -121,16 +121,10 @@ class Table:
         log = reader.parquet(*(f"{self.path}/commit_no={number}" for number in commits))
         if all(kinds == {"insert"} for kinds in commits.values()):
             return log
-        same_key = " AND ".join(f"held.{key} = later.{key}" for key in self.keys)
-        return (
-            log.where(f"{CHANGE} != 'delete'")
-            .alias("held")
-            .join(
-                log.where(f"{CHANGE} != 'insert'").alias("later"),
-                F.expr(f"{same_key} AND held.commit_no < later.commit_no"),
-                "left_anti",
-            )
-        )
+        revised = aggregate(log.where(f"{CHANGE} != 'insert'"), self.keys, "max(commit_no) AS last")
+        outdated = [*(f"held.{key} = revised.{key}" for key in self.keys), "commit_no < last"]
+        held = log.where(f"{CHANGE} != 'delete'").alias("held")
+        return held.join(revised.alias("revised"), F.expr(" AND ".join(outdated)), "left_anti")
 
     def _commit(
         self, changes_to: Callable[[DataFrame | None], DataFrame], token: str | None = None
@@ -159,6 +153,7 @@ class Table:
         if self.organised_by:
             changes = organise(changes, self.organised_by, CHANGE)
             folders.append(BUCKET)
-        written = Observation()
-        changes.observe(written, F.expr("count(*) AS n")).write.partitionBy(*folders).parquet(path)
-        return written.get["n"] if glob(self.spark, f"{path}/{CHANGE}=*") else 0
+        changes.write.partitionBy(*folders).parquet(path)
+        written = glob(self.spark, f"{path}/{CHANGE}=*")
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", path)
+        return reader.parquet(*written).count() if written else 0

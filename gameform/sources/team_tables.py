@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameform.schema import ddl
 from gameform.sources.folders import glob
 from gameform.sources.table import BUCKET, organise
 
@@ -18,8 +19,11 @@ def discover_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     per team. Its columns are those of all its files together, matched by name.
     """
     parts = glob(spark, f"{folder}/*/*=*")
-    reader = spark.read.option("mergeSchema", True)
-    return {
-        source: reader.parquet(f"{folder}/{source}").drop(BUCKET)
-        for source in sorted({part.split("/")[-2] for part in parts})
-    }
+    sources = sorted({part.split("/")[-2] for part in parts})
+    return {source: _read_source(spark, f"{folder}/{source}") for source in sources}
+
+
+def _read_source(spark: SparkSession, path: str) -> DataFrame:
+    found = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
+    # A code such as 007 in a folder name would otherwise be read as a number.
+    return spark.read.schema(ddl(found | {"team": "string"})).parquet(path).drop(BUCKET)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameform.operators.joins import salted_join
 from gameform.plans.documents import usable, with_teams
 from gameform.plans.schedule import eligible_listings
 from gameform.sources.warehouse import Warehouse
@@ -31,13 +32,9 @@ def stream_matches(warehouse: Warehouse, listings: DataFrame, fetches: DataFrame
     Whichever side comes first waits in the join's checkpointed state, for as long as it takes.
     """
     dates = eligible_listings(listings).distinct()
-    copies = dates.selectExpr("*", f"explode(sequence(0, {FETCH_SALTS - 1})) AS salt")
-    teams = usable(with_teams(fetches)).selectExpr(
-        "game_id", "fetch_id", "home", "away", f"pmod(hash(fetch_id), {FETCH_SALTS}) AS salt"
-    )
+    teams = usable(with_teams(fetches)).select("game_id", "fetch_id", "home", "away")
     writer = (
-        copies.join(teams, ["game_id", "salt"])
-        .drop("salt")
+        salted_join(teams, dates, ["game_id"], spread_by="fetch_id", salts=FETCH_SALTS)
         .writeStream.format("parquet")
         .option("checkpointLocation", warehouse.progress("matches"))
         .trigger(availableNow=True)

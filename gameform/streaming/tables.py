@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from gameform.functions.dates import DateRange
 from gameform.jobs.documents import archive_documents, update_live_sides
 from gameform.jobs.features import add_updates_by_day
 from gameform.jobs.forecasting import forecast_games
@@ -15,6 +16,7 @@ from gameform.jobs.games import from_feed
 from gameform.models.registry import Registry
 from gameform.operators.frames import spread
 from gameform.operators.history import first_loads
+from gameform.operators.joins import games_of
 from gameform.plans.games import current_form
 from gameform.plans.schedule import matchups
 from gameform.sources.feeds import BOX_SCORE
@@ -58,7 +60,8 @@ def stream_forecasts(
     """Forecast a stream of listings. Those of a date must land together to be scaled together."""
 
     def forecast(batch: DataFrame, _: str) -> None:
-        forecast_games(warehouse.forecasts, matchups(batch, fetches), forms, registry)
+        dates = DateRange(*batch.selectExpr("min(game_date)", "max(game_date)").first())
+        forecast_games(warehouse.forecasts, matchups(batch, fetches, dates), forms, registry)
 
     _drain(listings, warehouse.progress("forecasts"), forecast)
 
@@ -73,8 +76,7 @@ def stream_form(warehouse: Warehouse, loads: DataFrame) -> None:
 
     def update(batch: DataFrame, _: str) -> None:
         warehouse.games.upsert(from_feed(first_loads(batch), BOX_SCORE), loaded_earlier)
-        touched = warehouse.games.read().join(batch.select("team").distinct(), "team", "left_semi")
-        warehouse.current_form.upsert(current_form(touched))
+        warehouse.current_form.upsert(current_form(games_of(warehouse.games.read(), batch)))
 
     _drain(loads, warehouse.progress("current_form"), update)
 

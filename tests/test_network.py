@@ -13,7 +13,7 @@ from gameform.operators.frames import small_frame
 from gameform.operators.sampling import with_split
 
 SMALL = TrainingSettings(
-    hidden_widths=(32, 16), dropout=0.05, learning_rate=0.01, epochs=7, epochs_per_stint=3, shards=4
+    hidden_widths=(32, 16), dropout=0.05, learning_rate=0.01, epochs=7, steps_per_stint=99, shards=4
 )
 
 
@@ -26,7 +26,8 @@ def curved(spark):
 
 
 def train(rows, settings=SMALL):
-    return train_network(rows, ["id"], ["a", "b"], settings.fresh_network(2), settings)
+    start = settings.fresh_network(2)
+    return train_network(rows, rows.count(), ["id"], ["a", "b"], start, settings)
 
 
 def test_the_default_networks_have_the_expected_sizes():

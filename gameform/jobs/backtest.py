@@ -13,7 +13,8 @@ from gameform.jobs.training import DEFAULT_SETTINGS, starting_point
 from gameform.models.network import Network
 from gameform.models.registry import Registry
 from gameform.models.scoring import in_lots, score_by_id
-from gameform.models.trainer import TrainingSettings, train_network
+from gameform.models.trainer import TrainingSettings, sharded
+from gameform.operators.sampling import with_split
 from gameform.plans import forecasts, slates
 from gameform.plans.features import Features, forms_of_tables
 from gameform.plans.training_data import TrainingData
@@ -23,9 +24,6 @@ log = logging.getLogger(__name__)
 
 MONDAY = "trunc(slate_date, 'week')"
 
-# The weeks' fences do not depend on each other, so this many are fitted side by side.
-WEEKS_AT_ONCE = 4
-
 
 def rolling_backtest(
     matchups: DataFrame,
@@ -44,8 +42,7 @@ def rolling_backtest(
     mondays = sorted(monday for (monday,) in sides.select("cutoff").distinct().collect())
 
     def retrain(family: Family) -> dict[str, Network]:
-        weeks = [TrainingData(features[family], family, monday) for monday in mondays]
-        return weekly_networks(weeks, registry, weekly_epochs, settings)
+        return weekly_networks(features[family], family, mondays, registry, weekly_epochs, settings)
 
     for family, networks in map_together(sides.sparkSession, retrain, FAMILIES).items():
         sizes = {week: network.weights.size for week, network in networks.items()}
@@ -55,29 +52,34 @@ def rolling_backtest(
 
 
 def weekly_networks(
-    weeks: Sequence[TrainingData], registry: Registry, epochs: int, settings: TrainingSettings
+    features: DataFrame,
+    family: Family,
+    cutoffs: Sequence[date],
+    registry: Registry,
+    epochs: int,
+    settings: TrainingSettings,
 ) -> dict[str, Network]:
-    """One network per week that has training rows, by cutoff, each `epochs` on from the last.
+    """One network per cutoff, each trained `epochs` on from the last on all games before it.
 
-    The first continues from the newest version registered before its cutoff. If there is none that
-    loads, it starts afresh and gets the full number of epochs in `settings`.
+    The first continues from the newest version registered by then; without one that loads, it
+    starts afresh and gets the full epochs of `settings`. Its fence and scaler stay in place, so the
+    inputs keep their meaning from week to week and the rows are sharded only once.
     """
-    spark = registry.versions.sparkSession
-    by_cutoff = {data.cutoff: data for data in weeks}
-    prepared = map_together(spark, lambda day: by_cutoff[day].split, by_cutoff, WEEKS_AT_ONCE)
-    top_up = replace(settings, epochs=epochs)
-
-    networks, network = {}, None
-    for data in (week for week in weeks if week.size):
-        schedule = top_up
-        if network is None:
-            known = _as_of(registry, data.cutoff)
-            parent_id, network = starting_point(known, data.family, settings)
-            schedule = top_up if parent_id else settings
-        rows = prepared[data.cutoff].where("split = 'train'")
-        fit = train_network(rows, data.size, GAME_KEY, data.family.scaled, network, schedule)
-        network = networks[str(data.cutoff)] = fit.network
-        log.info("%s: retrained on the games before %s", data.family.model_name, data.cutoff)
+    candidates = (TrainingData(features, family, cutoff) for cutoff in cutoffs)
+    first = next((data for data in candidates if data.size), None)
+    if first is None:
+        return {}
+    parent_id, network = starting_point(_as_of(registry, first.cutoff), family, settings)
+    rows = first.prepare(features.where(f"game_date < {date_literal(cutoffs[-1])}"))
+    training_rows = with_split(rows, GAME_KEY).where("split = 'train'")
+
+    networks = {}
+    with sharded(training_rows, GAME_KEY, family.scaled, settings, kept=["game_date"]) as shards:
+        for cutoff in cutoffs[cutoffs.index(first.cutoff) :]:
+            schedule = replace(settings, epochs=epochs) if parent_id or networks else settings
+            fit = shards.where(f"game_date < {date_literal(cutoff)}").train(network, schedule)
+            network = networks[str(cutoff)] = fit.network
+            log.info("%s: retrained on the games before %s", family.model_name, cutoff)
     return networks
 
 

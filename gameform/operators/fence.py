@@ -58,9 +58,10 @@ class FenceStep:
 
 @dataclass(frozen=True)
 class Fenced:
-    """The steps of a sequential fence, and the rows and their distribution before and after it."""
+    """A sequential fence: its steps, the condition that it `admits` a row, and what it leaves."""
 
     steps: list[FenceStep]
+    admits: str
     before: Distribution
     after: Distribution
 
@@ -93,8 +94,9 @@ def sequential_fence(rows: DataFrame, columns: Sequence[str], rank_error: float
 
     counts = [values.total for values in (*reached, left[0])]
     steps = [FenceStep(each, n, n - out) for each, n, out in zip(fences, counts, counts[1:]) if n]
-    survivors = rows.where(" AND ".join(fence.admits for fence in fences))
-    return Fenced(steps, everything, replace(everything, rows=survivors, histograms=left))
+    admits = " AND ".join(fence.admits for fence in fences)
+    survivors = replace(everything, rows=rows.where(admits), histograms=left)
+    return Fenced(steps, admits, before=everything, after=survivors)
 
 
 def outlying_values(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:

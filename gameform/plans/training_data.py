@@ -64,14 +64,18 @@ class TrainingData:
     @property
     def scaled(self) -> DataFrame:
         """The cleaned rows with their means scaled to [0, 1]: what a model is trained on."""
-        inputs = map("{} AS {}".format, self.scaler.scaled(), self.family.scaled)
-        return self.cleaned.selectExpr(*GAME_KEY, "game_date", *inputs, "label")
+        return self.prepare(self.history)
 
     @property
     def split(self) -> DataFrame:
         """The scaled rows, each marked 'train' or 'test'."""
         return with_split(self.scaled, GAME_KEY)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Any feature rows, put through the fence and the scaler that the history gave."""
+        inputs = map("{} AS {}".format, self.scaler.scaled(), self.family.scaled)
+        return rows.where(self.fenced.admits).selectExpr(*GAME_KEY, "game_date", *inputs, "label")
+
 
 def fence_trace(data: TrainingData) -> DataFrame:
     """One row per step of the fence: its percentiles, its bounds and the rows it removes."""

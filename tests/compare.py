@@ -2,11 +2,13 @@
 
 import importlib
 import math
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def statement_of(query) -> str | None:
@@ -24,6 +26,18 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def compare_all(spark: SparkSession, queries: Iterable, data_dir: str) -> dict[object, Future]:
+    """Compare queries with their statements, a few at a time. `result()` raises any mismatch."""
+
+    def compare(query) -> None:
+        expected = run_sql(statement_of(query), data_dir)
+        assert len(expected) > 0
+        assert_same_rows(query(spark, data_dir), expected)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows; floats may differ by rounding noise."""
     actual, expected = (

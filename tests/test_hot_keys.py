@@ -5,13 +5,27 @@ import random
 import pytest
 
 from gameform.operators.history import History, HotTeams
-from gameform.operators.series import max_pieces
+from gameform.operators.series import PIECE_ROWS_SETTING, max_pieces
 from gameform.queries import features, games
 from gameform.schema import STATS
 from gameform.sources.feeds import BOX_SCORE, UPDATES, Feeds
-from tests.compare import assert_same_rows, run_sql, statement_of
+from tests.compare import compare_all
 from tests.samples import land, load, moment
 
+OVER_SERIES = [
+    games.game_sequence,
+    games.distinct_starters,
+    games.team_form,
+    games.starter_form,
+    features.attack_features,
+    features.defence_features,
+    features.attack_features_date_join,
+    features.defence_features_date_join,
+    features.features_as_loaded,
+    features.feature_gaps,
+    features.incremental_features,
+]
+
 
 @pytest.fixture(scope="module")
 def skewed_dir(spark, tmp_path_factory):
@@ -39,24 +53,18 @@ def skewed_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        games.game_sequence,
-        games.distinct_starters,
-        games.team_form,
-        games.starter_form,
-        features.attack_features,
-        features.defence_features,
-        features.attack_features_date_join,
-        features.defence_features_date_join,
-        features.features_as_loaded,
-        features.feature_gaps,
-        features.incremental_features,
-    ],
-)
-def test_results_do_not_depend_on_the_cuts(spark, cut_hot_series, skewed_dir, query):
-    assert_same_rows(query(spark, skewed_dir), run_sql(statement_of(query), skewed_dir))
+@pytest.fixture(scope="module")
+def comparisons(spark, skewed_dir):
+    spark.conf.set(PIECE_ROWS_SETTING, "1")
+    try:
+        return compare_all(spark, OVER_SERIES, skewed_dir)
+    finally:
+        spark.conf.unset(PIECE_ROWS_SETTING)
+
+
+@pytest.mark.parametrize("query", OVER_SERIES)
+def test_results_do_not_depend_on_the_cuts(comparisons, query):
+    comparisons[query].result()
 
 
 def test_no_piece_holds_a_whole_hot_team_date_or_starter(spark, cut_hot_series, skewed_dir):

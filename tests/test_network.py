@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from gameform.models.network import Adam, Backpropagation, Dropout, Network
 from gameform.models.scoring import prediction
@@ -27,7 +28,7 @@ def curved(spark):
 
 def train(rows, settings=SMALL):
     start = settings.fresh_network(2)
-    return train_network(rows, rows.count(), ["id"], ["a", "b"], start, settings)
+    return train_network(rows, ["id"], ["a", "b"], start, settings)
 
 
 def test_the_default_networks_have_the_expected_sizes():
@@ -85,6 +86,20 @@ def test_weights_depend_on_neither_the_row_order_nor_the_test_rows(curved):
     assert np.array_equal(other.network.weights, train(curved).network.weights)
 
 
+def test_a_task_lost_in_the_middle_of_training_changes_nothing(curved, monkeypatch):
+    expected = train(curved).network.weights
+    step = Adam.step
+
+    def step_or_die(optimiser, weights, gradient):
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber(), int(optimiser.steps) % 30) == (1, 0, 20):
+            raise InterruptedError
+        step(optimiser, weights, gradient)
+
+    monkeypatch.setattr(Adam, "step", step_or_die)
+    assert np.array_equal(train(curved).network.weights, expected)
+
+
 def test_a_handful_of_rows_without_test_rows_still_trains(curved):
     fit = train(curved.where("id < 4 AND split = 'train'"), replace(SMALL, epochs=2))
     assert all(np.isfinite(each.loss) and each.val_loss is None for each in fit.curve)

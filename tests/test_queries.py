@@ -10,18 +10,23 @@ from gameform.operators.sampling import deal_batches, with_split
 from gameform.queries import games, inputs, training_sets, training_sets_sql
 from gameform.queries.catalog import QUERIES
 from gameform.schema import GAME_KEY
-from tests.compare import assert_same_rows, run_sql, statement_of
+from tests.compare import assert_same_rows, compare_all, run_sql, statement_of
+
+STATED = [query for query in QUERIES.values() if statement_of(query)]
 
 
 def within_chance(count, total, share):
     return abs(count - total * share) <= 2 * total**0.5 + 1
 
 
-@pytest.mark.parametrize("query", [query for query in QUERIES.values() if statement_of(query)])
-def test_a_query_equals_its_statement(spark, tiny_dir, query):
-    expected = run_sql(statement_of(query), tiny_dir)
-    assert len(expected) > 0
-    assert_same_rows(query(spark, tiny_dir), expected)
+@pytest.fixture(scope="module")
+def comparisons(spark, tiny_dir):
+    return compare_all(spark, STATED, tiny_dir)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_a_query_equals_its_statement(comparisons, query):
+    comparisons[query].result()
 
 
 def test_overlapping_runs_leave_one_offered_row_per_key(spark, tiny_dir):

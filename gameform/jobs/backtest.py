@@ -76,9 +76,12 @@ def weekly_networks(
     networks = {}
     with sharded(training_rows, GAME_KEY, family.scaled, settings, kept=["game_date"]) as shards:
         for cutoff in cutoffs[cutoffs.index(first.cutoff) :]:
-            schedule = replace(settings, epochs=epochs) if parent_id or networks else settings
-            fit = shards.where(f"game_date < {date_literal(cutoff)}").train(network, schedule)
-            network = networks[str(cutoff)] = fit.network
+            known = shards.where(f"game_date < {date_literal(cutoff)}")
+            if parent_id or networks:
+                network = known.top_up(network, replace(settings, epochs=epochs))
+            else:
+                network = known.train(network, settings).network
+            networks[str(cutoff)] = network
             log.info("%s: retrained on the games before %s", family.model_name, cutoff)
     return networks
 

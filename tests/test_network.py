@@ -80,6 +80,12 @@ def test_training_learns_what_a_line_cannot_and_reports_the_true_test_error(curv
     assert fit.test_mse < 0.1 * test.label.var() < fit.start_mse
 
 
+def test_the_trained_network_is_unbiased_on_its_training_rows(curved):
+    rows = curved.where("split = 'train'").toPandas()
+    outputs = train(curved).network.predict(rows[["a", "b"]].to_numpy())
+    assert outputs.mean() == pytest.approx(rows.label.mean(), abs=1e-4)
+
+
 def test_weights_depend_on_neither_the_row_order_nor_the_test_rows(curved):
     altered = curved.selectExpr("* EXCEPT (label)", "IF(split = 'test', 99, label) AS label")
     other = train(altered.repartition(3).sortWithinPartitions("a"))

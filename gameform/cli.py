@@ -16,12 +16,13 @@ from gameform.models.registry import Registry
 from gameform.models.trainer import TrainingSettings
 from gameform.plans.evaluation import monthly_accuracy
 from gameform.plans.features import forms_of_tables, side_by_side
-from gameform.plans.schedule import matchups
+from gameform.plans.schedule import matchups, with_eligibility
 from gameform.plans.training_data import TrainingData
 from gameform.queries.catalog import QUERIES
 from gameform.schema import FAMILIES, TRAINING_CUTOFF
 from gameform.session import build_session
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
+from gameform.sources.listings import scan_listings
 from gameform.sources.warehouse import Warehouse
 from gameform.streaming import tables as streams
 from gameform.streaming.matchups import stream_matches
@@ -30,6 +31,13 @@ Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Feeds, Arguments], DataFrame | None]
 
 
+def schedule(warehouse: None, feeds: Feeds, args: Arguments) -> DataFrame:
+    """List the games of some dates, and mark the finished regular-season ones."""
+    if feeds.format == "json":
+        return with_eligibility(scan_listings(feeds.spark, feeds.path(SCHEDULE), _dates(args)))
+    return with_eligibility(feeds.read(SCHEDULE).where(_dates(args).holds("game_date")))
+
+
 def archive(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
     """Archive the documents of the games listed on some dates."""
     documents.archive_documents(warehouse, feeds.read(SCHEDULE), feeds.read(FETCHES), _dates(args))
@@ -179,6 +187,7 @@ OPTIONS = {
 }
 DATES = ("--first", "--last", "--day")
 COMMANDS: dict[Command, tuple[str, ...]] = {
+    schedule: (*DATES, "--output"),
     archive: ("--warehouse", *DATES),
     validate: ("--warehouse",),
     flatten: ("--warehouse",),

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from gameform.functions.numbers import array, finite, is_finite, nan_if_missing, unpack
 from gameform.operators.dedup import first_per_key
-from gameform.operators.frames import union_all
-from gameform.operators.joins import games_of
+from gameform.operators.frames import aggregate, union_all
+from gameform.operators.joins import salted_join
 from gameform.operators.series import LATEST_FIRST, Series
 from gameform.schema import FORM_GAMES, mean_names
 
@@ -82,6 +82,17 @@ def prior_forms(
     return series.looking_back(games, span, add_forms)
 
 
+def recent_games(games: DataFrame, wanted: DataFrame, span: int = FORM_GAMES) -> DataFrame:
+    """The games that a team's or its starters' form can hold from its first `wanted` date on.
+
+    That date becomes `since`. Of the older games only each starter's last few are shuffled and
+    kept, which include the team's last few.
+    """
+    touched = salted_join(games, aggregate(wanted, ["team"], "min(game_date) AS since"), ["team"])
+    older = first_per_key(touched.where("game_date < since"), ["team", "sp_id"], LATEST_FIRST, span)
+    return touched.where("game_date >= since").unionByName(older)
+
+
 def form_on(
     fixtures: DataFrame, games: DataFrame, keys: Sequence[str], values: str, span: int = FORM_GAMES
 ) -> DataFrame:
@@ -91,7 +102,7 @@ def form_on(
     the calendar bounds every window, however hot the key.
     """
     day = [*keys, "game_date"]
-    slim = games_of(games, fixtures, keys).selectExpr(*day, "game_id", f"{values} AS _values")
+    slim = games.selectExpr(*day, "game_id", f"{values} AS _values")
     series = Series(tuple(keys))
     forms = trailing_form(first_per_key(slim, day, "game_id DESC", span), series, "_values", span)
     # Having no game_id, a fixture's day sorts before the games played on it.

@@ -79,7 +79,6 @@ class History:
     Its games come `with_blocks`. Building one counts the rows per team, a scan of that column.
     """
 
-    keys: tuple[str, ...]
     parts: tuple[Part, ...]
 
     @classmethod
@@ -108,7 +107,7 @@ class History:
         teams = Series.measure(rows, keys)
         rows = with_blocks(rows)
         if teams.cuts is None:
-            return cls(keys, (WholeTeams(to_games(rows.repartition(*keys)), keys),))
+            return cls((WholeTeams(to_games(rows.repartition(*keys)), keys),))
         hot, others = rows.where(teams.cuts.is_hot), rows.where(f"NOT {teams.cuts.is_hot}")
         whole = WholeTeams(to_games(others.repartition(*keys)), keys)
-        return cls(keys, (whole, HotTeams(to_games(hot), teams, measured=hot)))
+        return cls((whole, HotTeams(to_games(hot), teams, measured=hot)))

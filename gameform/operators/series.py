@@ -44,24 +44,23 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "Cuts | None":
-        """Cuts for the series that are longer than a fair piece, or `None` if there are none.
+        """Cuts for the hot series, or `None` if there are none.
 
-        A fair piece is at least 1/`max_pieces` of the rows, so fewer than `max_pieces` series are
-        hot and there are at most that many cuts.
+        A hot series holds over 1/`max_pieces` of the rows, which bounds how many are collected.
         """
         spark = rows.sparkSession
+        pieces = max_pieces(spark)
         least_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
         series = f"xxhash64({', '.join(keys)})"
         sizes = rows.selectExpr(f"{series} AS series").groupBy("series").count()
         longest = sizes.where(f"count > {least_rows}").orderBy(F.desc("count"))
-        candidates = longest.take(max_pieces(spark))
+        candidates = longest.take(pieces)
         if not candidates:
             return None
         total, first_id, last_id = rows.selectExpr(
             "count(*)", "min(game_id)", "max(game_id)"
         ).first()
-        piece_rows = math.ceil(total / max_pieces(spark))
-        hot = {key: size for key, size in candidates if size > piece_rows}
+        hot = {key: size for key, size in candidates if size * pieces > total}
         if not hot:
             return None
 
@@ -69,8 +68,8 @@ class Cuts:
         # The day number plus a fraction that grows with the id: one number in order of play.
         fraction = f"(game_id - {double(first_id)}) / {double(2 * (last_id - first_id + 1))}"
         moment = f"unix_date(game_date) + least(greatest({fraction}, 0D), 0.5D)"
-        pieces = math.ceil(sum(hot.values()) / piece_rows)
-        sample = rows.where(is_hot).sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
+        share = min(1.0, SAMPLES_PER_PIECE * pieces / sum(hot.values()))
+        sample = rows.where(is_hot).sample(share, seed=0)
         splits = sample.selectExpr(f"{moment} AS moment").approxQuantile(
             "moment", [piece / pieces for piece in range(1, pieces)], 0.1 / pieces
         )
@@ -154,6 +153,24 @@ class Series:
             )
         )
 
+    def mark_reached(
+        self, games: DataFrame, by: str, counting: str, reach: int, name: str
+    ) -> DataFrame:
+        """Add a flag that is false only for games that no game meeting `by` looks back on.
+
+        Those look back from their date until they have passed `reach` games that meet `counting`.
+        """
+
+        def date_ahead(condition: str, steps: int) -> str:
+            dated = f"IF({condition}, game_date, NULL)"
+            return f"lead({dated}, {steps}) IGNORE NULLS OVER ({self.window})"
+
+        # A later piece may begin with such a game, on this piece's last date at the earliest.
+        last_date = f"max(game_date) OVER (PARTITION BY {self._partition})"
+        is_passed = f"{date_ahead(counting, reach)} < coalesce({date_ahead(by, 1)}, {last_date})"
+        own = games if self.cuts is None else self.cuts.assign(games)
+        return own.selectExpr("*", f"({is_passed}) IS NOT TRUE AS {name}").drop("_piece")
+
     @property
     def _partition(self) -> str:
         return ", ".join(self.keys if self.cuts is None else (*self.keys, "_piece"))

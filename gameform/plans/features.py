@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame
 
 from gameform.functions.dates import utc_date
 from gameform.functions.numbers import TOLERANCE, array, finite, is_finite, unpack
-from gameform.operators.dedup import first_per_key
 from gameform.operators.form import if_complete, is_complete, packed, prior_forms
-from gameform.operators.frames import aggregate, union_all, union_tagged
+from gameform.operators.frames import union_all
 from gameform.operators.history import IS_KEYED, History, Part
-from gameform.operators.joins import salted_join
 from gameform.operators.known_form import MOMENT, known_form
-from gameform.operators.series import LATEST_FIRST
-from gameform.schema import ATTACK, DEFENCE, FAMILIES, FORM_GAMES, GAME_KEY, Family
+from gameform.schema import ATTACK, DEFENCE, FAMILIES, GAME_KEY, Family
 
 # Both feature tables, stored or computed, by family.
 Features = Mapping[Family, DataFrame]
@@ -61,12 +58,8 @@ def with_run_forms(loads: DataFrame) -> DataFrame:
 def feature_rows(history: History, family: Family) -> DataFrame:
     """The feature table of one family."""
     formed = with_forms(history, [family]).withColumnRenamed(family.name, "form")
-    return labelled(formed, family, *history.keys, *table_ids(family))
-
-
-def table_ids(family: Family) -> tuple[str, ...]:
-    """The columns of a feature table between the team and the means."""
-    return ("game_id", "game_date", "sp_id", *(["form_source"] if family.by_starter else []))
+    source = ["form_source"] if family.by_starter else []
+    return labelled(formed, family, *GAME_KEY, "game_date", "sp_id", *source)
 
 
 def forms_of_games(formed: DataFrame, *kept: str) -> DataFrame:
@@ -121,48 +114,6 @@ def side_by_side(features: Features) -> DataFrame:
     )
 
 
-def affected_history(games: DataFrame, added: DataFrame) -> DataFrame:
-    """The games needed to work out every feature row that the `added` games can bring.
-
-    For each of their teams, `since` is the date of its earliest addition. Its games from then on
-    are kept, and of the older ones only each starter's last few, which include the team's last few.
-    """
-    starts = aggregate(added, ["team"], "min(game_date) AS since")
-    touched = salted_join(games, starts, ["team"])
-    older = touched.where("game_date < since")
-    lead_in = first_per_key(older, ["team", "sp_id"], LATEST_FIRST, FORM_GAMES)
-    return touched.where("game_date >= since").unionByName(lead_in)
-
-
-def daily_views(affected: DataFrame, added: DataFrame) -> DataFrame:
-    """A team's games once per day, `stored_on`, on which it gained some: those held by then."""
-    days = added.selectExpr("team", "load_day AS stored_on").distinct()
-    return salted_join(affected, days, ["team"]).where("load_day IS NULL OR load_day <= stored_on")
-
-
-def absent_rows(views: DataFrame, stored: Features) -> DataFrame:
-    """Each `family` and `form` that the daily views yield and is not stored, on its first day."""
-    history = History.of_games(views, ("team", "stored_on"))
-    offers = (
-        f"struct('{each.name}' AS family, {each.name} AS form, {label_of(each)} AS target)"
-        for each in FAMILIES
-    )
-    keys = union_tagged({each.name: stored[each].select(*GAME_KEY) for each in FAMILIES}, "family")
-    absent = (
-        with_forms(history)
-        .where("game_date >= since")
-        .selectExpr(
-            *history.keys,
-            *table_ids(DEFENCE),
-            *(family.target for family in FAMILIES),
-            f"inline({array(offers)})",
-        )
-        .where(_has_row("form", "target"))
-        .join(keys, keys.columns, "left_anti")
-    )
-    return first_per_key(absent, keys.columns, "stored_on")
-
-
 def differences(old: DataFrame, new: DataFrame, family: Family) -> DataFrame:
     """The keys whose feature rows differ, with the kind of `change` and both rows as structs."""
     values = [column for column in new.columns if column not in GAME_KEY]

@@ -12,6 +12,11 @@ IS_ELIGIBLE = f"game_type <=> 'R' AND {IS_FINAL}"
 IS_UPCOMING = "game_type <=> 'R' AND status <=> 'Scheduled'"
 
 
+def with_eligibility(schedule: DataFrame) -> DataFrame:
+    """Add `eligible`, which is true for finished regular-season games and never null."""
+    return schedule.selectExpr("*", f"{IS_ELIGIBLE} AS eligible")
+
+
 def eligible_listings(schedule: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """The `game_id` and `slate_date` of every listing of a finished regular-season game."""
     listed = schedule.where(f"{IS_ELIGIBLE} AND {dates.holds('game_date')}")

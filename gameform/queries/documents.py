@@ -5,27 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gameform.functions.dates import DateRange, Day
 from gameform.jobs import documents as jobs
 from gameform.plans.documents import field_census
-from gameform.plans.schedule import IS_ELIGIBLE, coverage
+from gameform.plans.schedule import coverage
 from gameform.queries.inputs import matchups_in
 from gameform.schema import STATS
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, Feeds
-from gameform.sources.listings import land_listings, scan_listings
-from gameform.sources.scratch import scratch_folder
 from gameform.sources.warehouse import Warehouse
 from gameform.streaming.matchups import read_matches, stream_matches
 from gameform.streaming.tables import stream_archive, stream_live_sides
 
 
-def schedule_scan(
-    spark: SparkSession, data_dir: str, first: Day = "07/01/2018", last: Day = "07/11/2018"
-) -> DataFrame:
-    """The listings of some dates, read from landed JSON, with finished regular games marked."""
-    dates = DateRange(first, last)
-    landing = scratch_folder(spark, "landing")
-    land_listings(Feeds(spark, data_dir).read(SCHEDULE), landing)
-    return scan_listings(spark, landing, dates).selectExpr("*", f"{IS_ELIGIBLE} AS eligible")
-
-
 def ingest_boxscores(
     spark: SparkSession, data_dir: str, first: Day = "2018-07-01", last: Day = "2018-07-11"
 ) -> DataFrame:

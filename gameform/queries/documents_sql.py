@@ -3,18 +3,13 @@
 from gameform.queries.inputs_sql import DOCUMENTS, FLATTENED, MATCHUPS, each, number
 from gameform.schema import STATS
 
-_EARLY_JULY = "game_date BETWEEN DATE '2018-07-01' AND DATE '2018-07-11'"
-
-SCHEDULE_SCAN = f"""
-SELECT *, coalesce(game_type = 'R' AND status = 'Final', false) AS eligible
-FROM game_schedule WHERE {_EARLY_JULY}"""
-
 INCREMENTAL_INGEST = f"""
 WITH {DOCUMENTS}
 SELECT nullif(home_name, '') AS home_name, game_id, s.game_date, fetch_id, doc
 FROM game_schedule s JOIN objects USING (game_id)"""
 
-INGEST_BOXSCORES = f"{INCREMENTAL_INGEST} WHERE s.{_EARLY_JULY}"
+INGEST_BOXSCORES = f"""{INCREMENTAL_INGEST}
+WHERE s.game_date BETWEEN DATE '2018-07-01' AND DATE '2018-07-11'"""
 
 VALIDATE_BOXSCORES = f"""
 WITH {DOCUMENTS}, {FLATTENED},

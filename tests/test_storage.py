@@ -1,6 +1,7 @@
 """Keyed tables under replays, failures and competing writers, and the other kinds of storage."""
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -93,6 +94,25 @@ def test_overlapping_writers_neither_repeat_nor_lose_a_key(spark, table):
     assert sorted(contents(table)) == list(range(100))
 
 
+def test_exactly_one_of_several_simultaneous_renames_wins(spark, tmp_path):
+    start = Barrier(4)
+
+    def compete(writer):
+        wins = []
+        for target in range(25):
+            folder = OwnFolder(spark, str(tmp_path), "_staged")
+            folder.mark(f"by-{writer}")
+            start.wait(timeout=60)
+            wins.append(folder.publish(f"{tmp_path}/{target}"))
+            folder.discard()
+        return wins
+
+    wins = map_together(spark, compete, range(4), at_once=4)
+    for target in range(25):
+        (winner,) = (writer for writer in wins if wins[writer][target])
+        assert [path.name for path in tmp_path.glob(f"{target}/[!.]*")] == [f"by-{winner}"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert stored.count() == 3

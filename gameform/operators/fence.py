@@ -81,6 +81,7 @@ def sequential_fence(rows: DataFrame, columns: Sequence[str], rank_error: float
     everything = Distribution.of(rows, columns)
     fences = unbounded = [Fence(column) for column in columns]
     while True:
+        # Per column: the values of the rows that reach its turn, and of those left at the end.
         reached = left = everything.histograms
         if any(map(_divides_differently, reached, unbounded, fences)):
             earlier, removed = everything.count(_removed_rows(rows, fences), "place > stop", "true")

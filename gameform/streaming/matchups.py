@@ -39,7 +39,9 @@ def stream_matches(warehouse: Warehouse, listings: DataFrame, fetches: DataFrame
         .option("checkpointLocation", warehouse.progress("matches"))
         .trigger(availableNow=True)
     )
-    with _settings(warehouse.spark, STATE_ON_DISK):
+    # Every partition opens its own state stores, and they are never coalesced.
+    one_per_core = str(warehouse.spark.sparkContext.defaultParallelism)
+    with _settings(warehouse.spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": one_per_core}):
         query = writer.start(_folder(warehouse))
     query.awaitTermination()
 

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gameform.functions.dates import Day, date_literal
-from gameform.functions.numbers import TOLERANCE, array, double, snap_to_zero
+from gameform.functions.numbers import TOLERANCE, array, double, is_finite, snap_to_zero
 from gameform.models.linear import RowSummary, linear_model, summarise_rows
 from gameform.operators.fence import Fenced, sequential_fence
 from gameform.operators.frames import small_frame
@@ -33,8 +33,9 @@ class TrainingData:
 
     @property
     def history(self) -> DataFrame:
-        """The rows dated before the cutoff."""
-        return self.features.where(f"game_date < {date_literal(self.cutoff)}")
+        """The rows dated before the cutoff, less any with a missing value."""
+        complete = is_finite(" + ".join(self.family.measures))
+        return self.features.where(f"game_date < {date_literal(self.cutoff)} AND {complete}")
 
     @property
     def later(self) -> DataFrame:

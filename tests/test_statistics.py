@@ -1,5 +1,7 @@
 """Percentiles, fences, profiles and least squares against NumPy on awkward columns."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,8 @@ from gameform.operators.fence import outlying_values, sequential_fence
 from gameform.operators.partials import FAN_IN, reduce_partitions
 from gameform.operators.profile import correlations, describe
 from gameform.operators.quantiles import FEW_VALUES, Distribution
+from gameform.plans.training_data import TrainingData
+from gameform.schema import ATTACK
 from gameform.sources.scratch import materialize
 from tests.samples import lookup
 
@@ -95,6 +99,19 @@ def test_no_rows_give_no_fence_and_no_summary(spark):
     assert describe(fenced.after).isEmpty()
 
 
+def test_training_data_leaves_out_late_and_incomplete_rows_and_scales_the_rest(spark):
+    rows = table_of(spark, runs_avg=[2, 4, 6, np.nan, 5, 8], label=[1, 2, 3, 1, np.inf, 1])
+    features = rows.selectExpr(
+        "'AAA' AS team",
+        "try_cast(runs_avg AS bigint) AS game_id",
+        "IF(runs_avg = 8, DATE '2023-01-01', DATE '2022-12-31') AS game_date",
+        "*",
+    )
+    data = TrainingData(features, replace(ATTACK, stats=("runs",)), cutoff="2023-01-01")
+    assert lookup(data.scaled, "game_id", "runs_scaled") == {2: 0, 4: 0.5, 6: 1}
+    assert data.size == 3
+
+
 def test_a_constant_column_has_no_correlation(spark):
     rows = table_of(spark, falling=[3, 2, 1], constant=[7, 7, 7], label=[1, 2, 3])
     found = lookup(correlations(rows, rows.columns, "label"), "feature", "correlation")

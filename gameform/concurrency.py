@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +24,8 @@ def map_together(
     """
     with ThreadPoolExecutor(at_once) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}
 

@@ -3,10 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Over how many tasks a hot key is spread at least; adaptive execution splits them further.
 SALTS = 32
 
+# A key is hot if it holds this share of the rows, so there are at most a hundred.
+HOT_SHARE = 0.01
+
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def is_small(rows: DataFrame, row_bytes: str = "64") -> bool:
+    """True if the rows are fit to broadcast. `row_bytes` is SQL that bounds the size of one."""
+    return (rows.selectExpr(f"sum(bigint({row_bytes}))").first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: str = "64") -> DataFrame:
+    """Measure the rows and mark them for broadcast if they fit; otherwise a join shuffles them."""
+    return F.broadcast(rows) if is_small(rows, row_bytes) else rows
+
 
 def salted_join(
     rows: DataFrame,
@@ -14,17 +30,31 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: str = "game_id",
-    salts: int = SALTS,
+    salts: int | str = SALTS,
 ) -> DataFrame:
-    """Join `rows` to the much smaller `per_key`, spreading each key by the hash of `spread_by`.
+    """Join `rows` to `per_key`, spreading each key over `salts` tasks by the hash of `spread_by`.
 
-    The result is not partitioned by `keys` either, so later steps cannot inherit the skew.
+    `salts` is a number or SQL over the keys. The result is not partitioned by `keys` either, so
+    later steps cannot inherit the skew.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
-    copies = per_key.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt")
+    copies = per_key.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def games_of(games: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("team",)) -> DataFrame:
-    """The games whose `keys` occur in `wanted`."""
-    return salted_join(games, wanted.select(*keys).distinct(), keys, "left_semi")
+def skew_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "game_id",
+) -> DataFrame:
+    """A `salted_join` that spreads only the hot keys, and so copies few rows of `per_key`.
+
+    They are found in one pass over the key columns, with a fixed number of counters per task. The
+    keys must have the same types on both sides.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()
+    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+    return salted_join(rows, per_key, keys, how, spread_by, f"IF({is_hot}, {SALTS}, 1)")

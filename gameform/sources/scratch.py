@@ -1,30 +1,41 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameform.session import shared_folder
 from gameform.sources.folders import OwnFolder
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gameform-"))
-    return context.getCheckpointDir()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends, not with the application.
+
+    No frame that reads one of them may be used afterwards.
+    """
+    made: list[OwnFolder] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
+    """A new folder in shared storage that lasts until its scope, or the application, ends."""
     folder = OwnFolder(spark, shared_folder(spark), f"gameform-{label}")
-    folder.discard_at_exit()
+    scope = _SCOPE.get()
+    if scope is None:
+        folder.discard_at_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 

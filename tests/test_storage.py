@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 from gameform.concurrency import map_together
 from gameform.operators.frames import small_frame
 from gameform.plans.exports import united
+from gameform.session import shared_folder
 from gameform.sources.folders import OwnFolder
-from gameform.sources.scratch import materialize, shared_folder
+from gameform.sources.scratch import materialize, scratch_scope
 from gameform.sources.table import Table
 from gameform.sources.team_tables import discover_sources, store_by_team
 from tests.samples import lookup
@@ -119,6 +120,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_only_its_own_intermediate_results(spark):
+    def files_of(label):
+        stored = materialize(spark.range(3), label).inputFiles()
+        return [Path(path.removeprefix("file:")) for path in stored]
+
+    lasting = files_of("before")
+    with scratch_scope():
+        passing = files_of("inside") + map_together(spark, files_of, ["thread"])["thread"]
+        assert all(path.exists() for path in passing)
+    assert all(path.exists() for path in lasting)
+    assert not any(path.exists() for path in passing)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

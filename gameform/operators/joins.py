@@ -58,3 +58,8 @@ def skew_join(
     (hot,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
     return salted_join(rows, per_key, keys, how, spread_by, f"IF({is_hot}, {SALTS}, 1)")
+
+
+def games_of(games: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("team",)) -> DataFrame:
+    """The games whose `keys` occur in `wanted`."""
+    return skew_join(games, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -102,15 +102,13 @@ def train(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
 
 def forecast(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
     """Forecast the finished regular-season games of some dates with the newest models."""
-    scalers = None
-    if args.scaling == "training":
-        scalers = {each: training.stored_scaler(warehouse, each, args.cutoff) for each in FAMILIES}
+    fallback = partial(training.stored_scaler, warehouse, cutoff=args.cutoff)
     forecast_games(
         warehouse.forecasts,
         matchups(feeds.read(SCHEDULE), feeds.read(FETCHES), _dates(args)),
         forms_of_tables(warehouse.read_features()),
         warehouse.models.registry(),
-        scalers,
+        fallback if args.scaling == "training" else None,
     )
 
 
@@ -126,13 +124,8 @@ def full_cycle(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
 
 def backtest(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
     """Forecast past dates as weekly retraining would have, leaving the warehouse unchanged."""
-    return rolling_backtest(
-        matchups(feeds.read(SCHEDULE), feeds.read(FETCHES), _dates(args)),
-        warehouse.read_features(),
-        warehouse.models.registry(),
-        args.weekly_epochs,
-        _settings(args),
-    )
+    slates = matchups(feeds.read(SCHEDULE), feeds.read(FETCHES), _dates(args))
+    return rolling_backtest(warehouse, slates, _settings(args))
 
 
 def stream(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
@@ -174,8 +167,7 @@ OPTIONS = {
     "--game-id": {"required": True, "type": int},
     "--cutoff": {"type": as_date, "default": TRAINING_CUTOFF, "help": "train on earlier games"},
     "--epochs": {"type": int, "default": TrainingSettings.epochs},
-    "--weekly-epochs": {"type": int, "default": 1, "help": "epochs of each weekly retraining"},
-    "--shards": {"type": int, "help": "parallel training shards (default: one per core)"},
+    "--shards": {"type": int, "default": TrainingSettings.shards, "help": "tasks that train"},
     "--model": {"choices": [family.model_name for family in FAMILIES]},
     "--linear": {"action": "store_true", "help": "fit least squares instead of the network"},
     "--scaling": {"choices": ["slate", "training"], "default": "slate"},
@@ -201,7 +193,7 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     forecast: ("--warehouse", *DATES, "--scaling", "--cutoff"),
     accuracy: ("--warehouse", "--output"),
     full_cycle: ("--warehouse", "--stages", "--cutoff", "--epochs", "--shards"),
-    backtest: ("--warehouse", *DATES, "--weekly-epochs", "--epochs", "--shards", "--output"),
+    backtest: ("--warehouse", *DATES, "--epochs", "--shards", "--output"),
     stream: ("job", "--warehouse", "--files-per-batch"),
     query: ("name", "--output"),
 }

@@ -1,6 +1,5 @@
 """A rehearsal of live operation on past games: retrain every week, forecast every day."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -9,83 +8,59 @@ from pyspark.sql import DataFrame
 
 from gameform.concurrency import map_together
 from gameform.functions.dates import date_literal, utc_date
-from gameform.jobs.training import DEFAULT_SETTINGS, starting_point
-from gameform.models.network import Network
-from gameform.models.registry import Registry
-from gameform.models.scoring import in_lots, score_by_id
-from gameform.models.trainer import TrainingSettings, sharded
-from gameform.operators.sampling import with_split
+from gameform.jobs.training import DEFAULT_SETTINGS, train_model
+from gameform.models.scoring import score_by_id
+from gameform.models.trainer import TrainingSettings
+from gameform.operators.frames import small_frame
+from gameform.operators.joins import broadcast_if_small
 from gameform.plans import forecasts, slates
-from gameform.plans.features import Features, forms_of_tables
-from gameform.plans.training_data import TrainingData
-from gameform.schema import FAMILIES, GAME_KEY, Family
-
-log = logging.getLogger(__name__)
+from gameform.plans.features import forms_of_tables
+from gameform.schema import FAMILIES, Family
+from gameform.sources.warehouse import Warehouse
 
 MONDAY = "trunc(slate_date, 'week')"
 
 
 def rolling_backtest(
-    matchups: DataFrame,
-    features: Features,
-    registry: Registry,
-    weekly_epochs: int,
-    settings: TrainingSettings = DEFAULT_SETTINGS,
+    warehouse: Warehouse, matchups: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Forecast the matchups as they would have been with a retraining before each of their weeks.
 
-    Each forecast carries its `cutoff`, the Monday of its week: its networks have seen no game from
-    that day on. `features` should be stored tables. Nothing is registered.
+    Each forecast carries its `cutoff`, the Monday of its week. Every week runs the live training
+    job in full for both networks, so a backtest costs as much as that many weekly runs. Weeks
+    without earlier games to train on get no forecast. The warehouse is left unchanged.
     """
-    sides = slates.scaled_within_slates(slates.slate_sides(matchups, forms_of_tables(features)))
+    spark, forms = warehouse.spark, forms_of_tables(warehouse.read_features())
+    sides = slates.scaled_within_slates(slates.slate_sides(matchups, forms))
     sides = sides.where("defence IS NOT NULL").selectExpr("*", f"{MONDAY} AS cutoff")
     mondays = sorted(monday for (monday,) in sides.select("cutoff").distinct().collect())
 
-    def retrain(family: Family) -> dict[str, Network]:
-        return weekly_networks(features[family], family, mondays, registry, weekly_epochs, settings)
-
-    for family, networks in map_together(sides.sparkSession, retrain, FAMILIES).items():
-        sizes = {week: network.weights.size for week, network in networks.items()}
-        lots = ({week: networks[week] for week in lot} for lot in in_lots(sizes))
-        sides = score_by_id(sides, lots, "string(cutoff)", family.name, family.prediction)
+    rehearsal = _rehearsal(warehouse, min(mondays, default=date.min))
+    weekly = map_together(
+        spark, lambda family: weekly_versions(rehearsal, family, mondays, settings), FAMILIES
+    )
+    for family, versions in weekly.items():
+        rota = small_frame(spark, versions.items(), "cutoff date, model_id string")
+        lots = rehearsal.models.registry().load_in_lots(versions.values())
+        sides = sides.join(broadcast_if_small(rota), "cutoff")
+        sides = score_by_id(sides, lots, "model_id", family.name, family.prediction)
+        sides = sides.drop("model_id")
     return forecasts.results(sides, ("cutoff",))
 
 
-def weekly_networks(
-    features: DataFrame,
-    family: Family,
-    cutoffs: Sequence[date],
-    registry: Registry,
-    epochs: int,
-    settings: TrainingSettings,
-) -> dict[str, Network]:
-    """One network per cutoff, each trained `epochs` on from the last on all games before it.
-
-    The first continues from the newest version registered by then; without one that loads, it
-    starts afresh and gets the full epochs of `settings`. Its fence and scaler stay in place, so the
-    inputs keep their meaning from week to week and the rows are sharded only once.
-    """
-    candidates = (TrainingData(features, family, cutoff) for cutoff in cutoffs)
-    first = next((data for data in candidates if data.size), None)
-    if first is None:
-        return {}
-    parent_id, network = starting_point(_as_of(registry, first.cutoff), family, settings)
-    rows = first.prepare(features.where(f"game_date < {date_literal(cutoffs[-1])}"))
-    training_rows = with_split(rows, GAME_KEY).where("split = 'train'")
-
-    networks = {}
-    with sharded(training_rows, GAME_KEY, family.scaled, settings, kept=["game_date"]) as shards:
-        for cutoff in cutoffs[cutoffs.index(first.cutoff) :]:
-            known = shards.where(f"game_date < {date_literal(cutoff)}")
-            if parent_id or networks:
-                network = known.top_up(network, replace(settings, epochs=epochs))
-            else:
-                network = known.train(network, settings).network
-            networks[str(cutoff)] = network
-            log.info("%s: retrained on the games before %s", family.model_name, cutoff)
-    return networks
+def weekly_versions(
+    warehouse: Warehouse, family: Family, cutoffs: Sequence[date], settings: TrainingSettings
+) -> dict[date, str]:
+    """Run the training job once per cutoff, and return the ids of the versions it registers."""
+    runs = ((cutoff, train_model(warehouse, family, cutoff, settings)) for cutoff in cutoffs)
+    return {cutoff: run.model_id for cutoff, run in runs if run}
 
 
-def _as_of(registry: Registry, day: date) -> Registry:
-    known = registry.versions.where(f"{utc_date('inserted_time')} < {date_literal(day)}")
-    return replace(registry, versions=known)
+def _rehearsal(warehouse: Warehouse, first_day: date) -> Warehouse:
+    """A temporary warehouse that reads the same features and has the versions of that day."""
+    rehearsal = Warehouse.temporary(warehouse.spark)
+    rehearsal.features = warehouse.features
+    registry = warehouse.models.registry()
+    known = registry.versions.where(f"{utc_date('inserted_time')} < {date_literal(first_day)}")
+    rehearsal.models.adopt(replace(registry, versions=known))
+    return rehearsal

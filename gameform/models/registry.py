@@ -5,7 +5,7 @@ unregistered file and the newest version unchanged. Versions are never replaced
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
@@ -27,11 +27,10 @@ VERSION_COLUMNS = MODEL_VERSIONS.columns | {
     "data_rows": "bigint",
     "test_mse": "double",
 }
+RANGE_COLUMNS = {"features": "array<string>", "lows": "array<double>", "highs": "array<double>"}
 FILE_COLUMNS = MODEL_FILES.columns | {
     "layers": "array<struct<kernel: array<array<double>>, bias: array<double>>>",
-    "features": "array<string>",
-    "lows": "array<double>",
-    "highs": "array<double>",
+    **RANGE_COLUMNS,
 }
 
 
@@ -41,15 +40,37 @@ class ModelUnavailable(LookupError):
 
 @dataclass(frozen=True)
 class Model:
-    """A network and the id of its version."""
+    """A version's id and network, with the names and training ranges of its inputs.
+
+    A version that was adopted from elsewhere has no `scaler`, and takes its inputs by position.
+    """
 
     model_id: str
     network: Network
+    scaler: Scaler | None = None
 
     @classmethod
-    def new(cls, network: Network) -> "Model":
+    def new(cls, network: Network, scaler: Scaler) -> "Model":
         """A network under an id that was never used."""
-        return cls(uuid4().hex, network)
+        return cls(uuid4().hex, network, scaler)
+
+    def taking(self, features: Sequence[str]) -> "Model":
+        """The same model with its inputs in the order of `features`, which it must fit."""
+        if self.network.widths[0] != len(features):
+            raise ModelUnavailable(
+                f"version {self.model_id!r} takes {self.network.widths[0]} inputs, "
+                f"but there are {len(features)} features"
+            )
+        if self.scaler is None:
+            return self
+        if unknown := set(features) - set(self.scaler.features):
+            raise ModelUnavailable(f"version {self.model_id!r} does not take {sorted(unknown)}")
+        order = list(map(self.scaler.features.index, features))
+        network = Network(self.network.widths, self.network.weights.copy())
+        kernel, _ = network.layers()[0]
+        kernel[:] = kernel[order]
+        reordered = (tuple(part[place] for place in order) for part in astuple(self.scaler))
+        return Model(self.model_id, network, Scaler(*reordered))
 
 
 @dataclass(frozen=True)
@@ -74,8 +95,8 @@ class Registry:
         ).select("model_name", "newest.model_id", "newest.inserted_time", "versions")
 
     def with_weights(self) -> DataFrame:
-        """The registered versions that have a file, with its `layers`."""
-        return self.versions.join(self.files.select("model_id", "layers"), "model_id")
+        """The registered versions that have a file, with its `layers` and any input ranges."""
+        return self.versions.join(self.files.drop("model_name", "uploaded_at"), "model_id")
 
     def audit(self) -> DataFrame:
         """Per id in either table, the size of its network and whether it can be used."""
@@ -100,12 +121,20 @@ class Registry:
         """The versions that pass the audit."""
         return self.versions.join(self.audit().where("state = 'ok'"), "model_id", "left_semi")
 
+    def load_stored(self, model_ids: Iterable[str]) -> DataFrame:
+        """The rows of `with_weights` for some ids, whatever the shape of their layers."""
+        wanted = set(model_ids)
+        found = self.with_weights().where(F.col("model_id").isin(wanted))
+        if unknown := wanted - {row.model_id for row in found.select("model_id").collect()}:
+            raise ModelUnavailable(f"versions {sorted(unknown)} are not registered or have no file")
+        return found
+
     def load(self, model_id: str) -> Model:
-        """One version by id."""
-        found = self.with_weights().where(F.col("model_id") == model_id).select("layers").toArrow()
-        if not found:
-            raise ModelUnavailable(f"version {model_id!r} is not registered or has no file")
-        return Model(model_id, _to_network(model_id, found["layers"][0]))
+        """One version by id. Its layers must make a network with one output."""
+        (stored,) = self.load_stored([model_id]).toArrow().to_struct_array()
+        ranges = [stored[name].as_py() for name in RANGE_COLUMNS if name in stored]
+        scaler = Scaler(*map(tuple, ranges)) if any(ranges) else None
+        return Model(model_id, _to_network(model_id, stored["layers"]), scaler)
 
     def load_newest(self, model_name: str) -> Model:
         """The newest version of a name."""
@@ -116,12 +145,7 @@ class Registry:
 
     def load_for(self, family: Family) -> Model:
         """The newest version of a family's network, which must take that family's features."""
-        model = self.load_newest(family.model_name)
-        if model.network.widths[0] != len(family.stats):
-            raise ModelUnavailable(
-                f"version {model.model_id!r} takes {model.network.widths[0]} inputs, "
-                f"but there are {len(family.stats)} {family.name} features"
-            )
+        model = self.load_newest(family.model_name).taking(family.means)
         if not np.isfinite(model.network.weights).all():
             raise ModelUnavailable(f"version {model.model_id!r} has weights that are not numbers")
         return model
@@ -160,7 +184,6 @@ class ModelStore:
         self,
         model_name: str,
         model: Model,
-        scaler: Scaler,
         *,
         parent_id: str | None = None,
         data_rows: int | None = None,
@@ -173,8 +196,7 @@ class ModelStore:
         model_id, network = model.model_id, model.network
         at = self._next_time()
         layers = [{"kernel": list(kernel), "bias": bias} for kernel, bias in network.layers()]
-        ranges = (scaler.features, scaler.lows, scaler.highs)
-        self._append(self.files, (model_id, model_name, at, layers, *ranges))
+        self._append(self.files, (model_id, model_name, at, layers, *astuple(model.scaler)))
         self._append(self.versions, (model_id, model_name, at, parent_id, data_rows, test_mse))
 
     def _append(self, table: Table, row: Sequence) -> None:

@@ -78,7 +78,7 @@ def sequential_fence(rows: DataFrame, columns: Sequence[str], rank_error: float
     one it replaces, all are the sequential ones. The first is right from the start and each makes
     the next one right, so this always ends; as outliers barely move a percentile, it ends soon.
     """
-    everything = Distribution.of(rows, columns)
+    everything = Distribution.of(rows, columns, exact=not rank_error)
     fences = unbounded = [Fence(column) for column in columns]
     while True:
         # Per column: the values of the rows that reach its turn, and of those left at the end.

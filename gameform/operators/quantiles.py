@@ -106,14 +106,18 @@ class Distribution:
     histograms: Sequence[Histogram] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Distribution":
-        """Scan once for each column's extent, and once to count on a grid across it."""
+    def of(cls, rows: DataFrame, columns: Sequence[str], exact: bool = True) -> "Distribution":
+        """Scan once for each column's extent, and once to count on a grid across it.
+
+        `exact` percentiles do not depend on the grid. Approximate ones do, so for them it is the
+        same at every size.
+        """
         extents = aggregate(
             one_row_per_value(rows, columns).where(is_finite("value")),
             ["place"],
             "min(value)",
             "max(value)",
-            f"approx_count_distinct(value, 0.15) <= {FEW_VALUES}",
+            f"approx_count_distinct(value, 0.15) <= {FEW_VALUES}" if exact else "any(false)",
         )
         grids = [[Grid()] for _ in columns]
         for place, low, high, has_few in extents.collect():

@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gameform.concurrency import map_together
+from gameform.concurrency import map_together, together
 from gameform.functions.dates import ALL_DATES, DateRange
+from gameform.jobs.features import build_features
 from gameform.jobs.forecasting import forecast_games
 from gameform.models.registry import Registry
 from gameform.operators.frames import union_tagged
@@ -69,6 +70,17 @@ def features_and_scalers(
     return dict(zip(prepared, features)), dict(zip(prepared, scalers))
 
 
+def stocked_warehouse(spark: SparkSession, data_dir: str, *families: Family) -> Warehouse:
+    """A temporary warehouse with the features of some families and a copy of the registry."""
+    warehouse = Warehouse.temporary(spark)
+    together(
+        spark,
+        lambda: build_features(warehouse, history_in(spark, data_dir), families),
+        lambda: warehouse.models.adopt(registry_in(spark, data_dir)),
+    )
+    return warehouse
+
+
 def stored_forecasts(
     spark: SparkSession,
     data_dir: str,
@@ -78,7 +90,7 @@ def stored_forecasts(
 ) -> DataFrame:
     """A new results table after the forecast job has run over some dates."""
     results, games = Warehouse.temporary(spark).forecasts, matchups_in(spark, data_dir, dates)
-    forecast_games(results, games, forms, registry_in(spark, data_dir), scalers)
+    forecast_games(results, games, forms, registry_in(spark, data_dir), scalers and scalers.get)
     return results.read()
 
 

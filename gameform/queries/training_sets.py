@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gameform.jobs.training import store_scaler
 from gameform.operators.fence import outlying_values
-from gameform.operators.frames import union_tagged
-from gameform.operators.profile import approximate_percentiles, correlations, describe
+from gameform.operators.profile import approximate_percentiles, correlations, describe_fenced
 from gameform.operators.sampling import deal_batches
 from gameform.plans.training_data import TrainingData, fence_trace, range_breaches, run_size
 from gameform.queries import inputs
@@ -50,12 +49,10 @@ def fence_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every feature and the label, before and after outlier removal."""
-
-    def both_stages(data: TrainingData) -> DataFrame:
-        stages = {"before": describe(data.fenced.before), "after": describe(data.fenced.after)}
-        return union_tagged(stages, "stage")
-
-    return inputs.report_by_family(spark, data_dir, both_stages)
+    reports = inputs.report_by_family(
+        spark, data_dir, lambda data: describe_fenced(data.fenced, "label")
+    )
+    return reports.drop("correlation")
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_dir):
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture

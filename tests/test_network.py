@@ -5,16 +5,16 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 
 from gameform.models.network import Adam, Backpropagation, Dropout, Network
 from gameform.models.scoring import prediction
-from gameform.models.trainer import MAX_SHARD_ROWS, TrainingSettings, train_network
+from gameform.models.trainer import TrainingSettings, train_network
 from gameform.operators.frames import small_frame
 from gameform.operators.sampling import with_split
 
 SMALL = TrainingSettings(
-    hidden_widths=(32, 16), dropout=0.05, learning_rate=0.01, epochs=7, steps_per_stint=99, shards=4
+    hidden_widths=(32, 16), dropout=0.05, learning_rate=0.01, epochs=7, stint_epochs=3, shards=4
 )
 
 
@@ -111,10 +111,23 @@ def test_a_handful_of_rows_without_test_rows_still_trains(curved):
     assert all(np.isfinite(each.loss) and each.val_loss is None for each in fit.curve)
 
 
-def test_shards_never_outgrow_a_task():
-    assert TrainingSettings().shards_for(rows=10, cores=64) == 1
-    assert TrainingSettings().shards_for(rows=10**6, cores=64) == 64
-    assert TrainingSettings(shards=8).shards_for(rows=100 * MAX_SHARD_ROWS, cores=64) == 100
+def test_too_few_shards_are_refused_and_never_overridden(curved, monkeypatch):
+    monkeypatch.setattr("gameform.models.trainer.MAX_SHARD_ROWS", 900)
+    with pytest.raises(ValueError, match="at least 5 shards"):
+        train(curved)
+
+
+def test_default_settings_give_the_same_weights_on_any_cluster(curved, configure, monkeypatch):
+    def weights_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", str(cores))
+        return train(curved.repartition(cores), TrainingSettings(epochs=2)).network.weights
+
+    assert np.array_equal(weights_on(2), weights_on(4))
+
+
+def test_every_epoch_is_measured_as_if_it_were_the_last(curved):
+    assert train(curved, replace(SMALL, epochs=5)).curve == train(curved).curve[:5]
 
 
 def test_scoring_gives_null_for_missing_inputs(spark):

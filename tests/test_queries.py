@@ -50,6 +50,20 @@ def test_the_approximate_fence_is_the_exact_one_on_a_small_table(spark, tiny_dir
     assert_same_rows(training_sets.fence_bounds_approx(spark, tiny_dir), expected)
 
 
+def test_the_approximate_fence_keeps_its_rank_error_on_the_features(spark, small_dir):
+    steps = training_sets.fence_bounds_approx(spark, small_dir).orderBy("step").collect()
+    for family, features in inputs.features_in(spark, small_dir).items():
+        rows = features.where("game_date < '2023-01-01'").toPandas()
+        own = [step for step in steps if step.family == family.name]
+        assert tuple(step.feature for step in own) == family.measures
+        for step in own:
+            values, shares = rows[step.feature], np.array([0.05, 0.95])
+            assert all(np.quantile(values, shares - 0.001, method="lower") - 1e-9 <= step[4:6])
+            assert all(np.quantile(values, shares + 0.001, method="higher") + 1e-9 >= step[4:6])
+            rows = rows[values.between(step.lower_bound - 1e-9, step.upper_bound + 1e-9)]
+            assert (step.rows_in, step.removed) == (len(values), len(values) - len(rows))
+
+
 def test_seasonal_percentiles_keep_their_rank_error(spark, small_dir):
     report = training_sets.feature_quantiles_approx(spark, small_dir).collect()
     shares = np.array([0.05, 0.25, 0.5, 0.75, 0.95])

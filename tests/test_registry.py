@@ -71,13 +71,31 @@ def test_many_versions_load_in_bounded_lots(registry):
 def test_a_saved_version_is_the_newest_and_loads_back_unchanged(spark, registry, warehouse):
     from_the_future = frame(spark, MODEL_VERSIONS, [version("good", "att", on=40_000)])
     warehouse.models.adopt(Registry(from_the_future, registry.files))
-    model = Model.new(Network.fresh((2, 5, 1), seed=1))
-    warehouse.models.save("att", model, SCALER)
+    model = Model.new(Network.fresh((2, 5, 1), seed=1), SCALER)
+    warehouse.models.save("att", model)
 
     stored = warehouse.models.registry()
     newest = stored.load_newest("att")
     assert (newest.model_id, newest.network.widths) == (model.model_id, (2, 5, 1))
     assert np.array_equal(newest.network.weights, model.network.weights)
     assert np.array_equal(*(each.load("good").network.weights for each in (stored, registry)))
-    features = lookup(stored.files, "model_id", "features")
-    assert features == {"good": None, model.model_id: ["a", "b"]}
+    assert (newest.scaler, stored.load("good").scaler) == (SCALER, None)
+
+
+def test_layers_of_any_shape_load_back_by_id(registry, warehouse):
+    odd = ["forked", "hollow", "ragged"]
+    warehouse.models.adopt(registry)
+    stored = warehouse.models.registry()
+    given = lookup(registry.files, "model_id", "layers")
+    assert lookup(stored.load_stored(odd), "model_id", "layers") == {key: given[key] for key in odd}
+    with pytest.raises(ModelUnavailable, match="'lost', 'unknown'"):
+        stored.load_stored(["good", "lost", "unknown"])
+
+
+def test_a_model_takes_its_features_by_name():
+    model = Model.new(Network.fresh((2, 5, 1), seed=1), SCALER)
+    turned, rows = model.taking(("b", "a")), np.array([[0.2, 0.9], [1.0, 0.0]])
+    assert turned.scaler == Scaler(("b", "a"), (1.0, 0.0), (3.0, 2.0))
+    assert turned.network.predict(rows[:, ::-1]) == pytest.approx(model.network.predict(rows))
+    with pytest.raises(ModelUnavailable, match="does not take"):
+        model.taking(("a", "c"))

@@ -5,34 +5,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gameform.operators.dedup import first_per_key
+from gameform.operators.joins import skew_join
 from gameform.schema import FORM_GAMES
+from gameform.sources.scratch import materialize
 
 MOMENT = ("team", "game_date", "load_day")
 
+# A hot team's games are searched in periods of this many days.
+PERIOD_DAYS = 16
 
-def known_form(games: DataFrame, values: str, span: int = FORM_GAMES) -> DataFrame:
+_FORMS = "team string, game_date date, load_day date, stale boolean, form array<double>"
+_PLAY_ORDER = [("game_date", "ascending"), ("game_id", "ascending")]
+
+
+def known_form(games: DataFrame, values: str, hot: bool, span: int = FORM_GAMES) -> DataFrame:
     """One row per `MOMENT` of the games at which the `form` of `values` was complete.
 
     `stale` is true where a game loaded later belongs among the games it was taken over.
 
     Which earlier games count differs from game to game, so no window frame can express this.
     Games with the same team, date and load day are known at the same time and share their form,
-    and only the last `span` of them can be part of another. Cutting each such moment down to
-    those bounds a team's group by the calendar before it is searched in one task.
+    and only the last `span` of them can be part of another. An ordinary team's are then searched
+    in one task. Those of `hot` teams are cut into periods, and each period gets copies of the few
+    games that were among the last known of an earlier period on any day.
     """
-    closing = first_per_key(games, MOMENT, "game_id DESC", span).select(*MOMENT, "game_id", values)
-    return closing.groupBy("team").applyInArrow(
-        lambda team: _forms_of_team(team, values, span),
-        "team string, game_date date, load_day date, stale boolean, form array<double>",
+    closing = first_per_key(games, MOMENT, "game_id DESC", span).selectExpr(
+        *MOMENT, "game_id", values, "true AS own"
+    )
+    groups = _by_period(closing, span).groupBy("team", "period") if hot else closing.groupBy("team")
+    return groups.applyInArrow(lambda team: _forms_of_team(team, values, span), _FORMS)
+
+
+def _by_period(games: DataFrame, span: int) -> DataFrame:
+    """The games with their `period`, and the copies that later periods need, not their `own`."""
+
+    def ever_last(period: pa.Table) -> pa.Table:
+        period = period.sort_by(_PLAY_ORDER)
+        loaded = period["load_day"].cast(pa.int32()).to_numpy()
+        days = np.unique(loaded)
+        last = np.unique(_last_not_above(loaded, np.full(len(days), len(loaded)), days, span))
+        return period.take(last[last >= 0])
+
+    dated = games.selectExpr("*", f"floor(unix_date(game_date) / {PERIOD_DAYS}) AS period")
+    dated = materialize(dated, "periods")
+    tails = dated.groupBy("team", "period").applyInArrow(ever_last, dated.schema)
+    periods = dated.selectExpr("team", "period AS later").distinct()
+    copies = skew_join(materialize(tails, "period-ends"), periods, ["team"]).where("later > period")
+    return dated.unionByName(
+        copies.selectExpr("* EXCEPT (own, period, later)", "false AS own", "later AS period")
     )
 
 
 def _forms_of_team(team: pa.Table, column: str, span: int) -> pa.Table:
-    """One row per moment of one team at which its form was complete."""
-    team = team.sort_by([("game_date", "ascending"), ("game_id", "ascending")])
+    """One row per moment of one team's `own` games at which its form was complete."""
+    team = team.sort_by(_PLAY_ORDER)
     played, loaded = (team[day].cast(pa.int32()).to_numpy() for day in MOMENT[1:])
     values = team[column].combine_chunks().flatten().to_numpy().reshape(len(team), -1)
     _, moments = np.unique(played.astype(np.int64) * 2**32 + loaded, return_index=True)
+    moments = moments[team["own"].to_numpy()[moments]]
 
     earlier_games = np.searchsorted(played, played[moments])
     known = _last_not_above(loaded, earlier_games, loaded[moments], span)

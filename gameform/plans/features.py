@@ -13,7 +13,7 @@ from gameform.functions.dates import utc_date
 from gameform.functions.numbers import TOLERANCE, array, finite, is_finite, unpack
 from gameform.operators.form import if_complete, is_complete, packed, prior_forms
 from gameform.operators.frames import union_all
-from gameform.operators.history import IS_KEYED, History, Part
+from gameform.operators.history import IS_KEYED, History, HotTeams, Part
 from gameform.operators.known_form import MOMENT, known_form
 from gameform.schema import ATTACK, DEFENCE, FAMILIES, GAME_KEY, Family
 
@@ -140,7 +140,8 @@ def attack_rows_as_loaded(history: History) -> DataFrame:
 
     def add_form(part: Part) -> DataFrame:
         games = part.games.selectExpr("*", f"{utc_date('loaded_at')} AS load_day")
-        return part.attach(games, known_form(games, ATTACK.block), MOMENT)
+        forms = known_form(games, ATTACK.block, hot=isinstance(part, HotTeams))
+        return part.attach(games, forms, MOMENT)
 
     return labelled(history.apply(add_form), ATTACK, *GAME_KEY, "game_date", "load_day", "stale")
 

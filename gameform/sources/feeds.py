@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gameform.operators.frames import spread
 from gameform.schema import RATES, STATS, Columns, ddl
 
+# By default, Spark turns a line of text that it cannot read into nulls, and says nothing.
+STRICT = {"mode": "FAILFAST"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -99,7 +102,7 @@ class Feeds:
 
     def read(self, feed: Feed) -> DataFrame:
         """All rows of a feed."""
-        rows = self.spark.read.format(self.format).schema(ddl(feed.columns)).load(self.path(feed))
+        rows = self.spark.read.load(self.path(feed), self.format, ddl(feed.columns), **STRICT)
         return spread(rows, feed.spread_by) if feed.spread_by else rows
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
@@ -110,7 +113,7 @@ class Feeds:
         # Spark's default is to ignore a file that is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
         # The braces make the path a pattern, which may match a single file as well as a folder.
-        return reader.load(f"{self.folder}/{{{feed.name}.{self.format}}}")
+        return reader.load(f"{self.folder}/{{{feed.name}.{self.format}}}", **STRICT)
 
     def path(self, feed: Feed) -> str:
         """Where a feed lies."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameform.functions.dates import DateRange
 from gameform.schema import ddl
-from gameform.sources.feeds import SCHEDULE
+from gameform.sources.feeds import SCHEDULE, STRICT
 
 
 def land_listings(listings: DataFrame, folder: str) -> None:
@@ -14,10 +14,13 @@ def land_listings(listings: DataFrame, folder: str) -> None:
 
 
 def scan_listings(spark: SparkSession, folder: str, dates: DateRange) -> DataFrame:
-    """The landed listings of some dates. Other seasons' folders are not opened."""
+    """The landed listings of some dates. Other seasons' folders are not opened.
+
+    A line that cannot be read stops the scan with an error that names its file.
+    """
     return (
         spark.read.schema(ddl(SCHEDULE.columns | {"season": "int"}))
-        .json(folder)
+        .json(folder, **STRICT)
         .where(f"season IS NULL OR {dates.holds('season', unit='year')}")
         .where(dates.holds("game_date"))
         .drop("season")

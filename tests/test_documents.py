@@ -1,11 +1,13 @@
 """Parsing, judging and archiving documents. The broken ones are made up for these tests."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from gameform.functions.dates import DateRange
 from gameform.jobs import documents as jobs
 from gameform.plans.documents import field_census, team_games, usable, with_stats
-from gameform.sources.feeds import FETCHES, SCHEDULE
+from gameform.plans.schedule import with_eligibility
+from gameform.sources.feeds import FETCHES, SCHEDULE, Feeds
 from gameform.sources.listings import land_listings, scan_listings
 from tests.compare import assert_same_rows
 from tests.samples import day, document, fetch, frame, listing, lookup, moment
@@ -92,3 +94,22 @@ def test_listings_survive_landing_as_json(spark, tmp_path, dates):
     wanted = [listing(1, note='two\nlines, "quoted"', status=""), listing(2, home_name="かわうそ ")]
     land_listings(frame(spark, SCHEDULE, [*wanted, listing(3), listing(400)]), str(tmp_path))
     assert_same_rows(scan_listings(spark, str(tmp_path), dates), frame(spark, SCHEDULE, wanted))
+
+
+@pytest.mark.parametrize("line", ['{"game_id": 2, "game_da', '{"game_date": "04/02/2022"}'])
+def test_a_line_that_cannot_be_read_is_reported_with_its_file(spark, tmp_path, line):
+    folder = tmp_path / "game_schedule.json"
+    folder.mkdir()
+    (folder / "landed.json").write_text(f'{{"game_id": 1, "game_date": "2022-04-01"}}\n{line}\n')
+    scan = scan_listings(spark, str(folder), DateRange(day(1), day(2)))
+    for listings in (scan, Feeds(spark, str(tmp_path), "json").read(SCHEDULE)):
+        with pytest.raises(Py4JJavaError, match="(?s)landed.json.*MALFORMED_RECORD"):
+            listings.collect()
+
+
+def test_only_finished_regular_games_are_eligible_by_exact_spelling(spark):
+    kinds = [("R", "Final"), ("r", "Final"), ("S", "Final"), (None, "Final"), ("R", None)]
+    kinds += [("R", status) for status in ("final", "Final ", "Final: Tied")]
+    listings = [listing(n, game_type=kind, status=end) for n, (kind, end) in enumerate(kinds, 1)]
+    marked = with_eligibility(frame(spark, SCHEDULE, listings))
+    assert lookup(marked, "game_id", "eligible") == {game: game == 1 for game in range(1, 9)}

@@ -23,9 +23,10 @@ from gameform.schema import FAMILIES, TRAINING_CUTOFF
 from gameform.session import build_session
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
 from gameform.sources.listings import scan_listings
+from gameform.sources.table import BUCKETS
 from gameform.sources.warehouse import Warehouse
 from gameform.streaming import tables as streams
-from gameform.streaming.matchups import stream_matches
+from gameform.streaming.matchups import STATE_PARTITIONS, stream_matches
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Feeds, Arguments], DataFrame | None]
@@ -67,7 +68,13 @@ def insert(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
     """Add the new games among the updates, and their features. Nothing stored is changed."""
     games.seed_games(warehouse.games, feeds.read(BOX_SCORE))
     games.insert_games(warehouse.games, feeds.read(UPDATES))
-    features.extend_features(warehouse, feeds.read(UPDATES))
+    features.extend_features(warehouse)
+
+
+def catch_up(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
+    """Store one day's updates, then fill every gap in the features and the forecasts."""
+    games.seed_games(warehouse.games, feeds.read(BOX_SCORE))
+    cycle.catch_up(warehouse, feeds, warehouse.models.registry(), args.load_day)
 
 
 def correct(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
@@ -130,6 +137,8 @@ def backtest(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
 
 def stream(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
     """Process the files that have landed since an incremental job last ran."""
+    if args.files_per_batch and args.job in ("features", "forecasts"):
+        raise SystemExit(f"stream {args.job} needs whole days, which --files-per-batch can split")
     landing = partial(feeds.stream, files_per_batch=args.files_per_batch)
     match args.job:
         case "archive":
@@ -137,7 +146,7 @@ def stream(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
         case "live-sides":
             streams.stream_live_sides(warehouse, landing(FETCHES))
         case "matches":
-            stream_matches(warehouse, landing(SCHEDULE), landing(FETCHES))
+            stream_matches(warehouse, landing(SCHEDULE), landing(FETCHES), args.state_partitions)
         case "form":
             streams.stream_form(warehouse, landing(BOX_SCORE))
         case "features":
@@ -163,6 +172,7 @@ OPTIONS = {
     "--first": {"type": as_date, "help": "first day, YYYY-MM-DD or MM/DD/YYYY (default: open)"},
     "--last": {"type": as_date, "help": "last day (default: open)"},
     "--day": {"type": as_date, "help": "a single day, in place of --first and --last"},
+    "--load-day": {"required": True, "type": as_date, "help": "UTC day of the updates to store"},
     "--team": {"required": True},
     "--game-id": {"required": True, "type": int},
     "--cutoff": {"type": as_date, "default": TRAINING_CUTOFF, "help": "train on earlier games"},
@@ -173,6 +183,8 @@ OPTIONS = {
     "--scaling": {"choices": ["slate", "training"], "default": "slate"},
     "--stages": {"nargs": "+", "choices": cycle.STAGES, "default": cycle.STAGES},
     "--files-per-batch": {"type": int},
+    "--state-partitions": {"type": int, "default": STATE_PARTITIONS, "help": "for matches"},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "folders by team; never change it"},
     "--output": {"help": "new folder for the result as Parquet (default: print its first rows)"},
     "job": {"choices": ["archive", "live-sides", "matches", "form", "features", "forecasts"]},
     "name": {"choices": sorted(QUERIES), "metavar": "name"},
@@ -180,21 +192,22 @@ OPTIONS = {
 DATES = ("--first", "--last", "--day")
 COMMANDS: dict[Command, tuple[str, ...]] = {
     schedule: (*DATES, "--output"),
-    archive: ("--warehouse", *DATES),
+    archive: ("--warehouse", "--buckets", *DATES),
     validate: ("--warehouse",),
-    flatten: ("--warehouse",),
+    flatten: ("--warehouse", "--buckets"),
     compact: ("--warehouse",),
-    daily: ("--warehouse", *DATES),
+    daily: ("--warehouse", "--buckets", *DATES),
     insert: ("--warehouse",),
+    catch_up: ("--warehouse", "--load-day"),
     correct: ("--warehouse", "--output"),
     lookup: ("--warehouse", "--team", "--game-id", "--output"),
     adopt_models: ("--warehouse",),
     train: ("--warehouse", "--model", "--cutoff", "--epochs", "--shards", "--linear"),
     forecast: ("--warehouse", *DATES, "--scaling", "--cutoff"),
     accuracy: ("--warehouse", "--output"),
-    full_cycle: ("--warehouse", "--stages", "--cutoff", "--epochs", "--shards"),
+    full_cycle: ("--warehouse", "--buckets", "--stages", "--cutoff", "--epochs", "--shards"),
     backtest: ("--warehouse", *DATES, "--epochs", "--shards", "--output"),
-    stream: ("job", "--warehouse", "--files-per-batch"),
+    stream: ("job", "--warehouse", "--buckets", "--files-per-batch", "--state-partitions"),
     query: ("name", "--output"),
 }
 
@@ -205,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gameform").setLevel(logging.INFO)
     spark = build_session(args.master)
-    warehouse = Warehouse(spark, args.warehouse) if "warehouse" in args else None
+    warehouse = Warehouse(spark, args.warehouse, args.buckets) if "warehouse" in args else None
     result = args.command(warehouse, Feeds(spark, args.feeds, args.format), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -219,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     for command, options in COMMANDS.items():
         name = command.__name__.replace("_", "-")
         own = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        own.set_defaults(command=command)
+        own.set_defaults(command=command, buckets=BUCKETS)
         own.add_argument("--feeds", required=True, help="folder of the input feeds")
         own.add_argument("--format", choices=["parquet", "json"], default="parquet")
         own.add_argument("--master", help="Spark master (default: that of spark-submit)")

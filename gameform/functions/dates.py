@@ -32,9 +32,9 @@ def as_date(day: Day) -> date:
     return date.fromisoformat(as_iso)
 
 
-def date_literal(day: Day) -> str:
+def date_literal(day: Day | None) -> str:
     """A date argument as a literal."""
-    return f"DATE '{as_date(day)}'"
+    return "date(NULL)" if day is None else f"DATE '{as_date(day)}'"
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from gameform.operators.joins import broadcast_if_small
 from gameform.plans import forecasts, slates
 from gameform.plans.features import forms_of_tables
 from gameform.schema import FAMILIES, Family
+from gameform.sources.scratch import materialize
 from gameform.sources.warehouse import Warehouse
 
 MONDAY = "trunc(slate_date, 'week')"
@@ -31,6 +32,7 @@ def rolling_backtest(
     without earlier games to train on get no forecast. The warehouse is left unchanged.
     """
     spark, forms = warehouse.spark, forms_of_tables(warehouse.read_features())
+    matchups = materialize(matchups, "matchups")
     sides = slates.scaled_within_slates(slates.slate_sides(matchups, forms))
     sides = sides.where("defence IS NOT NULL").selectExpr("*", f"{MONDAY} AS cutoff")
     mondays = sorted(monday for (monday,) in sides.select("cutoff").distinct().collect())

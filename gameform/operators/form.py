@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame
 from gameform.functions.numbers import array, finite, is_finite, nan_if_missing, unpack
 from gameform.operators.dedup import first_per_key
 from gameform.operators.frames import aggregate, union_all
-from gameform.operators.joins import salted_join
+from gameform.operators.joins import Lookup
 from gameform.operators.series import LATEST_FIRST, Series
 from gameform.schema import FORM_GAMES, mean_names
+from gameform.sources.scratch import materialize
+
+# What decides which forms a game belongs to.
+PLACE_IN_SERIES = ("team", "game_id", "game_date", "sp_id")
 
 
 def packed(stats: Iterable[str]) -> str:
@@ -82,15 +86,27 @@ def prior_forms(
     return series.looking_back(games, span, add_forms)
 
 
-def recent_games(games: DataFrame, wanted: DataFrame, span: int = FORM_GAMES) -> DataFrame:
-    """The games that a team's or its starters' form can hold from its first `wanted` date on.
+def recent_games(
+    games: DataFrame, wanted: DataFrame, onward: bool, span: int = FORM_GAMES
+) -> DataFrame:
+    """The games that the forms of the `wanted` ones can hold, as a stored table.
 
-    That date becomes `since`. Of the older games only each starter's last few are shuffled and
-    kept, which include the team's last few.
+    These are a team's games from its first wanted date, `since`, to its last, or `onward` to the
+    end, and the last few before that of the team and of each starter concerned. `games` is read
+    once, and should have little more than `PLACE_IN_SERIES`: fetch the statistics afterwards.
     """
-    touched = salted_join(games, aggregate(wanted, ["team"], "min(game_date) AS since"), ["team"])
-    older = first_per_key(touched.where("game_date < since"), ["team", "sp_id"], LATEST_FIRST, span)
-    return touched.where("game_date >= since").unionByName(older)
+    dates = aggregate(wanted, ["team"], "min(game_date) AS since", "max(game_date) AS until")
+    touched = Lookup(dates, ["team"], spread_by="game_id").joined(games)
+    touched = touched if onward else touched.where("game_date <= until")
+    # Each game from `since` on is a group of its own, so the limit only thins out older ones.
+    groups = ["team", "sp_id", "IF(game_date >= since, game_id, NULL)"]
+    near = materialize(first_per_key(touched.drop("until"), groups, LATEST_FIRST, span), "near")
+
+    current, older = near.where("game_date >= since"), near.where("game_date < since")
+    starters = current.select("team", "sp_id").union(wanted.select("team", "sp_id"))
+    of_starters = older.join(starters, ["team", "sp_id"], "left_semi")
+    reached = union_all([of_starters, first_per_key(older, ["team"], LATEST_FIRST, span)])
+    return materialize(union_all([current, reached.distinct()]), "recent")
 
 
 def form_on(
@@ -112,20 +128,22 @@ def form_on(
     return found.where("game_id IS NULL").drop("game_id")
 
 
-def latest_form(
-    games: DataFrame, keys: Sequence[str], values: str, span: int = FORM_GAMES
-) -> DataFrame:
-    """The last game of each key, with the `form` it ended with. Only `span` games are shuffled."""
-    recent = first_per_key(games.selectExpr("*", f"{values} AS _values"), keys, LATEST_FIRST, span)
-    formed = trailing_form(recent, Series(tuple(keys)), "_values", span)
-    return first_per_key(formed, keys, LATEST_FIRST).drop("_values")
+def latest_form(games: DataFrame, values: str, span: int = FORM_GAMES) -> DataFrame:
+    """Each team's `recent` games in order, and their `form`. Only those games are shuffled."""
+    last = first_per_key(games, ["team"], LATEST_FIRST, span)
+    recent = f"sort_array(collect_list(struct(game_date, game_id, {values}))) AS recent"
+    form = _mean_of([f"get(recent, size(recent) - {back}).{values}" for back in range(span, 0, -1)])
+    return aggregate(last, ["team"], recent).selectExpr("*", f"{form} AS form")
 
 
 def _means(series: Series, values: str, span: int, newest: int) -> str:
     """The means over `span` games, the last of which lies `newest` games back."""
-    oldest, *later = (
-        f"lag({values}, {back}) OVER ({series.window})"
-        for back in reversed(range(newest, newest + span))
-    )
+    backs = reversed(range(newest, newest + span))
+    return _mean_of([f"lag({values}, {back}) OVER ({series.window})" for back in backs])
+
+
+def _mean_of(arrays: Sequence[str]) -> str:
+    """The means of some games' arrays, oldest first; null if there is no oldest."""
+    oldest, *later = arrays
     total = " + ".join(["x", *(f"({game})[i]" for game in later)])
-    return f"transform({oldest}, (x, i) -> ({total}) / {span})"
+    return f"transform({oldest}, (x, i) -> ({total}) / {len(arrays)})"

@@ -7,11 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gameform.operators.dedup import first_per_key
-from gameform.operators.form import packed
+from gameform.operators.form import PLACE_IN_SERIES, packed, recent_games
 from gameform.operators.frames import aggregate, union_all
-from gameform.operators.joins import salted_join
+from gameform.operators.joins import Lookup, games_of, salted_join
 from gameform.operators.series import Series
 from gameform.schema import FAMILIES, GAME_KEY
+from gameform.sources.scratch import materialize
 
 IS_KEYED = "game_id IS NOT NULL AND game_date IS NOT NULL"
 
@@ -21,6 +22,20 @@ def first_loads(loads: DataFrame) -> DataFrame:
     return first_per_key(loads.where(IS_KEYED), GAME_KEY, "row_id")
 
 
+def loads_behind(loads: DataFrame, sides: DataFrame) -> DataFrame:
+    """The first loads that the forms of some stored `sides` need. No other statistic is shuffled.
+
+    Sides that are yet to play give their own `game_date` and `sp_id`. The others have those of
+    their stored game, whose date need not be the one that it is listed under.
+    """
+    places = games_of(loads.select("row_id", *PLACE_IN_SERIES), sides)
+    games = materialize(first_loads(places), "games-of-teams")
+    if "game_date" not in sides.columns:
+        sides = games.join(sides, list(GAME_KEY), "left_semi")
+    recent = recent_games(games, sides, onward=False)
+    return materialize(Lookup(recent.select("row_id"), ["row_id"]).matching(loads), "recent-loads")
+
+
 def with_blocks(games: DataFrame) -> DataFrame:
     """Add the arrays `batting` and `pitching` that forms are taken over, unless they are there."""
     lacking = [family for family in FAMILIES if family.block not in games.columns]

@@ -1,6 +1,8 @@
 """Joins of many rows to a few per key, where one key may hold a large share of the many."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,22 @@ HOT_SHARE = 0.01
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A Bloom filter has at most this many 64-bit words, which makes it fit to broadcast.
+FILTER_WORDS = MAX_BROADCAST_BYTES // 16
 
-def is_small(rows: DataFrame, row_bytes: str = "64") -> bool:
-    """True if the rows are fit to broadcast. `row_bytes` is SQL that bounds the size of one."""
-    return (rows.selectExpr(f"sum(bigint({row_bytes}))").first()[0] or 0) <= MAX_BROADCAST_BYTES
 
+def is_small(rows: DataFrame, row_bytes: str | None = None) -> bool:
+    """True if the rows are fit to broadcast.
 
-def broadcast_if_small(rows: DataFrame, row_bytes: str = "64") -> DataFrame:
+    `row_bytes` is SQL that bounds the size of one. The default suits a few numbers and strings.
+    """
+    strings = (name for name, kind in rows.dtypes if kind == "string")
+    default = " + ".join(["64", *(f"coalesce(octet_length({name}), 0)" for name in strings)])
+    (total,) = rows.selectExpr(f"coalesce(sum(bigint({row_bytes or default})), 0)").first()
+    return total <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: str | None = None) -> DataFrame:
     """Measure the rows and mark them for broadcast if they fit; otherwise a join shuffles them."""
     return F.broadcast(rows) if is_small(rows, row_bytes) else rows
 
@@ -60,6 +71,53 @@ def skew_join(
     return salted_join(rows, per_key, keys, how, spread_by, f"IF({is_hot}, {SALTS}, 1)")
 
 
-def games_of(games: DataFrame, wanted: DataFrame, keys: Sequence[str] = ("team",)) -> DataFrame:
-    """The games whose `keys` occur in `wanted`."""
-    return skew_join(games, wanted.select(*keys).distinct(), keys, "left_semi")
+@dataclass(frozen=True)
+class Lookup:
+    """Picks the rows with the `keys` of `few` out of large tables, without shuffling the others.
+
+    `few` is measured once and broadcast if it fits. If not, a Bloom filter of its keys is, and only
+    the rows that pass it are shuffled. It is read several times, so it should be a stored table.
+    Where one key may hold many rows, name a column that they can be `spread_by`.
+    """
+
+    few: DataFrame
+    keys: Sequence[str]
+    spread_by: str | None = None
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys occur in `few`."""
+        return self._join(rows, "left_semi")
+
+    def joined(self, rows: DataFrame) -> DataFrame:
+        """The inner join of the rows with `few`."""
+        return self._join(rows, "inner")
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return is_small(self.few)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.few), list(self.keys), how)
+        typed = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
+        few = self.few.withColumns(typed)
+        likely = _passing_filter(rows, few, self.keys)
+        if self.spread_by:
+            return skew_join(likely, few, self.keys, how, self.spread_by)
+        return likely.join(few, list(self.keys), how)
+
+
+def games_of(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The games of the teams that occur in `teams`."""
+    return Lookup(teams.select("team").distinct(), ["team"], spread_by="game_id").matching(games)
+
+
+def _passing_filter(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys may occur in `few`: each key sets three bits in one word of a filter."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({key_hash}, {FILTER_WORDS}) AS _word"
+    places = (f"int(shiftright({key_hash}, {shift}) & 63)" for shift in (40, 46, 52))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = few.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return probed.where(f"({bits}) & ~_bits = 0").drop("_word", "_bits")

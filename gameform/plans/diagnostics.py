@@ -11,7 +11,7 @@ from gameform.models.scoring import prediction
 from gameform.operators.form import is_complete, packed, prior_forms
 from gameform.operators.frames import aggregate
 from gameform.operators.history import History, Part
-from gameform.operators.joins import salted_join
+from gameform.operators.joins import skew_join
 from gameform.plans.features import label_of
 from gameform.plans.training_data import TrainingData
 from gameform.schema import FAMILIES, GAME_KEY, STATS
@@ -97,7 +97,7 @@ def scaling_gap(by_slate: DataFrame, by_training: DataFrame) -> DataFrame:
         "slate_date", "shiftleft(1L, length(bin(n)) - 1) AS min_slate_games"
     )
     games = (
-        salted_join(by_slate, sizes, ["slate_date"])
+        skew_join(by_slate, sizes, ["slate_date"])
         .join(by_training.selectExpr("game_id", "winner AS steady"), "game_id")
         .where("winner IS NOT NULL AND steady IS NOT NULL")
     )
@@ -127,7 +127,7 @@ def fitted_exponents(records: DataFrame) -> DataFrame:
     slope = f"try_divide(sum({run_odds} * {win_odds}), sum(pow({run_odds}, 2))) AS exponent"
     exponents = aggregate(teams, ["season"], slope)
     return aggregate(
-        salted_join(teams, exponents, ["season"], spread_by="team"),
+        skew_join(teams, exponents, ["season"], spread_by="team"),
         ["season"],
         "count(*) AS teams",
         "max(exponent) AS exponent",

@@ -10,7 +10,16 @@ from gameform.operators.frames import aggregate, union_tagged
 from gameform.schema import PITCHING_MARK
 
 # Every other column of a table of team-games is a statistic.
-ID_COLUMNS = ("source", "row_id", "team", "side", "game_id", "game_date", "sp_id", "loaded_at")
+ID_COLUMNS = {
+    "source": "string",
+    "row_id": "bigint",
+    "team": "string",
+    "side": "string",
+    "game_id": "bigint",
+    "game_date": "date",
+    "sp_id": "bigint",
+    "loaded_at": "timestamp",
+}
 
 
 def stat_columns(rows: DataFrame) -> list[str]:
@@ -25,7 +34,7 @@ def stat_family(stat: str, anywhere: bool = False) -> str:
 
 
 def typed(rows: DataFrame) -> DataFrame:
-    """The same columns with a real date and all statistics as doubles; bad text becomes null."""
+    """The same columns with typed ids, a real date and all statistics as doubles, or else null."""
     return rows.selectExpr(*_typed_columns(rows))
 
 
@@ -70,7 +79,7 @@ def _typed_columns(rows: DataFrame) -> list[str]:
         if column == "game_date" and kind == "string":
             return parse_date(column)
         if column in ID_COLUMNS:
-            return column
+            return f"try_cast({column} AS {ID_COLUMNS[column]})"
         return parse_number(column) if kind == "string" else f"double({column})"
 
     return [f"{convert(column, kind)} AS {column}" for column, kind in rows.dtypes]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gameform.functions.win_rate import win_rate
-from gameform.operators.form import latest_form, packed, spelled_out, trailing_form
+from gameform.operators.form import latest_form, spelled_out, trailing_form
 from gameform.operators.frames import aggregate
 from gameform.operators.history import History, Part
 from gameform.plans.schedule import eligible_listings, of_listed_games
@@ -74,11 +74,9 @@ def form_of_starters(history: History) -> DataFrame:
 
 
 def current_form(games: DataFrame) -> DataFrame:
-    """One row per team: its number of games, its last one, and its means as of then."""
-    counts = aggregate(games, ["team"], "count(*) AS games")
-    formed = latest_form(games, ["team"], packed(STATS)).join(counts, "team")
-    ids = ("team", "games", "game_id AS last_game_id", "game_date AS last_game_date")
-    return spelled_out(formed, ids, STATS)
+    """One row per team: its last game, its `recent` ones, and the means of their `stats`."""
+    last = (f"element_at(recent, -1).{name} AS last_{name}" for name in ("game_id", "game_date"))
+    return spelled_out(latest_form(games, "stats"), ("team", "recent", *last), STATS)
 
 
 def opponents(games: DataFrame, *fields: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from gameform.functions.dates import ALL_DATES, DateRange
 from gameform.operators.frames import aggregate, union_all
+from gameform.operators.joins import Lookup
 from gameform.plans.documents import latest_usable, with_teams
 
 # Types and statuses are matched exactly: 'final', 'Final ' and 'Final: Tied' are other statuses.
@@ -30,7 +31,7 @@ def of_listed_games(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
 def fetches_of(fetches: DataFrame, listings: DataFrame) -> DataFrame:
     """The fetches of a few listed games, dealt out evenly for parsing even if one game is hot."""
-    return of_listed_games(fetches, listings).repartition("fetch_id")
+    return Lookup(listings.select("game_id"), ["game_id"]).matching(fetches).repartition("fetch_id")
 
 
 def fetches_within(fetches: DataFrame, listings: DataFrame, dates: DateRange) -> DataFrame:

@@ -88,19 +88,30 @@ SELECT {_SIDE_BY_SIDE} FROM attack a FULL JOIN defence d USING (team, game_id)""
 _FIRST_STORED = """
     SELECT * REPLACE (team[11:] AS team), try_cast(team[:10] AS date) AS day FROM {0}
     QUALIFY row_number() OVER (PARTITION BY {0}.team[11:], game_id ORDER BY {0}.team) = 1"""
+
+
+def stored_by_runs(completed: str) -> str:
+    """`stored_attack` and `stored_defence` after the `completed` ones of the daily `runs`."""
+    return f"""{GAMES},
+    dated AS (SELECT *, {utc_day('loaded_at')}::text AS day FROM box_score_updates),
+    runs AS (
+        SELECT day, row_number() OVER (ORDER BY day) - 1 AS run
+        FROM (SELECT day FROM dated UNION SELECT '0000-00-00') QUALIFY {completed}),
+    held AS (
+        SELECT *, '0000-00-00' AS day FROM games UNION ALL
+        FROM ({one_per_game('dated', 'day, row_id')}) ANTI JOIN games USING (team, game_id)),
+    daily AS MATERIALIZED (
+        SELECT held.* REPLACE (runs.day || team AS team)
+        FROM held JOIN runs ON held.day <= runs.day),
+    {features_of('daily')},
+    stored_attack AS ({_FIRST_STORED.format('attack')}),
+    stored_defence AS ({_FIRST_STORED.format('defence')})"""
+
+
 INCREMENTAL_FEATURES = f"""
-WITH {GAMES},
-dated AS (SELECT *, {utc_day('loaded_at')}::text AS day FROM box_score_updates),
-held AS (
-    SELECT *, '0000-00-00' AS day FROM games UNION ALL
-    FROM ({one_per_game('dated', 'day, row_id')}) ANTI JOIN games USING (team, game_id)),
-daily AS MATERIALIZED (
-    SELECT held.* REPLACE (days.day || team AS team)
-    FROM held JOIN (SELECT DISTINCT day FROM held) days ON held.day <= days.day),
-{features_of('daily')}
+WITH {stored_by_runs('run >= 0')}
 SELECT {_SIDE_BY_SIDE}, a.day AS attack_day, d.day AS defence_day
-FROM ({_FIRST_STORED.format('attack')}) a
-FULL JOIN ({_FIRST_STORED.format('defence')}) d USING (team, game_id)"""
+FROM stored_attack a FULL JOIN stored_defence d USING (team, game_id)"""
 
 
 def _changes(family: Family, *exact: str) -> str:

@@ -1,5 +1,6 @@
 """What the forecast queries return, in DuckDB SQL."""
 
+from gameform.queries.features_sql import stored_by_runs
 from gameform.queries.games_sql import PAIRS
 from gameform.queries.inputs_sql import (
     ELIGIBLE,
@@ -103,6 +104,25 @@ WITH {_SLATES}, {MODELS}, {_forecasts(_BY_NEWEST)} SELECT * FROM forecasts"""
 
 INCREMENTAL_FORECAST = PREDICT_WINNERS_BACKFILL
 
+# Each run's slates are told apart by putting the run before the date.
+DAILY_CATCH_UP = f"""
+WITH {stored_by_runs('run != 2')}, {MATCHUPS}, {MODELS},
+sides AS (
+    SELECT struct_pack(run := runs.day, listed := s.slate_date) AS slate_date, s.game_id, side,
+           s.team, d.sp_id, a.label AS runs, d.label AS runs_allowed, {each('{0}_avg', STATS)}
+    FROM (UNPIVOT matchups ON home, away INTO NAME side VALUE team) s
+    JOIN stored_attack a USING (team, game_id)
+    JOIN runs ON coalesce(a.day::text, '') <= runs.day
+    LEFT JOIN stored_defence d
+        ON d.team = s.team AND d.game_id = s.game_id AND coalesce(d.day::text, '') <= runs.day
+    QUALIFY count(*) OVER (PARTITION BY runs.day, s.slate_date, s.game_id) = 2),
+slates AS MATERIALIZED (
+    SELECT *, {_SCALED} FROM sides WINDOW slate AS (PARTITION BY slate_date, side)),
+{_forecasts(_BY_NEWEST)}
+SELECT * REPLACE (f.slate_date.listed AS slate_date),
+       try_cast(f.slate_date.run AS date) AS stored_day
+FROM forecasts f"""
+
 PREDICT_WINNERS_TRAINING_SCALE = f"""
 WITH {_SLATES}, {FENCED}, {MODELS}, {_forecasts(_BY_NEWEST, trained_scale)}
 SELECT * FROM forecasts"""

@@ -64,7 +64,8 @@ def union_team_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     map_together(spark, lambda name: store_by_team(sources[name], folder, name), sources)
     # A source without rows leaves no team to find, but its columns still belong in the result.
     no_rows = {name: rows.where("false") for name, rows in sources.items()}
-    return exports.united(no_rows | discover_sources(spark, folder)).drop("loaded_at")
+    found = discover_sources(spark, folder, exports.typed)
+    return exports.united(no_rows | found).drop("loaded_at")
 
 
 def split_stat_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def stocked_warehouse(spark: SparkSession, data_dir: str, *families: Family) ->
 def stored_forecasts(
     spark: SparkSession,
     data_dir: str,
-    forms: DataFrame,
+    forms: DataFrame | Callable[[DataFrame], DataFrame],
     dates: DateRange = ALL_DATES,
     scalers: dict[Family, Scaler] | None = None,
 ) -> DataFrame:

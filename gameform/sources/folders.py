@@ -19,6 +19,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or ())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    _file_system(spark, path).createNewFile(_hadoop_path(spark, path))
+
+
 class OwnFolder:
     """A folder with a fresh, unique name. These are the only folders the library ever removes."""
 
@@ -30,7 +35,7 @@ class OwnFolder:
 
     def mark(self, name: str) -> None:
         """Put an empty file into the folder."""
-        self._files.createNewFile(self._at(f"{self.path}/{name}"))
+        touch(self._spark, f"{self.path}/{name}")
 
     def publish(self, target: str) -> bool:
         """Rename the folder to `target` in one step. False if another writer took that name."""

@@ -30,7 +30,7 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in shared storage that lasts until its scope, or the application, ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"gameform-{label}")
+    folder = _new_folder(spark, label)
     scope = _SCOPE.get()
     if scope is None:
         folder.discard_at_exit()
@@ -45,7 +45,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table outlives any executor, is read column by column, and tells the planner its
     true size when it chooses between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, which leaves other scratch folders as they are."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _stored(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), f"gameform-{label}")
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,25 +7,33 @@ winner's. That needs a file system with atomic folder renames, such as HDFS or a
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.operators.frames import aggregate, small_frame
+from gameform.operators.joins import Lookup
 from gameform.schema import Columns, ddl
 from gameform.sources.folders import OwnFolder, glob
+from gameform.sources.scratch import materialized
 
-# The column, and folder level, that says whether a row is an 'insert', 'update' or 'delete'.
+# The column, and folder level, that says whether a row is an 'insert', 'update' or 'delete', or
+# part of a 'snapshot' that replaces all earlier rows.
 CHANGE = "change"
+REVISIONS = {"update", "delete"}
 
-# The column, and folder level, that `organise` adds, and how many values it takes.
+# The column, and folder level, that `organise` adds, and how many values it takes by default.
 BUCKET = "bucket"
 BUCKETS = 8
 
+# The kinds of change in each commit, by commit number.
+Commits = dict[int, set[str]]
 
-def organise(rows: DataFrame, column: str, *outer_folders: str) -> DataFrame:
+
+def organise(rows: DataFrame, column: str, buckets: int, *outer_folders: str) -> DataFrame:
     """Arrange rows for writing into bucket folders by the hash of `column`, sorted by it.
 
     One team's rows then lie together without a folder for each of ever more teams. A rebalance,
@@ -33,25 +41,33 @@ def organise(rows: DataFrame, column: str, *outer_folders: str) -> DataFrame:
     """
     return (
         rows.hint("rebalance", column)
-        .selectExpr("*", f"pmod(hash({column}), {BUCKETS}) AS {BUCKET}")
+        .selectExpr("*", f"pmod(hash({column}), {buckets}) AS {BUCKET}")
         .sortWithinPartitions(*outer_folders, BUCKET, column)
     )
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, unique on `keys` if it has any, and `organised_by` a column if it says so."""
+    """A stored table, unique on `keys` if it has any.
+
+    It may be `organised_by` a column into `buckets` folders, a number that must never change.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     keys: tuple[str, ...] = ()
     organised_by: str | None = None
+    buckets: int = BUCKETS
 
     def is_empty(self) -> bool:
         """True if nothing was ever written."""
         return not self._commits()
 
+    def last_commit(self) -> int:
+        """The number of the latest write, or 0."""
+        return max(self._commits(), default=0)
+
     def read(self) -> DataFrame:
         """The rows as of this call. Later writes do not change the returned frame."""
         return self._standing(self._commits()).selectExpr(*self.columns)
@@ -61,23 +77,39 @@ class Table:
         wanted = F.lit(value).cast("string")
         return (
             self._standing(self._commits())
-            .where(F.col(BUCKET) == F.pmod(F.hash(wanted), BUCKETS))
+            .where(F.col(BUCKET) == F.pmod(F.hash(wanted), self.buckets))
             .where(F.col(self.organised_by).eqNullSafe(wanted))
             .selectExpr(*self.columns)
         )
 
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in a stored `batch`. The others never leave the scan."""
+        return self._standing(self._commits(), batch).selectExpr(*self.columns)
+
+    def changes_between(self, after: int, through: int) -> DataFrame:
+        """The rows that some commits wrote, each with its `change`."""
+        numbers = [number for number in self._commits() if after < number <= through]
+        return self._log(f"commit_no={number}" for number in numbers).select(*self.columns, CHANGE)
+
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Add all rows and return their number. A `token` that was used before adds nothing."""
-        return self._commit(lambda stored: rows.withColumn(CHANGE, F.lit("insert")), token)
+        return self._commit(lambda _: rows.withColumn(CHANGE, F.lit("insert")), token)
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Let the rows, if there are any, take the place of all earlier ones."""
+        return self._commit(lambda _: rows.withColumn(CHANGE, F.lit("snapshot")))
+
+    def merge(self, changes: DataFrame) -> int:
+        """Apply rows whose `change` column says 'insert', 'update' or 'delete'."""
+        return self._commit(lambda _: changes)
 
     def insert_absent(self, rows: DataFrame) -> int:
         """Add the rows whose key is new and return their number. `rows` has each key once."""
 
-        def absent(stored: DataFrame | None) -> DataFrame:
-            new = rows if stored is None else rows.join(stored, list(self.keys), "left_anti")
-            return new.withColumn(CHANGE, F.lit("insert"))
+        def absent(new: DataFrame, old: DataFrame) -> DataFrame:
+            return new.join(old, list(self.keys), "left_anti").withColumn(CHANGE, F.lit("insert"))
 
-        return self._commit(absent)
+        return self.revise(rows, absent)
 
     def upsert(self, rows: DataFrame, replace_if: str = "true") -> int:
         """Add new keys, replace stored rows whole, and return the number of both.
@@ -86,58 +118,72 @@ class Table:
         condition on the columns of `new` and `old`.
         """
 
-        def changes(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return rows.withColumn(CHANGE, F.lit("insert"))
+        def changes(new: DataFrame, old: DataFrame) -> DataFrame:
             same_key = F.expr(" AND ".join(f"new.{key} = old.{key}" for key in self.keys))
             is_new = f"old.{self.keys[0]} IS NULL"
             return (
-                rows.alias("new")
-                .join(stored.alias("old"), same_key, "left")
+                new.alias("new")
+                .join(old.alias("old"), same_key, "left")
                 .where(f"{is_new} OR ({replace_if})")
                 .selectExpr("new.*", f"IF({is_new}, 'insert', 'update') AS {CHANGE}")
             )
 
-        return self._commit(changes)
+        return self.revise(rows, changes)
 
-    def merge(self, changes: DataFrame) -> int:
-        """Apply rows whose `change` column says 'insert', 'update' or 'delete'."""
-        return self._commit(lambda stored: changes)
+    def revise(self, rows: DataFrame, compare: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Merge the changes that `compare` finds between `rows` and the rows `matching` them."""
+        with ExitStack() as scratch:
+
+            def changes(commits: Commits) -> DataFrame:
+                batch = scratch.enter_context(materialized(rows, "batch")) if commits else rows
+                return compare(batch, self._standing(commits, batch).selectExpr(*self.columns))
+
+            return self._commit(changes)
 
-    def _commits(self) -> dict[int, set[str]]:
-        """The kinds of change in each commit, by commit number."""
-        commits: dict[int, set[str]] = {}
+    def _commits(self) -> Commits:
+        """The commits from the last snapshot on."""
+        commits: Commits = {}
         for folder in glob(self.spark, f"{self.path}/commit_no=*/{CHANGE}=*"):
             number, kind = re.search(rf"=(\d+)/{CHANGE}=(\w+)$", folder).groups()
             commits.setdefault(int(number), set()).add(kind)
-        return commits
-
-    def _standing(self, commits: dict[int, set[str]]) -> DataFrame:
-        """The rows of `commits` that no later one updates or deletes."""
-        columns = self.columns | {"commit_no": "int", CHANGE: "string", BUCKET: "int"}
-        if not commits:
-            return small_frame(self.spark, [], ddl(columns))
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        log = reader.parquet(*(f"{self.path}/commit_no={number}" for number in commits))
-        if all(kinds == {"insert"} for kinds in commits.values()):
-            return log
-        revised = aggregate(log.where(f"{CHANGE} != 'insert'"), self.keys, "max(commit_no) AS last")
+        first = max((number for number in commits if "snapshot" in commits[number]), default=0)
+        return {number: kinds for number, kinds in commits.items() if number >= first}
+
+    def _log(self, folders: Iterable[str]) -> DataFrame:
+        """All rows written to some of the table's folders."""
+        schema = ddl(self.columns | {"commit_no": "int", CHANGE: "string", BUCKET: "int"})
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return small_frame(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _standing(self, commits: Commits, batch: DataFrame | None = None) -> DataFrame:
+        """The rows of `commits` that no later one revises; with a `batch`, those of its keys."""
+        held = self._log(f"commit_no={number}" for number in commits)
+        if commits and batch is not None:
+            held = Lookup(batch.select(*self.keys), self.keys).matching(held)
+        revisions = [
+            f"commit_no={number}/{CHANGE}={kind}"
+            for number, kinds in commits.items()
+            for kind in kinds & REVISIONS
+        ]
+        if not revisions:
+            return held
+        # Read from their own folders, the revisions show the planner how few they are.
+        revised = aggregate(self._log(revisions), self.keys, "max(commit_no) AS last")
         outdated = [*(f"held.{key} = revised.{key}" for key in self.keys), "commit_no < last"]
-        held = log.where(f"{CHANGE} != 'delete'").alias("held")
+        held = held.where(f"{CHANGE} != 'delete'").alias("held")
         return held.join(revised.alias("revised"), F.expr(" AND ".join(outdated)), "left_anti")
 
-    def _commit(
-        self, changes_to: Callable[[DataFrame | None], DataFrame], token: str | None = None
-    ) -> int:
-        """Write the changes that `changes_to` derives from the stored rows as the next commit."""
+    def _commit(self, changes_to: Callable[[Commits], DataFrame], token: str | None = None) -> int:
+        """Write the changes that `changes_to` derives from the commits so far as the next one."""
         while True:
             commits = self._commits()
             if token and glob(self.spark, f"{self.path}/commit_no=*/_{token}"):
                 return 0
-            stored = self._standing(commits).selectExpr(*self.columns) if commits else None
             staged = OwnFolder(self.spark, self.path, "_staged")
             try:
-                written = self._write(changes_to(stored), staged.path)
+                written = self._write(changes_to(commits), staged.path)
                 if token:
                     staged.mark(f"_{token}")
                 target = f"{self.path}/commit_no={max(commits, default=0) + 1}"
@@ -148,12 +194,11 @@ class Table:
 
     def _write(self, changes: DataFrame, path: str) -> int:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        changes = changes.selectExpr(*typed, CHANGE)
+        tally = Observation()
+        changes = changes.selectExpr(*typed, CHANGE).observe(tally, F.count("*").alias("rows"))
         folders = [CHANGE]
         if self.organised_by:
-            changes = organise(changes, self.organised_by, CHANGE)
+            changes = organise(changes, self.organised_by, self.buckets, CHANGE)
             folders.append(BUCKET)
         changes.write.partitionBy(*folders).parquet(path)
-        written = glob(self.spark, f"{path}/{CHANGE}=*")
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", path)
-        return reader.parquet(*written).count() if written else 0
+        return tally.get["rows"] if glob(self.spark, f"{path}/{CHANGE}=*") else 0

@@ -1,29 +1,65 @@
 """Data sets of team-games that are stored by team and do not share one schema."""
 
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from gameform.schema import ddl
+from gameform.operators.frames import union_all
+from gameform.schema import Columns, ddl
 from gameform.sources.folders import glob
-from gameform.sources.table import BUCKET, organise
+from gameform.sources.table import BUCKET, BUCKETS, organise
+
+# Paths whose files agree on the type of every column that they share, and all their columns.
+Group = tuple[Columns, list[str]]
 
 
-def store_by_team(rows: DataFrame, folder: str, source: str) -> None:
+def store_by_team(rows: DataFrame, folder: str, source: str, buckets: int = BUCKETS) -> None:
     """Add rows to the data set `source`, with each team's rows kept together."""
-    organise(rows, "team").write.mode("append").partitionBy(BUCKET).parquet(f"{folder}/{source}")
+    writer = organise(rows, "team", buckets).write.mode("append").partitionBy(BUCKET)
+    writer.parquet(f"{folder}/{source}")
 
 
-def discover_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def discover_sources(
+    spark: SparkSession, folder: str, typed: Callable[[DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
     """Every data set found in a folder, by name, with the rows of all teams found in it.
 
     A data set is a folder of Parquet folders, such as `store_by_team` writes or one `team=CODE`
-    per team. Its columns are those of all its files together, matched by name.
+    per team. Its columns are those of all its files together, matched by name. Files that disagree
+    on a type are read apart, and `typed` gives each such group the common types.
     """
-    parts = glob(spark, f"{folder}/*/*=*")
-    sources = sorted({part.split("/")[-2] for part in parts})
-    return {source: _read_source(spark, f"{folder}/{source}") for source in sources}
+    parts: dict[str, list[str]] = {}
+    for part in glob(spark, f"{folder}/*/*=*"):
+        parts.setdefault(part.split("/")[-2], []).append(part)
+
+    def read(source: str, columns: Columns, paths: list[str]) -> DataFrame:
+        # A code such as 007 in a folder name would otherwise be read as a number.
+        reader = spark.read.schema(ddl(columns | {"team": "string"}))
+        return typed(reader.option("basePath", f"{folder}/{source}").parquet(*paths).drop(BUCKET))
+
+    return {
+        source: union_all(read(source, *group) for group in _schema_groups(spark, paths))
+        for source, paths in parts.items()
+    }
 
 
-def _read_source(spark: SparkSession, path: str) -> DataFrame:
-    found = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
-    # A code such as 007 in a folder name would otherwise be read as a number.
-    return spark.read.schema(ddl(found | {"team": "string"})).parquet(path).drop(BUCKET)
+def _schema_groups(spark: SparkSession, paths: list[str]) -> list[Group]:
+    """Group paths by schema. Executors merge the footers, and paths that conflict are halved."""
+    try:
+        return [(dict(spark.read.option("mergeSchema", True).parquet(*paths).dtypes), paths)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    paths = paths if len(paths) > 1 else glob(spark, f"{paths[0]}/[!_.]*")
+    middle = len(paths) // 2
+    groups = _schema_groups(spark, paths[:middle])
+    for columns, own in _schema_groups(spark, paths[middle:]):
+        for known, others in groups:
+            if known | columns == columns | known:
+                known.update(columns)
+                others.extend(own)
+                break
+        else:
+            groups.append((columns, own))
+    return groups

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameform.models.registry import ModelStore
 from gameform.schema import FAMILIES, GAME_KEY, STATS, Columns, Family, mean_names
+from gameform.sources.backlog import Backlog
 from gameform.sources.feeds import BOX_SCORE, FETCHES
 from gameform.sources.scratch import scratch_folder
-from gameform.sources.table import Table
+from gameform.sources.table import BUCKETS, Table
 
 
 def _doubles(*names: str) -> Columns:
@@ -50,6 +51,11 @@ CURRENT_FORM = {
     "last_game_date": "date",
     **_doubles(*mean_names(STATS)),
 }
+# What the form is kept current from: the last games, as of a commit of the game table.
+FORM_STATE = CURRENT_FORM | {
+    "recent": "array<struct<game_date: date, game_id: bigint, stats: array<double>>>",
+    "games_commit": "int",
+}
 SCALERS = {
     "family": "string",
     "cutoff": "date",
@@ -71,6 +77,8 @@ FORECASTS = {
     **_doubles("away_pred_score", "away_pred_loss", "away_win_rate"),
     **_doubles("winner", "real_winner"),
 }
+# `stored_day` is the day of the catch-up run that added a forecast, if one did.
+DATED_FORECASTS = FORECASTS | {"stored_day": "date"}
 
 
 def _feature_columns(family: Family) -> Columns:
@@ -87,11 +95,15 @@ def _feature_columns(family: Family) -> Columns:
 
 
 class Warehouse:
-    """Every stored table by name. A table's folder appears with its first write."""
+    """Every stored table by name. A table's folder appears with its first write.
+
+    Tables that are organised by team get `buckets` folders; a warehouse must keep its number.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         self.spark = spark
         self.folder = folder
+        self.buckets = buckets
 
         self.archive = self._table("archive", ARCHIVE, organised_by="home_name")
         self.latest_documents = self._table("latest_documents", LATEST_DOCUMENTS, "game_id")
@@ -107,11 +119,13 @@ class Warehouse:
             for family in FAMILIES
         }
         self.current_form = self._table("current_form", CURRENT_FORM, "team")
+        self.form_state = self._table("current_form", FORM_STATE, "team")
 
         self.scalers = self._table("scalers", SCALERS, "family", "cutoff", "position")
         self.models = ModelStore(spark, f"{folder}/models")
         self.loss_curves = self._table("loss_curves", LOSS_CURVES, "model_id", "epoch")
         self.forecasts = self._table("forecasts", FORECASTS, "game_id")
+        self.dated_forecasts = self._table("forecasts", DATED_FORECASTS, "game_id")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -122,11 +136,15 @@ class Warehouse:
         """Both feature tables, by family."""
         return {family: table.read() for family, table in self.features.items()}
 
-    def progress(self, stream: str) -> str:
-        """The folder in which a streaming job saves how far it has read."""
-        return f"{self.folder}/progress/{stream}"
+    def progress(self, job: str) -> str:
+        """The folder in which an incremental job saves how far it has read."""
+        return f"{self.folder}/progress/{job}"
+
+    def backlog(self, job: str, table: Table) -> Backlog:
+        """What one of the tables has gained since a job last finished with it."""
+        return Backlog.of(table, self.progress(f"{job}_from_{table.path.rpartition('/')[2]}"))
 
     def _table(
         self, name: str, columns: Columns, *keys: str, organised_by: str | None = None
     ) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", columns, keys, organised_by)
+        return Table(self.spark, f"{self.folder}/{name}", columns, keys, organised_by, self.buckets)

@@ -16,6 +16,9 @@ MATCHES = "game_id bigint, slate_date date, fetch_id bigint, home string, away s
 # keys and its listings are copied to all of them. It must stay the same between restarts.
 FETCH_SALTS = 4
 
+# Every partition opens its own state stores, and they are never coalesced.
+STATE_PARTITIONS = 8
+
 # The state holds every listing and fetch ever seen, so it belongs on disk and not on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,10 +29,16 @@ STATE_ON_DISK = {
 }
 
 
-def stream_matches(warehouse: Warehouse, listings: DataFrame, fetches: DataFrame) -> None:
+def stream_matches(
+    warehouse: Warehouse,
+    listings: DataFrame,
+    fetches: DataFrame,
+    state_partitions: int = STATE_PARTITIONS,
+) -> None:
     """Append each pair of a finished game's date and a usable fetch of it, exactly once.
 
-    Whichever side comes first waits in the join's checkpointed state, for as long as it takes.
+    Whichever side comes first waits in the join's checkpointed state, for as long as it takes. The
+    first run fixes its `state_partitions` for good, so choose them for the size it will grow to.
     """
     dates = eligible_listings(listings).distinct()
     teams = usable(with_teams(fetches)).select("game_id", "fetch_id", "home", "away")
@@ -39,9 +48,9 @@ def stream_matches(warehouse: Warehouse, listings: DataFrame, fetches: DataFrame
         .option("checkpointLocation", warehouse.progress("matches"))
         .trigger(availableNow=True)
     )
-    # Every partition opens its own state stores, and they are never coalesced.
-    one_per_core = str(warehouse.spark.sparkContext.defaultParallelism)
-    with _settings(warehouse.spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": one_per_core}):
+    spark = warehouse.spark
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+    with _settings(spark, settings | {"spark.sql.shuffle.partitions": str(state_partitions)}):
         query = writer.start(_folder(warehouse))
     query.awaitTermination()
 
@@ -56,13 +65,16 @@ def _folder(warehouse: Warehouse) -> str:
 
 
 @contextmanager
-def _settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, for a query to copy as it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for a moment, for a query to copy as it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,14 +12,15 @@ from gameform.functions.dates import DateRange
 from gameform.jobs.documents import archive_documents, update_live_sides
 from gameform.jobs.features import add_updates_by_day
 from gameform.jobs.forecasting import forecast_games
+from gameform.jobs.form import update_current_form
 from gameform.jobs.games import from_feed
 from gameform.models.registry import Registry
 from gameform.operators.frames import spread
 from gameform.operators.history import first_loads
-from gameform.operators.joins import games_of
-from gameform.plans.games import current_form
+from gameform.operators.joins import Lookup
 from gameform.plans.schedule import matchups
 from gameform.sources.feeds import BOX_SCORE
+from gameform.sources.scratch import scratch_scope
 from gameform.sources.warehouse import Warehouse
 
 
@@ -27,7 +28,8 @@ def stream_archive(warehouse: Warehouse, fetches: DataFrame, schedule: DataFrame
     """Archive a stream of fetches under the home teams that the static schedule lists."""
 
     def archive(batch: DataFrame, token: str) -> None:
-        archive_documents(warehouse, schedule, spread(batch, "fetch_id"), token=token)
+        listings = Lookup(batch.select("game_id"), ["game_id"]).matching(schedule)
+        archive_documents(warehouse, listings, spread(batch, "fetch_id"), token=token)
 
     _drain(fetches, warehouse.progress("archive"), archive)
 
@@ -42,7 +44,10 @@ def stream_live_sides(warehouse: Warehouse, fetches: DataFrame) -> None:
 
 
 def stream_features(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Extend the game and feature tables from updates that land in order of their load day."""
+    """Extend the game and feature tables from updates that land in order of their load day.
+
+    The stream must not limit its files per batch, which could split a day.
+    """
 
     def extend(batch: DataFrame, _: str) -> None:
         add_updates_by_day(warehouse, batch)
@@ -57,7 +62,11 @@ def stream_forecasts(
     forms: DataFrame,
     registry: Registry,
 ) -> None:
-    """Forecast a stream of listings. Those of a date must land together to be scaled together."""
+    """Forecast a stream of listings. Every batch reads `forms`, so they should be a stored table.
+
+    A date's listings are scaled together. They must land before the same run, and the stream must
+    not limit its files per batch.
+    """
 
     def forecast(batch: DataFrame, _: str) -> None:
         dates = DateRange(*batch.selectExpr("min(game_date)", "max(game_date)").first())
@@ -67,16 +76,12 @@ def stream_forecasts(
 
 
 def stream_form(warehouse: Warehouse, loads: DataFrame) -> None:
-    """Keep every team's current form from a stream of loads in any order.
-
-    A team's last five games are not enough state: the first load of one of them may arrive after
-    a repeat and give it an older date. So the games are kept, and touched teams are redone.
-    """
+    """Keep every team's current form from a stream of loads in any order."""
     loaded_earlier = "old.feed = new.feed AND new.row_id < old.row_id"
 
     def update(batch: DataFrame, _: str) -> None:
         warehouse.games.upsert(from_feed(first_loads(batch), BOX_SCORE), loaded_earlier)
-        warehouse.current_form.upsert(current_form(games_of(warehouse.games.read(), batch)))
+        update_current_form(warehouse)
 
     _drain(loads, warehouse.progress("current_form"), update)
 
@@ -86,7 +91,8 @@ def _drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, str],
 
     def on_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number}")
+        with scratch_scope():
+            handle(batch, f"{query_id}-{number}")
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -2,7 +2,8 @@
 
 import pytest
 
-from gameform.operators.joins import MAX_BROADCAST_BYTES, SALTS, broadcast_if_small, skew_join
+from gameform.operators import joins
+from gameform.operators.joins import SALTS, Lookup, broadcast_if_small, skew_join
 from tests.compare import assert_same_rows
 
 
@@ -32,4 +33,17 @@ def test_only_a_side_that_fits_is_broadcast(spark, rows):
         return rows.join(side, "key")._jdf.queryExecution().executedPlan().toString()
 
     assert "Broadcast" in plan(8)
-    assert "Broadcast" not in plan(MAX_BROADCAST_BYTES)
+    assert "Broadcast" not in plan(joins.MAX_BROADCAST_BYTES)
+
+
+@pytest.mark.parametrize("spread_by", [None, "id"])
+def test_a_lookup_too_large_to_broadcast_finds_the_same_rows(spark, rows, monkeypatch, spread_by):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 8)
+    few = spark.range(0, 6000, 50).selectExpr("int(id) AS key", "-id AS value")
+    assert_same_rows(Lookup(few, ["key"], spread_by).joined(rows), rows.join(few, "key"))
+
+
+def test_the_filter_of_a_lookup_lets_few_other_rows_through(spark):
+    rows, few = spark.range(100_000), spark.range(0, 100_000, 100)
+    assert 1000 <= joins._passing_filter(rows, few, ["id"]).count() <= 1010

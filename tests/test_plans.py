@@ -1,13 +1,25 @@
 """The shape of the physical plans that the jobs' cost rests on."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gameform.functions.dates import DateRange
+from gameform.jobs.documents import archive_documents
+from gameform.jobs.features import extend_features, seed_features
+from gameform.jobs.games import apply_corrections, insert_games
+from gameform.operators.history import loads_behind
 from gameform.plans.features import feature_rows
 from gameform.queries import forecasts, games, inputs
 from gameform.schema import ATTACK
+from gameform.session import shared_folder
+from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
+from gameform.sources.folders import glob
+from gameform.streaming.tables import stream_features
+from tests.samples import frame, land, load, lookup
 
 
 @pytest.fixture
@@ -22,6 +34,34 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan_of, configure, monkeypatch):
+    """The plan of every write from now on, with no table small enough to broadcast unasked."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def first_steps(plans, table):
+    """For every scan of a table, the first join or shuffle that its rows come to."""
+    steps = []
+    for plan in plans:
+        above = []
+        for line in plan.splitlines():
+            node = line.lstrip(" :+-")
+            above = [*above[: (len(line) - len(node)) // 3], node]
+            if node.startswith("FileScan") and table in node:
+                names = (step.split()[0] for step in reversed(above))
+                steps.append(next((name for name in names if re.search("Join|Exchange", name)), ""))
+    return steps
+
+
 @pytest.mark.parametrize("query", [inputs.forms_in, games.game_sequence, games.starter_form])
 def test_repeats_teams_and_starters_share_one_shuffle_in_the_jvm(spark, tiny_dir, plan_of, query):
     plan = plan_of(query(spark, tiny_dir))
@@ -49,3 +89,54 @@ def test_a_slate_is_filtered_in_the_scan_and_before_parsing(spark, tiny_dir, pla
     assert re.search(r"PushedFilters: \[[^]]*status,Final[^]]*game_date,2023-10-01", plan)
     assert plan.count("from_json") == 2
     assert plan.rindex("from_json") < plan.index("LeftSemi")
+
+
+def test_a_days_forecast_picks_its_games_before_any_shuffle(spark, tiny_dir, written_plans):
+    forecasts.predict_winners(spark, tiny_dir)
+    assert first_steps(written_plans, "box_score.parquet") == ["BroadcastHashJoin"] * 2
+    assert not any("lag(" in plan and "box_score.parquet" in plan for plan in written_plans)
+
+
+def test_a_game_needs_only_the_five_before_it_of_its_team_and_its_starter(spark):
+    loads = frame(spark, BOX_SCORE, [load(game, sp_id=game % 4) for game in range(1, 60)])
+    behind = loads_behind(loads, loads.where("game_id = 40").select("team", "game_id"))
+    assert sorted(lookup(behind, "game_id", "runs")) == [20, 24, 28, 32, 35, 36, 37, 38, 39, 40]
+
+
+def test_streamed_forecasts_compute_the_forms_once(
+    spark, tiny_dir, tmp_path, written_plans, monkeypatch
+):
+    for path in Path(tiny_dir).glob("[bm]*.parquet"):
+        (tmp_path / path.name).symlink_to(path)
+    listings = pq.read_table(f"{tiny_dir}/game_schedule.parquet").to_pylist()
+    for is_early in (True, False):
+        part = [row for row in listings if (str(row["game_date"]) < "2023-07") == is_early]
+        land(tmp_path, SCHEDULE, part)
+    stream = Feeds.stream
+    monkeypatch.setattr(Feeds, "stream", lambda feeds, feed: stream(feeds, feed, files_per_batch=1))
+
+    forecasts.incremental_forecast(spark, str(tmp_path))
+    assert len(first_steps(written_plans, "boxscore_raw.parquet")) == 2
+    assert len(first_steps(written_plans, "box_score.parquet")) == 1
+
+
+def test_small_batches_never_shuffle_the_stored_tables(spark, tiny_dir, warehouse, written_plans):
+    feeds = Feeds(spark, tiny_dir)
+    seed_features(warehouse, feeds.read(BOX_SCORE))
+    written_plans.clear()
+    scratch = glob(spark, f"{shared_folder(spark)}/*")
+
+    insert_games(warehouse.games, feeds.read(UPDATES).where("day(loaded_at) = 4"))
+    extend_features(warehouse)
+    stream_features(warehouse, feeds.stream(UPDATES))
+    assert glob(spark, f"{shared_folder(spark)}/*") == scratch
+    apply_corrections(warehouse.games, feeds.read(UPDATES))
+    # Each table's history is its first commit.
+    assert set(first_steps(written_plans, "/commit_no=1")) == {"BroadcastHashJoin"}
+
+
+def test_archiving_scans_the_documents_once(spark, tiny_dir, warehouse, written_plans):
+    feeds = Feeds(spark, tiny_dir)
+    archive_documents(warehouse, feeds.read(SCHEDULE), feeds.read(FETCHES))
+    assert len(first_steps(written_plans, "boxscore_raw.parquet")) == 1
+    assert sum(plan.count("from_json") for plan in written_plans) == 1

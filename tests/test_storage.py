@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from gameform.concurrency import map_together
 from gameform.operators.frames import small_frame
-from gameform.plans.exports import united
+from gameform.plans.exports import typed, united
 from gameform.session import shared_folder
+from gameform.sources.backlog import Backlog
 from gameform.sources.folders import OwnFolder
 from gameform.sources.scratch import materialize, scratch_scope
 from gameform.sources.table import Table
@@ -60,6 +61,26 @@ def test_updates_and_deletes_leave_earlier_reads_unchanged(table):
     assert lookup(before, "id", "text") == {1: "b", 2: "m", 3: "x"}
 
 
+def test_a_snapshot_takes_the_place_of_all_earlier_rows(table):
+    table.insert_absent(rows(table, a=1, b=2))
+    assert table.overwrite(rows(table, c=2)) == 1
+    assert table.insert_absent(rows(table, d=1, e=2)) == 1
+    assert contents(table) == {1: "d", 2: "c"}
+
+
+def test_a_backlog_waits_until_it_is_finished(table, tmp_path):
+    def backlog():
+        return Backlog.of(table, str(tmp_path / "marks"))
+
+    assert not backlog()
+    table.append(rows(table, a=1))
+    started = backlog()
+    table.append(rows(table, b=2))
+    assert lookup(backlog().rows(), "id", "text") == {1: "a", 2: "b"}
+    started.finish()
+    assert lookup(backlog().rows(), "id", "text") == {2: "b"}
+
+
 def test_an_append_with_a_used_token_adds_nothing(table):
     added = [table.append(rows(table, a=1), token) for token in ("batch-1", "batch-1", "batch-10")]
     assert added == [1, 0, 1]
@@ -148,10 +169,31 @@ def test_team_tables_are_found_and_matched_by_column_name(spark, tmp_path):
     ):
         small_frame(spark, [values], columns).write.parquet(f"{tmp_path}/old/team={team}")
 
-    found = united(discover_sources(spark, str(tmp_path)))
+    found = united(discover_sources(spark, str(tmp_path), typed))
     assert lookup(found, "team", "source", "runs", "hits", "walks") == {
         "007": ("current", 3, None, None),
         "aaa ": ("current", 4, None, None),
         "BBB": ("old", 5, None, None),
         "CCC": ("old", 6, None, 2),
     }
+
+
+def test_teams_and_files_that_disagree_on_a_type_are_read_as_one_table(spark, tmp_path):
+    for team, values, columns in (
+        ("AAA", (1, 3), "game_id bigint, runs bigint"),
+        ("BBB", (2, 4.5), "game_id int, runs double"),
+        ("CCC", ("3", "+5"), "game_id string, runs string"),
+        ("CCC", (4, 6), "game_id bigint, runs bigint"),
+        ("007", ("1d", 5), "runs string, game_id bigint"),
+    ):
+        small_frame(spark, [values], columns).write.parquet(f"{tmp_path}/old/team={team}", "append")
+
+    found = discover_sources(spark, str(tmp_path), typed)["old"]
+    assert dict(found.dtypes) == {"team": "string", "game_id": "bigint", "runs": "double"}
+    assert lookup(found, "game_id", "team", "runs") == {
+        1: ("AAA", 3),
+        2: ("BBB", 4.5),
+        3: ("CCC", 5),
+        4: ("CCC", 6),
+        5: ("007", None),
+    }

@@ -108,6 +108,21 @@ def test_a_first_load_that_comes_last_can_move_a_game_out_of_the_form(landing, w
     assert form == {"AAA": (6, 6, 4)}
 
 
+def test_the_form_moves_on_without_the_history_and_survives_a_stop(landing, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    tables.stream_form(warehouse, deliver(landing, BOX_SCORE, [*map(load, (1, 2, 3, 4, 5, 7))]))
+    loads = deliver(landing, BOX_SCORE, [load(6), load(7, row_id=70), load(1, row_id=0, on=9)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(tables, "update_current_form", stop)
+        tables.stream_form(warehouse, loads)
+    monkeypatch.setattr("gameform.jobs.form.games_of", stop)
+    tables.stream_form(warehouse, loads)
+    form = lookup(warehouse.current_form.read(), "team", "games", "last_game_id", "runs_avg")
+    assert form == {"AAA": (7, 1, (4 + 5 + 6 + 7 + 1) / 5)}
+
+
 def test_features_are_the_same_after_a_restart_between_days(feeds, landing, warehouse):
     seed_features(warehouse, feeds.read(BOX_SCORE))
     updates = rows_of(feeds, UPDATES)

@@ -5,7 +5,7 @@ triangle inequality confines its matches to the children keyed d - radius to d +
 are built and searched at once, level by level, as arrays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,9 +49,16 @@ class Forest:
         return cls(buckets, fingerprints, parents)
 
     def search(
-        self, buckets: np.ndarray, fingerprints: np.ndarray, radius: int
+        self,
+        buckets: np.ndarray,
+        fingerprints: np.ndarray,
+        radius: int,
+        worthwhile: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of probes and of the nodes in their buckets within `radius`, in batches."""
+        """The numbers of probes and of the nodes in their buckets within `radius`, in batches.
+
+        `worthwhile` may say, for probes and the nodes they have come to, which subtrees to enter.
+        """
         children = np.flatnonzero(self.parents >= 0)
         edges = _edges(self.parents[children], self.fingerprints[children], self.fingerprints)
         by_edge = np.argsort(edges)
@@ -64,6 +71,9 @@ class Forest:
             if len(probes) > STEP_VISITS:
                 waiting.append((probes[STEP_VISITS:], nodes[STEP_VISITS:]))
                 probes, nodes = probes[:STEP_VISITS], nodes[:STEP_VISITS]
+            if worthwhile:
+                entering = worthwhile(probes, nodes)
+                probes, nodes = probes[entering], nodes[entering]
             distance = hamming(fingerprints[probes], self.fingerprints[nodes])
             yield probes[distance <= radius], nodes[distance <= radius]
 
@@ -73,6 +83,15 @@ class Forest:
             if (ends > starts).any():
                 waiting.append((np.repeat(probes, ends - starts), children[ranges(starts, ends)]))
 
+    def subtree_labels(self, labels: np.ndarray) -> np.ndarray:
+        """For each node, the label that it shares with all nodes below it, or else -1."""
+        shared = labels.copy()
+        mixed = self.parents[labels != labels[self.parents]]
+        while len(mixed := mixed[(mixed >= 0) & (shared[mixed] >= 0)]):
+            shared[mixed] = -1
+            mixed = self.parents[mixed]
+        return shared
+
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """In how many bits signed 64-bit integers differ."""

@@ -6,7 +6,8 @@
 3. Buckets are dealt into shards of bounded size, and each shard grows a BK-tree per bucket.
 4. Every shard searches its own trees. Where buckets are too crowded for one shard, the trees are
    also broadcast to the sibling shards that hold the rest.
-5. Matches are united as they are found, so a search returns fewer links than it has fingerprints.
+5. Matches are united as they are found, so a search returns fewer links than it has fingerprints,
+   and skips every subtree that its probe is already connected to.
 """
 
 from collections.abc import Iterator
@@ -193,6 +194,12 @@ def _spanning_links(probes: Forest, trees: Forest, max_distance: int) -> pa.Reco
     distinct, places = np.unique(both, return_inverse=True)
     probe_places, node_places = np.split(places, [len(probes.fingerprints)])
     labels = np.arange(len(distinct))
-    for probe, node in trees.search(probes.buckets, probes.fingerprints, max_distance):
+    below = trees.subtree_labels(node_places)
+
+    def adds_links(probe: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return labels[probe_places[probe]] != below[node]
+
+    for probe, node in trees.search(probes.buckets, probes.fingerprints, max_distance, adds_links):
         labels = unite(labels, probe_places[probe], node_places[node])
+        below = trees.subtree_labels(labels[node_places])
     return stars(distinct, labels)

@@ -37,11 +37,14 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows that hold about `SLICE_BYTES` items of a ragged column."""
+def in_slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into even runs of rows that hold about `size` items of a ragged column."""
     for batch in batches:
-        starts = offsets_of(batch[column])[:-1]
-        for first, end in runs(starts // SLICE_BYTES):
+        offsets = offsets_of(batch[column])
+        slices = max(1, round(offsets[-1] / size))
+        for first, end in runs(offsets[:-1] * slices // (offsets[-1] + 1)):
             yield batch.slice(first, end - first)
 
 

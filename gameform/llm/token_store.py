@@ -39,6 +39,9 @@ SHARD_COLUMNS = (
 
 SHARD_TOKENS = 2 << 20
 
+# Every call of the word cache goes through all of it, so it gets this many bytes of text.
+ENCODED_AT_ONCE = 8 << 20
+
 
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS
@@ -55,7 +58,7 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard = TaskContext.get().partitionId() << 32
         pending, shard, reached = [], 0, 0
-        for part in in_slices(batches, "text"):
+        for part in in_slices(batches, "text", ENCODED_AT_ONCE):
             ids, offsets = encode_by_word(part["text"], packed_ids())
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             shards = (reached + offsets[:-1]) // shard_tokens

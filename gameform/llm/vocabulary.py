@@ -31,8 +31,8 @@ _NORMALIZERS = (
 _MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges")
 _SPECIAL_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-# Lower-case Latin-1 letters after at most one space: one piece, which no normalizer changes.
-_PLAIN_WORD = re.compile(" ?[a-zß-öø-ÿ]+")
+# Latin-1 letters after at most one space: one piece, which is prepared character by character.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def read_definition(path: str) -> str:
@@ -58,18 +58,20 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     Returns all words, and the offsets of each text's words among them. A cut is made only where
     the pre-tokenizer is certain to make one: before a space or line break that follows a visible
-    character, and between an ASCII letter and a full stop or comma.
+    character, between such a line break and an ASCII letter, and between an ASCII letter and a
+    full stop or comma.
     """
     data, offsets = bytes_of(texts), offsets_of(texts)
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
-    letter = (before | 0x20) - ord("a") < 26
+    letter = (data | 0x20) - ord("a") < 26
 
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    cuts[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & letter[1:]
+    cuts[1:-1] |= letter[:-1] & ((after == ord(".")) | (after == ord(",")))
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)
     return binary_array(data, starts), np.searchsorted(starts, offsets)
@@ -99,15 +101,16 @@ def plain_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
 
     Most words are plain, and preparing a word costs the library more than merging it.
     """
-    symbols = {byte: symbol for symbol, byte in byte_of_symbol().items()}
-    ((spaced, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(" a")
-    symbols[ord(" ")] = spaced.removesuffix("a")
+    normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
 
-    def spell(word: str) -> str | None:
-        plain = _PLAIN_WORD.fullmatch(word)
-        return word.encode().decode("latin-1").translate(symbols) if plain else None
+    def prepared(word: str) -> str:
+        ((piece, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(word))
+        return piece
 
-    return spell
+    latin_1 = map(chr, range(0x100))
+    spellings = [prepared(each) if _PLAIN_WORD.fullmatch(each) else None for each in latin_1]
+    spellings[ord(" ")] = prepared(" a").removesuffix("a")
+    return lambda word: word.translate(spellings) if _PLAIN_WORD.fullmatch(word) else None
 
 
 class Vocabulary:

@@ -19,7 +19,7 @@ from tests.llm.samples import documents, ids_of, in_order, library, odd_rows, ro
 
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 
-TRICKY = [*" \n\t.,'aBséßÿ÷1 \u0085 ́Σ", "  ", "'re", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t.,'aBséÉßÿ×÷1 \u0085 ́Σ", "  ", "'re", "the", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -107,10 +107,9 @@ def test_a_word_is_computed_again_only_after_the_cache_was_full(max_bytes, calls
     assert len(seen) == calls
 
 
-def test_batches_are_sliced_by_bytes_and_never_within_a_text(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 4)
+def test_batches_are_sliced_by_bytes_and_never_within_a_text():
     batch = pa.record_batch({"text": [b"ab", b"", b"c", b"defghijkl", b"m", b"n"]})
-    parts = [part["text"].to_pylist() for part in batches.in_slices([batch], "text")]
+    parts = [part["text"].to_pylist() for part in batches.in_slices([batch], "text", size=4)]
     assert parts == [[b"ab", b"", b"c", b"defghijkl"], [b"m", b"n"]]
 
 

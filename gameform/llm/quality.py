@@ -151,9 +151,8 @@ class NgramHasher:
                 grams = scrambled(grams[:-1] ^ tokens[back:])
                 last = text_no[back:]
                 keys = last << FEATURE_BITS | (grams >> 64 - FEATURE_BITS).astype(np.int64)
-                found.append(keys[last == text_no[: len(last)]])
-        keys = np.sort(np.concatenate(found))
-        keys = keys[np.diff(keys, prepend=-1) > 0]
+                found.append(_distinct(keys[last == text_no[: len(last)]]))
+        keys = _distinct(np.concatenate(found))
         offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS)
         return (keys & FEATURES - 1).astype(np.int32), offsets
 
@@ -193,6 +192,12 @@ def _word_and_shape(word: str) -> int:
     return crc32(word.encode()) << 32 | crc32(shape.encode())
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order. `keys` is sorted in place, to save a copy."""
+    keys.sort()
+    return np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
+
+
 def _scaled(ratios: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The features' values: their ratios, with every text scaled to length 1."""
     values, text_no = ratios[features], owners(offsets)

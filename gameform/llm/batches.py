@@ -17,6 +17,10 @@ TEXT_BYTES = "binary(coalesce(text, ''))"
 # How much text array code gets at once. A longer document is still handed over whole.
 SLICE_BYTES = 4 << 20
 
+# By default Spark sends batches of up to 64 MB, and both ends hold several of them off the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_BYTES
+
 
 def map_texts(
     docs: DataFrame,
@@ -25,7 +29,12 @@ def map_texts(
     carry: Sequence[str] = ("doc_id",),
     text: str = TEXT_BYTES,
 ) -> DataFrame:
-    """The `carry` columns, then the `outputs` that `compute` derives from an array of texts."""
+    """The `carry` columns, then the `outputs` that `compute` derives from an array of texts.
+
+    A session that sets no limit on the bytes of an Arrow batch is given one.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     rows = docs.selectExpr(*carry, f"{text} AS _text")
     schema = StructType([*rows.schema[:-1], *StructType.fromDDL(outputs)])
 
@@ -46,6 +55,8 @@ def in_slices(
         slices = max(1, round(offsets[-1] / size))
         for first, end in runs(offsets[:-1] * slices // (offsets[-1] + 1)):
             yield batch.slice(first, end - first)
+        # A worker outlives its task, and Arrow's pool would keep the largest size it ever had.
+        pa.default_memory_pool().release_unused()
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Callable[[], Built]:

@@ -7,6 +7,7 @@ A store is a folder with one Zstandard-compressed Parquet file per shard. A file
 | `shard` | A number that ascends with the shard's `doc_id`s |
 | `n_tokens` | The length of the shard's sequence of ids |
 | `doc_ids`, `doc_starts` | Its documents in order, and where each begins in the sequence |
+| `alphabet` | The ids that occur in it, ascending |
 | `planes`, `directories` | The sequence as a wavelet matrix: bit-planes and their rank counts |
 """
 
@@ -34,8 +35,9 @@ from gameform.operators.joins import broadcast_if_small
 
 SHARD_COLUMNS = (
     "shard bigint, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, "
-    "planes binary, directories binary"
+    "alphabet binary, planes binary, directories binary"
 )
+MATRIX_COLUMNS = ("alphabet", "planes", "directories")
 
 SHARD_TOKENS = 2 << 20
 
@@ -112,7 +114,7 @@ class TokenStore:
 
         def read(shard: Shard) -> Iterator[list]:
             offsets = np.append(shard.doc_starts, shard.matrix.length)
-            ids = binary_array(shard.matrix.decode().astype("<u4"), offsets)
+            ids = binary_array(shard.matrix.decode(), offsets)
             yield [shard.doc_ids, shard.doc_starts, np.diff(offsets), ids]
 
         columns = "doc_id bigint, within bigint, n_tokens bigint, ids binary"
@@ -177,15 +179,13 @@ def _shard_row(shard: int, pending: list[tuple[list, np.ndarray, np.ndarray]]) -
     """The row of a shard, from runs of documents given as their ids, lengths and token ids."""
     doc_ids, lengths, ids = zip(*pending)
     matrix = WaveletMatrix.of(np.concatenate(ids))
-    planes, directories = matrix.to_bytes()
     return pa.record_batch(
         {
             "shard": [shard],
             "n_tokens": [matrix.length],
             "doc_ids": pa.array([[each for run in doc_ids for each in run]], pa.list_(pa.int64())),
             "doc_starts": [running(np.concatenate(lengths))[:-1]],
-            "planes": [planes],
-            "directories": [directories],
+            **{name: [stored] for name, stored in zip(MATRIX_COLUMNS, matrix.to_bytes())},
         }
     )
 
@@ -199,7 +199,7 @@ def _map_shards(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_struct_array():
-                stored = row["planes"].as_buffer(), row["directories"].as_buffer()
+                stored = (row[name].as_buffer() for name in MATRIX_COLUMNS)
                 matrix = WaveletMatrix.from_bytes(row["n_tokens"].as_py(), *stored)
                 shard = Shard(matrix, row["doc_ids"].values, row["doc_starts"].values.to_numpy())
                 for arrays in answer(shard, *(row[name].as_py() for name in arguments)):

@@ -1,10 +1,11 @@
 """The wavelet matrix: a sequence of ids as bit-planes that answer rank and select.
 
-Plane 0 holds every id's highest bit. Each further plane holds the next bit, after the ids have been
-stably sorted by the bit before, zeros first (Claude, Navarro and Ordóñez, "The wavelet matrix",
-Information Systems 47, 2015).
+An id's code is its place among the ids that occur. Plane 0 holds every code's highest bit. Each
+further plane holds the next bit, after the codes have been stably sorted by the bit before, zeros
+first (Claude, Navarro and Ordóñez, "The wavelet matrix", Information Systems 47, 2015).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,9 @@ from gameform.llm.batches import running
 BLOCK_WORDS = 8
 BLOCK_BITS = 64 * BLOCK_WORDS
 
+# Whole sequences are sorted and unsorted so many ids at a time, within the processor's cache.
+STRETCH = 128 * BLOCK_BITS
+
 
 @dataclass(frozen=True)
 class BitPlane:
@@ -36,9 +40,18 @@ class BitPlane:
         """How many bits are set."""
         return int(self.directory[-1])
 
-    def unpacked(self, length: int) -> np.ndarray:
-        """The first `length` bits as booleans."""
-        return np.unpackbits(self.blocks.view(np.uint8), count=length, bitorder="little").view(bool)
+    def moves(self, length: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """The stable sort by the first `length` bits, in steps.
+
+        Each is a stretch of the sequence, some places in it, and where their items go.
+        """
+        bits = np.unpackbits(self.blocks.view(np.uint8), count=length, bitorder="little").view(bool)
+        for start in range(0, length, STRETCH):
+            stretch, ones = slice(start, start + STRETCH), int(self.directory[start // BLOCK_BITS])
+            firsts = start - ones, length - self.ones + ones
+            for chosen, first in zip((~bits[stretch], bits[stretch]), firsts):
+                (places,) = chosen.nonzero()
+                yield stretch, places, slice(first, first + len(places))
 
     def get(self, positions: np.ndarray) -> np.ndarray:
         """The bits at `positions`."""
@@ -65,46 +78,52 @@ class BitPlane:
 
 @dataclass(frozen=True)
 class WaveletMatrix:
-    """A sequence of `length` ids, each taking one bit in every plane."""
+    """A sequence of `length` ids from an ascending `alphabet`, with one bit in every plane."""
 
     length: int
+    alphabet: np.ndarray
     planes: list[BitPlane]
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
-        """Index ids that are not negative, with as many planes as the largest has bits."""
-        largest = int(ids.max(initial=1))
-        ids = ids.astype(np.min_scalar_type(largest))
-        planes = []
-        for shift in reversed(range(largest.bit_length())):
-            bits = ids & (1 << shift) != 0
-            planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
-        return cls(len(ids), planes)
+        """Index ids that are not negative, with as few planes as can tell them apart."""
+        occurs = np.bincount(ids, minlength=1) > 0
+        largest = max(np.count_nonzero(occurs) - 1, 1)
+        codes = (np.cumsum(occurs) - 1).astype(np.min_scalar_type(largest)).take(ids)
+        planes, below = [], np.empty_like(codes)
+        for shift in reversed(range(int(largest).bit_length())):
+            planes.append(BitPlane.of(codes & (1 << shift) != 0))
+            for stretch, places, target in planes[-1].moves(len(codes)):
+                below[target] = codes[stretch].take(places)
+            codes, below = below, codes
+        return cls(len(ids), np.flatnonzero(occurs).astype("<u4"), planes)
 
     @classmethod
-    def from_bytes(cls, length: int, bits: bytes, directories: bytes) -> "WaveletMatrix":
+    def from_bytes(
+        cls, length: int, alphabet: bytes, bits: bytes, directories: bytes
+    ) -> "WaveletMatrix":
         """The matrix that `to_bytes` stored. The buffers are used in place."""
         rows = length // BLOCK_BITS + 1
         blocks = np.frombuffer(bits, "<u8").reshape(-1, rows, BLOCK_WORDS)
         counts = np.frombuffer(directories, "<u4").reshape(-1, rows + 1)
-        return cls(length, list(map(BitPlane, blocks, counts)))
+        return cls(length, np.frombuffer(alphabet, "<u4"), list(map(BitPlane, blocks, counts)))
 
-    def to_bytes(self) -> tuple[bytes, bytes]:
-        """The planes' bits and their rank directories, both little-endian."""
+    def to_bytes(self) -> tuple[bytes, bytes, bytes]:
+        """The alphabet, the planes' bits and their rank directories, all little-endian."""
         return (
+            self.alphabet.tobytes(),
             b"".join(plane.blocks.tobytes() for plane in self.planes),
             b"".join(plane.directory.tobytes() for plane in self.planes),
         )
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The ids at `positions`."""
-        ids = np.zeros(len(positions), np.int64)
+        codes = np.zeros(len(positions), np.int64)
         for plane in self.planes:
             bits = plane.get(positions)
-            ids = ids << 1 | bits
+            codes = codes << 1 | bits
             positions = self._descend(plane, bits, positions)
-        return ids
+        return self.alphabet[codes].astype(np.int64)
 
     def count(self, ids: np.ndarray) -> np.ndarray:
         """How often each of the `ids` occurs."""
@@ -115,32 +134,34 @@ class WaveletMatrix:
         """Every position of an id, ascending."""
         (start,), (end,) = self._last_ranges(np.array([token_id]))
         positions = np.arange(start, end)
+        code = np.searchsorted(self.alphabet, [token_id])[0]
         for shift, plane in enumerate(reversed(self.planes)):
-            bit = token_id >> shift & 1
+            bit = code >> shift & 1
             positions = plane.select(bit, positions - bit * (self.length - plane.ones))
         return positions
 
     def decode(self) -> np.ndarray:
         """The whole sequence. Undoing each plane's sort is much cheaper than accessing every id."""
-        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
+        codes, below = np.zeros((2, self.length), np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, zeros = plane.unpacked(self.length), self.length - plane.ones
-            below, ids = ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = below[:zeros]
-            ids[np.flatnonzero(bits)] = below[zeros:] | (1 << shift)
-        return ids
+            codes, below = below, codes
+            below[self.length - plane.ones :] |= 1 << shift
+            for stretch, places, source in plane.moves(self.length):
+                codes[stretch][places] = below[source]
+        return self.alphabet.take(codes)
 
     def _descend(self, plane: BitPlane, bits: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Where positions lead in the next plane, for ids with the given bits in this one."""
+        """Where positions lead in the next plane, for codes with the given bits in this one."""
         ones = plane.rank(positions)
         return np.where(bits, self.length - plane.ones + ones, positions - ones)
 
     def _last_ranges(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range that each id fills below the last plane, where equal ids lie together."""
+        """The range that each id fills below the last plane, where equal codes lie together."""
+        codes = np.searchsorted(self.alphabet, ids)
         starts = np.zeros(len(ids), np.int64)
-        ends = np.where(ids >> len(self.planes) == 0, self.length, 0)
+        ends = np.where(np.isin(ids, self.alphabet), self.length, 0)
         for shift, plane in zip(reversed(range(len(self.planes))), self.planes):
-            bits = ids >> shift & 1
+            bits = codes >> shift & 1
             starts, ends = self._descend(plane, bits, starts), self._descend(plane, bits, ends)
         return starts, ends
 

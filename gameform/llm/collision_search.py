@@ -12,7 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gameform.llm.vector_blocks import BLOCK_ROWS, lifted, top_k_in_blocks, usable_vectors
+from gameform.llm.vector_blocks import (
+    BLOCK_ROWS,
+    best_per_query,
+    block_count,
+    lifted,
+    longest,
+    search_blocks,
+    usable_vectors,
+)
+from gameform.sources.scratch import materialize
 
 # How many rows of a block are tried as queries to choose the first radius.
 RADIUS_SAMPLE = 32
@@ -52,7 +61,11 @@ def nearest_neighbours(
     no more of its length. Rows with a null id take no part, nor do vectors that are null, empty,
     zero, or hold a null or non-finite component. A repeated id counts once, with its smallest
     vector. An empty table on either side gives no rows.
+
+    Rows are dealt into blocks by the hash of their ids, and every query searches every block.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
 
     def search(vectors: np.ndarray, asked: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
         index = CollisionIndex(vectors, k, hashing)
@@ -62,9 +75,13 @@ def nearest_neighbours(
 
     def prepared(side: DataFrame) -> DataFrame:
         doubles = side.selectExpr("vec_id", "CAST(embedding AS array<double>) AS embedding")
-        return usable_vectors(doubles.where("exists(embedding, x -> x != 0)"))
+        return materialize(usable_vectors(doubles.where("exists(embedding, x -> x != 0)")), "side")
 
-    return top_k_in_blocks(prepared(rows), prepared(queries), k, search, "double", block_rows)
+    rows, queries = prepared(rows), prepared(queries)
+    blocks = block_count(rows.count(), block_rows)
+    rows = rows.selectExpr("*", f"int(pmod(xxhash64(vec_id), {blocks})) AS block")
+    queries = queries.selectExpr("*", f"sequence(0, {blocks - 1}) AS blocks")
+    return best_per_query(search_blocks(rows, queries, search, "double", block_rows), k)
 
 
 class CollisionIndex:
@@ -73,7 +90,8 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray, k: int, hashing: Hashing) -> None:
         self._vectors, self._k, self._growth = vectors, k, hashing.growth
         random = np.random.default_rng(hashing.seed)
-        points = _unit(lifted(vectors / np.abs(vectors).max())[0])
+        scaled = vectors / np.abs(vectors).max()
+        points = lifted(scaled / longest(scaled), 1.0)
         self._directions = _orthogonal_directions(random, hashing.projections, points.shape[1])
         self._reach = hashing.window / np.sqrt(points.shape[1])
 

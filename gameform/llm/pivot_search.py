@@ -1,26 +1,39 @@
-"""Exact top-k search by inner product, with a pivot-distance index.
+"""Exact top-k search by inner product, with a pivot-distance index on two levels.
 
-Each vector is keyed by its nearest pivot and its distance to it, so the sorted keys form rings
-around the pivots. By the triangle inequality, nothing in a ring is nearer to a query than the gap
-between the ring and the query's own distance to the pivot. A search opens annuli of growing radius
-until its k-th best vector lies inside that radius (Jagadish et al., "iDistance", TODS 30, 2005).
+All vectors are sorted by nearest pivot and distance and cut into blocks, so a block covers a few
+rings. A query first searches the block nearest to it. Its k-th score there bounds how far better
+vectors can lie, and it is then sent only to the blocks with a ring within that reach. Inside a
+block, `PivotIndex` does the same with finer rings.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from dataclasses import astuple
 
-from gameform.llm.batches import runs
-from gameform.llm.vector_blocks import BLOCK_ROWS, lifted, top_k_in_blocks, usable_vectors
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gameform.llm.batches import list_array, running
+from gameform.llm.offsets import with_offsets
+from gameform.llm.pivot_index import NO_SCORE, PivotIndex, Pivots, Rings
+from gameform.llm.vector_blocks import (
+    BLOCK_ROWS,
+    best_per_query,
+    block_count,
+    search_blocks,
+    usable_vectors,
+)
+from gameform.operators.frames import aggregate
+from gameform.sources.scratch import materialize
+
+# The pivots of all rows are fitted on a sample of at most MAX_PIVOTS * SAMPLE_PER_PIVOT of them.
+PIVOTS_PER_BLOCK = 4
+MAX_PIVOTS = 1024
+SAMPLE_PER_PIVOT = 16
 
-ROWS_PER_PIVOT = 512
-PIVOT_ITERATIONS = 5
-RING_ROWS = 128
 QUERIES_AT_ONCE = 4096
-
-# Distances are floating-point, so every bound is widened by this share of the vectors' lengths.
-ROUNDING = 1e-6
-
-_NO_SCORE = np.iinfo(np.int64).min + 1
+BOUNDS_AT_ONCE = 1 << 22
 
 
 def quantized(rows: DataFrame, scale: int) -> DataFrame:
@@ -40,112 +53,126 @@ def exact_top_k(
     take no part, and a repeated id counts once, with its smallest vector. An empty table on either
     side gives no rows. Vectors so long that a score might not fit 63 bits raise `OverflowError`.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
 
     def search(vectors: np.ndarray, asked: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
         index = PivotIndex(vectors)
         lots = [slice(at, at + QUERIES_AT_ONCE) for at in range(0, len(asked), QUERIES_AT_ONCE)]
         answers = [index.search(asked[lot], own[lot], k) for lot in lots]
         found, scores = map(np.concatenate, zip(*answers))
-        filled = scores != _NO_SCORE
+        filled = scores != NO_SCORE
         return np.nonzero(filled)[0], found[filled], scores[filled]
 
-    def prepared(side: DataFrame) -> DataFrame:
-        if not dict(side.dtypes)["embedding"].endswith("int>"):
-            raise TypeError("exact search needs integer vectors; see `quantized`")
-        longs = side.selectExpr("vec_id", "CAST(embedding AS array<bigint>) AS embedding")
-        return usable_vectors(longs)
+    layout = Layout(_integer_vectors(rows), block_rows)
+    homed = materialize(_integer_vectors(queries).withColumn("blocks", layout.nearest()), "queries")
+    first = materialize(search_blocks(layout.rows, homed, search, "bigint", block_rows), "found")
 
-    return top_k_in_blocks(prepared(rows), prepared(queries), k, search, "bigint", block_rows)
+    kth_score = f"IF(count(*) = {k}, min(score), NULL)"
+    kth = aggregate(first, ["query_id"], kth_score).toDF("vec_id", "kth")
+    others = F.array_except(layout.within_reach(f"coalesce(kth, {NO_SCORE}L)"), "blocks")
+    roaming = materialize(homed.join(kth, "vec_id", "left").withColumn("blocks", others), "queries")
+    further = search_blocks(layout.rows, roaming, search, "bigint", block_rows)
+    return best_per_query(first.union(further), k)
 
 
-class PivotIndex:
-    """One block of integer vectors, sorted by nearest pivot and distance and cut into rings.
+class Layout:
+    """The `rows` with their `block`, and the rings that each block covers.
 
-    `rings_opened` counts the rings that searches have scored, once for each query.
+    Vectors of each width have their own pivots. There is one ring per block and one per pivot at
+    most, so their number is bounded by `MAX_BLOCKS` and `MAX_PIVOTS`.
     """
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        points, self._length = lifted(vectors)
-        self._pivots = _cluster_centres(points, -(-len(points) // ROWS_PER_PIVOT))
-        distances = _distances(points, self._pivots)
-        nearest, distance = distances.argmin(axis=1), distances.min(axis=1)
-
-        self._rows = np.lexsort((distance, nearest))
-        self._vectors = vectors[self._rows]
-        nearest, distance = nearest[self._rows], distance[self._rows]
-        self.rings = [
-            slice(start, min(start + RING_ROWS, end))
-            for first, end in runs(nearest)
-            for start in range(first, end, RING_ROWS)
-        ]
-        self._ring_pivots = nearest[[ring.start for ring in self.rings]]
-        self._inner = distance[[ring.start for ring in self.rings]]
-        self._outer = distance[[ring.stop - 1 for ring in self.rings]]
-        self.rings_opened = 0
-
-    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's `k` best rows other than its `own`, and their scores, best first."""
-        points = np.column_stack([queries, np.zeros(len(queries))])
-        lengths = np.linalg.norm(points, axis=1)
-        largest = lengths.max() * self._length * (1 + ROUNDING)
-        if largest >= 2.0**63:
-            raise OverflowError("these vectors' inner products might not fit 64-bit integers")
-        # Doubles multiply much faster, and hold every integer up to 2**53.
-        queries = queries.astype(np.float64 if largest < 2.0**53 else np.int64)
-
-        to_pivot = _distances(points, self._pivots)[:, self._ring_pivots]
-        gaps = np.maximum(self._inner - to_pivot, to_pivot - self._outer).clip(min=0)
-        slack = ROUNDING * (lengths + self._length)
-        best = np.full((len(queries), k), -1)
-        scores = np.full((len(queries), k), _NO_SCORE)
-
-        radius = gaps.min(axis=1)
-        while (annuli := gaps <= radius[:, None]).any():
-            for ring in np.flatnonzero(annuli.any(axis=0)):
-                asking = np.flatnonzero(annuli[:, ring])
-                self._open(self.rings[ring], asking, queries, own, best, scores)
-            gaps[annuli] = np.inf
-            kth_distance = np.sqrt((lengths**2 + self._length**2 - 2.0 * scores[:, -1]).clip(min=0))
-            radius = np.minimum(kth_distance + slack, np.maximum(2 * radius, gaps.min(axis=1)))
-        return best, scores
-
-    def _open(
-        self,
-        ring: slice,
-        asking: np.ndarray,
-        queries: np.ndarray,
-        own: np.ndarray,
-        best: np.ndarray,
-        scores: np.ndarray,
-    ) -> None:
-        """Score a ring for the queries numbered `asking`, and update their `best` and `scores`."""
-        self.rings_opened += len(asking)
-        rows = self._rows[ring]
-        products = (queries[asking] @ self._vectors[ring].astype(queries.dtype).T).astype(np.int64)
-        products[own[asking, None] == rows] = _NO_SCORE
-        improves = products.max(axis=1) >= scores[asking, -1]
-        asking, products = asking[improves], products[improves]
-
-        all_rows = np.hstack([best[asking], np.broadcast_to(rows, products.shape)])
-        all_scores = np.hstack([scores[asking], products])
-        kept = np.lexsort((all_rows, -all_scores))[:, : best.shape[1]]
-        best[asking] = np.take_along_axis(all_rows, kept, axis=1)
-        scores[asking] = np.take_along_axis(all_scores, kept, axis=1)
-
-
-def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    squares = np.square(points).sum(axis=1)[:, None] + np.square(pivots).sum(axis=1)
-    return np.sqrt((squares - 2 * points @ pivots.T).clip(min=0))
-
-
-def _cluster_centres(points: np.ndarray, count: int) -> np.ndarray:
-    """A few rounds of k-means from points far apart. Any pivots give the same results."""
-    centres = points[:1]
-    gaps = np.full(len(points), np.inf)
-    while len(centres) < count:
-        gaps = np.minimum(gaps, _distances(points, centres[-1:])[:, 0])
-        centres = np.vstack([centres, points[gaps.argmax()]])
-    for _ in range(PIVOT_ITERATIONS):
-        nearest = _distances(points, centres).argmin(axis=1)
-        centres = np.array([points[nearest == own].mean(axis=0) for own in np.unique(nearest)])
-    return centres
+    def __init__(self, rows: DataFrame, block_rows: int) -> None:
+        context = rows.sparkSession.sparkContext
+        rows = materialize(rows.selectExpr("*", "size(embedding) AS width"), "vectors")
+        count = rows.count()
+        blocks = block_count(count, block_rows)
+        pivots = context.broadcast(_fit_pivots(rows, min(MAX_PIVOTS, PIVOTS_PER_BLOCK * blocks)))
+
+        @F.arrow_udf("pivot_no bigint, distance double")
+        def key(embeddings: pa.Array) -> pa.Array:
+            nearest, distance = np.empty(len(embeddings), np.int64), np.empty(len(embeddings))
+            for places, vectors in _by_width(embeddings, BOUNDS_AT_ONCE // MAX_PIVOTS):
+                own = Pivots(*pivots.value[vectors.shape[1]])
+                nearest[places], distance[places] = own.keys(vectors)
+            return pa.record_batch({"pivot_no": nearest, "distance": distance}).to_struct_array()
+
+        keyed = rows.withColumn("key", key("embedding")).select(*rows.columns, "key.*")
+        ordered = with_offsets(keyed, ["width", "pivot_no", "distance", "vec_id"], row_no="1")
+        self.rows = ordered.selectExpr("*", f"int(row_no * {blocks} DIV {max(count, 1)}) AS block")
+
+        extents = "min(distance)", "max(distance)"
+        rings = aggregate(self.rows, ["width", "block", "pivot_no"], *extents).toArrow().to_pandas()
+        self._pivots, self._ring_count = pivots, max(len(rings), 1)
+        self._rings = context.broadcast(
+            {
+                width: [own[column].to_numpy() for column in own.columns[1:]]
+                for width, own in rings.sort_values(["block", "pivot_no"]).groupby("width")
+            }
+        )
+
+    def nearest(self) -> Column:
+        """The block that a query's `embedding` is nearest to, in an array; or none."""
+
+        def choose(pivots: Pivots, rings: Rings, queries: np.ndarray, _: np.ndarray) -> tuple:
+            to_pivots = pivots.distances(queries)
+            ring = (to_pivots[:, rings.pivots] + rings.gaps(to_pivots)).argmin(axis=1)
+            return np.arange(len(queries)), ring
+
+        return self._blocks(choose, "0L")
+
+    def within_reach(self, score: str) -> Column:
+        """The blocks that may hold a vector with at least `score` for a query's `embedding`."""
+
+        def choose(pivots: Pivots, rings: Rings, queries: np.ndarray, scores: np.ndarray) -> tuple:
+            reach = pivots.reach(queries, scores)
+            return np.nonzero(rings.gaps(pivots.distances(queries)) <= reach[:, None])
+
+        return self._blocks(choose, score)
+
+    def _blocks(self, choose: Callable[..., tuple], score: str) -> Column:
+        """Each query's blocks, from the pairs of a query and a ring that `choose` returns."""
+        pivots, rings, at_once = self._pivots, self._rings, -(-BOUNDS_AT_ONCE // self._ring_count)
+
+        @F.arrow_udf("array<int>")
+        def route(embeddings: pa.Array, scores: pa.Array) -> pa.Array:
+            pairs = [np.empty((2, 0), np.int32)]
+            for places, queries in _by_width(embeddings, at_once):
+                if (width := queries.shape[1]) in rings.value:
+                    blocks, *extents = rings.value[width]
+                    known = Pivots(*pivots.value[width]), Rings(*extents)
+                    query, ring = choose(*known, queries, scores.to_numpy()[places])
+                    pairs.append(np.array([places[query], blocks[ring]], np.int32))
+            query, block = np.hstack(pairs)
+            offsets = running(np.bincount(query, minlength=len(embeddings)))
+            return list_array(block[np.argsort(query, kind="stable")], offsets)
+
+        return F.array_distinct(route("embedding", F.expr(score)))
+
+
+def _integer_vectors(rows: DataFrame) -> DataFrame:
+    if not dict(rows.dtypes)["embedding"].endswith("int>"):
+        raise TypeError("exact search needs integer vectors; see `quantized`")
+    return usable_vectors(rows.select("vec_id", F.col("embedding").cast("array<bigint>")))
+
+
+def _fit_pivots(rows: DataFrame, count: int) -> dict[int, tuple[np.ndarray, float]]:
+    """The fields of each width's `Pivots`. A width that the sample misses gets a single one."""
+    squares = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
+    lengths = dict(aggregate(rows, ["width"], f"sqrt(max({squares}))").collect())
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_PIVOT).toArrow()
+    fitted = {width: (np.zeros((1, width + 1)), length) for width, length in lengths.items()}
+    for _, vectors in _by_width(sample["embedding"].combine_chunks(), len(sample)):
+        width, share = vectors.shape[1], -(-len(vectors) // SAMPLE_PER_PIVOT)
+        fitted[width] = astuple(Pivots.fit(vectors, share, lengths[width]))
+    return fitted
+
+
+def _by_width(embeddings: pa.Array, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of up to `at_once` vectors of one width, and those vectors as a matrix."""
+    widths = embeddings.value_lengths().to_numpy()
+    for width in np.unique(widths):
+        own = np.flatnonzero(widths == width)
+        for places in np.split(own, range(at_once, len(own), at_once)):
+            yield places, embeddings.take(places).flatten().to_numpy().reshape(len(places), width)

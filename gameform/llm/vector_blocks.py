@@ -1,4 +1,4 @@
-"""Searching all rows for a set of queries, one block of rows and one of queries per task."""
+"""Searching rows for a set of queries, with one block of rows and one lot of queries per task."""
 
 from collections.abc import Callable
 
@@ -6,13 +6,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gameform.llm.batches import running
 from gameform.operators.dedup import first_per_key
-from gameform.operators.frames import union_all
-from gameform.sources.scratch import materialize
+from gameform.operators.frames import aggregate, small_frame, union_all
+from gameform.operators.joins import broadcast_if_small
 
 # The average number of rows, and of queries, that a task holds at most.
 BLOCK_ROWS = 32_768
-MIN_ROW_BLOCKS = 6
+
+# A few numbers per block are collected and broadcast.
+MIN_BLOCKS, MAX_BLOCKS = 6, 1 << 20
 
 # Takes a block's vectors, the queries, and each query's own row in the block or -1. Returns the
 # query number, row number and score of each query's best rows; ties go to the earlier row.
@@ -30,30 +33,33 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return first_per_key(typed, ["vec_id"], "embedding")
 
 
-def top_k_in_blocks(
-    rows: DataFrame,
-    queries: DataFrame,
-    k: int,
-    search: BlockSearch,
-    score_type: str,
-    block_rows: int = BLOCK_ROWS,
+def block_count(rows: int, block_rows: int) -> int:
+    """Into how many blocks to cut so many rows."""
+    if rows > MAX_BLOCKS * block_rows:
+        raise ValueError(f"{rows} rows need blocks of more than {block_rows}")
+    return max(MIN_BLOCKS, -(-rows // block_rows))
+
+
+def search_blocks(
+    rows: DataFrame, queries: DataFrame, search: BlockSearch, score_type: str, lot_queries: int
 ) -> DataFrame:
-    """`query_id`, `rank`, `vec_id` and `score` of each query's `k` best rows other than its own.
+    """`query_id`, `vec_id` and `score` of what `search` finds in each of a query's `blocks`.
 
-    Rows and queries are dealt into blocks by the hash of their ids, so copies of one vector spread
-    evenly. Every block of queries meets every block of rows, and only `k` rows per query leave
-    each meeting. A query is compared only with vectors of its own length.
+    Every row has a `block`. The queries that go to a block are dealt into lots by the hash of
+    their ids, and each lot meets a copy of the block in a task of its own, so a popular block is
+    no hot key. A query is compared only with vectors of its own length.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    rows, queries = materialize(rows, "vectors"), materialize(queries, "queries")
-    row_blocks = max(MIN_ROW_BLOCKS, -(-rows.count() // block_rows))
-    query_blocks = max(1, -(-queries.count() // block_rows))
-
-    def dealt(side: DataFrame, is_query: bool, row_block: str, query_block: str) -> DataFrame:
-        blocks = side.selectExpr("*", f"{row_block} AS row_block", f"{query_block} AS query_block")
-        return blocks.selectExpr(
-            f"int(query_block * {row_blocks} + row_block) AS meeting",
+    asking = queries.selectExpr("vec_id", "embedding", "explode(blocks) AS block")
+    lots = dict(aggregate(asking, ["block"], f"ceil(count(*) / {lot_queries})").collect())
+    firsts = running(list(lots.values())).tolist()
+    agenda = small_frame(
+        rows.sparkSession, zip(lots, lots.values(), firsts), "block int, lots int, first int"
+    )
+    agenda = broadcast_if_small(agenda)
+
+    def dealt(side: DataFrame, is_query: bool, meeting: str) -> DataFrame:
+        return side.join(agenda, "block").selectExpr(
+            f"{meeting} AS meeting",
             "size(embedding) AS width",
             f"{is_query} AS is_query",
             "vec_id",
@@ -72,35 +78,36 @@ def top_k_in_blocks(
 
     meetings = union_all(
         [
-            dealt(rows, False, _own_block(row_blocks), _every_block(query_blocks)),
-            dealt(queries, True, _every_block(row_blocks), _own_block(query_blocks)),
+            dealt(rows, False, "explode(sequence(first, first + lots - 1))"),
+            dealt(asking, True, "first + pmod(hash(vec_id), lots)"),
         ]
     )
-    found = (
-        meetings.repartitionById(row_blocks * query_blocks, "meeting")
+    return (
+        meetings.repartitionById(max(firsts[-1], 1), "meeting")
         .groupBy("meeting", "width")
         .applyInArrow(meet, f"query_id bigint, vec_id bigint, score {score_type}")
     )
+
+
+def best_per_query(found: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` highest scores with their `rank`; ties go to the smaller `vec_id`."""
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-def lifted(vectors: np.ndarray) -> tuple[np.ndarray, float]:
-    """The vectors with one more component that makes all as long as the longest, and that length.
+def longest(vectors: np.ndarray) -> float:
+    """The greatest Euclidean length among the vectors."""
+    return np.linalg.norm(vectors, axis=1).max()
+
+
+def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
+    """The vectors with one more component, which brings each of them to `length`.
 
     Among vectors of one length, the nearest to a query has the largest inner product with it
     (Bachrach et al., RecSys 2014). A query's extra component is 0.
     """
-    squares = np.square(vectors, dtype=np.float64).sum(axis=1)
-    return np.column_stack([vectors, np.sqrt(squares.max() - squares)]), np.sqrt(squares.max())
-
-
-def _own_block(blocks: int) -> str:
-    return f"pmod(xxhash64(vec_id), {blocks})"
-
-
-def _every_block(blocks: int) -> str:
-    return f"explode(sequence(0, {blocks - 1}))"
+    missing = length**2 - np.square(vectors, dtype=np.float64).sum(axis=1)
+    return np.column_stack([vectors, np.sqrt(missing.clip(min=0))])
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from gameform.llm import queries, queries_sql
+from gameform.llm import pivot_search, queries, queries_sql
 from gameform.llm.collision_search import CollisionIndex, Hashing, nearest_neighbours
-from gameform.llm.pivot_search import PivotIndex, exact_top_k, quantized
+from gameform.llm.pivot_index import PivotIndex
+from gameform.llm.pivot_search import exact_top_k, quantized
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.samples import documents, in_order, rows_of, table_rows
 
@@ -101,6 +102,20 @@ def test_the_pivot_index_skips_most_rings_of_clustered_vectors():
     assert index.rings_opened < 0.25 * len(own) * len(index.rings)
 
 
+def test_queries_among_clusters_visit_few_blocks_and_miss_nothing(spark, monkeypatch):
+    def counting(rows, asked, *arguments):
+        visits.append(asked.selectExpr("sum(size(blocks))").first()[0])
+        return search_blocks(rows, asked, *arguments)
+
+    visits, search_blocks = [], pivot_search.search_blocks
+    monkeypatch.setattr(pivot_search, "search_blocks", counting)
+    vectors = dict(enumerate(clustered(3000, 8).astype(np.int64).tolist()))
+    rows = documents(spark, vectors.items(), "vec_id bigint, embedding array<int>")
+    found = exact_top_k(rows, rows.where("vec_id < 60"), 5, block_rows=125)
+    assert rows_of(found) == brute_force(vectors, range(60), 5)
+    assert sum(visits) < 0.3 * 60 * 24
+
+
 def test_scores_that_might_overflow_are_refused():
     vectors = np.full((3, 2), 1 << 40)
     with pytest.raises(OverflowError):

@@ -8,14 +8,14 @@ the means it belongs to. A form is null while the series is still too short.
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gameform.functions.numbers import array, finite, is_finite, nan_if_missing, unpack
 from gameform.operators.dedup import first_per_key
 from gameform.operators.frames import aggregate, union_all
-from gameform.operators.joins import Lookup
+from gameform.operators.joins import Lookup, skew_join
 from gameform.operators.series import LATEST_FIRST, Series
 from gameform.schema import FORM_GAMES, mean_names
-from gameform.sources.scratch import materialize
 
 # What decides which forms a game belongs to.
 PLACE_IN_SERIES = ("team", "game_id", "game_date", "sp_id")
@@ -87,26 +87,26 @@ def prior_forms(
 
 
 def recent_games(
-    games: DataFrame, wanted: DataFrame, onward: bool, span: int = FORM_GAMES
+    games: DataFrame, wanted: DataFrame, fits: bool, span: int = FORM_GAMES
 ) -> DataFrame:
-    """The games that the forms of the `wanted` ones can hold, as a stored table.
+    """The games that the forms of the `wanted` ones can hold. `fits` says if those are few.
 
-    These are a team's games from its first wanted date, `since`, to its last, or `onward` to the
-    end, and the last few before that of the team and of each starter concerned. `games` is read
-    once, and should have little more than `PLACE_IN_SERIES`: fetch the statistics afterwards.
+    These are a team's games from its first wanted date, `since`, to its last. Of the older ones,
+    they are the last few of each wanted starter and the last few of all others together, which
+    include the team's. `games` is read once, and should have little more than `PLACE_IN_SERIES`:
+    fetch the statistics afterwards.
     """
     dates = aggregate(wanted, ["team"], "min(game_date) AS since", "max(game_date) AS until")
-    touched = Lookup(dates, ["team"], spread_by="game_id").joined(games)
-    touched = touched if onward else touched.where("game_date <= until")
+    touched = Lookup(dates, ["team"], fits, "game_id").joined(games).where("game_date <= until")
+    starter = ["team", "sp_id"]
+    starters = wanted.selectExpr(*starter, "sp_id AS wanted_starter").distinct()
+    if fits:
+        marked = touched.join(F.broadcast(starters), starter, "left")
+    else:
+        marked = skew_join(touched, starters, starter, "left")
     # Each game from `since` on is a group of its own, so the limit only thins out older ones.
-    groups = ["team", "sp_id", "IF(game_date >= since, game_id, NULL)"]
-    near = materialize(first_per_key(touched.drop("until"), groups, LATEST_FIRST, span), "near")
-
-    current, older = near.where("game_date >= since"), near.where("game_date < since")
-    starters = current.select("team", "sp_id").union(wanted.select("team", "sp_id"))
-    of_starters = older.join(starters, ["team", "sp_id"], "left_semi")
-    reached = union_all([of_starters, first_per_key(older, ["team"], LATEST_FIRST, span)])
-    return materialize(union_all([current, reached.distinct()]), "recent")
+    groups = ["team", "wanted_starter", "IF(game_date >= since, game_id, NULL)"]
+    return first_per_key(marked, groups, LATEST_FIRST, span).select(*games.columns, "since")
 
 
 def form_on(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gameform.operators.dedup import first_per_key
 from gameform.operators.form import PLACE_IN_SERIES, packed, recent_games
 from gameform.operators.frames import aggregate, union_all
-from gameform.operators.joins import Lookup, games_of, salted_join
+from gameform.operators.joins import Lookup, is_small, salted_join, store_and_measure
 from gameform.operators.series import Series
 from gameform.schema import FAMILIES, GAME_KEY
 from gameform.sources.scratch import materialize
@@ -22,20 +22,6 @@ def first_loads(loads: DataFrame) -> DataFrame:
     return first_per_key(loads.where(IS_KEYED), GAME_KEY, "row_id")
 
 
-def loads_behind(loads: DataFrame, sides: DataFrame) -> DataFrame:
-    """The first loads that the forms of some stored `sides` need. No other statistic is shuffled.
-
-    Sides that are yet to play give their own `game_date` and `sp_id`. The others have those of
-    their stored game, whose date need not be the one that it is listed under.
-    """
-    places = games_of(loads.select("row_id", *PLACE_IN_SERIES), sides)
-    games = materialize(first_loads(places), "games-of-teams")
-    if "game_date" not in sides.columns:
-        sides = games.join(sides, list(GAME_KEY), "left_semi")
-    recent = recent_games(games, sides, onward=False)
-    return materialize(Lookup(recent.select("row_id"), ["row_id"]).matching(loads), "recent-loads")
-
-
 def with_blocks(games: DataFrame) -> DataFrame:
     """Add the arrays `batting` and `pitching` that forms are taken over, unless they are there."""
     lacking = [family for family in FAMILIES if family.block not in games.columns]
@@ -106,6 +92,26 @@ class History:
         """The history of games that have an id and a date and are unique within `keys`."""
         return cls._lay_out(games, tuple(keys), lambda rows: rows)
 
+    @classmethod
+    def behind(cls, loads: DataFrame, sides: DataFrame) -> "History":
+        """The history in a table of loads, as far as the forms of some stored `sides` need it.
+
+        No other statistic leaves the scan. Sides that are yet to play give their own `game_date`
+        and `sp_id`. The others have those of their stored game, whose date need not be the one
+        that it is listed under.
+        """
+        fits = is_small(sides)
+        teams = Lookup(sides.select("team").distinct(), ["team"], fits, spread_by="game_id")
+        places = teams.matching(loads.select("row_id", *PLACE_IN_SERIES))
+        games = materialize(first_loads(places), "games-of-teams")
+        if "game_date" not in sides.columns:
+            sides = Lookup(sides.select(*GAME_KEY), GAME_KEY, fits).matching(games)
+        ids, fits = store_and_measure(recent_games(games, sides, fits).select("row_id"), "recent")
+        recent = with_blocks(Lookup(ids, ["row_id"], fits).matching(loads))
+        # If all their ids can be broadcast, no team's games are too many for one task.
+        whole = WholeTeams(recent.repartition("team"), ("team",))
+        return cls((whole,)) if fits else cls.of_games(recent)
+
     @property
     def games(self) -> DataFrame:
         """All games, with those of an ordinary team lying together."""

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gameform.sources.scratch import materialize, measuring
+
 # Over how many tasks a hot key is spread at least; adaptive execution splits them further.
 SALTS = 32
 
@@ -24,10 +25,13 @@ def is_small(rows: DataFrame, row_bytes: str | None = None) -> bool:
 
     `row_bytes` is SQL that bounds the size of one. The default suits a few numbers and strings.
     """
-    strings = (name for name, kind in rows.dtypes if kind == "string")
-    default = " + ".join(["64", *(f"coalesce(octet_length({name}), 0)" for name in strings)])
-    (total,) = rows.selectExpr(f"coalesce(sum(bigint({row_bytes or default})), 0)").first()
-    return total <= MAX_BROADCAST_BYTES
+    return rows.selectExpr(_fits(rows, row_bytes)).first()[0]
+
+
+def store_and_measure(rows: DataFrame, label: str, *columns: str) -> tuple[DataFrame, bool]:
+    """`materialize` the rows, and tell from the same job whether their `columns` are small."""
+    watched, fits = measuring(rows, _fits(rows.select(*columns or "*")))
+    return materialize(watched, label), fits()
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: str | None = None) -> DataFrame:
@@ -75,15 +79,22 @@ def skew_join(
 class Lookup:
     """Picks the rows with the `keys` of `few` out of large tables, without shuffling the others.
 
-    `few` is measured once and broadcast if it fits. If not, a Bloom filter of its keys is, and only
-    the rows that pass it are shuffled. It is read several times, so it should be a stored table.
-    Where one key may hold many rows, name a column that they can be `spread_by`.
+    `few` is broadcast if it `fits`, as measured on it or on rows that it is a part of. If not, a
+    Bloom filter of its keys is, and only the rows that pass it are shuffled. Where one key may hold
+    many rows, name a column that they can be `spread_by`.
     """
 
     few: DataFrame
     keys: Sequence[str]
+    fits: bool
     spread_by: str | None = None
 
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> "Lookup":
+        """A lookup of the keys of rows that are cheap to read again."""
+        few = rows.select(*keys)
+        return cls(few, keys, is_small(few), spread_by)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose keys occur in `few`."""
         return self._join(rows, "left_semi")
@@ -92,12 +103,8 @@ class Lookup:
         """The inner join of the rows with `few`."""
         return self._join(rows, "inner")
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return is_small(self.few)
-
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._is_small:
+        if self.fits:
             return rows.join(F.broadcast(self.few), list(self.keys), how)
         typed = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
         few = self.few.withColumns(typed)
@@ -109,7 +116,13 @@ class Lookup:
 
 def games_of(games: DataFrame, teams: DataFrame) -> DataFrame:
     """The games of the teams that occur in `teams`."""
-    return Lookup(teams.select("team").distinct(), ["team"], spread_by="game_id").matching(games)
+    return Lookup.of(teams.select("team").distinct(), ["team"], spread_by="game_id").matching(games)
+
+
+def _fits(rows: DataFrame, row_bytes: str | None = None) -> str:
+    strings = (name for name, kind in rows.dtypes if kind == "string")
+    default = " + ".join(["64", *(f"coalesce(octet_length({name}), 0)" for name in strings)])
+    return f"coalesce(sum(bigint({row_bytes or default})), 0) <= {MAX_BROADCAST_BYTES}"
 
 
 def _passing_filter(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:

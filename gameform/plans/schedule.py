@@ -31,7 +31,7 @@ def of_listed_games(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
 def fetches_of(fetches: DataFrame, listings: DataFrame) -> DataFrame:
     """The fetches of a few listed games, dealt out evenly for parsing even if one game is hot."""
-    return Lookup(listings.select("game_id"), ["game_id"]).matching(fetches).repartition("fetch_id")
+    return Lookup.of(listings, ["game_id"]).matching(fetches).repartition("fetch_id")
 
 
 def fetches_within(fetches: DataFrame, listings: DataFrame, dates: DateRange) -> DataFrame:
@@ -50,8 +50,8 @@ def listed_documents(listings: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def matchups(schedule: DataFrame, fetches: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """Each day's finished regular-season games, with the teams of their latest usable fetch."""
-    listed = eligible_listings(schedule, dates).distinct()
-    games = _with_latest_teams(listed, fetches_within(fetches, listed, dates))
+    listed = eligible_listings(schedule, dates)
+    games = _with_latest_teams(listed.distinct(), fetches_within(fetches, listed, dates))
     return games.select("game_id", "slate_date", "fetch_id", "home", "away")
 
 

@@ -1,10 +1,12 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gameform.session import shared_folder
 from gameform.sources.folders import OwnFolder
@@ -58,6 +60,12 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+def measuring(rows: DataFrame, measure: str) -> tuple[DataFrame, Callable[[], Any]]:
+    """The rows, and a function that gives an SQL aggregate of them once they have been written."""
+    seen = Observation()
+    return rows.observe(seen, F.expr(measure).alias("value")), lambda: seen.get["value"]
+
+
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"gameform-{label}")
 

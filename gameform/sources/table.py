@@ -8,17 +8,17 @@ winner's. That needs a file system with atomic folder renames, such as HDFS or a
 
 import re
 from collections.abc import Callable, Iterable
-from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.operators.frames import aggregate, small_frame
-from gameform.operators.joins import Lookup
+from gameform.operators.joins import Lookup, store_and_measure
 from gameform.schema import Columns, ddl
 from gameform.sources.folders import OwnFolder, glob
-from gameform.sources.scratch import materialized
+from gameform.sources.scratch import measuring, scratch_scope
 
 # The column, and folder level, that says whether a row is an 'insert', 'update' or 'delete', or
 # part of a 'snapshot' that replaces all earlier rows.
@@ -84,7 +84,9 @@ class Table:
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The rows whose key occurs in a stored `batch`. The others never leave the scan."""
-        return self._standing(self._commits(), batch).selectExpr(*self.columns)
+        commits = self._commits()
+        wanted = Lookup.of(batch, self.keys) if commits else None
+        return self._standing(commits, wanted).selectExpr(*self.columns)
 
     def changes_between(self, after: int, through: int) -> DataFrame:
         """The rows that some commits wrote, each with its `change`."""
@@ -103,6 +105,7 @@ class Table:
         """Apply rows whose `change` column says 'insert', 'update' or 'delete'."""
         return self._commit(lambda _: changes)
 
+    @scratch_scope()
     def insert_absent(self, rows: DataFrame) -> int:
         """Add the rows whose key is new and return their number. `rows` has each key once."""
 
@@ -111,6 +114,7 @@ class Table:
 
         return self.revise(rows, absent)
 
+    @scratch_scope()
     def upsert(self, rows: DataFrame, replace_if: str = "true") -> int:
         """Add new keys, replace stored rows whole, and return the number of both.
 
@@ -132,13 +136,16 @@ class Table:
 
     def revise(self, rows: DataFrame, compare: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Merge the changes that `compare` finds between `rows` and the rows `matching` them."""
-        with ExitStack() as scratch:
+        stored_batch = cache(lambda: store_and_measure(rows, "batch", *self.keys))
 
-            def changes(commits: Commits) -> DataFrame:
-                batch = scratch.enter_context(materialized(rows, "batch")) if commits else rows
-                return compare(batch, self._standing(commits, batch).selectExpr(*self.columns))
+        def changes(commits: Commits) -> DataFrame:
+            batch, wanted = rows, None
+            if commits:
+                batch, fits = stored_batch()
+                wanted = Lookup(batch.select(*self.keys), self.keys, fits)
+            return compare(batch, self._standing(commits, wanted).selectExpr(*self.columns))
 
-            return self._commit(changes)
+        return self._commit(changes)
 
     def _commits(self) -> Commits:
         """The commits from the last snapshot on."""
@@ -157,11 +164,10 @@ class Table:
             return small_frame(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _standing(self, commits: Commits, batch: DataFrame | None = None) -> DataFrame:
-        """The rows of `commits` that no later one revises; with a `batch`, those of its keys."""
+    def _standing(self, commits: Commits, wanted: Lookup | None = None) -> DataFrame:
+        """The rows of `commits` that no later one revises, or just the `wanted` ones."""
         held = self._log(f"commit_no={number}" for number in commits)
-        if commits and batch is not None:
-            held = Lookup(batch.select(*self.keys), self.keys).matching(held)
+        held = wanted.matching(held) if wanted else held
         revisions = [
             f"commit_no={number}/{CHANGE}={kind}"
             for number, kinds in commits.items()
@@ -194,11 +200,10 @@ class Table:
 
     def _write(self, changes: DataFrame, path: str) -> int:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        tally = Observation()
-        changes = changes.selectExpr(*typed, CHANGE).observe(tally, F.count("*").alias("rows"))
+        changes, count = measuring(changes.selectExpr(*typed, CHANGE), "count(*)")
         folders = [CHANGE]
         if self.organised_by:
             changes = organise(changes, self.organised_by, self.buckets, CHANGE)
             folders.append(BUCKET)
         changes.write.partitionBy(*folders).parquet(path)
-        return tally.get["rows"] if glob(self.spark, f"{path}/{CHANGE}=*") else 0
+        return count() if glob(self.spark, f"{path}/{CHANGE}=*") else 0

@@ -28,7 +28,7 @@ def stream_archive(warehouse: Warehouse, fetches: DataFrame, schedule: DataFrame
     """Archive a stream of fetches under the home teams that the static schedule lists."""
 
     def archive(batch: DataFrame, token: str) -> None:
-        listings = Lookup(batch.select("game_id"), ["game_id"]).matching(schedule)
+        listings = Lookup.of(batch, ["game_id"]).matching(schedule)
         archive_documents(warehouse, listings, spread(batch, "fetch_id"), token=token)
 
     _drain(fetches, warehouse.progress("archive"), archive)

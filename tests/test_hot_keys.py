@@ -6,7 +6,7 @@ import pytest
 
 from gameform.operators.history import History, HotTeams
 from gameform.operators.series import PIECE_ROWS_SETTING, max_pieces
-from gameform.queries import features, games
+from gameform.queries import features, forecasts, games
 from gameform.schema import STATS
 from gameform.sources.feeds import BOX_SCORE, UPDATES, Feeds
 from tests.compare import compare_all
@@ -76,6 +76,13 @@ def test_no_piece_holds_a_whole_hot_team_date_or_starter(spark, cut_hot_series,
         assert pieces.selectExpr("max(count)").first()[0] <= 2 * loads.count() / max_pieces(spark)
 
 
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("gameform.operators.joins.MAX_BROADCAST_BYTES", -1)
+    queries = [forecasts.predict_winners, features.incremental_features]
+    for comparison in compare_all(spark, queries, tiny_dir).values():
+        comparison.result()
+
+
 def test_short_series_are_left_whole(spark, skewed_dir):
     (part,) = History.of_loads(Feeds(spark, skewed_dir).read(BOX_SCORE)).parts
     assert part.teams.cuts is None

@@ -38,10 +38,9 @@ def test_only_a_side_that_fits_is_broadcast(spark, rows):
 
 @pytest.mark.parametrize("spread_by", [None, "id"])
 def test_a_lookup_too_large_to_broadcast_finds_the_same_rows(spark, rows, monkeypatch, spread_by):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "FILTER_WORDS", 8)
     few = spark.range(0, 6000, 50).selectExpr("int(id) AS key", "-id AS value")
-    assert_same_rows(Lookup(few, ["key"], spread_by).joined(rows), rows.join(few, "key"))
+    assert_same_rows(Lookup(few, ["key"], False, spread_by).joined(rows), rows.join(few, "key"))
 
 
 def test_the_filter_of_a_lookup_lets_few_other_rows_through(spark):

@@ -11,7 +11,7 @@ from gameform.functions.dates import DateRange
 from gameform.jobs.documents import archive_documents
 from gameform.jobs.features import extend_features, seed_features
 from gameform.jobs.games import apply_corrections, insert_games
-from gameform.operators.history import loads_behind
+from gameform.operators.history import History
 from gameform.plans.features import feature_rows
 from gameform.queries import forecasts, games, inputs
 from gameform.schema import ATTACK
@@ -94,13 +94,14 @@ def test_a_slate_is_filtered_in_the_scan_and_before_parsing(spark, tiny_dir, pla
 def test_a_days_forecast_picks_its_games_before_any_shuffle(spark, tiny_dir, written_plans):
     forecasts.predict_winners(spark, tiny_dir)
     assert first_steps(written_plans, "box_score.parquet") == ["BroadcastHashJoin"] * 2
-    assert not any("lag(" in plan and "box_score.parquet" in plan for plan in written_plans)
+    (formed,) = (plan for plan in written_plans if "lag(" in plan)
+    assert formed.rindex("lag(") < formed.index("BroadcastHashJoin [row_id")
 
 
-def test_a_game_needs_only_the_five_before_it_of_its_team_and_its_starter(spark):
+def test_a_game_needs_only_five_games_of_its_starter_and_five_of_the_others(spark):
     loads = frame(spark, BOX_SCORE, [load(game, sp_id=game % 4) for game in range(1, 60)])
-    behind = loads_behind(loads, loads.where("game_id = 40").select("team", "game_id"))
-    assert sorted(lookup(behind, "game_id", "runs")) == [20, 24, 28, 32, 35, 36, 37, 38, 39, 40]
+    behind = History.behind(loads, loads.where("game_id = 40").select("team", "game_id")).games
+    assert sorted(lookup(behind, "game_id", "runs")) == [20, 24, 28, 32, *range(34, 41)]
 
 
 def test_streamed_forecasts_compute_the_forms_once(

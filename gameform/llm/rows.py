@@ -7,7 +7,9 @@ from gameform.operators.dedup import first_per_key
 
 def row_key(*content: str) -> str:
     """SQL for a document's id with a hash of its `content` columns. It is never null."""
-    return f"struct(doc_id, xxhash64({', '.join(content)}) AS content_hash)"
+    # Stored keys come back with nullable fields. Were these not, a join would cast one side and
+    # have to shuffle it again.
+    return f"struct(doc_id, nullif(xxhash64({', '.join(content)}), 0) AS content_hash)"
 
 
 def keyed(docs: DataFrame, key: str) -> DataFrame:

@@ -88,6 +88,16 @@ def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, tiny_dir, stage):
     assert len(rows_of(stage(spark, nulls, tiny_dir))) == kept
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix])
+def test_texts_are_shuffled_once(spark, tiny_dir, configure, stage):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = stage(spark, spark.read.parquet(f"{tiny_dir}/documents.parquet"), tiny_dir)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    above_the_texts, scan = plan.split("FileScan")[:2]
+    assert "text#" in scan
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_a_run_gives_token_ids(spark, tiny_dir):
     encoded = corpus_pipeline.run(spark, tiny_dir).toPandas()
     assert len(encoded) > 200

@@ -20,7 +20,7 @@ from gameform.llm.vocabulary import Vocabulary, byte_of_symbol, encode_by_word,
 from gameform.llm.words import WordCache
 
 # How many fragments a worker remembers, and the most symbols that one of them may have.
-CACHED_FRAGMENTS = 100_000
+CACHED_FRAGMENTS = 32_768
 CACHED_LENGTH = 16
 
 
@@ -109,7 +109,10 @@ class Codec:
         if tokens.null_count:
             offsets = running(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
         texts = pc.binary_join(list_array(tokens.drop_null(), offsets), self._separator)
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array(text.decode(errors="replace") for text in texts.to_pylist())
 
 
 def _inner_pairs(vocabulary: Vocabulary) -> set[tuple[int, int]]:

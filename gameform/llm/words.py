@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_CACHE_BYTES = 48 << 20
+MAX_CACHE_CHUNKS = 256
 
 
 class WordCache:
-    """Applies `compute` to arrays of words, and remembers its results in two Arrow arrays.
+    """Applies `compute` to arrays of words, and remembers its results in an Arrow table.
 
     `compute` turns a string into a value of the type `kind`. A full cache keeps only the words of
     the latest call, which costs time and never changes a result.
@@ -21,27 +22,27 @@ class WordCache:
     ) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._results = pa.array([], kind)
+        self._known = pa.schema({"word": pa.binary(), "result": kind}).empty_table()
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of the UTF-8 `words`. Invalid bytes are read as U+FFFD."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary())
         # The hash table is built over this call's words, which are far fewer than those cached.
-        matches = pc.index_in(self._words, distinct)
-        places = np.full(len(distinct), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        matches = pc.index_in(self._known["word"], distinct)
+        found = matches.drop_null().to_numpy()
+        places = np.full(len(distinct), -1, np.int32)
+        places[found] = np.arange(len(found))
 
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
+        places[missing] = np.arange(len(found), len(distinct))
         new_words = distinct.take(missing)
         spelled = new_words.to_numpy(zero_copy_only=False)
         new_results = [self._compute(word.decode(errors="replace")) for word in spelled]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._results = pa.concat_arrays([self._results, pa.array(new_results, self._results.type)])
+        new = pa.table([new_words, new_results], self._known.schema)
 
-        results = self._results.take(places)
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._words, self._results = distinct, results
-        return results.take(coded.indices)
+        used = pa.concat_tables([self._known.filter(matches.is_valid()), new]).combine_chunks()
+        self._known = pa.concat_tables([self._known, new])
+        if self._known.nbytes > self._max_bytes or self._known[0].num_chunks > MAX_CACHE_CHUNKS:
+            self._known = used
+        return used["result"].chunk(0).take(places[coded.indices.to_numpy()])

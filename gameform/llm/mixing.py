@@ -148,7 +148,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     Each source gives its target, rounded to a whole token, and the same input and recipe always
     give the same mix. Null is a source like any other. A null, empty or blank text has no tokens
     and is never taken; a long one spans as many blocks as it needs. Rows with a null or repeated
-    id are each packed. An empty table gives an empty mix.
+    id are each packed. An empty table gives an empty mix. One total per source is collected, so
+    more sources than `MAX_COUNTS` allows for the recipe's shards raise `ValueError`.
     """
     spark = docs.sparkSession
     size = f"bigint(coalesce(array_size({recipe.tokens()}), 0)) AS size"

@@ -15,9 +15,7 @@ from gameform.operators.history import History
 from gameform.plans.features import feature_rows
 from gameform.queries import forecasts, games, inputs
 from gameform.schema import ATTACK
-from gameform.session import shared_folder
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
-from gameform.sources.folders import glob
 from gameform.streaming.tables import stream_features
 from tests.samples import frame, land, load, lookup
 
@@ -121,16 +119,19 @@ def test_streamed_forecasts_compute_the_forms_once(
     assert len(first_steps(written_plans, "box_score.parquet")) == 1
 
 
-def test_small_batches_never_shuffle_the_stored_tables(spark, tiny_dir, warehouse, written_plans):
+def test_small_batches_never_shuffle_the_stored_tables(
+    spark, tiny_dir, warehouse, written_plans, tmp_path, monkeypatch
+):
     feeds = Feeds(spark, tiny_dir)
     seed_features(warehouse, feeds.read(BOX_SCORE))
     written_plans.clear()
-    scratch = glob(spark, f"{shared_folder(spark)}/*")
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("gameform.sources.scratch.shared_folder", lambda _: str(scratch))
 
     insert_games(warehouse.games, feeds.read(UPDATES).where("day(loaded_at) = 4"))
     extend_features(warehouse)
     stream_features(warehouse, feeds.stream(UPDATES))
-    assert glob(spark, f"{shared_folder(spark)}/*") == scratch
+    assert list(scratch.iterdir()) == []
     apply_corrections(warehouse.games, feeds.read(UPDATES))
     # Each table's history is its first commit.
     assert set(first_steps(written_plans, "/commit_no=1")) == {"BroadcastHashJoin"}

@@ -10,6 +10,14 @@ import numpy as np
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-7
 
+# A dead unit's moments decay into subnormal floats, on which processors are many times slower.
+# Every so many steps, those that are too small to move any weight are therefore set to zero.
+FLUSH_STEPS = 64
+NEGLIGIBLE_MOMENT = 1e-28
+
+# Weights updated at a time: few enough to stay in the processor's cache, with their moments.
+UPDATE_WEIGHTS = 32_768
+
 # Rows scored at a time: few enough for their activations to stay in the processor's cache.
 SCORING_ROWS = 256
 
@@ -127,15 +135,20 @@ class Adam:
     def step(self, weights: np.ndarray, gradient: np.ndarray) -> None:
         """Update `weights` in place, using up `gradient` as working space."""
         self.steps += 1
+        if int(self.steps) % FLUSH_STEPS == 0:
+            self.moments *= np.abs(self.moments) >= NEGLIGIBLE_MOMENT
         # These turn the sums into unbiased means, without a pass over the arrays.
         to_mean, to_square = ((1 - beta) / (1 - beta**self.steps) for beta in ADAM_BETAS)
-        sums, squares = self.moments
-        sums *= ADAM_BETAS[0]
-        sums += gradient
-        squares *= ADAM_BETAS[1]
-        squares += np.square(gradient, out=gradient)
-        update = np.sqrt(squares, out=gradient)
-        update += ADAM_EPSILON / to_square**0.5
-        np.divide(sums, update, out=update)
-        update *= self.rate * to_mean / to_square**0.5
-        weights -= update
+        guard, rate = ADAM_EPSILON / to_square**0.5, self.rate * to_mean / to_square**0.5
+        for start in range(0, len(weights), UPDATE_WEIGHTS):
+            part = slice(start, start + UPDATE_WEIGHTS)
+            sums, squares, slopes = self.moments[0, part], self.moments[1, part], gradient[part]
+            sums *= ADAM_BETAS[0]
+            sums += slopes
+            squares *= ADAM_BETAS[1]
+            squares += np.square(slopes, out=slopes)
+            update = np.sqrt(squares, out=slopes)
+            update += guard
+            np.divide(sums, update, out=update)
+            update *= rate
+            weights[part] -= update

@@ -7,7 +7,14 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkContext, TaskContext
 
-from gameform.models.network import Adam, Backpropagation, Dropout, Network
+from gameform.models.network import (
+    FLUSH_STEPS,
+    UPDATE_WEIGHTS,
+    Adam,
+    Backpropagation,
+    Dropout,
+    Network,
+)
 from gameform.models.scoring import prediction
 from gameform.models.trainer import TrainingSettings, train_network
 from gameform.operators.frames import small_frame
@@ -54,16 +61,25 @@ def test_gradients_match_finite_differences():
     assert gradient == pytest.approx(slopes, rel=1e-5, abs=1e-6)
 
 
-def test_adam_follows_its_textbook_form():
-    weights, expected, mean, square = np.zeros((4, 5))
-    optimiser = Adam(0.01, np.zeros((2, 5)), 0)
-    for step, gradient in enumerate(np.random.default_rng(3).normal(size=(20, 5)), 1):
+@pytest.mark.parametrize(("steps", "size"), [(20, 5), (FLUSH_STEPS + 5, UPDATE_WEIGHTS + 5)])
+def test_adam_follows_its_textbook_form(steps, size):
+    weights, expected, mean, square = np.zeros((4, size))
+    optimiser = Adam(0.01, np.zeros((2, size)), 0)
+    for step, gradient in enumerate(np.random.default_rng(3).normal(size=(steps, size)), 1):
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         expected -= 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
         optimiser.step(weights, gradient.copy())
     assert weights == pytest.approx(expected)
 
 
+def test_the_moments_of_a_dead_unit_reach_zero_without_becoming_subnormal():
+    optimiser = Adam(0.01, np.array([[1.0], [1e-27]], np.float32), steps=0.5)
+    for _ in range(3000):
+        optimiser.step(*np.zeros((2, 1), np.float32))
+        assert (optimiser.moments[optimiser.moments != 0] >= np.finfo(np.float32).tiny).all()
+    assert not optimiser.moments.any()
+
+
 def test_dropout_silences_its_share_and_keeps_the_mean():
     dropout = Dropout(0.2, 32 * 512, np.random.default_rng(4))
     masks = np.array([dropout.mask((32, 512)) for _ in range(50)])

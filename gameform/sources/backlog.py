@@ -1,12 +1,16 @@
-"""What a table has gained since a job that follows it last finished."""
+"""What a table or a feed has gained since a job that follows it last finished."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from gameform.operators.frames import aggregate, small_frame
+from gameform.schema import ddl
 from gameform.sources.folders import glob, touch
 from gameform.sources.table import Table
 
+TALLIES = {"day": "date", "entries": "bigint", "checksum": "bigint"}
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -37,3 +41,39 @@ class Backlog:
     def finish(self) -> None:
         """Mark the waiting commits as dealt with."""
         touch(self.table.spark, f"{self.folder}/through={self.reached}")
+
+
+@dataclass(frozen=True)
+class FeedBacklog:
+    """A feed's `entries`, each a `game_id` and a `day`, on the days that changed since a job ran.
+
+    Feeds have no commits and may land in any order, so the job keeps one tally per calendar day in
+    `marks`. Taking the tallies scans two columns and shuffles nothing but partial tallies.
+    """
+
+    entries: DataFrame
+    marks: Table
+    done: set[Row]
+    reached: set[Row]
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: str, folder: str) -> "FeedBacklog":
+        """The backlog as of now. `day` is SQL; rows for which it is null count as one day."""
+        entries = rows.selectExpr("game_id", f"coalesce({day}, DATE '1970-01-01') AS day")
+        tallies = aggregate(entries, ["day"], "count(*)", "sum(hash(game_id))")
+        marks = Table(rows.sparkSession, folder, TALLIES)
+        return cls(entries, marks, set(marks.read().collect()), set(tallies.collect()))
+
+    def __bool__(self) -> bool:
+        return self.reached != self.done
+
+    def rows(self) -> DataFrame:
+        """All entries of the days that have changed."""
+        days = sorted(tally.day for tally in self.reached - self.done)
+        return self.entries.where(self.entries.day.isin(days))
+
+    def finish(self) -> None:
+        """Mark the changed days as dealt with."""
+        if self:
+            tallies = small_frame(self.marks.spark, sorted(self.reached), ddl(TALLIES))
+            self.marks.overwrite(tallies.coalesce(1))

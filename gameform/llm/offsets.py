@@ -12,6 +12,20 @@ from gameform.operators.joins import broadcast_if_small
 from gameform.sources.scratch import materialize
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted by the `order` columns, as one range of them per partition.
+
+    Rows that tie can be cut apart by the partition they came from, so even a third of a table that
+    is all alike does not meet in one task. A task that is run again sends its rows the same way.
+    """
+    return (
+        rows.selectExpr("*", "spark_partition_id() AS _origin")
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
+
+
 def with_offsets(rows: DataFrame, order: Sequence[str], /, **amounts: str) -> DataFrame:
     """Add a column for each of the `amounts`: the sum of that SQL over all earlier rows.
 
@@ -19,14 +33,10 @@ def with_offsets(rows: DataFrame, order: Sequence[str], /, **amounts: str) -> Da
     range is collected. Choosing the ranges reads `rows` a second time, so it should be a scan.
     """
     names = list(amounts)
-    ranged = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            *(f"bigint({amount}) AS {name}" for name, amount in amounts.items()),
-        )
+    ranged = in_ranges(rows, order).selectExpr(
+        "*",
+        "spark_partition_id() AS _range",
+        *(f"bigint({amount}) AS {name}" for name, amount in amounts.items()),
     )
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gameform.llm.batches import TEXT_BYTES, binary_array, in_slices, per_worker, running, runs
-from gameform.llm.offsets import with_offsets
+from gameform.llm.offsets import in_ranges, with_offsets
 from gameform.llm.vocabulary import (
     encode_by_word,
     library_tokenizer,
@@ -52,7 +52,8 @@ def write_tokens(
 
     `folder` must not exist yet. A shard holds whole documents, about `shard_tokens` ids in all. A
     null or empty text is just the end id. Null ids come first; rows that share an id are all
-    stored, in the order of their texts. An empty table gives an empty store.
+    stored, in the order of their texts' hashes, and by several tasks if they are many. An empty
+    table gives an empty store.
     """
     spark = docs.sparkSession
     packed_ids = per_worker(spark, _word_encoder, read_definition(tokenizer_path))
@@ -75,11 +76,10 @@ def write_tokens(
         if pending:
             yield _shard_row(first_shard + shard, pending)
 
-    ordered = (
-        docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+    texts = docs.selectExpr(
+        "bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text", f"xxhash64({TEXT_BYTES}) AS text_hash"
     )
+    ordered = in_ranges(texts, ["doc_id", "text_hash"])
     files = ordered.mapInArrow(write, SHARD_COLUMNS).write.option("maxRecordsPerFile", 1)
     files.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
     return TokenStore(spark, folder)

@@ -2,16 +2,18 @@
 
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gameform.llm.batches import map_texts, offsets_of, per_worker, running
-from gameform.llm.vocabulary import Vocabulary, read_definition, split_words
+from gameform.llm.piece_vocabulary import SPACE, PieceVocabulary
+from gameform.llm.vocabulary import Vocabulary, read_definition
 from gameform.llm.words import WordCache
 
-Merges = dict[tuple[int, int], tuple[int, int]]
+Merges = dict[tuple[int, int], tuple[float, int]]
 
 # Stands in the place of a symbol that has merged into its left neighbour.
 GONE = -1
@@ -20,11 +22,14 @@ GONE = -1
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` for every row of `docs`, over its whole `text`.
 
-    The count is the length of the tokenizer's encoding with nothing added, cut off or padded; a
-    special token written in a text counts as one. A null or empty text has no bytes and no
-    tokens. Null ids and repeated rows pass through. Nothing is shuffled.
+    The tokenizer is a `.model` file of SentencePiece or a JSON file of `tokenizers`. The count is
+    the length of that library's encoding with nothing added, cut off or padded: a special token
+    written in a text is plain text to the first, and one token to the second. A null or empty text
+    has no bytes and no tokens. Null ids and repeated rows pass through, and an empty table gives
+    no rows. Nothing is shuffled.
     """
-    counter = per_worker(docs.sparkSession, TokenCounter, read_definition(tokenizer_path))
+    read = read_piece_model if tokenizer_path.endswith(".model") else read_definition
+    counter = per_worker(docs.sparkSession, TokenCounter, read(tokenizer_path))
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
         return [np.diff(offsets_of(texts)), counter().count(texts)]
@@ -32,21 +37,39 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_texts(docs, compute, "n_bytes bigint, n_tokens bigint")
 
 
+def read_piece_model(path: str) -> bytes:
+    """The contents of a SentencePiece file. Raises `ValueError` unless it is a plain BPE model.
+
+    The library does not tell a model's kind, so the model is tried on all of its own tokens.
+    """
+    model = Path(path).read_bytes()
+    vocabulary = PieceVocabulary(model)
+    texts = [token.replace(SPACE, " ") for token in vocabulary.ids]
+    expected = [len(ids) for ids in vocabulary.library.encode(texts, num_threads=1)]
+    if TokenCounter(model).count(pa.array(texts, pa.binary())).tolist() != expected:
+        raise ValueError("unsupported SentencePiece model: it does not just merge pairs")
+    return model
+
+
 class TokenCounter:
-    """Counts the tokens of texts as their first symbols less the merges among them."""
+    """Counts the tokens of texts as their first symbols less the merges among them.
+
+    `definition` is the text of a `tokenizers` file, or the bytes of a SentencePiece one.
+    """
 
-    def __init__(self, definition: str) -> None:
-        vocabulary = Vocabulary(definition)
+    def __init__(self, definition: str | bytes) -> None:
+        vocabulary = (Vocabulary if isinstance(definition, str) else PieceVocabulary)(definition)
 
         def count_word(word: str) -> int:
             pieces = vocabulary.pieces(word)
             return sum(len(symbols) - merge(symbols, vocabulary.merges) for symbols in pieces)
 
+        self._words = vocabulary.words
         self._counts = WordCache(count_word, pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each UTF-8 text."""
-        words, offsets = split_words(texts)
+        words, offsets = self._words(texts)
         return np.diff(running(self._counts(words).to_numpy())[offsets])
 
 
@@ -58,11 +81,12 @@ def merge(symbols: list[int], merges: Merges) -> int:
     """
     end = len(symbols)
     following, preceding = list(range(1, end + 1)), list(range(-1, end))
-    heap = [(rule, at) for at, rule in enumerate(map(merges.get, pairwise(symbols))) if rule]
+    rules = map(merges.get, pairwise(symbols))
+    heap = [(rule[0], at, rule) for at, rule in enumerate(rules) if rule]
     heapify(heap)
     merged = 0
     while heap:
-        rule, at = heappop(heap)
+        _, at, rule = heappop(heap)
         partner = following[at]
         if partner == end or merges.get((symbols[at], symbols[partner])) is not rule:
             continue
@@ -72,7 +96,7 @@ def merge(symbols: list[int], merges: Merges) -> int:
         following[at], preceding[right] = right, at
         merged += 1
         if left >= 0 and (rule := merges.get((symbols[left], symbol))):
-            heappush(heap, (rule, left))
+            heappush(heap, (rule[0], left, rule))
         if right < end and (rule := merges.get((symbol, symbols[right]))):
-            heappush(heap, (rule, at))
+            heappush(heap, (rule[0], at, rule))
     return merged

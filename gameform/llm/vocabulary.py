@@ -61,7 +61,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     character, between such a line break and an ASCII letter, and between an ASCII letter and a
     full stop or comma.
     """
-    data, offsets = bytes_of(texts), offsets_of(texts)
+    data = bytes_of(texts)
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
@@ -72,9 +72,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
     cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & letter[1:]
     cuts[1:-1] |= letter[:-1] & ((after == ord(".")) | (after == ord(",")))
+    return cut_into_words(texts, cuts)
+
+
+def cut_into_words(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words that start where texts do or `cuts` marks a byte, and the texts' offsets in them."""
+    offsets = offsets_of(texts)
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)
-    return binary_array(data, starts), np.searchsorted(starts, offsets)
+    return binary_array(bytes_of(texts), starts), np.searchsorted(starts, offsets)
 
 
 def encode_by_word(texts: pa.Array, packed_ids: WordCache) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +126,8 @@ class Vocabulary:
     character. Its merging is not used.
     """
 
+    words = staticmethod(split_words)
+
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         model = spec["model"]

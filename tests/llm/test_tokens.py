@@ -9,14 +9,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from gameform.llm import batches, bpe, queries
 from gameform.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
-from gameform.llm.token_counts import GONE, TokenCounter, count_tokens, merge
+from gameform.llm.token_counts import GONE, TokenCounter, count_tokens, merge, read_piece_model
 from gameform.llm.vocabulary import Vocabulary, read_definition
 from gameform.llm.words import WordCache
 from tests.llm.samples import documents, ids_of, in_order, library, odd_rows, rows_of, table_rows
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 
 TRICKY = [*" \n\t.,'aBséÉßÿ×÷1 \u0085 ́Σ", "  ", "'re", "the", "<|endoftext|>"]
@@ -47,6 +50,45 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert symbols == [11, GONE, 112, GONE, GONE]
 
 
+def test_of_different_pairs_with_one_rank_the_leftmost_merges():
+    symbols = [1, 2, 3]
+    assert merge(symbols, {(1, 2): (0, 99), (2, 3): (0, 23)}) == 1
+    assert symbols == [99, GONE, 3]
+
+
+@cache
+def piece_tools():
+    model = read_piece_model(tokenizer_path(PIECE_TOKENIZER))
+    return SentencePieceProcessor(model_proto=model), TokenCounter(model)
+
+
+spaced_texts = st.lists(texts | st.sampled_from(["▁", " " * 19, "<s>", "<0x41>"]), max_size=4)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(spaced_texts.map("".join), min_size=1, max_size=4))
+def test_any_text_is_counted_like_sentencepiece(batch):
+    tokenizer, counter = piece_tools()
+    expected = [len(tokenizer.encode(text)) for text in batch]
+    assert counter.count(pa.array(batch, pa.binary())).tolist() == expected
+
+
+def test_odd_rows_are_counted_like_sentencepiece(spark):
+    (tokenizer, _), rows = piece_tools(), odd_rows()
+    counted = count_tokens(documents(spark, rows), tokenizer_path(PIECE_TOKENIZER))
+    assert rows_of(counted, "doc_id", "n_tokens") == in_order(
+        (doc_id, len(tokenizer.encode(text or ""))) for doc_id, text in rows
+    )
+
+
+def test_a_unigram_model_is_refused(tmp_path):
+    # A protocol buffer's last value counts, and these bytes set the model's kind to unigram.
+    unigram = Path(tokenizer_path(PIECE_TOKENIZER)).read_bytes() + b"\x12\x02\x18\x01"
+    (tmp_path / "unigram.model").write_bytes(unigram)
+    with pytest.raises(ValueError, match="does not just merge"):
+        read_piece_model(str(tmp_path / "unigram.model"))
+
+
 @both_tokenizers
 def test_a_word_is_cut_where_no_token_holds_both_bytes(name):
     encoder = bpe.FragmentEncoder(Vocabulary(read_definition(tokenizer_path(name))))

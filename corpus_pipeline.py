@@ -28,19 +28,25 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that are recognisably in one of the corpus's languages.
 
     Those are learnt from `lang`, but a row is judged by its text and source, so a null `lang` does
-    no harm. Null and empty texts go. Repeated rows stay or go together.
+    no harm. Texts that are null or without letters go, and if no row has a `lang`, only those.
+    Repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENTS.columns)
-    return keep_languages(docs, train_text_model(docs), host="source")
+    model = train_text_model(docs)
+    if not model.languages:
+        return docs.where(docs.text.rlike(r"\p{L}"))
+    return keep_languages(docs, model, host="source")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier trained on the folder's `labels` takes for good.
 
-    Only the text counts, and a null one is empty. Without any label, all documents stay.
+    Only the text counts, and a null one is empty. Unless some documents are labelled good and some
+    bad, there is nothing to learn from, and all stay.
     """
     docs = docs.select(*DOCUMENTS.columns)
-    return train_quality(docs, training_labels(spark, sf_dir)).keep_good(docs)
+    model = train_quality(docs, training_labels(spark, sf_dir))
+    return model.keep_good(docs) if model.weights.any() else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

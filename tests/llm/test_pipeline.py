@@ -88,6 +88,21 @@ def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, tiny_dir, stage):
     assert len(rows_of(stage(spark, nulls, tiny_dir))) == kept
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, tiny_dir):
+    texts = ["plain words", "другой язык", "12 + 34", "", None]
+    rows = [(doc_id, text, None, "src1", None) for doc_id, text in enumerate(texts)]
+    docs = documents(spark, rows, DOCUMENT_COLUMNS)
+    assert rows_of(corpus_pipeline.filter_languages(spark, docs, tiny_dir)) == rows[:2]
+
+
+def test_bad_labels_alone_do_not_empty_the_corpus(spark, tiny_dir):
+    good = {row["doc_id"] for row in table_rows(tiny_dir, "labels") if row["quality"]}
+    given = table_rows(tiny_dir, "documents")
+    rows = [tuple(doc.values()) for doc in given if doc["doc_id"] not in good]
+    docs = documents(spark, rows, DOCUMENT_COLUMNS)
+    assert rows_of(corpus_pipeline.filter_quality(spark, docs, tiny_dir)) == in_order(rows)
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix])
 def test_texts_are_shuffled_once(spark, tiny_dir, configure, stage):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.llm.batches import bytes_of, in_slices, list_array, map_texts, offsets_of, per_worker
 from gameform.llm.rows import keyed, row_key
 from gameform.llm.web import domain_of, suffix_of
-from gameform.operators.frames import aggregate
+from gameform.operators.frames import aggregate, small_frame
 from gameform.operators.joins import broadcast_if_small, skew_join
 from gameform.sources.scratch import materialize
 
@@ -49,6 +49,18 @@ class TextModel:
     languages: list[str]
     log_odds: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TextModel":
+        """The model that `save` wrote."""
+        stored = spark.read.parquet(folder).toArrow().sort_by("language")
+        log_odds = _matrix(stored["log_odds"].combine_chunks(), BUCKETS)
+        return cls(stored["language"].to_pylist(), log_odds)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, for use on corpora that have no labels of their own."""
+        rows = zip(self.languages, self.log_odds)
+        small_frame(spark, rows, "language string, log_odds array<float>").write.parquet(folder)
+
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each padded text's number of trigrams, and its log odds for every language."""
         buckets, offsets = _trigrams(texts)

@@ -13,11 +13,11 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gameform.llm.batches import list_array, map_texts, offsets_of, owners, per_worker, scrambled
 from gameform.llm.words import WordCache
-from gameform.operators.frames import aggregate
+from gameform.operators.frames import aggregate, small_frame
 from gameform.operators.joins import broadcast_if_small
 from gameform.sources.scratch import materialize, scratch_scope
 
@@ -66,6 +66,18 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that `save` wrote."""
+        stored = spark.read.parquet(folder).toArrow()
+        ratios, weights = (stored[name][0].values.to_numpy() for name in ("ratios", "weights"))
+        return cls(ratios, weights, stored["bias"][0].as_py())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, for use on corpora that have no labels of their own."""
+        columns = "ratios array<float>, weights array<float>, bias double"
+        small_frame(spark, [(self.ratios, self.weights, self.bias)], columns).write.parquet(folder)
+
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The `carry` columns of every row, and a `score` from 0 to 1 for its whole `text`.
 

@@ -5,10 +5,14 @@ but the last return the columns of `documents` and drop any others. No stage sho
 judge it, and each turns an empty table into an empty table.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.llm import bpe
+from gameform.llm.cli import corpus_parser, start
 from gameform.llm.corpus import (
     DOCUMENTS,
     RECIPE,
@@ -21,7 +25,10 @@ from gameform.llm.language import keep_languages, train_text_model
 from gameform.llm.mixing import mix_sources
 from gameform.llm.quality import train_quality
 from gameform.llm.simhash import drop_near_duplicates
-from gameform.sources.scratch import materialize
+from gameform.llm.stages import stored_stage
+from gameform.sources.scratch import scratch_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,8 +90,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, each to the stored result of the one before."""
-    docs = read(spark, sf_dir, DOCUMENTS)
     *earlier, (_, last) = STAGES
-    for name, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    *_, kept = store_stages(spark, sf_dir, scratch_folder(spark, "pipeline"), earlier).values()
+    return last(spark, kept, sf_dir)
+
+
+def store_stages(
+    spark: SparkSession, sf_dir: str, output: str, stages: Sequence[tuple[str, Stage]] = STAGES
+) -> dict[str, DataFrame]:
+    """Write each stage's result to `output` under its name, and return those tables in order.
+
+    Stages that an earlier run finished there are not repeated, so a stopped run can be started
+    again. Other documents, or changed stages, need a new `output`.
+    """
+    docs, tables = read(spark, sf_dir, DOCUMENTS), {}
+    for name, stage in stages:
+        docs = tables[name] = stored_stage(spark, output, name, partial(stage, spark, docs, sf_dir))
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store every stage's result, and print how many rows each holds."""
+    parser = corpus_parser("corpus_pipeline", main.__doc__)
+    parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    args = parser.parse_args(argv)
+    for name, table in store_stages(start(args), args.corpus, args.output).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

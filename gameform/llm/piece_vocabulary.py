@@ -47,7 +47,7 @@ class PieceVocabulary:
         }
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The normalised words of UTF-8 texts, each with the spaces before it, and their offsets."""
+        """The normalised words of UTF-8 texts with their leading spaces, and the texts' offsets."""
         texts = pa.array(map(self.library.normalize, texts.to_pylist()), pa.binary())
         data, (first, second, third) = bytes_of(texts), SPACE.encode()
         cuts = np.zeros(len(data) + 1, bool)
@@ -56,7 +56,7 @@ class PieceVocabulary:
         return cut_into_words(texts, cuts)
 
     def pieces(self, word: str) -> Iterator[list[int]]:
-        """A normalised word as one stretch of symbols: its characters, or an unknown one's bytes."""
+        """A normalised word as one run of symbols: its characters, or an unknown one's bytes."""
         symbols = []
         for character in word:
             if character in self.ids:

@@ -76,7 +76,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def cut_into_words(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words that start where texts do or `cuts` marks a byte, and the texts' offsets in them."""
+    """The words that start where texts do or `cuts` marks a byte, and the texts' offsets."""
     offsets = offsets_of(texts)
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)

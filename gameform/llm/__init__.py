@@ -8,9 +8,12 @@
 | Identify languages | `language` |
 | Score quality | `quality` |
 | Find near duplicates | `simhash` |
+| Join documents on their shared shingles | `jaccard` |
+| Rank documents for queries | `lexical_search` |
 | Mix sources to target weights | `mixing` |
 | Cut a corpus into even shards | `sharding` |
 | Search vectors, approximately or exactly | `collision_search`, `pivot_search` |
+| Compress vectors to short codes | `vector_codes` |
 
 Operators read the columns that their docstrings name and ignore all others, so no extra column can
 clash with a result. `queries` applies each of them to a folder of tables.

@@ -20,7 +20,8 @@ DOCUMENTS = Feed(
 )
 PAGES = Feed("pages", {"page_id": "bigint", "url": "string", "html": "string"}, spread_by="page_id")
 LABELS = Feed("labels", {"doc_id": "bigint", "quality": "int"})
-EMBEDDINGS = Feed("embeddings", {"vec_id": "bigint", "embedding": "array<double>"})
+EMBEDDINGS = Feed("embeddings", {"vec_id": "bigint", "embedding": "array<double>", "label": "int"})
+BENCHMARK = Feed("benchmark", {"item_id": "bigint", "text": "string"})
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"

@@ -6,6 +6,7 @@ from gameform.llm import bpe
 from gameform.llm.batches import TEXT_BYTES
 from gameform.llm.collision_search import nearest_neighbours
 from gameform.llm.corpus import (
+    BENCHMARK,
     BYTE_TOKENIZER,
     DOCUMENTS,
     EMBEDDINGS,
@@ -17,7 +18,9 @@ from gameform.llm.corpus import (
     tokenizer_path,
     training_labels,
 )
+from gameform.llm.jaccard import jaccard_join
 from gameform.llm.language import identify_languages, train_text_model
+from gameform.llm.lexical_search import Scoring, rank_documents
 from gameform.llm.mixing import mix_sources
 from gameform.llm.pivot_search import exact_top_k, quantized
 from gameform.llm.quality import THRESHOLD, train_quality
@@ -25,9 +28,11 @@ from gameform.llm.sharding import assign_shards
 from gameform.llm.simhash import near_duplicates
 from gameform.llm.token_counts import count_tokens
 from gameform.llm.token_store import write_tokens
+from gameform.llm.vector_codes import integer_vectors, train_codebooks
 from gameform.llm.web import parse_pages
-from gameform.operators.frames import union_all
-from gameform.sources.scratch import scratch_folder
+from gameform.operators.frames import aggregate, union_all
+from gameform.operators.joins import skew_join
+from gameform.sources.scratch import materialize, materialized, scratch_folder
 
 CONTEXT_TOKENS = 1024
 
@@ -121,3 +126,33 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
     )
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with the error of that, alone and by label."""
+    carry = ("vec_id", "label")
+    rows = integer_vectors(read(spark, sf_dir, EMBEDDINGS), scale=4096, carry=carry)
+    with materialized(rows, "vectors") as vectors:
+        codebooks = train_codebooks(vectors, parts=8, entries=16, iterations=6)
+        codes = materialize(codebooks.encode(vectors, carry), "codes")
+    # Inside a struct, null labels join each other.
+    codes = codes.selectExpr("*", "struct(label) AS group")
+    by_label = aggregate(codes, ["group"], "try_sum(error) AS label_error")
+    return skew_join(codes, by_label, ["group"], spread_by="vec_id").selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{codebooks.sha256()}' AS codebooks_sha256",
+    )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the smallest id that 85% similarity leads to."""
+    return jaccard_join(read(spark, sf_dir, DOCUMENTS), shingle_words=4, percent=85).components()
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    docs, items = read(spark, sf_dir, DOCUMENTS), read(spark, sf_dir, BENCHMARK)
+    return rank_documents(docs, items, k=10, scoring=Scoring(k1_tenths=8, b_percent=90))

@@ -15,6 +15,7 @@ from gameform.models.network import (
     Dropout,
     Network,
 )
+from gameform.models.progress import SavedProgress
 from gameform.models.scoring import prediction
 from gameform.models.trainer import TrainingSettings, train_network
 from gameform.operators.frames import small_frame
@@ -33,9 +34,9 @@ def curved(spark):
     return with_split(spark.createDataFrame(table), ["id"])
 
 
-def train(rows, settings=SMALL):
+def train(rows, settings=SMALL, saved=None):
     start = settings.fresh_network(2)
-    return train_network(rows, ["id"], ["a", "b"], start, settings)
+    return train_network(rows, ["id"], ["a", "b"], start, settings, saved)
 
 
 def test_the_default_networks_have_the_expected_sizes():
@@ -127,10 +128,51 @@ def test_a_handful_of_rows_without_test_rows_still_trains(curved):
     assert all(np.isfinite(each.loss) and each.val_loss is None for each in fit.curve)
 
 
-def test_too_few_shards_are_refused_and_never_overridden(curved, monkeypatch):
-    monkeypatch.setattr("gameform.models.trainer.MAX_SHARD_ROWS", 900)
-    with pytest.raises(ValueError, match="at least 5 shards"):
-        train(curved)
+def test_shards_follow_the_rows_unless_their_number_is_given():
+    assert [TrainingSettings().shards_for(rows) for rows in (0, 10**6, 10**9)] == [8, 8, 4000]
+    assert TrainingSettings(shards=3).shards_for(10**9) == 3
+
+
+def test_a_shard_streams_all_its_blocks_however_they_are_batched(curved, configure):
+    settings = replace(SMALL, shards=1, block_rows=150)
+    fit = train(curved, settings)
+    test = curved.where("split = 'test'").toPandas()
+    errors = fit.network.predict(test[["a", "b"]].to_numpy()) - test.label
+    assert fit.test_mse == pytest.approx(np.mean(errors**2), rel=1e-4)
+    assert fit.test_mse < 0.1 * test.label.var()
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert np.array_equal(train(curved, settings).network.weights, fit.network.weights)
+
+
+class Stopping(SavedProgress):
+    """Notes the epochs after which it saves, and stops the run at one of them."""
+
+    def __init__(self, spark, folder, stop_after=None):
+        super().__init__(spark, str(folder))
+        self.epochs, self.stop_after = [], stop_after
+
+    def save(self, run, progress):
+        super().save(run, progress)
+        self.epochs.append(len(progress.losses))
+        if self.epochs[-1] == self.stop_after:
+            raise InterruptedError
+
+
+def test_a_stopped_run_goes_on_to_the_same_weights_and_another_starts_anew(spark, curved, tmp_path):
+    with pytest.raises(InterruptedError):
+        train(curved, saved=Stopping(spark, tmp_path, stop_after=3))
+    second, other = Stopping(spark, tmp_path), Stopping(spark, tmp_path)
+    resumed, unbroken = train(curved, saved=second), train(curved)
+    assert second.epochs == [6, 7]
+    assert np.array_equal(resumed.network.weights, unbroken.network.weights)
+    assert (resumed.start_mse, resumed.curve) == (unbroken.start_mse, unbroken.curve)
+
+    train(curved.selectExpr("* EXCEPT (label)", "IF(id = 5, 0, label) AS label"), saved=other)
+    assert other.epochs == [3, 6, 7]
+    second.discard()
+    other.discard()
+    assert ["epoch000003" in path.name for path in tmp_path.iterdir()] == [True]
 
 
 def test_default_settings_give_the_same_weights_on_any_cluster(curved, configure, monkeypatch):

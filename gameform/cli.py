@@ -3,27 +3,29 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gameform.functions.dates import DateRange, as_date
 from gameform.jobs import cycle, documents, features, games, training
 from gameform.jobs.backtest import rolling_backtest
-from gameform.jobs.forecasting import forecast_games
+from gameform.jobs.forecasting import forecast_games, stored_forms
+from gameform.jobs.lookup import look_up_games, publish_features
+from gameform.jobs.training import DEFAULT_SETTINGS
 from gameform.models.registry import Registry
 from gameform.models.trainer import TrainingSettings
 from gameform.plans.evaluation import monthly_accuracy
-from gameform.plans.features import forms_of_tables, side_by_side
 from gameform.plans.schedule import matchups, with_eligibility
 from gameform.plans.training_data import TrainingData
 from gameform.queries.catalog import QUERIES
 from gameform.schema import FAMILIES, TRAINING_CUTOFF
 from gameform.session import build_session
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
+from gameform.sources.layouts import BUCKETS
 from gameform.sources.listings import scan_listings
-from gameform.sources.table import BUCKETS
 from gameform.sources.warehouse import Warehouse
 from gameform.streaming import tables as streams
 from gameform.streaming.matchups import STATE_PARTITIONS, stream_matches
@@ -84,11 +86,26 @@ def correct(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
     return features.refresh_features(warehouse, feeds.read(UPDATES))
 
 
+def discover(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
+    """Add features over whatever statistics the finished games' documents hold."""
+    features.discover_features(warehouse, feeds.read(SCHEDULE), feeds.read(FETCHES))
+
+
+def publish(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
+    """Copy new and changed features to the tables that lookups read, ahead of the next lookup."""
+    publish_features(warehouse)
+
+
 def lookup(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> DataFrame:
-    """Show one team's stored features for one game."""
-    wanted = (F.col("team") == args.team) & (F.col("game_id") == args.game_id)
-    stored = warehouse.read_features()
-    return side_by_side({family: rows.where(wanted) for family, rows in stored.items()})
+    """Show the stored features of one team-game or of several."""
+    if len(args.team) != len(args.game_id):
+        raise SystemExit("lookup needs one --game-id for each --team")
+    return look_up_games(warehouse, zip(args.team, args.game_id))
+
+
+def compact_tables(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
+    """Rewrite the stored tables into few files, sorted by key."""
+    warehouse.compact()
 
 
 def adopt_models(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
@@ -113,7 +130,7 @@ def forecast(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
     forecast_games(
         warehouse.forecasts,
         matchups(feeds.read(SCHEDULE), feeds.read(FETCHES), _dates(args)),
-        forms_of_tables(warehouse.read_features()),
+        stored_forms(warehouse),
         warehouse.models.registry(),
         fallback if args.scaling == "training" else None,
     )
@@ -157,14 +174,19 @@ def stream(warehouse: Warehouse, feeds: Feeds, args: Arguments) -> None:
                 warehouse,
                 landing(SCHEDULE),
                 feeds.read(FETCHES),
-                forms_of_tables(warehouse.read_features()),
+                stored_forms(warehouse),
                 warehouse.models.registry(),
             )
 
 
 def query(warehouse: None, feeds: Feeds, args: Arguments) -> DataFrame:
     """Run a ready-made query on Parquet feeds."""
-    return QUERIES[args.name](feeds.spark, feeds.folder)
+    run = partial(QUERIES[args.name], feeds.spark, feeds.folder)
+    if settings := signature(run).parameters.get("settings"):
+        return run(settings=_settings(args, settings.default))
+    if args.epochs is not None or args.shards is not None:
+        raise SystemExit(f"{args.name} trains no network, so it takes no --epochs or --shards")
+    return run()
 
 
 OPTIONS = {
@@ -173,11 +195,11 @@ OPTIONS = {
     "--last": {"type": as_date, "help": "last day (default: open)"},
     "--day": {"type": as_date, "help": "a single day, in place of --first and --last"},
     "--load-day": {"required": True, "type": as_date, "help": "UTC day of the updates to store"},
-    "--team": {"required": True},
-    "--game-id": {"required": True, "type": int},
+    "--team": {"required": True, "action": "append", "help": "may be given several times"},
+    "--game-id": {"required": True, "action": "append", "type": int, "help": "one per --team"},
     "--cutoff": {"type": as_date, "default": TRAINING_CUTOFF, "help": "train on earlier games"},
-    "--epochs": {"type": int, "default": TrainingSettings.epochs},
-    "--shards": {"type": int, "default": TrainingSettings.shards, "help": "tasks that train"},
+    "--epochs": {"type": int, "help": "passes over the training rows"},
+    "--shards": {"type": int, "help": "tasks that train (default: by the number of rows)"},
     "--model": {"choices": [family.model_name for family in FAMILIES]},
     "--linear": {"action": "store_true", "help": "fit least squares instead of the network"},
     "--scaling": {"choices": ["slate", "training"], "default": "slate"},
@@ -200,7 +222,10 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     insert: ("--warehouse",),
     catch_up: ("--warehouse", "--load-day"),
     correct: ("--warehouse", "--output"),
+    discover: ("--warehouse",),
+    publish: ("--warehouse",),
     lookup: ("--warehouse", "--team", "--game-id", "--output"),
+    compact_tables: ("--warehouse", "--buckets"),
     adopt_models: ("--warehouse",),
     train: ("--warehouse", "--model", "--cutoff", "--epochs", "--shards", "--linear"),
     forecast: ("--warehouse", *DATES, "--scaling", "--cutoff"),
@@ -208,7 +233,7 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     full_cycle: ("--warehouse", "--buckets", "--stages", "--cutoff", "--epochs", "--shards"),
     backtest: ("--warehouse", *DATES, "--epochs", "--shards", "--output"),
     stream: ("job", "--warehouse", "--buckets", "--files-per-batch", "--state-partitions"),
-    query: ("name", "--output"),
+    query: ("name", "--epochs", "--shards", "--output"),
 }
 
 
@@ -245,5 +270,6 @@ def _dates(args: Arguments) -> DateRange:
     return DateRange.single(args.day) if args.day else DateRange(args.first, args.last)
 
 
-def _settings(args: Arguments) -> TrainingSettings:
-    return TrainingSettings(epochs=args.epochs, shards=args.shards)
+def _settings(args: Arguments, usual: TrainingSettings = DEFAULT_SETTINGS) -> TrainingSettings:
+    given = {"epochs": args.epochs, "shards": args.shards}
+    return replace(usual, **{name: value for name, value in given.items() if value is not None})

@@ -22,6 +22,11 @@ def utc_date(timestamp: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))"
 
 
+def month_number(day: str) -> str:
+    """The month of a date as one number, such as 202310."""
+    return f"(100 * year({day}) + month({day}))"
+
+
 def as_date(day: Day) -> date:
     """A date argument as a date. Raises `ValueError` if it cannot be read."""
     if isinstance(day, date):

@@ -131,14 +131,18 @@ class Registry:
 
     def load(self, model_id: str) -> Model:
         """One version by id. Its layers must make a network with one output."""
-        (stored,) = self.load_stored([model_id]).toArrow().to_struct_array()
+        found = self.with_weights().where(F.col("model_id") == model_id).toArrow()
+        if not len(found):
+            raise ModelUnavailable(f"version {model_id!r} is not registered or has no file")
+        (stored,) = found.to_struct_array()
         ranges = [stored[name].as_py() for name in RANGE_COLUMNS if name in stored]
         scaler = Scaler(*map(tuple, ranges)) if any(ranges) else None
         return Model(model_id, _to_network(model_id, stored["layers"]), scaler)
 
     def load_newest(self, model_name: str) -> Model:
         """The newest version of a name."""
-        newest = self.latest().where(F.col("model_name") == model_name).select("model_id").collect()
+        own = self.versions.where(F.col("model_name") == model_name)
+        newest = own.orderBy(F.desc("inserted_time"), F.desc("model_id")).select("model_id").take(1)
         if not newest:
             raise ModelUnavailable(f"no version of {model_name!r} is registered")
         return self.load(newest[0].model_id)

@@ -69,19 +69,27 @@ def preceding_form(
 
 
 def prior_forms(
-    games: DataFrame, series: Series, forms: Mapping[str, str], span: int = FORM_GAMES
+    games: DataFrame,
+    series: Series,
+    forms: Mapping[str, str],
+    span: int = FORM_GAMES,
+    last_values: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add forms over the last games dated strictly before each game.
 
-    `forms` maps the new columns to the arrays they are taken over. All games of one date share the
-    forms that the first of them starts with, so no game sees its own day.
+    `forms` maps the new columns to the arrays they are taken over, and `last_values` any others to
+    columns of the last of those games. All games of one date share the forms that the first of them
+    starts with, so no game sees its own day.
     """
-    own = [f"{_means(series, values, span, newest=1)} AS {name}" for name, values in forms.items()]
+    added = {name: _means(series, values, span, newest=1) for name, values in forms.items()}
+    for name, column in (last_values or {}).items():
+        added[name] = f"lag({column}) OVER ({series.window})"
+    own = [f"{value} AS {name}" for name, value in added.items()]
     day = f"{series.day_window} ROWS UNBOUNDED PRECEDING"
-    shared = [f"first({name}) OVER ({day}) AS {name}" for name in forms]
+    shared = [f"first({name}) OVER ({day}) AS {name}" for name in added]
 
     def add_forms(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", *own).selectExpr(f"* EXCEPT ({', '.join(forms)})", *shared)
+        return rows.selectExpr("*", *own).selectExpr(f"* EXCEPT ({', '.join(added)})", *shared)
 
     return series.looking_back(games, span, add_forms)
 
@@ -143,7 +151,7 @@ def _means(series: Series, values: str, span: int, newest: int) -> str:
 
 
 def _mean_of(arrays: Sequence[str]) -> str:
-    """The means of some games' arrays, oldest first; null if there is no oldest."""
+    """The means of some games' arrays, oldest first; null where one of them has no value."""
     oldest, *later = arrays
-    total = " + ".join(["x", *(f"({game})[i]" for game in later)])
+    total = " + ".join(["x", *(f"get({game}, i)" for game in later)])
     return f"transform({oldest}, (x, i) -> ({total}) / {len(arrays)})"

@@ -6,12 +6,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from gameform.operators.batch import Batch
 from gameform.operators.dedup import first_per_key
 from gameform.operators.form import PLACE_IN_SERIES, packed, recent_games
 from gameform.operators.frames import aggregate, union_all
-from gameform.operators.joins import Lookup, is_small, salted_join, store_and_measure
+from gameform.operators.joins import Lookup, is_small, salted_join
 from gameform.operators.series import Series
-from gameform.schema import FAMILIES, GAME_KEY
+from gameform.schema import FAMILIES, GAME_KEY, Family
 from gameform.sources.scratch import materialize
 
 IS_KEYED = "game_id IS NOT NULL AND game_date IS NOT NULL"
@@ -22,9 +23,9 @@ def first_loads(loads: DataFrame) -> DataFrame:
     return first_per_key(loads.where(IS_KEYED), GAME_KEY, "row_id")
 
 
-def with_blocks(games: DataFrame) -> DataFrame:
+def with_blocks(games: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Add the arrays `batting` and `pitching` that forms are taken over, unless they are there."""
-    lacking = [family for family in FAMILIES if family.block not in games.columns]
+    lacking = [family for family in families if family.block not in games.columns]
     return games.selectExpr("*", *(f"{packed(each.stats)} AS {each.block}" for each in lacking))
 
 
@@ -83,9 +84,12 @@ class History:
     parts: tuple[Part, ...]
 
     @classmethod
-    def of_loads(cls, loads: DataFrame) -> "History":
-        """The history in a table of loads, which may hold repeats and rows without a key."""
-        return cls._lay_out(loads.where(IS_KEYED), ("team",), first_loads)
+    def of_loads(cls, loads: DataFrame, families: Sequence[Family] = FAMILIES) -> "History":
+        """The history in a table of loads, which may hold repeats and rows without a key.
+
+        Its forms are taken over the statistics that `families` list.
+        """
+        return cls._lay_out(with_blocks(loads.where(IS_KEYED), families), ("team",), first_loads)
 
     @classmethod
     def of_games(cls, games: DataFrame, keys: Sequence[str] = ("team",)) -> "History":
@@ -93,24 +97,26 @@ class History:
         return cls._lay_out(games, tuple(keys), lambda rows: rows)
 
     @classmethod
-    def behind(cls, loads: DataFrame, sides: DataFrame) -> "History":
+    def behind(cls, loads: DataFrame, sides: DataFrame, fits: bool | None = None) -> "History":
         """The history in a table of loads, as far as the forms of some stored `sides` need it.
 
-        No other statistic leaves the scan. Sides that are yet to play give their own `game_date`
-        and `sp_id`. The others have those of their stored game, whose date need not be the one
-        that it is listed under.
+        The games are chosen on narrow columns. Their ranges of dates and ids then bound the scan of
+        the statistics, and no other game's leave it. Sides that are yet to play give their own
+        `game_date` and `sp_id`. The others have those of their stored game, whose date need not be
+        the one that it is listed under. `fits` says if the sides are few, where that is known.
         """
-        fits = is_small(sides)
-        teams = Lookup(sides.select("team").distinct(), ["team"], fits, spread_by="game_id")
-        places = teams.matching(loads.select("row_id", *PLACE_IN_SERIES))
+        fits = is_small(sides) if fits is None else fits
+        teams = sides.select("team") if fits else sides.select("team").distinct()
+        places = loads.select("row_id", *PLACE_IN_SERIES)
+        places = Lookup(teams, ["team"], fits, spread_by="game_id").matching(places)
         games = materialize(first_loads(places), "games-of-teams")
         if "game_date" not in sides.columns:
             sides = Lookup(sides.select(*GAME_KEY), GAME_KEY, fits).matching(games)
-        ids, fits = store_and_measure(recent_games(games, sides, fits).select("row_id"), "recent")
-        recent = with_blocks(Lookup(ids, ["row_id"], fits).matching(loads))
+        ids = Batch.stored(recent_games(games, sides, fits).select("row_id", "game_date"), "recent")
+        recent = with_blocks(ids.lookup(["row_id"]).matching(loads.where(ids.within("game_date"))))
         # If all their ids can be broadcast, no team's games are too many for one task.
         whole = WholeTeams(recent.repartition("team"), ("team",))
-        return cls((whole,)) if fits else cls.of_games(recent)
+        return cls((whole,)) if ids.fits else cls.of_games(recent)
 
     @property
     def games(self) -> DataFrame:

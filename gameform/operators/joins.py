@@ -25,12 +25,19 @@ def is_small(rows: DataFrame, row_bytes: str | None = None) -> bool:
 
     `row_bytes` is SQL that bounds the size of one. The default suits a few numbers and strings.
     """
-    return rows.selectExpr(_fits(rows, row_bytes)).first()[0]
+    return rows.selectExpr(fit_to_broadcast(rows, row_bytes)).first()[0]
+
+
+def fit_to_broadcast(rows: DataFrame, row_bytes: str | None = None) -> str:
+    """`is_small` as an SQL aggregate."""
+    strings = (name for name, kind in rows.dtypes if kind == "string")
+    default = " + ".join(["64", *(f"coalesce(octet_length({name}), 0)" for name in strings)])
+    return f"coalesce(sum(bigint({row_bytes or default})), 0) <= {MAX_BROADCAST_BYTES}"
 
 
 def store_and_measure(rows: DataFrame, label: str, *columns: str) -> tuple[DataFrame, bool]:
     """`materialize` the rows, and tell from the same job whether their `columns` are small."""
-    watched, fits = measuring(rows, _fits(rows.select(*columns or "*")))
+    watched, fits = measuring(rows, fit_to_broadcast(rows.select(*columns or "*")))
     return materialize(watched, label), fits()
 
 
@@ -81,13 +88,14 @@ class Lookup:
 
     `few` is broadcast if it `fits`, as measured on it or on rows that it is a part of. If not, a
     Bloom filter of its keys is, and only the rows that pass it are shuffled. Where one key may hold
-    many rows, name a column that they can be `spread_by`.
+    many rows, name a column that they can be `spread_by`. `bounds` is SQL that all keys meet.
     """
 
     few: DataFrame
     keys: Sequence[str]
     fits: bool
     spread_by: str | None = None
+    bounds: str = "true"
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> "Lookup":
@@ -104,6 +112,7 @@ class Lookup:
         return self._join(rows, "inner")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        rows = rows.where(self.bounds)
         if self.fits:
             return rows.join(F.broadcast(self.few), list(self.keys), how)
         typed = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
@@ -119,12 +128,6 @@ def games_of(games: DataFrame, teams: DataFrame) -> DataFrame:
     return Lookup.of(teams.select("team").distinct(), ["team"], spread_by="game_id").matching(games)
 
 
-def _fits(rows: DataFrame, row_bytes: str | None = None) -> str:
-    strings = (name for name, kind in rows.dtypes if kind == "string")
-    default = " + ".join(["64", *(f"coalesce(octet_length({name}), 0)" for name in strings)])
-    return f"coalesce(sum(bigint({row_bytes or default})), 0) <= {MAX_BROADCAST_BYTES}"
-
-
 def _passing_filter(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys may occur in `few`: each key sets three bits in one word of a filter."""
     key_hash = f"xxhash64({', '.join(keys)})"

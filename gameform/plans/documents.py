@@ -19,6 +19,9 @@ BLOCK_KEYS = {
     "pitching": tuple(stat.removesuffix(PITCHING_MARK) for stat in PITCHING),
 }
 
+# The blocks' types for reading all their keys, known or not.
+OPEN_BLOCKS = dict.fromkeys(BLOCK_KEYS, "map<string, string>")
+
 NEWEST_FIRST = "fetched_at DESC, fetch_id DESC"
 
 # The verdicts that keep a document from being loaded.
@@ -51,6 +54,22 @@ def with_stats(fetches: DataFrame) -> DataFrame:
     return _parse(fetches, blocks).selectExpr("*", *map(stats, SIDES)).drop("body")
 
 
+def with_found_stats(fetches: DataFrame) -> DataFrame:
+    """`with_teams`, plus every key of each side's blocks, in order, as a `stat` with its `value`.
+
+    A value that is no number is null, and so is a block that is no object.
+    """
+
+    def entries(side: str, block: str) -> str:
+        texts = f"body.{side}.{block}"
+        entry = f"struct(key AS stat, {parse_number(f'{texts}[key]')} AS value)"
+        keys = f"sort_array(array_distinct(map_keys({texts})))"
+        return f"transform({keys}, key -> {entry}) AS {side}_{block}"
+
+    found = (entries(side, block) for side in SIDES for block in BLOCK_KEYS)
+    return _parse(fetches, OPEN_BLOCKS).selectExpr("*", *found).drop("body")
+
+
 def usable(parsed: DataFrame) -> DataFrame:
     """The checked or parsed fetches without a defect."""
     return parsed.where("defect IS NULL").drop("defect")
@@ -77,6 +96,17 @@ def team_games(parsed: DataFrame) -> DataFrame:
     ).selectExpr(*ids, *unpack("stats", STATS), "fetched_at")
 
 
+def found_team_games(parsed: DataFrame) -> DataFrame:
+    """The home and the away row of each usable fetch from `with_found_stats`."""
+
+    def row(side: str) -> str:
+        own = (f"{side}_{column} AS {column}" for column in ("sp_id", *BLOCK_KEYS))
+        return f"struct({side} AS team, {', '.join(own)})"
+
+    game_date = f"{parse_date('game_date')} AS game_date"
+    return parsed.selectExpr("game_id", game_date, f"inline({array(map(row, SIDES))})")
+
+
 def with_verdict(parsed: DataFrame) -> DataFrame:
     """Add to the result of `with_stats` the number of `missing_stats` and the first finding."""
     missing = "size(filter(concat(home_stats, away_stats), value -> value IS NULL))"
@@ -91,7 +121,7 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
 
 def field_census(fetches: DataFrame) -> DataFrame:
     """Per block and key found in usable documents: how often it is there, is a number, and when."""
-    parsed = usable(_parse(fetches, dict.fromkeys(BLOCK_KEYS, "map<string, string>")))
+    parsed = usable(_parse(fetches, OPEN_BLOCKS))
     blocks = (
         f"struct('{block}' AS block, body.{side}.{block} AS entries)"
         for side in SIDES

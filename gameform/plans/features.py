@@ -20,6 +20,17 @@ from gameform.schema import ATTACK, DEFENCE, FAMILIES, GAME_KEY, Family
 # Both feature tables, stored or computed, by family.
 Features = Mapping[Family, DataFrame]
 
+# The columns of a team-game's rows in the tables `attack` and `defence`.
+_BOTH_ROWS = (
+    "coalesce(attack.game_date, defence.game_date) AS game_date",
+    "coalesce(attack.sp_id, defence.sp_id) AS sp_id",
+    *ATTACK.means,
+    "attack.label AS attack_label",
+    "form_source",
+    *DEFENCE.means,
+    "defence.label AS defence_label",
+)
+
 
 def with_forms(history: History, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Every game with each family's form from earlier dates, in a column named after the family.
@@ -100,18 +111,17 @@ def label_of(family: Family) -> str:
 def side_by_side(features: Features) -> DataFrame:
     """One row per team-game in either stored feature table, with the columns of both."""
     attack, defence = (features[family].alias(family.name) for family in (ATTACK, DEFENCE))
-    return attack.join(defence, list(GAME_KEY), "full").selectExpr(
-        *GAME_KEY,
-        "coalesce(attack.game_date, defence.game_date) AS game_date",
-        "coalesce(attack.sp_id, defence.sp_id) AS sp_id",
-        *ATTACK.means,
-        "attack.label AS attack_label",
-        "form_source",
-        *DEFENCE.means,
-        "defence.label AS defence_label",
-        "attack.stored_on AS attack_day",
-        "defence.stored_on AS defence_day",
-    )
+    days = (f"{family.name}.stored_on AS {family.name}_day" for family in FAMILIES)
+    return attack.join(defence, list(GAME_KEY), "full").selectExpr(*GAME_KEY, *_BOTH_ROWS, *days)
+
+
+def answers(requests: DataFrame, features: Features) -> DataFrame:
+    """Each requested team-game, whether either feature table holds it, and the columns of both."""
+    for family in FAMILIES:
+        held = features[family].selectExpr("*", "true AS is_held").alias(family.name)
+        requests = requests.join(held, list(GAME_KEY), "left")
+    flags = (f"{family.name}.is_held IS NOT NULL AS has_{family.name}" for family in FAMILIES)
+    return requests.selectExpr(*GAME_KEY, *flags, *_BOTH_ROWS)
 
 
 def differences(old: DataFrame, new: DataFrame, family: Family) -> DataFrame:

@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gameform.functions.dates import DateRange, Day
 from gameform.jobs.cycle import run_daily
-from gameform.jobs.features import build_features, refresh_features, seed_features
+from gameform.jobs.features import (
+    build_features,
+    discover_features,
+    refresh_features,
+    seed_features,
+)
 from gameform.jobs.games import apply_corrections
+from gameform.jobs.lookup import look_up_games
 from gameform.plans import date_aligned
 from gameform.plans import features as plans
-from gameform.queries.inputs import history_in
+from gameform.plans.slates import by_side
+from gameform.queries.inputs import history_in, matchups_in
 from gameform.schema import ATTACK, DEFENCE, Family
-from gameform.sources.feeds import BOX_SCORE, UPDATES, Feeds
+from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
 from gameform.sources.warehouse import Warehouse
 from gameform.streaming.tables import stream_features
 
@@ -67,6 +75,20 @@ def refresh_stale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_features(warehouse, teams=updates)
 
 
+def discovered_stat_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both families' features over whatever statistics each team's documents hold, one per row."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.temporary(spark)
+    discover_features(warehouse, feeds.read(SCHEDULE), feeds.read(FETCHES))
+    return warehouse.discovered_features.read()
+
+
+def game_lookup(spark: SparkSession, data_dir: str, day: Day = "2023-10-01") -> DataFrame:
+    """What the stored feature tables hold for both teams of one day's games, fetched by key."""
+    warehouse = Warehouse.temporary(spark)
+    build_features(warehouse, history_in(spark, data_dir))
+    return look_up_games(warehouse, by_side(matchups_in(spark, data_dir, DateRange.single(day))))
+
+
 def _stored_features(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     build_features(warehouse, history_in(spark, data_dir), (family,))

@@ -6,13 +6,16 @@ from gameform.queries.inputs_sql import (
     FEATURES,
     FLATTENED,
     GAMES,
+    MATCHUPS,
+    calendar_date,
     each,
     features_of,
+    number,
     one_per_game,
     per_family,
     utc_day,
 )
-from gameform.schema import ATTACK, BATTING, DEFENCE, Family
+from gameform.schema import ATTACK, BATTING, DEFENCE, SIDES, Family
 
 ATTACK_FEATURES = f"WITH {FEATURES} SELECT * FROM attack"
 
@@ -129,3 +132,52 @@ def _changes(family: Family, *exact: str) -> str:
 REFRESH_STALE_FEATURES = f"""
 WITH {FEATURES}, {CORRECTED}, {features_of('corrected', 'new_')}
 {_changes(ATTACK)} UNION ALL {_changes(DEFENCE, 'form_source')}"""
+
+GAME_LOOKUP = f"""
+WITH {FEATURES}, {MATCHUPS},
+requests AS (SELECT DISTINCT unnest([home, away]) AS team, game_id FROM matchups
+    WHERE slate_date = DATE '2023-10-01')
+SELECT team, game_id, attack_label IS NOT NULL AS has_attack,
+       defence_label IS NOT NULL AS has_defence, * EXCLUDE (team, game_id)
+FROM (SELECT {_SIDE_BY_SIDE} FROM requests
+      LEFT JOIN attack a USING (team, game_id) LEFT JOIN defence d USING (team, game_id))"""
+
+_FINISHED_SIDES = each(
+    "SELECT {0} AS team, {0}_sp_id AS sp_id, game_id, game_date AS written, body->'$.{0}' AS own "
+    "FROM newest SEMI JOIN (FROM game_schedule WHERE status = 'Final') USING (game_id)",
+    SIDES,
+    " UNION ALL ",
+)
+_BLOCKS = per_family("SELECT '{0.name}' AS family, *, own->'$.{0.block}' AS block FROM games")
+
+DISCOVERED_STAT_FEATURES = f"""
+WITH {DOCUMENTS},
+games AS MATERIALIZED (
+    SELECT *, {calendar_date('written')} AS game_date FROM ({_FINISHED_SIDES})
+    WHERE game_date IS NOT NULL),
+entries AS MATERIALIZED (
+    SELECT family, team, game_id, game_date, stat, {number('text')} AS value
+    FROM (SELECT *, unnest(json_keys(block)) AS stat,
+                 unnest(json_extract_string(block, '$.*')) AS text
+          FROM ({_BLOCKS}) WHERE json_type(block) = 'OBJECT')),
+debuts AS (SELECT family, team, stat, min(game_date) AS since FROM entries GROUP BY ALL),
+windows AS (
+    SELECT g.team, g.game_id, g.game_date, g.sp_id, form_source, h.game_id AS earlier_id
+    FROM games g JOIN games h ON h.team = g.team AND h.game_date < g.game_date
+    JOIN (VALUES ('starter'), ('team')) sources(form_source)
+        ON form_source = 'team' OR h.sp_id = g.sp_id
+    QUALIFY row_number() OVER (PARTITION BY g.team, g.game_id, form_source
+                               ORDER BY h.game_date DESC, h.game_id DESC) <= 5),
+means AS (
+    SELECT d.family, w.team, w.game_id, d.stat, w.game_date, sp_id, form_source,
+           avg(value) AS mean, count(value) AS present
+    FROM windows w JOIN debuts d ON d.team = w.team AND since <= w.game_date
+    LEFT JOIN entries e
+        ON e.family = d.family AND e.team = w.team AND e.game_id = earlier_id AND e.stat = d.stat
+    WHERE sp_id IS NOT NULL AND (d.family = 'defence' OR form_source = 'team') GROUP BY ALL),
+complete AS (
+    FROM means QUALIFY min(present) OVER (PARTITION BY family, team, game_id, form_source) = 5)
+SELECT c.* EXCLUDE (present), own.value AS label
+FROM complete c JOIN entries own USING (family, team, game_id)
+WHERE own.stat = 'runs' AND own.value IS NOT NULL
+QUALIFY form_source = min(form_source) OVER (PARTITION BY family, team, game_id)"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gameform.concurrency import map_together, together
 from gameform.functions.dates import ALL_DATES, DateRange
 from gameform.jobs.features import build_features
-from gameform.jobs.forecasting import forecast_games
+from gameform.jobs.forecasting import Forms, forecast_games
 from gameform.models.registry import Registry
 from gameform.operators.frames import union_tagged
 from gameform.operators.history import History
@@ -84,7 +84,7 @@ def stocked_warehouse(spark: SparkSession, data_dir: str, *families: Family) ->
 def stored_forecasts(
     spark: SparkSession,
     data_dir: str,
-    forms: DataFrame | Callable[[DataFrame], DataFrame],
+    forms: Forms,
     dates: DateRange = ALL_DATES,
     scalers: dict[Family, Scaler] | None = None,
 ) -> DataFrame:

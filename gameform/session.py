@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +18,10 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "32",
     # One job compiles more classes than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table's few dozen month folders are listed sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # By default Python gets batches of up to 64 MB, and both ends hold several off the heap.
+    ARROW_BYTES_SETTING: str(8 << 20),
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,6 +19,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or ())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    return _file_system(spark, path).getContentSummary(_hadoop_path(spark, path)).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it exists."""
     _file_system(spark, path).createNewFile(_hadoop_path(spark, path))

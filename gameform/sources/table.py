@@ -4,94 +4,88 @@ Every write adds one numbered folder, `commit_no=N`, and never touches earlier o
 under a hidden name and renamed when complete, so a stopped job leaves nothing visible. Of two
 writers that want the same number, one wins; the other works out its rows again against the
 winner's. That needs a file system with atomic folder renames, such as HDFS or a POSIX mount.
+
+A compaction is a commit too. It holds the rows of the commits that it replaces, sorted by key.
 """
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gameform.operators.batch import Batch
 from gameform.operators.frames import aggregate, small_frame
-from gameform.operators.joins import Lookup, store_and_measure
+from gameform.operators.joins import Lookup
 from gameform.schema import Columns, ddl
-from gameform.sources.folders import OwnFolder, glob
+from gameform.sources.folders import OwnFolder, glob, size_of
+from gameform.sources.layouts import BUCKET_COUNT, FLAT, MONTH, ByKey, Layout
 from gameform.sources.scratch import measuring, scratch_scope
 
-# The column, and folder level, that says whether a row is an 'insert', 'update' or 'delete', or
-# part of a 'snapshot' that replaces all earlier rows.
+# The column, and folder level, that says whether a row is an 'insert', 'update' or 'delete', part
+# of a 'snapshot' that replaces all earlier rows, or a copy from the commits after a numbered one.
 CHANGE = "change"
 REVISIONS = {"update", "delete"}
+COMPACTED = "compacted_after_"
 
-# The column, and folder level, that `organise` adds, and how many values it takes by default.
-BUCKET = "bucket"
-BUCKETS = 8
+# A write that leaves a table with more commits than this compacts the latest ones.
+MAX_COMMITS = 32
 
 # The kinds of change in each commit, by commit number.
 Commits = dict[int, set[str]]
 
 
-def organise(rows: DataFrame, column: str, buckets: int, *outer_folders: str) -> DataFrame:
-    """Arrange rows for writing into bucket folders by the hash of `column`, sorted by it.
-
-    One team's rows then lie together without a folder for each of ever more teams. A rebalance,
-    unlike a repartition, spreads a hot value over several writers.
-    """
-    return (
-        rows.hint("rebalance", column)
-        .selectExpr("*", f"pmod(hash({column}), {buckets}) AS {BUCKET}")
-        .sortWithinPartitions(*outer_folders, BUCKET, column)
-    )
-
-
 @dataclass(frozen=True)
 class Table:
-    """A stored table, unique on `keys` if it has any.
-
-    It may be `organised_by` a column into `buckets` folders, a number that must never change.
-    """
+    """A stored table, unique on `keys` if it has any, with each commit in folders by `layout`."""
 
     spark: SparkSession
     path: str
     columns: Columns
     keys: tuple[str, ...] = ()
-    organised_by: str | None = None
-    buckets: int = BUCKETS
+    layout: Layout = FLAT
 
     def is_empty(self) -> bool:
         """True if nothing was ever written."""
-        return not self._commits()
+        return not self._numbers()
 
     def last_commit(self) -> int:
-        """The number of the latest write, or 0."""
-        return max(self._commits(), default=0)
+        """The number of the latest commit that changed a row, or 0."""
+        return next((n for n in reversed(self._numbers()) if not _is_compaction(self._kinds(n))), 0)
+
+    def writes_after(self, number: int) -> Commits:
+        """The commits that have changed a row since the one with this number."""
+        later = {each: self._kinds(each) for each in self._numbers() if each > number}
+        return {each: kinds for each, kinds in later.items() if not _is_compaction(kinds)}
+
+    def read(self, months: Container[int] | None = None) -> DataFrame:
+        """The rows as of this call. Later writes do not change the returned frame.
 
-    def read(self) -> DataFrame:
-        """The rows as of this call. Later writes do not change the returned frame."""
-        return self._standing(self._commits()).selectExpr(*self.columns)
+        Given `months`, a table that is laid out `ByMonth` lists and opens no other's files.
+        """
+        commits, folders = self._commits(), None
+        if months is not None:
+            folders = [f"{MONTH}={each}" for each in self._values(commits, MONTH) if each in months]
+        return self._standing(commits, folders).selectExpr(*self.columns)
 
     def read_for(self, value: str | None) -> DataFrame:
-        """The rows with one value of the organising column, read from its bucket alone."""
-        wanted = F.lit(value).cast("string")
-        return (
-            self._standing(self._commits())
-            .where(F.col(BUCKET) == F.pmod(F.hash(wanted), self.buckets))
-            .where(F.col(self.organised_by).eqNullSafe(wanted))
-            .selectExpr(*self.columns)
-        )
+        """The rows with one value in a table that is laid out `ByValue`, from its bucket alone."""
+        held = self._standing(self._commits())
+        return held.where(self.layout.holds(value)).selectExpr(*self.columns)
 
     def matching(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key occurs in a stored `batch`. The others never leave the scan."""
+        """The rows whose key occurs in a stored `batch`. The others never leave the scan.
+
+        A table that is laid out `ByKey` lists and opens only the buckets of those keys.
+        """
         commits = self._commits()
-        wanted = Lookup.of(batch, self.keys) if commits else None
-        return self._standing(commits, wanted).selectExpr(*self.columns)
+        return self._matching(commits, Batch.of(batch, *self.keys) if commits else None)
 
     def changes_between(self, after: int, through: int) -> DataFrame:
-        """The rows that some commits wrote, each with its `change`."""
-        numbers = [number for number in self._commits() if after < number <= through]
-        return self._log(f"commit_no={number}" for number in numbers).select(*self.columns, CHANGE)
+        """The rows that some commits wrote, compacted or not, with `commit_no` and `change`."""
+        commits = {n: kinds for n, kinds in self.writes_after(after).items() if n <= through}
+        return self._log(commits).select(*self.columns, "commit_no", CHANGE)
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Add all rows and return their number. A `token` that was used before adds nothing."""
@@ -106,13 +100,16 @@ class Table:
         return self._commit(lambda _: changes)
 
     @scratch_scope()
-    def insert_absent(self, rows: DataFrame) -> int:
-        """Add the rows whose key is new and return their number. `rows` has each key once."""
+    def insert_absent(self, rows: DataFrame, absent_at: int = 0) -> int:
+        """Add the rows whose key is new and return their number. `rows` has each key once.
+
+        If the keys are known to have been `absent_at` some commit, only later ones are searched.
+        """
 
         def absent(new: DataFrame, old: DataFrame) -> DataFrame:
             return new.join(old, list(self.keys), "left_anti").withColumn(CHANGE, F.lit("insert"))
 
-        return self.revise(rows, absent)
+        return self.revise(rows, absent, absent_at)
 
     @scratch_scope()
     def upsert(self, rows: DataFrame, replace_if: str = "true") -> int:
@@ -134,54 +131,122 @@ class Table:
 
         return self.revise(rows, changes)
 
-    def revise(self, rows: DataFrame, compare: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    def revise(
+        self,
+        rows: DataFrame,
+        compare: Callable[[DataFrame, DataFrame], DataFrame],
+        absent_at: int = 0,
+    ) -> int:
         """Merge the changes that `compare` finds between `rows` and the rows `matching` them."""
-        stored_batch = cache(lambda: store_and_measure(rows, "batch", *self.keys))
+        stored_batch = cache(lambda: Batch.stored(rows, "batch", *self.keys))
 
         def changes(commits: Commits) -> DataFrame:
-            batch, wanted = rows, None
-            if commits:
-                batch, fits = stored_batch()
-                wanted = Lookup(batch.select(*self.keys), self.keys, fits)
-            return compare(batch, self._standing(commits, wanted).selectExpr(*self.columns))
+            searched = {number: kinds for number, kinds in commits.items() if number > absent_at}
+            batch = stored_batch() if searched else None
+            return compare(batch.rows if batch else rows, self._matching(searched, batch))
 
         return self._commit(changes)
 
+    def compact(self, whole: bool = True) -> None:
+        """Rewrite the rows into few files, each holding one range of keys. No row changes.
+
+        Unless `whole` is set, the oldest commits stay as long as each outweighs all later ones, so
+        a row is rewritten a logarithmic number of times. Replaced commits are no longer read, but
+        stay in place for running readers and for `changes_between`.
+        """
+
+        def copies(commits: Commits) -> DataFrame:
+            kept = 0 if whole else self._last_worth_keeping(commits)
+            rows = self._standing({n: kinds for n, kinds in commits.items() if n > kept})
+            return rows.withColumn(CHANGE, F.lit(f"{COMPACTED}{kept}"))
+
+        commits = self._commits()
+        if len(commits) > 1 or not all(map(_is_compaction, commits.values())):
+            self._commit(copies, in_key_ranges=True)
+
+    def _numbers(self) -> list[int]:
+        return sorted(map(int, self._names("commit_no=*")))
+
+    def _kinds(self, number: int) -> set[str]:
+        return self._names(f"commit_no={number}/{CHANGE}=*")
+
+    def _values(self, commits: Commits, level: str) -> set[int]:
+        """The values that the layout's first `level` of folders has in some commits."""
+        if level not in self.layout.folders:
+            raise ValueError(f"{self.path} has no folders by {level}")
+        patterns = (f"commit_no={number}/{CHANGE}=*/{level}=*" for number in commits)
+        return {int(name) for pattern in patterns for name in self._names(pattern)}
+
+    def _names(self, pattern: str) -> set[str]:
+        return {path.rpartition("=")[2] for path in glob(self.spark, f"{self.path}/{pattern}")}
+
     def _commits(self) -> Commits:
-        """The commits from the last snapshot on."""
-        commits: Commits = {}
-        for folder in glob(self.spark, f"{self.path}/commit_no=*/{CHANGE}=*"):
-            number, kind = re.search(rf"=(\d+)/{CHANGE}=(\w+)$", folder).groups()
-            commits.setdefault(int(number), set()).add(kind)
-        first = max((number for number in commits if "snapshot" in commits[number]), default=0)
-        return {number: kinds for number, kinds in commits.items() if number >= first}
-
-    def _log(self, folders: Iterable[str]) -> DataFrame:
-        """All rows written to some of the table's folders."""
-        schema = ddl(self.columns | {"commit_no": "int", CHANGE: "string", BUCKET: "int"})
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        """The commits that no later snapshot or compaction replaces."""
+        numbers, commits = self._numbers(), {}
+        number = max(numbers, default=0)
+        while number:
+            commits[number] = kinds = self._kinds(number)
+            if _is_compaction(kinds):
+                number = int(min(kinds).removeprefix(COMPACTED))
+            else:
+                number = 0 if "snapshot" in kinds else number - 1
+        return commits
+
+    def _last_worth_keeping(self, commits: Commits) -> int:
+        """The last commit that a partial compaction leaves alone; none if any row was revised."""
+        if any(kinds & REVISIONS for kinds in commits.values()):
+            return 0
+        sizes = {n: size_of(self.spark, f"{self.path}/commit_no={n}") for n in commits}
+        kept = 0
+        for number in sorted(commits)[:-2]:
+            if sizes.pop(number) <= sum(sizes.values()):
+                break
+            kept = number
+        return kept
+
+    def _log(self, commits: Commits, folders: Iterable[str] | None = None) -> DataFrame:
+        """All rows that some commits wrote, or those in some `folders` of the layout."""
+        levels = {"commit_no": "int", CHANGE: "string"} | dict.fromkeys(self.layout.folders, "int")
+        schema = ddl(self.columns | levels)
+        paths = [f"{self.path}/commit_no={n}/{CHANGE}={k}" for n in commits for k in commits[n]]
+        if folders is not None:
+            patterns = [f"{path}/{{{','.join(folders)}}}" for path in paths if folders]
+            paths = [path for pattern in patterns for path in glob(self.spark, pattern)]
         if not paths:
             return small_frame(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-
-    def _standing(self, commits: Commits, wanted: Lookup | None = None) -> DataFrame:
-        """The rows of `commits` that no later one revises, or just the `wanted` ones."""
-        held = self._log(f"commit_no={number}" for number in commits)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*sorted(paths))
+
+    def _matching(self, commits: Commits, batch: Batch | None) -> DataFrame:
+        folders = None
+        if batch and isinstance(self.layout, ByKey):
+            keys = batch.rows.selectExpr(*map(self._typed, self.keys))
+            folders = self.layout.folders_of(keys, self._values(commits, BUCKET_COUNT))
+        wanted = batch and batch.lookup(self.keys)
+        return self._standing(commits, folders, wanted).selectExpr(*self.columns)
+
+    def _standing(
+        self, commits: Commits, folders: list[str] | None = None, wanted: Lookup | None = None
+    ) -> DataFrame:
+        """The rows of `commits` that no later one revises; or just the `wanted` in `folders`."""
+        held = self._log(commits, folders)
         held = wanted.matching(held) if wanted else held
-        revisions = [
-            f"commit_no={number}/{CHANGE}={kind}"
-            for number, kinds in commits.items()
-            for kind in kinds & REVISIONS
-        ]
-        if not revisions:
+        revisions = {number: kinds & REVISIONS for number, kinds in commits.items()}
+        if not any(revisions.values()):
             return held
-        # Read from their own folders, the revisions show the planner how few they are.
-        revised = aggregate(self._log(revisions), self.keys, "max(commit_no) AS last")
+        # Read from their own folders, the revisions show the planner how few they are. One may lie
+        # in another month than the row that it replaces, but never in another key's bucket.
+        revising = self._log(revisions, folders if isinstance(self.layout, ByKey) else None)
+        revised = aggregate(revising, self.keys, "max(commit_no) AS last")
         outdated = [*(f"held.{key} = revised.{key}" for key in self.keys), "commit_no < last"]
         held = held.where(f"{CHANGE} != 'delete'").alias("held")
         return held.join(revised.alias("revised"), F.expr(" AND ".join(outdated)), "left_anti")
 
-    def _commit(self, changes_to: Callable[[Commits], DataFrame], token: str | None = None) -> int:
+    def _commit(
+        self,
+        changes_to: Callable[[Commits], DataFrame],
+        token: str | None = None,
+        in_key_ranges: bool = False,
+    ) -> int:
         """Write the changes that `changes_to` derives from the commits so far as the next one."""
         while True:
             commits = self._commits()
@@ -189,21 +254,33 @@ class Table:
                 return 0
             staged = OwnFolder(self.spark, self.path, "_staged")
             try:
-                written = self._write(changes_to(commits), staged.path)
+                written = self._write(changes_to(commits), staged.path, in_key_ranges)
                 if token:
                     staged.mark(f"_{token}")
                 target = f"{self.path}/commit_no={max(commits, default=0) + 1}"
                 if not written or staged.publish(target):
-                    return written
+                    break
             finally:
                 staged.discard()
-
-    def _write(self, changes: DataFrame, path: str) -> int:
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        changes, count = measuring(changes.selectExpr(*typed, CHANGE), "count(*)")
-        folders = [CHANGE]
-        if self.organised_by:
-            changes = organise(changes, self.organised_by, self.buckets, CHANGE)
-            folders.append(BUCKET)
-        changes.write.partitionBy(*folders).parquet(path)
+        if written and len(commits) >= MAX_COMMITS and len(self._commits()) > MAX_COMMITS:
+            self.compact(whole=False)
+        return written
+
+    def _write(self, changes: DataFrame, path: str, in_key_ranges: bool) -> int:
+        changes = changes.selectExpr(*map(self._typed, self.columns), CHANGE)
+        placed, count = measuring(changes.selectExpr("*", *self.layout.places(changes)), "count(*)")
+        folders = (CHANGE, *self.layout.folders)
+        order = (*folders, *self.layout.together, *self.keys)
+        if in_key_ranges:
+            placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            placed = self.layout.arranged(placed, order)
+        placed.write.partitionBy(*folders).parquet(path)
         return count() if glob(self.spark, f"{path}/{CHANGE}=*") else 0
+
+    def _typed(self, column: str) -> str:
+        return f"CAST({column} AS {self.columns[column]}) AS {column}"
+
+
+def _is_compaction(kinds: set[str]) -> bool:
+    return any(kind.startswith(COMPACTED) for kind in kinds)

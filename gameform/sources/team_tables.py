@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gameform.operators.frames import union_all
 from gameform.schema import Columns, ddl
 from gameform.sources.folders import glob
-from gameform.sources.table import BUCKET, BUCKETS, organise
+from gameform.sources.layouts import BUCKET, BUCKETS, ByValue
 
 # Paths whose files agree on the type of every column that they share, and all their columns.
 Group = tuple[Columns, list[str]]
@@ -16,8 +16,9 @@ Group = tuple[Columns, list[str]]
 
 def store_by_team(rows: DataFrame, folder: str, source: str, buckets: int = BUCKETS) -> None:
     """Add rows to the data set `source`, with each team's rows kept together."""
-    writer = organise(rows, "team", buckets).write.mode("append").partitionBy(BUCKET)
-    writer.parquet(f"{folder}/{source}")
+    layout = ByValue("team", buckets)
+    arranged = layout.arranged(rows.selectExpr("*", *layout.places(rows)), [BUCKET, "team"])
+    arranged.write.mode("append").partitionBy(BUCKET).parquet(f"{folder}/{source}")
 
 
 def discover_sources(

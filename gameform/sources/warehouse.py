@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gameform.models.registry import ModelStore
+from gameform.operators.batch import Reader
 from gameform.schema import FAMILIES, GAME_KEY, STATS, Columns, Family, mean_names
 from gameform.sources.backlog import Backlog
 from gameform.sources.feeds import BOX_SCORE, FETCHES
+from gameform.sources.layouts import BUCKETS, FLAT, ByKey, ByMonth, ByValue, Layout
 from gameform.sources.scratch import scratch_folder
-from gameform.sources.table import BUCKETS, Table
+from gameform.sources.table import Table
 
 
 def _doubles(*names: str) -> Columns:
@@ -56,6 +58,16 @@ FORM_STATE = CURRENT_FORM | {
     "recent": "array<struct<game_date: date, game_id: bigint, stats: array<double>>>",
     "games_commit": "int",
 }
+DISCOVERED_FEATURES = {
+    "family": "string",
+    "team": "string",
+    "game_id": "bigint",
+    "stat": "string",
+    "game_date": "date",
+    "sp_id": "bigint",
+    "form_source": "string",
+    **_doubles("mean", "label"),
+}
 SCALERS = {
     "family": "string",
     "cutoff": "date",
@@ -97,27 +109,29 @@ def _feature_columns(family: Family) -> Columns:
 class Warehouse:
     """Every stored table by name. A table's folder appears with its first write.
 
-    Tables that are organised by team get `buckets` folders; a warehouse must keep its number.
+    Games and features lie in folders by month. Tables that are organised by team get `buckets`
+    folders; a warehouse must keep its number.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         self.spark = spark
         self.folder = folder
-        self.buckets = buckets
+        by_month = ByMonth("game_date")
 
-        self.archive = self._table("archive", ARCHIVE, organised_by="home_name")
+        self.archive = self._table("archive", ARCHIVE, layout=ByValue("home_name", buckets))
         self.latest_documents = self._table("latest_documents", LATEST_DOCUMENTS, "game_id")
         self.quarantine = self._table("quarantine", QUARANTINE, "fetch_id")
         self.fetched_sides = self._table(
-            "fetched_sides", FETCHED_SIDES, "fetch_id", "side", organised_by="team"
+            "fetched_sides", FETCHED_SIDES, "fetch_id", "side", layout=ByValue("team", buckets)
         )
         self.live_sides = self._table("live_sides", FETCHED_SIDES, "game_id", "side")
 
-        self.games = self._table("games", GAMES, *GAME_KEY)
-        self.features = {
-            family: self._table(f"{family.name}_features", _feature_columns(family), *GAME_KEY)
-            for family in FAMILIES
-        }
+        self.games = self._table("games", GAMES, *GAME_KEY, layout=by_month)
+        self.features = self._feature_tables("features", by_month)
+        self.features_by_key = self._feature_tables("features_by_key", ByKey(GAME_KEY))
+        self.discovered_features = self._table(
+            "discovered_features", DISCOVERED_FEATURES, "family", *GAME_KEY, "stat", layout=by_month
+        )
         self.current_form = self._table("current_form", CURRENT_FORM, "team")
         self.form_state = self._table("current_form", FORM_STATE, "team")
 
@@ -136,6 +150,18 @@ class Warehouse:
         """Both feature tables, by family."""
         return {family: table.read() for family, table in self.features.items()}
 
+    def feature_readers(self) -> dict[Family, Reader]:
+        """For each family, a function that reads some months of its feature table."""
+        return {family: table.read for family, table in self.features.items()}
+
+    def compact(self) -> None:
+        """Rewrite every table that grows with the games into few files, sorted by key."""
+        documents = (self.archive, self.latest_documents, self.quarantine)
+        games = (self.fetched_sides, self.live_sides, self.games, self.dated_forecasts)
+        features = (*self.features.values(), *self.features_by_key.values())
+        for table in (*documents, *games, *features, self.discovered_features):
+            table.compact()
+
     def progress(self, job: str) -> str:
         """The folder in which an incremental job saves how far it has read."""
         return f"{self.folder}/progress/{job}"
@@ -144,7 +170,11 @@ class Warehouse:
         """What one of the tables has gained since a job last finished with it."""
         return Backlog.of(table, self.progress(f"{job}_from_{table.path.rpartition('/')[2]}"))
 
-    def _table(
-        self, name: str, columns: Columns, *keys: str, organised_by: str | None = None
-    ) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", columns, keys, organised_by, self.buckets)
+    def _feature_tables(self, name: str, layout: Layout) -> dict[Family, Table]:
+        return {
+            own: self._table(f"{own.name}_{name}", _feature_columns(own), *GAME_KEY, layout=layout)
+            for own in FAMILIES
+        }
+
+    def _table(self, name: str, columns: Columns, *keys: str, layout: Layout = FLAT) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", columns, keys, layout)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gameform.functions.dates import DateRange
 from gameform.jobs.documents import archive_documents, update_live_sides
 from gameform.jobs.features import add_updates_by_day
-from gameform.jobs.forecasting import forecast_games
+from gameform.jobs.forecasting import Forms, forecast_games
 from gameform.jobs.form import update_current_form
 from gameform.jobs.games import from_feed
 from gameform.models.registry import Registry
@@ -59,10 +59,10 @@ def stream_forecasts(
     warehouse: Warehouse,
     listings: DataFrame,
     fetches: DataFrame,
-    forms: DataFrame,
+    forms: Forms,
     registry: Registry,
 ) -> None:
-    """Forecast a stream of listings. Every batch reads `forms`, so they should be a stored table.
+    """Forecast a stream of listings. With `stored_forms`, a batch reads its own months only.
 
     A date's listings are scaled together. They must land before the same run, and the stream must
     not limit its files per batch.

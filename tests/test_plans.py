@@ -9,15 +9,16 @@ from pyspark.sql import DataFrameWriter
 
 from gameform.functions.dates import DateRange
 from gameform.jobs.documents import archive_documents
-from gameform.jobs.features import extend_features, seed_features
-from gameform.jobs.games import apply_corrections, insert_games
+from gameform.jobs.features import add_updates_by_day, extend_features, seed_features
+from gameform.jobs.forecasting import stored_forms
+from gameform.jobs.games import apply_corrections, insert_games, seed_games
 from gameform.operators.history import History
-from gameform.plans.features import feature_rows
+from gameform.plans.features import feature_rows, side_by_side
 from gameform.queries import forecasts, games, inputs
 from gameform.schema import ATTACK
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
-from gameform.streaming.tables import stream_features
-from tests.samples import frame, land, load, lookup
+from gameform.streaming.tables import stream_features, stream_forecasts
+from tests.samples import fetch, frame, land, listing, load, lookup
 
 
 @pytest.fixture
@@ -60,6 +61,17 @@ def first_steps(plans, table):
     return steps
 
 
+def scans_of(plans, table, column):
+    """The scans of a table that read a column."""
+    lines = (line for plan in plans for line in plan.splitlines() if "FileScan" in line)
+    reads = rf"Location: .*{table}.*ReadSchema: .*\b{column}:"
+    return [line for line in lines if re.search(reads, line)]
+
+
+def months_in(scans):
+    return {int(month) for scan in scans for month in re.findall(r"/month=(\d+)", scan) or [0]}
+
+
 @pytest.mark.parametrize("query", [inputs.forms_in, games.game_sequence, games.starter_form])
 def test_repeats_teams_and_starters_share_one_shuffle_in_the_jvm(spark, tiny_dir, plan_of, query):
     plan = plan_of(query(spark, tiny_dir))
@@ -96,6 +108,54 @@ def test_a_days_forecast_picks_its_games_before_any_shuffle(spark, tiny_dir, wri
     assert formed.rindex("lag(") < formed.index("BroadcastHashJoin [row_id")
 
 
+def test_a_days_forecast_bounds_the_scan_of_the_statistics_by_date(spark, tiny_dir, written_plans):
+    forecasts.predict_winners(spark, tiny_dir)
+    (wide,) = scans_of(written_plans, "box_score.parquet", "hits")
+    pushed = re.search(r"PushedFilters: \[[^]]*", wide)[0]
+    assert re.search(r"GreaterThanOrEqual\(game_date,202[23]-", pushed)
+    assert "LessThanOrEqual(game_date,2023-10-01)" in pushed
+
+
+def test_a_days_updates_read_statistics_only_from_the_months_they_need(
+    spark, warehouse, written_plans
+):
+    # One game a day from April 2022 to January 2023. Starter 2 has not pitched since May.
+    history = [load(game, sp_id=2 if 35 <= game < 45 else 1) for game in range(1, 300)]
+    seed_features(warehouse, frame(spark, BOX_SCORE, history))
+    written_plans.clear()
+    add_updates_by_day(warehouse, frame(spark, UPDATES, [load(300, sp_id=2)]))
+
+    assert months_in(scans_of(written_plans, "/games/", "hits")) == {202205, 202301}
+    assert scans_of(written_plans, "_features/", "label") == []
+    stored = side_by_side(warehouse.read_features()).where("game_id = 300")
+    assert lookup(stored, "form_source", "runs_avg", "runs_p_avg") == {"starter": (297, 42)}
+
+
+def test_a_batch_of_listings_reads_means_only_from_its_games_months(
+    spark, tiny_dir, warehouse, tmp_path, written_plans
+):
+    away = {"team": "BBB", "side": "away"}
+    history = [*map(load, range(1, 200)), *(load(n, row_id=-n, **away) for n in range(1, 200))]
+    seed_features(warehouse, frame(spark, BOX_SCORE, history))
+    written_plans.clear()
+    # Game 40 was played in May, and is listed in August.
+    land(tmp_path, SCHEDULE, [listing(150), listing(40, on=150)])
+    listings = Feeds(spark, str(tmp_path)).stream(SCHEDULE)
+    fetches, forms = frame(spark, FETCHES, [fetch(150), fetch(40)]), stored_forms(warehouse)
+    stream_forecasts(warehouse, listings, fetches, forms, inputs.registry_in(spark, tiny_dir))
+
+    assert months_in(scans_of(written_plans, "_features/", "label")) == {202205, 202208}
+    assert lookup(warehouse.forecasts.read(), "game_id", "home_runs") == {40: 40, 150: 150}
+
+
+def test_a_keyed_write_pushes_its_range_of_keys_into_the_scan(spark, warehouse, written_plans):
+    seed_games(warehouse.games, frame(spark, BOX_SCORE, [load(game) for game in range(1, 50)]))
+    insert_games(warehouse.games, frame(spark, UPDATES, [load(49), load(52, team="it's")]))
+    (scan,) = scans_of(written_plans, "/games/", "game_id")
+    for bound in ("GreaterThanOrEqual(game_id,49)", "LessThanOrEqual(team,it's)"):
+        assert bound in scan.split("PushedFilters")[1]
+
+
 def test_a_game_needs_only_five_games_of_its_starter_and_five_of_the_others(spark):
     loads = frame(spark, BOX_SCORE, [load(game, sp_id=game % 4) for game in range(1, 60)])
     behind = History.behind(loads, loads.where("game_id = 40").select("team", "game_id")).games
@@ -116,7 +176,9 @@ def test_streamed_forecasts_compute_the_forms_once(
 
     forecasts.incremental_forecast(spark, str(tmp_path))
     assert len(first_steps(written_plans, "boxscore_raw.parquet")) == 2
-    assert len(first_steps(written_plans, "box_score.parquet")) == 1
+    # One scan for each feature table, and both before the first batch.
+    assert len(first_steps(written_plans[:2], "box_score.parquet")) == 2
+    assert first_steps(written_plans[2:], "box_score.parquet") == []
 
 
 def test_small_batches_never_shuffle_the_stored_tables(

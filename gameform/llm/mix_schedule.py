@@ -1,26 +1,14 @@
 """Which block of which source fills each slot of a mix. Only per-source figures are needed."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from gameform.llm.batches import running, scrambled
+from gameform.llm.batches import ranges, scrambled
 
 FEISTEL_ROUNDS = 4
 
 
-def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Share `total` by weight. A share stops at its cap, and the excess is shared again."""
-    capped = np.zeros(len(weights), bool)
-    while True:
-        open_weight = weights[~capped].sum()
-        per_weight = (total - caps[capped].sum()) / open_weight if open_weight else 0.0
-        shares = np.where(capped, caps, per_weight * weights)
-        if not (shares > caps).any():
-            return shares
-        capped |= shares > caps
-
-
 def permuted(indexes: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each index goes in the pseudorandom permutation of its length that its key names.
 
@@ -42,72 +30,70 @@ def permuted(indexes: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> np.n
     return results.astype(np.int64)
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """Each source's size and quota in tokens, and its `counts` of blocks in every shard."""
-
-    sizes: np.ndarray
-    quotas: np.ndarray
-    counts: np.ndarray
-    block_length: int
-    seed: int
-
-    @classmethod
-    def draw(
-        cls, sizes: np.ndarray, quotas: np.ndarray, block_length: int, shards: int, seed: int
-    ) -> "Schedule":
-        """Draw every shard's counts from a multinomial over the blocks that are still owed.
-
-        Counts beyond what a source owes are drawn again, so the shards vary by chance while the
-        whole mix meets the quotas.
-        """
-        epochs, rest = np.divmod(quotas, np.maximum(sizes, 1))
-        owed = epochs * -(-sizes // block_length) + -(-rest // block_length)
-        random = np.random.default_rng(seed)
-        counts = np.zeros((shards, len(sizes)), np.int64)
-        for shard, own in enumerate(counts):
-            slots = -(-owed.sum() // (shards - shard))
-            while missing := slots - own.sum():
-                drawn = np.minimum(random.multinomial(missing, owed / owed.sum()), owed)
-                own += drawn
-                owed -= drawn
-        return cls(sizes, quotas, counts, block_length, seed)
-
-    def fill(self, numbers: np.ndarray) -> dict[str, np.ndarray]:
-        """What fills the slots with these numbers, counted through all shards.
-
-        A source's draws go through its blocks in a new permutation each epoch, so no block comes
-        twice before all have come once. Its short last block comes last, and its final draw is cut
-        to the quota.
-        """
-        shard_starts = running(self.counts.sum(axis=1))
-        shard = np.searchsorted(shard_starts, numbers, "right") - 1
-        slot = numbers - shard_starts[shard]
-        # Shuffling a shard's slots interleaves its sources.
-        seat = shard_starts[shard] + permuted(slot, np.diff(shard_starts)[shard], self._key(shard))
-        run_starts = running(self.counts.ravel())
-        run = np.searchsorted(run_starts, seat, "right") - 1
-        source = run % len(self.sizes)
-        drawn_before = (np.cumsum(self.counts, axis=0) - self.counts).ravel()
-
-        size = self.sizes[source]
-        draw = drawn_before[run] + seat - run_starts[run]
-        epoch, turn = np.divmod(draw, -(-size // self.block_length))
-        full_blocks = size // self.block_length
-        block, full = turn.copy(), turn < full_blocks
-        block[full] = permuted(turn[full], full_blocks[full], self._key(source, epoch)[full])
-        left = np.minimum(size, self.quotas[source] - epoch * size) - turn * self.block_length
-        return {
-            "shard": shard,
-            "slot": slot,
-            "source_no": source,
-            "epoch": epoch,
-            "block": block,
-            "length": np.minimum(left, self.block_length),
-        }
-
-    def _key(self, *parts: np.ndarray) -> np.ndarray:
-        key = scrambled(np.array([self.seed]))
-        for part in parts:
-            key = scrambled(key ^ part.astype(np.uint64))
-        return key
+def even_slots(total: int, shards: int) -> np.ndarray:
+    """How many of `total` slots each shard has."""
+    return total // shards + (np.arange(shards) < total % shards)
+
+
+def draw_counts(owed: np.ndarray, slots: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """By shard and source, how many of the shard's `slots` the source fills.
+
+    A shard's counts are a multinomial draw over the blocks that are still `owed`. Counts beyond
+    what a source owes are drawn again, so shards vary by chance while all debts are met.
+    """
+    random, owed = np.random.default_rng(seed), owed.copy()
+    counts = np.zeros((len(slots), len(owed)), np.int64)
+    for wanted, own in zip(slots, counts):
+        while missing := wanted - own.sum():
+            drawn = np.minimum(random.multinomial(missing, owed / owed.sum()), owed)
+            own += drawn
+            owed -= drawn
+    return counts
+
+
+def runs_of(counts: np.ndarray, first_seats: np.ndarray) -> dict[str, np.ndarray]:
+    """Each positive `count`, with its first `seat` in its `shard` and `draw` from its `source`."""
+    shard, source = held = np.nonzero(counts)
+    return {
+        "source": source,
+        "shard": shard,
+        "seat": first_seats[shard] + (counts.cumsum(axis=1) - counts)[held],
+        "draw": (counts.cumsum(axis=0) - counts)[held],
+        "count": counts[held],
+    }
+
+
+def fill(
+    runs: Mapping[str, np.ndarray], slots: np.ndarray, block_length: int, seed: int
+) -> dict[str, np.ndarray]:
+    """The slots and blocks of runs that also give their `source_no`, `source_size` and `quota`.
+
+    A source's draws go through its blocks in a new permutation each epoch, so no block comes twice
+    before all have come once. Its short last block comes last, and its final draw is cut to the
+    quota. A shard's seats are permuted into its `slots`, which interleaves its sources.
+    """
+    seat, draw = (ranges(runs[name], runs[name] + runs["count"]) for name in ("seat", "draw"))
+    shard, source, size, quota = (
+        np.repeat(runs[name], runs["count"])
+        for name in ("shard", "source_no", "source_size", "quota")
+    )
+    epoch, turn = np.divmod(draw, -(-size // block_length))
+    full_blocks = size // block_length
+    block, full = turn.copy(), turn < full_blocks
+    block[full] = permuted(turn[full], full_blocks[full], _key(seed, source, epoch)[full])
+    left = np.minimum(size, quota - epoch * size) - turn * block_length
+    return {
+        "shard": shard,
+        "slot": permuted(seat, slots[shard], _key(seed, shard)),
+        "source_no": source,
+        "epoch": epoch,
+        "block": block,
+        "length": np.minimum(left, block_length),
+    }
+
+
+def _key(seed: int, *parts: np.ndarray) -> np.ndarray:
+    key = scrambled(np.array([seed]))
+    for part in parts:
+        key = scrambled(key ^ part.astype(np.uint64))
+    return key

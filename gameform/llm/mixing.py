@@ -11,23 +11,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gameform.llm.batches import running
-from gameform.llm.mix_schedule import Schedule, capped_shares
+from gameform.functions.numbers import double
+from gameform.llm.mix_schedule import draw_counts, even_slots, fill, runs_of
 from gameform.llm.offsets import with_offsets
 from gameform.llm.rows import keyed_once, row_key
 from gameform.operators.frames import aggregate, small_frame, with_evaluated
-from gameform.operators.joins import broadcast_if_small
+from gameform.operators.joins import is_small, skew_join
 from gameform.sources.scratch import materialize
 
 # A word with the ASCII white space after it, so that joining words gives text again.
 WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
-# The most pairs of a shard and a source. Every task gets the table of their counts: 32 MB.
-MAX_COUNTS = 4_000_000
+# For how many pairs of a shard and a source one task draws the counts.
+GROUP_COUNTS = 1 << 21
 
+# Longer runs of one source's slots in a shard are cut up, and filled by different tasks.
+RUN_SLOTS = 64
+
+_FIGURES = ("source_no", "source_size", "quota")
+_RUNS = ", ".join(f"{name} bigint" for name in ("shard", "seat", "draw", "count", *_FIGURES))
 _SLOTS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint, length bigint"
 
 
@@ -60,15 +65,19 @@ class Recipe:
             return prefix + self.token_column
         return f"regexp_extract_all({prefix}text, r'{WORD}', 0)"
 
-    def weights_of(self, sources: list[str | None]) -> np.ndarray:
-        """The weights of sources that are in order."""
-        if isinstance(self.weights, Mapping):
-            weights = np.array([self.weights.get(source, 0) for source in sources], float)
-        else:
-            weights = np.resize(np.array(self.weights, float), len(sources))
-        if not (np.isfinite(weights) & (weights >= 0)).all():
+    def with_weights(self, sources: DataFrame) -> DataFrame:
+        """Add the `weight` of each `source`, whose place in order is its `source_no`."""
+        by_name = isinstance(self.weights, Mapping)
+        weights = list(map(float, self.weights.values() if by_name else self.weights))
+        if not all(0 <= weight < np.inf for weight in weights):
             raise ValueError("weights must be finite and not negative")
-        return weights
+        if by_name:
+            keys, kind, match = self.weights, "string", "source <=> named"
+        else:
+            keys, kind, match = range(len(weights)), "int", f"source_no % {len(weights)} = named"
+        columns = f"named {kind}, weight double"
+        table = small_frame(sources.sparkSession, zip(keys, weights), columns)
+        return sources.join(table, F.expr(match), "left").fillna(0.0, "weight").drop("named")
 
 
 @dataclass(frozen=True)
@@ -109,23 +118,42 @@ class Mix:
             "transform(pieces, piece -> size(piece.tokens)) AS lengths",
         )
 
-    def documents(self) -> DataFrame:
-        """A mix of words as rows of the input: a document once per epoch that takes any of it.
+    def excerpts(self) -> DataFrame:
+        """A mix of words as input rows, `doc`: one for each unbroken stretch that an epoch takes.
 
-        Where an epoch takes only some of its words, `text` holds just those.
+        Its `text` is that stretch, usually the whole document. `shard`, `slot` and `row_no` give
+        its place in the mix, which is that of its first block.
         """
         if self.recipe.token_column:
             raise ValueError("only a mix of words can be turned back into texts")
-        spans = "sort_array(collect_list(struct(first_token, n_tokens))) AS spans"
-        whole = "sum(n_tokens) = max(size) AS whole"
-        visits = aggregate(self._spans(), ["row_no", "key", "epoch"], spans, whole)
-        taken = "flatten(transform(spans, s -> slice(words, s.first_token + 1, s.n_tokens)))"
-        # Passing the words through a lambda splits the text once, not once per span.
-        words = f"array({self.recipe.tokens('doc.')})"
-        text = f"IF(whole, doc.text, transform({words}, words -> array_join({taken}, ''))[0])"
-        docs = keyed_once(self.docs, self.recipe.key).join(visits, "key")
-        rewritten = F.col("doc").withField("text", F.col("excerpt")).alias("doc")
-        return with_evaluated(docs, excerpt=text).select(rewritten).select("doc.*")
+        taken = "sum(n_tokens) OVER (PARTITION BY row_no, epoch ORDER BY first_token)"
+        spans = self._spans().selectExpr("*", f"first_token + n_tokens - {taken} AS left_out")
+        stretches = aggregate(
+            spans,
+            ["row_no", "key", "size", "epoch", "left_out"],
+            "min(struct(first_token, shard, slot)) AS first",
+            "sum(n_tokens) AS n_tokens",
+        )
+        wanted = aggregate(
+            stretches,
+            ["row_no", "key", "size"],
+            "collect_list(struct(first.*, n_tokens)) AS stretches",
+            "min(n_tokens) < size AS is_cut",
+        )
+        docs = keyed_once(self.docs, self.recipe.key).join(wanted, "key")
+        split = with_evaluated(docs, words=f"IF(is_cut, {self.recipe.tokens('doc.')}, NULL)")
+
+        def excerpt(stretch: Column) -> Column:
+            part = F.array_join(F.slice("words", stretch.first_token + 1, stretch.n_tokens), "")
+            text = F.when(stretch.n_tokens < F.col("size"), part).otherwise(F.col("doc.text"))
+            place = stretch.shard.alias("shard"), stretch.slot.alias("slot"), "row_no"
+            return F.struct(*place, F.col("doc").withField("text", text).alias("doc"))
+
+        return split.select(F.inline(F.transform("stretches", excerpt)))
+
+    def documents(self) -> DataFrame:
+        """The `excerpts` with just the input's columns, sorted into the order that was drawn."""
+        return self.excerpts().orderBy("shard", "slot", "row_no").select("doc.*")
 
     def _spans(self) -> DataFrame:
         """Each slot's stretches of documents: `n_tokens` tokens from their `first_token` on."""
@@ -148,40 +176,96 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     Each source gives its target, rounded to a whole token, and the same input and recipe always
     give the same mix. Null is a source like any other. A null, empty or blank text has no tokens
     and is never taken; a long one spans as many blocks as it needs. Rows with a null or repeated
-    id are each packed. An empty table gives an empty mix. One total per source is collected, so
-    more sources than `MAX_COUNTS` allows for the recipe's shards raise `ValueError`.
+    id are each packed. An empty table gives an empty mix. The sources may be of any number, as
+    their figures stay in a table.
     """
-    spark = docs.sparkSession
     size = f"bigint(coalesce(array_size({recipe.tokens()}), 0)) AS size"
+    # These two columns sort the null source last, and let it join.
+    name = {"unnamed": F.expr("source IS NULL"), "name": F.expr("coalesce(source, '')")}
     sized = materialize(docs.selectExpr(f"{recipe.key} AS key", "source", size), "sizes")
+    totals = materialize(aggregate(sized, ["source"], "sum(size) AS source_size"), "totals")
+    numbered = with_offsets(totals.withColumns(name), list(name), source_no="1", base="source_size")
+    sources = _with_quotas(materialize(recipe.with_weights(numbered), "sources"), recipe)
 
-    most = MAX_COUNTS // recipe.shards
-    totals = aggregate(sized, ["source"], "sum(size)").orderBy(F.asc_nulls_last("source"))
-    totals = totals.take(most + 1)
-    if len(totals) > most:
-        raise ValueError(f"{recipe.shards} shards can mix at most {most} sources")
-    names = [name for name, _ in totals]
-    sizes = np.array([total for _, total in totals], np.int64)
-    caps = recipe.max_epochs * sizes.astype(float)
-    targets = capped_shares(recipe.volume * sizes.sum(), recipe.weights_of(names), caps)
-    quotas = np.minimum(targets.round(), caps).astype(np.int64)
-
-    sources = small_frame(
-        spark,
-        zip(names, range(len(names)), running(sizes).tolist(), sizes.tolist(), targets.tolist()),
-        "name string, source_no bigint, source_start bigint, source_size bigint, target double",
+    rows = sized.withColumns(name).drop("source")
+    laid = with_offsets(rows, [*name, "key"], row_no="1", offset="size")
+    if is_small(sources):
+        packed = laid.join(F.broadcast(sources), list(name))
+    else:
+        packed = skew_join(laid, sources, list(name), spread_by="row_no")
+    packed = packed.selectExpr("*", "offset - base AS start")
+    return Mix(docs, recipe, packed, _slots(sources, recipe))
+
+
+def capped_share(sources: DataFrame, total: float) -> str:
+    """SQL for a row's part of `total` by `weight`. It stops at `cap`; the excess is shared again.
+
+    Each pass over the rows raises the part per weight, until no more of them reach their caps.
+    """
+    level = 0.0
+    while True:
+        is_capped = f"{double(level)} * weight > cap"
+        sums = f"sum(IF({is_capped}, cap, 0))", f"sum(IF({is_capped}, 0, weight))"
+        settled, open_weight = sources.selectExpr(*sums).first()
+        if not open_weight or (total - settled) / open_weight <= level:
+            return f"least({double(level)} * weight, cap)"
+        level = (total - settled) / open_weight
+
+
+def _with_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each source's `target`, its `quota` of whole tokens, and the blocks `owed` for those."""
+    (size,) = sources.selectExpr("coalesce(sum(source_size), 0)").first()
+    capped = sources.selectExpr("*", f"{double(recipe.max_epochs)} * source_size AS cap")
+
+    def blocks(tokens: str) -> str:
+        return f"(({tokens} + {recipe.block_length - 1}) DIV {recipe.block_length})"
+
+    epoch = "greatest(source_size, 1)"
+    owed = f"(quota DIV {epoch}) * {blocks(epoch)} + {blocks(f'quota % {epoch}')} AS owed"
+    return (
+        capped.selectExpr("*", f"{capped_share(capped, recipe.volume * size)} AS target")
+        .selectExpr("*", "bigint(least(rint(target), cap)) AS quota")
+        .selectExpr("*", owed)
     )
-    sources = broadcast_if_small(sources, "64 + coalesce(octet_length(name), 0)")
-    numbered = sized.join(sources, F.expr("source <=> name")).drop("name")
-    laid = with_offsets(numbered, ["source_no", "key"], row_no="1", offset="size")
-    packed = laid.selectExpr("*", "offset - source_start AS start")
-    schedule = Schedule.draw(sizes, quotas, recipe.block_length, recipe.shards, recipe.seed)
-    return Mix(docs, recipe, packed, _slots(spark, schedule))
 
 
-def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(schedule.fill(batch["id"].to_numpy()))
+def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Every slot with its block.
 
-    return spark.range(int(schedule.counts.sum())).mapInArrow(fill, _SLOTS)
+    A multinomial can be drawn in two steps. Each shard's slots are first dealt among large groups
+    of sources, and then, by one task per group, among the group's own.
+    """
+    group = f"source_no DIV {-(-GROUP_COUNTS // recipe.shards)} AS group"
+    grouped = sources.selectExpr(group, "owed", *_FIGURES)
+    debts = sorted(aggregate(grouped, ["group"], "sum(owed)").collect())
+    owed = np.array([debt for _, debt in debts], np.int64)
+    slots = even_slots(owed.sum(), recipe.shards)
+    seed, block_length = recipe.seed, recipe.block_length
+    by_group = draw_counts(owed, slots, [seed]).T
+    seats = small_frame(
+        sources.sparkSession,
+        zip(range(len(owed)), by_group, by_group.cumsum(axis=0) - by_group),
+        "group bigint, counts array<bigint>, first_seats array<bigint>",
+    )
+
+    def draw(members: pa.Table, own: pa.Table) -> pa.Table:
+        members = members.sort_by("source_no")
+        number, counts, first_seats = (np.array(column[0].as_py()) for column in own.columns)
+        drawn = draw_counts(members["owed"].to_numpy(), counts, [seed, 1 + number])
+        runs = runs_of(drawn, first_seats)
+        figures = members.take(runs.pop("source"))
+        return pa.table(runs | {name: figures[name] for name in _FIGURES})
+
+    def fill_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = {name: batch[name].to_numpy() for name in batch.column_names}
+            yield pa.record_batch(fill(runs, slots, block_length, seed))
+
+    runs = grouped.groupBy("group").cogroup(seats.groupBy("group")).applyInArrow(draw, _RUNS)
+    rest = "seat + skip AS seat", "draw + skip AS draw", f"least(count - skip, {RUN_SLOTS}) count"
+    return (
+        runs.selectExpr("*", f"explode(sequence(0, count - 1, {RUN_SLOTS})) AS skip")
+        .selectExpr("shard", *rest, *_FIGURES)
+        .repartition("shard", "seat")
+        .mapInArrow(fill_runs, _SLOTS)
+    )

@@ -1,8 +1,8 @@
 """BK-trees over 64-bit fingerprints (Burkhard and Keller, CACM 16, 1973).
 
 A node's children are keyed by their Hamming distance to it. If a probe is d bits from a node, the
-triangle inequality confines its matches to the children keyed d - radius to d + radius. Many trees
-are built and searched at once, level by level, as arrays.
+triangle inequality confines its matches to the children keyed d - radius to d + radius. A tree is
+built level by level, as arrays, and searched for many probes at once.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from gameform.llm.batches import ranges
+from gameform.llm.batches import ranges, running
 
 # How many values a Hamming distance between fingerprints can take.
 DISTANCES = 65
@@ -20,24 +20,22 @@ STEP_VISITS = 1 << 16
 
 
 @dataclass(frozen=True)
-class Forest:
-    """One tree per bucket. Nodes are sorted by bucket, and a bucket's first node is its root.
+class Tree:
+    """The nodes' fingerprints and parents. The first node is the root, whose parent is -1.
 
-    A root's parent is -1. An edge's key is the distance between its two fingerprints.
+    An edge's key is the distance between its two fingerprints.
     """
 
-    buckets: np.ndarray
     fingerprints: np.ndarray
     parents: np.ndarray
 
     @classmethod
-    def grow(cls, buckets: np.ndarray, fingerprints: np.ndarray) -> "Forest":
-        """Insert each fingerprint into the tree of its bucket."""
-        order = np.lexsort((fingerprints, buckets))
-        buckets, fingerprints = buckets[order], fingerprints[order]
-        parents = np.searchsorted(buckets, buckets)
-        parents[parents == np.arange(len(parents))] = -1
-        sinking = np.flatnonzero(parents >= 0)
+    def grow(cls, fingerprints: np.ndarray) -> "Tree":
+        """Insert the distinct fingerprints in ascending order. There must be at least one."""
+        fingerprints = np.unique(fingerprints)
+        parents = np.zeros(len(fingerprints), np.int64)
+        parents[0] = -1
+        sinking = np.arange(1, len(parents))
         while len(sinking):
             edges = _edges(parents[sinking], fingerprints[sinking], fingerprints)
             _, first, edge = np.unique(edges, return_index=True, return_inverse=True)
@@ -46,26 +44,24 @@ class Forest:
             below = holders != sinking
             sinking = sinking[below]
             parents[sinking] = holders[below]
-        return cls(buckets, fingerprints, parents)
+        return cls(fingerprints, parents)
 
     def search(
         self,
-        buckets: np.ndarray,
         fingerprints: np.ndarray,
         radius: int,
         worthwhile: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of probes and of the nodes in their buckets within `radius`, in batches.
+        """The numbers of probes and of the nodes within `radius` of them, in batches.
 
         `worthwhile` may say, for probes and the nodes they have come to, which subtrees to enter.
         """
         children = np.flatnonzero(self.parents >= 0)
         edges = _edges(self.parents[children], self.fingerprints[children], self.fingerprints)
-        by_edge = np.argsort(edges)
-        children, edges = children[by_edge], edges[by_edge]
+        children = children[np.argsort(edges)]
+        edges_before = running(np.bincount(edges, minlength=len(self.parents) * DISTANCES))
 
-        probes = np.flatnonzero(np.isin(buckets, self.buckets))
-        waiting = [(probes, np.searchsorted(self.buckets, buckets[probes]))]
+        waiting = [(np.arange(len(fingerprints)), np.zeros(len(fingerprints), np.int64))]
         while waiting:
             probes, nodes = waiting.pop()
             if len(probes) > STEP_VISITS:
@@ -78,8 +74,8 @@ class Forest:
             yield probes[distance <= radius], nodes[distance <= radius]
 
             lowest, beyond = np.clip([distance - radius, distance + radius + 1], 0, DISTANCES)
-            starts = np.searchsorted(edges, nodes * DISTANCES + lowest)
-            ends = np.searchsorted(edges, nodes * DISTANCES + beyond)
+            starts = edges_before[nodes * DISTANCES + lowest]
+            ends = edges_before[nodes * DISTANCES + beyond]
             if (ends > starts).any():
                 waiting.append((np.repeat(probes, ends - starts), children[ranges(starts, ends)]))
 

@@ -1,11 +1,11 @@
 """Near duplicates by SimHash fingerprints, searched in sharded BK-trees.
 
 1. Equal fingerprints collapse into one, so exact copies cost nothing further.
-2. Fingerprints are cut into blocks of bits. Two within the radius differ in no more blocks than
-   that, so they share the bucket named by some choice of the other blocks.
-3. Buckets are dealt into shards of bounded size, and each shard grows a BK-tree per bucket.
-4. Every shard searches its own trees. Where buckets are too crowded for one shard, the trees are
-   also broadcast to the sibling shards that hold the rest.
+2. Fingerprints are routed to shards by blocks of their bits. Two within the radius differ in no
+   more blocks than that, so some choice of the other blocks sends them to the same place.
+3. Each shard grows one BK-tree, which is broadcast to the fingerprints routed there, or shuffled if
+   all trees together are too large. A crowded place has several shards.
+4. A fingerprint follows only the edges that lie within the radius of its own distance.
 5. Matches are united as they are found, so a search returns fewer links than it has fingerprints,
    and skips every subtree that its probe is already connected to.
 """
@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
+from gameform.functions.numbers import array
 from gameform.llm.batches import map_texts
-from gameform.llm.bk_trees import Forest
+from gameform.llm.bk_trees import Tree
 from gameform.llm.components import LINKS, connected_components, stars, unite
 from gameform.llm.rows import keyed_once, row_key
 from gameform.operators.frames import aggregate
@@ -31,16 +32,20 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 
-# The average number of tree nodes that a shard holds at most.
+# The usual number of nodes in a tree, and the number above which a crowded one is cut up.
+TREE_NODES = 512
 SHARD_NODES = 16_384
 
+# A bound on what a node takes up in a broadcast, with the copies made on its way.
+NODE_BYTES = 64
+
 # Shuffling one more copy of a fingerprint costs about as much as so many comparisons.
 COPY_COST = 64
 
 SHINGLES_AT_ONCE = 65_536
 
 _KEY = row_key("text")
-_FOREST = "struct<buckets: array<int>, fingerprints: array<bigint>, parents: array<bigint>>"
+_TREE = "struct<fingerprints: array<bigint>, parents: array<bigint>>"
 
 
 def near_duplicates(
@@ -63,7 +68,11 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One whole row of each component of `near_duplicates`: one with its smallest `doc_id`."""
+    """One whole row of each component of `near_duplicates`: one with its smallest `doc_id`.
+
+    Null, empty and blank texts are one component. Of repeated rows one stays, a null id only where
+    its component has no other. An empty table stays empty.
+    """
     rows = _with_leaders(docs, shingle_words, max_distance, SHARD_NODES)
     leaders = rows.where("key = leader").select("key").distinct()
     return keyed_once(docs, _KEY).join(leaders, "key").select("doc.*")
@@ -93,21 +102,40 @@ def near_links(
     """Links that connect the distinct `fingerprint`s just as all pairs within the distance do."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
-    forests = materialize(_shard_forests(fingerprints, max_distance, shard_nodes), "bk-trees")
-    own = forests.selectExpr("forest AS probes", "forest AS trees")
-
-    crowded = forests.where("pieces > 1")
-    sent = crowded.where("piece > 0").selectExpr(
-        "cell", "explode(sequence(0, piece - 1)) AS piece", "forest AS trees"
-    )
-    siblings = crowded.join(broadcast_if_small(sent, "24 * size(trees.parents)"), ["cell", "piece"])
+    shards = materialize(shard_trees(fingerprints, max_distance, shard_nodes), "bk-trees")
+    probes = shards.selectExpr("cell", "piece", "tree.fingerprints AS probes")
+    trees = shards.selectExpr("cell", "explode(sequence(0, piece)) AS piece", "tree")
+    trees = broadcast_if_small(trees, f"{NODE_BYTES} * size(tree.parents)")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for probes, trees in zip(batch["probes"], batch["trees"]):
-                yield _spanning_links(_opened(probes), _opened(trees), max_distance)
+            for own, stored in zip(batch["probes"], batch["tree"]):
+                tree = Tree(**{name: nodes.values.to_numpy() for name, nodes in stored.items()})
+                yield _spanning_links(own.values.to_numpy(), tree, max_distance)
+
+    return probes.join(trees, ["cell", "piece"]).mapInArrow(search, LINKS)
 
-    return own.union(siblings.selectExpr("forest AS probes", "trees")).mapInArrow(search, LINKS)
+
+def shard_trees(fingerprints: DataFrame, max_distance: int, shard_nodes: int) -> DataFrame:
+    """The `tree` of each shard. Buckets hash into a `cell`, and a shard is one `piece` of that."""
+    count = fingerprints.count()
+    masks = bucket_masks(count, max_distance)
+    cells = max(len(masks), -(-count * len(masks) // min(TREE_NODES, shard_nodes)))
+    routes = array(f"pmod(xxhash64({mask}L, fingerprint & {mask}L), {cells})" for mask in masks)
+    nodes = fingerprints.selectExpr("fingerprint", f"explode({routes}) AS cell")
+    sizes = aggregate(nodes, ["cell"], f"ceil(count(*) / {shard_nodes}) AS pieces")
+    crowded = broadcast_if_small(materialize(sizes.where("pieces > 1"), "crowded-cells"))
+    piece = "pmod(xxhash64(fingerprint), coalesce(pieces, 1)) AS piece"
+    sharded = nodes.join(crowded, "cell", "left").selectExpr("cell", piece, "fingerprint")
+
+    def grow(shard: pa.Table) -> pa.Table:
+        tree = Tree.grow(shard["fingerprint"].to_numpy())
+        arrays = pa.record_batch({name: [values] for name, values in vars(tree).items()})
+        place = shard.select(["cell", "piece"]).slice(0, 1)
+        return place.append_column("tree", arrays.to_struct_array())
+
+    columns = f"cell bigint, piece bigint, tree {_TREE}"
+    return sharded.groupBy("cell", "piece").applyInArrow(grow, columns)
 
 
 def bucket_masks(count: int, max_distance: int) -> list[int]:
@@ -156,50 +184,17 @@ def _with_leaders(
     )
 
 
-def _shard_forests(fingerprints: DataFrame, max_distance: int, shard_nodes: int) -> DataFrame:
-    """The `forest` of each shard. Buckets hash into a `cell`, which is cut into `pieces` shards."""
-    count = fingerprints.count()
-    masks = bucket_masks(count, max_distance)
-    # Cells are half full on average, so only those with a crowded bucket are cut.
-    cells = max(len(masks), -(-2 * count * len(masks) // shard_nodes))
-    buckets = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
-    nodes = fingerprints.selectExpr("fingerprint", f"explode(array({buckets})) AS hash").selectExpr(
-        "fingerprint", f"pmod(hash, {cells}) AS cell", "int(shiftright(hash, 32)) AS bucket"
-    )
-    sizes = aggregate(nodes, ["cell"], f"ceil(count(*) / {shard_nodes}) AS pieces")
-    crowded = broadcast_if_small(materialize(sizes.where("pieces > 1"), "crowded-cells"))
-    sharded = (
-        nodes.join(crowded, "cell", "left")
-        .fillna(1, "pieces")
-        .selectExpr("*", "pmod(xxhash64(fingerprint), pieces) AS piece")
-    )
-
-    def grow(shard: pa.Table) -> pa.Table:
-        forest = Forest.grow(shard["bucket"].to_numpy(), shard["fingerprint"].to_numpy())
-        arrays = pa.record_batch({name: [values] for name, values in vars(forest).items()})
-        place = shard.select(["cell", "piece", "pieces"]).slice(0, 1)
-        return place.append_column("forest", arrays.to_struct_array())
-
-    columns = f"cell bigint, piece bigint, pieces bigint, forest {_FOREST}"
-    return sharded.groupBy("cell", "piece").applyInArrow(grow, columns)
-
-
-def _opened(forest: pa.StructScalar) -> Forest:
-    return Forest(**{name: values.values.to_numpy() for name, values in forest.items()})
-
-
-def _spanning_links(probes: Forest, trees: Forest, max_distance: int) -> pa.RecordBatch:
-    """Search `trees` for the nodes of `probes`, and link each to the smallest that it reaches."""
-    both = np.concatenate([probes.fingerprints, trees.fingerprints])
-    distinct, places = np.unique(both, return_inverse=True)
-    probe_places, node_places = np.split(places, [len(probes.fingerprints)])
+def _spanning_links(probes: np.ndarray, tree: Tree, max_distance: int) -> pa.RecordBatch:
+    """Search the tree for the probes, and link each fingerprint to the smallest that it reaches."""
+    distinct, places = np.unique(np.concatenate([probes, tree.fingerprints]), return_inverse=True)
+    probe_places, node_places = np.split(places, [len(probes)])
     labels = np.arange(len(distinct))
-    below = trees.subtree_labels(node_places)
+    below = tree.subtree_labels(node_places)
 
     def adds_links(probe: np.ndarray, node: np.ndarray) -> np.ndarray:
         return labels[probe_places[probe]] != below[node]
 
-    for probe, node in trees.search(probes.buckets, probes.fingerprints, max_distance, adds_links):
+    for probe, node in tree.search(probes, max_distance, adds_links):
         labels = unite(labels, probe_places[probe], node_places[node])
-        below = trees.subtree_labels(labels[node_places])
+        below = tree.subtree_labels(labels[node_places])
     return stars(distinct, labels)

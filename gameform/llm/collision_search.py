@@ -12,16 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gameform.llm.vector_blocks import (
-    BLOCK_ROWS,
-    best_per_query,
-    block_count,
-    lifted,
-    longest,
-    search_blocks,
-    usable_vectors,
-)
-from gameform.sources.scratch import materialize
+from gameform.llm.vector_blocks import BLOCK_ROWS, lifted, longest, usable_vectors
+from gameform.llm.vector_routing import routed_search
 
 # How many rows of a block are tried as queries to choose the first radius.
 RADIUS_SAMPLE = 32
@@ -62,7 +54,7 @@ def nearest_neighbours(
     zero, or hold a null or non-finite component. A repeated id counts once, with its smallest
     vector. An empty table on either side gives no rows.
 
-    Rows are dealt into blocks by the hash of their ids, and every query searches every block.
+    Near rows share a block, and a query visits only the blocks that may improve on its first.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -75,13 +67,9 @@ def nearest_neighbours(
 
     def prepared(side: DataFrame) -> DataFrame:
         doubles = side.selectExpr("vec_id", "CAST(embedding AS array<double>) AS embedding")
-        return materialize(usable_vectors(doubles.where("exists(embedding, x -> x != 0)")), "side")
+        return usable_vectors(doubles.where("exists(embedding, x -> x != 0)"))
 
-    rows, queries = prepared(rows), prepared(queries)
-    blocks = block_count(rows.count(), block_rows)
-    rows = rows.selectExpr("*", f"int(pmod(xxhash64(vec_id), {blocks})) AS block")
-    queries = queries.selectExpr("*", f"sequence(0, {blocks - 1}) AS blocks")
-    return best_per_query(search_blocks(rows, queries, search, "double", block_rows), k)
+    return routed_search(prepared(rows), prepared(queries), k, search, "double", block_rows)
 
 
 class CollisionIndex:

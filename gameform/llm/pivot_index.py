@@ -81,6 +81,7 @@ class PivotIndex:
 
     def __init__(self, vectors: np.ndarray) -> None:
         self._pivots = Pivots.fit(vectors, -(-len(vectors) // ROWS_PER_PIVOT), longest(vectors))
+        self._lengths = np.linalg.norm(vectors, axis=1)
         nearest, distance = self._pivots.keys(vectors)
         self._rows = np.lexsort((distance, nearest))
         self._vectors = vectors[self._rows]
@@ -95,9 +96,11 @@ class PivotIndex:
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's `k` best rows other than its `own`, and their scores, best first."""
-        largest = longest(queries) * self._pivots.length * (1 + ROUNDING)
-        if largest >= 2.0**63:
+        *_, second, first = np.sort(np.append(self._lengths, 0))
+        longest_other = np.where(own == self._lengths.argmax(), second, first)
+        if (np.linalg.norm(queries, axis=1) * longest_other * (1 + ROUNDING) >= 2.0**63).any():
             raise OverflowError("these vectors' inner products might not fit 64-bit integers")
+        largest = longest(queries) * first * (1 + ROUNDING)
         # Doubles multiply much faster, and hold every integer up to 2**53.
         queries = queries.astype(np.float64 if largest < 2.0**53 else np.int64)
         best = np.full((len(queries), k), -1)

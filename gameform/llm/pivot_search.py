@@ -1,39 +1,18 @@
 """Exact top-k search by inner product, with a pivot-distance index on two levels.
 
-All vectors are sorted by nearest pivot and distance and cut into blocks, so a block covers a few
-rings. A query first searches the block nearest to it. Its k-th score there bounds how far better
-vectors can lie, and it is then sent only to the blocks with a ring within that reach. Inside a
-block, `PivotIndex` does the same with finer rings.
+Coarse rings around pivots decide which blocks a query visits, as `vector_routing` describes. Inside
+a block, `PivotIndex` does the same with finer rings.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import astuple
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gameform.llm.batches import list_array, running
-from gameform.llm.offsets import with_offsets
-from gameform.llm.pivot_index import NO_SCORE, PivotIndex, Pivots, Rings
-from gameform.llm.vector_blocks import (
-    BLOCK_ROWS,
-    best_per_query,
-    block_count,
-    search_blocks,
-    usable_vectors,
-)
-from gameform.operators.frames import aggregate
-from gameform.sources.scratch import materialize
-
-# The pivots of all rows are fitted on a sample of at most MAX_PIVOTS * SAMPLE_PER_PIVOT of them.
-PIVOTS_PER_BLOCK = 4
-MAX_PIVOTS = 1024
-SAMPLE_PER_PIVOT = 16
+from gameform.llm.pivot_index import NO_SCORE, PivotIndex
+from gameform.llm.vector_blocks import BLOCK_ROWS, usable_vectors
+from gameform.llm.vector_routing import routed_search
 
 QUERIES_AT_ONCE = 4096
-BOUNDS_AT_ONCE = 1 << 22
 
 
 def quantized(rows: DataFrame, scale: int) -> DataFrame:
@@ -64,115 +43,11 @@ def exact_top_k(
         filled = scores != NO_SCORE
         return np.nonzero(filled)[0], found[filled], scores[filled]
 
-    layout = Layout(_integer_vectors(rows), block_rows)
-    homed = materialize(_integer_vectors(queries).withColumn("blocks", layout.nearest()), "queries")
-    first = materialize(search_blocks(layout.rows, homed, search, "bigint", block_rows), "found")
-
-    kth_score = f"IF(count(*) = {k}, min(score), NULL)"
-    kth = aggregate(first, ["query_id"], kth_score).toDF("vec_id", "kth")
-    others = F.array_except(layout.within_reach(f"coalesce(kth, {NO_SCORE}L)"), "blocks")
-    roaming = materialize(homed.join(kth, "vec_id", "left").withColumn("blocks", others), "queries")
-    further = search_blocks(layout.rows, roaming, search, "bigint", block_rows)
-    return best_per_query(first.union(further), k)
-
-
-class Layout:
-    """The `rows` with their `block`, and the rings that each block covers.
-
-    Vectors of each width have their own pivots. There is one ring per block and one per pivot at
-    most, so their number is bounded by `MAX_BLOCKS` and `MAX_PIVOTS`.
-    """
-
-    def __init__(self, rows: DataFrame, block_rows: int) -> None:
-        context = rows.sparkSession.sparkContext
-        rows = materialize(rows.selectExpr("*", "size(embedding) AS width"), "vectors")
-        count = rows.count()
-        blocks = block_count(count, block_rows)
-        pivots = context.broadcast(_fit_pivots(rows, min(MAX_PIVOTS, PIVOTS_PER_BLOCK * blocks)))
-
-        @F.arrow_udf("pivot_no bigint, distance double")
-        def key(embeddings: pa.Array) -> pa.Array:
-            nearest, distance = np.empty(len(embeddings), np.int64), np.empty(len(embeddings))
-            for places, vectors in _by_width(embeddings, BOUNDS_AT_ONCE // MAX_PIVOTS):
-                own = Pivots(*pivots.value[vectors.shape[1]])
-                nearest[places], distance[places] = own.keys(vectors)
-            return pa.record_batch({"pivot_no": nearest, "distance": distance}).to_struct_array()
-
-        keyed = rows.withColumn("key", key("embedding")).select(*rows.columns, "key.*")
-        ordered = with_offsets(keyed, ["width", "pivot_no", "distance", "vec_id"], row_no="1")
-        self.rows = ordered.selectExpr("*", f"int(row_no * {blocks} DIV {max(count, 1)}) AS block")
-
-        extents = "min(distance)", "max(distance)"
-        rings = aggregate(self.rows, ["width", "block", "pivot_no"], *extents).toArrow().to_pandas()
-        self._pivots, self._ring_count = pivots, max(len(rings), 1)
-        self._rings = context.broadcast(
-            {
-                width: [own[column].to_numpy() for column in own.columns[1:]]
-                for width, own in rings.sort_values(["block", "pivot_no"]).groupby("width")
-            }
-        )
-
-    def nearest(self) -> Column:
-        """The block that a query's `embedding` is nearest to, in an array; or none."""
-
-        def choose(pivots: Pivots, rings: Rings, queries: np.ndarray, _: np.ndarray) -> tuple:
-            to_pivots = pivots.distances(queries)
-            ring = (to_pivots[:, rings.pivots] + rings.gaps(to_pivots)).argmin(axis=1)
-            return np.arange(len(queries)), ring
-
-        return self._blocks(choose, "0L")
-
-    def within_reach(self, score: str) -> Column:
-        """The blocks that may hold a vector with at least `score` for a query's `embedding`."""
-
-        def choose(pivots: Pivots, rings: Rings, queries: np.ndarray, scores: np.ndarray) -> tuple:
-            reach = pivots.reach(queries, scores)
-            return np.nonzero(rings.gaps(pivots.distances(queries)) <= reach[:, None])
-
-        return self._blocks(choose, score)
-
-    def _blocks(self, choose: Callable[..., tuple], score: str) -> Column:
-        """Each query's blocks, from the pairs of a query and a ring that `choose` returns."""
-        pivots, rings, at_once = self._pivots, self._rings, -(-BOUNDS_AT_ONCE // self._ring_count)
-
-        @F.arrow_udf("array<int>")
-        def route(embeddings: pa.Array, scores: pa.Array) -> pa.Array:
-            pairs = [np.empty((2, 0), np.int32)]
-            for places, queries in _by_width(embeddings, at_once):
-                if (width := queries.shape[1]) in rings.value:
-                    blocks, *extents = rings.value[width]
-                    known = Pivots(*pivots.value[width]), Rings(*extents)
-                    query, ring = choose(*known, queries, scores.to_numpy()[places])
-                    pairs.append(np.array([places[query], blocks[ring]], np.int32))
-            query, block = np.hstack(pairs)
-            offsets = running(np.bincount(query, minlength=len(embeddings)))
-            return list_array(block[np.argsort(query, kind="stable")], offsets)
-
-        return F.array_distinct(route("embedding", F.expr(score)))
+    rows, queries = _integer_vectors(rows), _integer_vectors(queries)
+    return routed_search(rows, queries, k, search, "bigint", block_rows)
 
 
 def _integer_vectors(rows: DataFrame) -> DataFrame:
     if not dict(rows.dtypes)["embedding"].endswith("int>"):
         raise TypeError("exact search needs integer vectors; see `quantized`")
     return usable_vectors(rows.select("vec_id", F.col("embedding").cast("array<bigint>")))
-
-
-def _fit_pivots(rows: DataFrame, count: int) -> dict[int, tuple[np.ndarray, float]]:
-    """The fields of each width's `Pivots`. A width that the sample misses gets a single one."""
-    squares = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
-    lengths = dict(aggregate(rows, ["width"], f"sqrt(max({squares}))").collect())
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_PIVOT).toArrow()
-    fitted = {width: (np.zeros((1, width + 1)), length) for width, length in lengths.items()}
-    for _, vectors in _by_width(sample["embedding"].combine_chunks(), len(sample)):
-        width, share = vectors.shape[1], -(-len(vectors) // SAMPLE_PER_PIVOT)
-        fitted[width] = astuple(Pivots.fit(vectors, share, lengths[width]))
-    return fitted
-
-
-def _by_width(embeddings: pa.Array, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of up to `at_once` vectors of one width, and those vectors as a matrix."""
-    widths = embeddings.value_lengths().to_numpy()
-    for width in np.unique(widths):
-        own = np.flatnonzero(widths == width)
-        for places in np.split(own, range(at_once, len(own), at_once)):
-            yield places, embeddings.take(places).flatten().to_numpy().reshape(len(places), width)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from gameform.llm import pivot_search, queries, queries_sql
+from gameform.llm import queries, queries_sql, vector_routing
 from gameform.llm.collision_search import CollisionIndex, Hashing, nearest_neighbours
 from gameform.llm.pivot_index import PivotIndex
 from gameform.llm.pivot_search import exact_top_k, quantized
@@ -102,20 +102,28 @@ def test_the_pivot_index_skips_most_rings_of_clustered_vectors():
     assert index.rings_opened < 0.25 * len(own) * len(index.rings)
 
 
-def test_queries_among_clusters_visit_few_blocks_and_miss_nothing(spark, monkeypatch):
+@pytest.mark.parametrize(("search", "recall"), [(exact_top_k, 1), (nearest_neighbours, 0.9)])
+def test_queries_among_clusters_visit_few_blocks(spark, monkeypatch, search, recall):
     def counting(rows, asked, *arguments):
         visits.append(asked.selectExpr("sum(size(blocks))").first()[0])
         return search_blocks(rows, asked, *arguments)
 
-    visits, search_blocks = [], pivot_search.search_blocks
-    monkeypatch.setattr(pivot_search, "search_blocks", counting)
+    visits, search_blocks = [], vector_routing.search_blocks
+    monkeypatch.setattr(vector_routing, "search_blocks", counting)
     vectors = dict(enumerate(clustered(3000, 8).astype(np.int64).tolist()))
     rows = documents(spark, vectors.items(), "vec_id bigint, embedding array<int>")
-    found = exact_top_k(rows, rows.where("vec_id < 60"), 5, block_rows=125)
-    assert rows_of(found) == brute_force(vectors, range(60), 5)
+    found = rows_of(search(rows, rows.where("vec_id < 60"), 5, block_rows=125))
+    assert len(found) == 300
+    assert len(set(found) & set(brute_force(vectors, range(60), 5))) >= recall * 300
     assert sum(visits) < 0.3 * 60 * 24
 
 
+def test_a_huge_query_is_searched_if_only_its_own_score_would_overflow():
+    vectors = np.array([[5 * 10**9, 1], [3, 4], [90, -2], [-7, 7]])
+    found, scores = PivotIndex(vectors).search(vectors[:2], np.arange(2), 1)
+    assert (found.tolist(), scores.tolist()) == ([[2], [0]], [[45 * 10**10 - 2], [15 * 10**9 + 4]])
+
+
 def test_scores_that_might_overflow_are_refused():
     vectors = np.full((3, 2), 1 << 40)
     with pytest.raises(OverflowError):

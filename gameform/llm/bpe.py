@@ -28,7 +28,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id` and `token_ids` for every row of `docs`, over its whole `text`.
 
     The ids are those of the tokenizer with nothing added, cut off or padded. A null or empty text
-    has none. Null ids and repeated rows pass through. Nothing is shuffled.
+    has none. Null ids and repeated rows pass through, and an empty table gives no rows. Nothing is
+    shuffled. An unbroken word is encoded whole, in memory linear in its length.
     """
     codec = per_worker(docs.sparkSession, Codec, read_definition(tokenizer_path))
     return map_texts(docs, lambda texts: [codec().encode(texts)], "token_ids array<int>")
@@ -37,7 +38,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id` and the `decoded` text of every row's `token_ids`, special tokens included.
 
-    Null and unknown ids are skipped, and a null list gives an empty text.
+    Null and unknown ids are skipped, a null list gives an empty text, and an empty table no rows.
     """
     codec = per_worker(encoded.sparkSession, Codec, read_definition(tokenizer_path))
     ids = "CAST(coalesce(token_ids, array()) AS array<bigint>)"
@@ -45,7 +46,10 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """`encode` and `decode` in one pass: the ids, and the text that a model would see."""
+    """`encode` and `decode` in one pass: the ids, and the text that a model would see.
+
+    Odd rows and an empty table are treated as by those two.
+    """
     codec = per_worker(docs.sparkSession, Codec, read_definition(tokenizer_path))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -60,9 +64,9 @@ class FragmentEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         def merged(fragment: tuple[int, ...]) -> bytes:
-            symbols = list(fragment)
+            symbols = array("i", fragment)
             merge(symbols, vocabulary.merges)
-            return array("i", [symbol for symbol in symbols if symbol != GONE]).tobytes()
+            return array("i", filter(GONE.__ne__, symbols)).tobytes()
 
         self._vocabulary = vocabulary
         self._inner_pairs = _inner_pairs(vocabulary)

@@ -1,7 +1,9 @@
 """Counting BPE tokens without producing them."""
 
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from array import array
+from collections.abc import Iterable, MutableSequence
+from heapq import heappop, heappush, heapreplace
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +20,9 @@ Merges = dict[tuple[int, int], tuple[float, int]]
 # Stands in the place of a symbol that has merged into its left neighbour.
 GONE = -1
 
+# Words of more symbols are merged in typed arrays, which are slower but far smaller than lists.
+SHORT_WORD = 1 << 14
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` for every row of `docs`, over its whole `text`.
@@ -26,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     the length of that library's encoding with nothing added, cut off or padded: a special token
     written in a text is plain text to the first, and one token to the second. A null or empty text
     has no bytes and no tokens. Null ids and repeated rows pass through, and an empty table gives
-    no rows. Nothing is shuffled.
+    no rows. Nothing is shuffled. An unbroken word is merged whole, in memory linear in its length.
     """
     read = read_piece_model if tokenizer_path.endswith(".model") else read_definition
     counter = per_worker(docs.sparkSession, TokenCounter, read(tokenizer_path))
@@ -73,22 +78,27 @@ class TokenCounter:
         return np.diff(running(self._counts(words).to_numpy())[offsets])
 
 
-def merge(symbols: list[int], merges: Merges) -> int:
+def merge(symbols: MutableSequence[int], merges: Merges) -> int:
     """Merge neighbours in place, lowest rank and then leftmost first; return how many merged.
 
     The symbols form a doubly linked list, and a heap holds the pairs that can merge. An entry
     whose pair has changed since is skipped when it comes up, so n symbols take O(n log n).
     """
     end = len(symbols)
-    following, preceding = list(range(1, end + 1)), list(range(-1, end))
-    rules = map(merges.get, pairwise(symbols))
-    heap = [(rule[0], at, rule) for at, rule in enumerate(rules) if rule]
-    heapify(heap)
+    following, preceding = range(1, end + 1), range(-1, end)
+    pairs = ((rule[0], at) for at, rule in enumerate(map(merges.get, pairwise(symbols))) if rule)
+    if end <= SHORT_WORD:
+        following, preceding = list(following), list(preceding)
+        heap, push, pop = sorted(pairs), heappush, heappop
+    else:
+        following, preceding = array("i", following), array("i", preceding)
+        heap, push, pop = PackedHeap(pairs), PackedHeap.push, PackedHeap.pop
     merged = 0
     while heap:
-        _, at, rule = heappop(heap)
+        rank, at = pop(heap)
         partner = following[at]
-        if partner == end or merges.get((symbols[at], symbols[partner])) is not rule:
+        rule = partner < end and merges.get((symbols[at], symbols[partner]))
+        if not rule or rule[0] != rank:
             continue
         symbol = rule[1]
         symbols[at], symbols[partner] = symbol, GONE
@@ -96,7 +106,44 @@ def merge(symbols: list[int], merges: Merges) -> int:
         following[at], preceding[right] = right, at
         merged += 1
         if left >= 0 and (rule := merges.get((symbols[left], symbol))):
-            heappush(heap, (rule[0], left, rule))
+            push(heap, (rule[0], left))
         if right < end and (rule := merges.get((symbol, symbols[right]))):
-            heappush(heap, (rule[0], at, rule))
+            push(heap, (rule[0], at))
     return merged
+
+
+class PackedHeap:
+    """A heap of pairs of a rank and a position that takes four bytes for each.
+
+    The positions of one rank gather in a typed array, which is sorted when that rank comes up.
+    Only the head of each array is in the heap proper; that of an unsorted one is -1.
+    """
+
+    def __init__(self, entries: Iterable[tuple[float, int]]) -> None:
+        self._heads, self._unsorted, self._serials = [], {}, count()
+        for entry in entries:
+            self.push(entry)
+
+    def __bool__(self) -> bool:
+        return bool(self._heads)
+
+    def push(self, entry: tuple[float, int]) -> None:
+        """Add an entry."""
+        rank, at = entry
+        if rank not in self._unsorted:
+            self._unsorted[rank] = run = array("i")
+            heappush(self._heads, (rank, -1, next(self._serials), iter(run)))
+        self._unsorted[rank].append(at)
+
+    def pop(self) -> tuple[float, int]:
+        """Remove and return the least entry."""
+        at = -1
+        while at < 0:
+            rank, at, serial, rest = self._heads[0]
+            if at < 0:
+                np.frombuffer(self._unsorted.pop(rank), np.intc).sort()
+            if (later := next(rest, None)) is None:
+                heappop(self._heads)
+            else:
+                heapreplace(self._heads, (rank, later, serial, rest))
+        return rank, at

@@ -31,6 +31,9 @@ _NORMALIZERS = (
 _MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges")
 _SPECIAL_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+# The UTF-8 bytes, as one number, of each white-space character beyond ASCII. U+3000 is the last.
+_WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+
 # Latin-1 letters after at most one space: one piece, which is prepared character by character.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
@@ -63,13 +66,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data = bytes_of(texts)
     before, after = data[:-1], data[1:]
-    visible = (before > 0x20) & (before < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
+    word_ends = (before > 0x20) & (before != 0x7F) & ((after == ord(" ")) | (after == ord("\n")))
+    wide = np.flatnonzero(word_ends & (before > 0x7F))
+    endings = sum(data[wide - back].astype(np.int32) << 8 * back for back in range(3))
+    word_ends[wide] = ~np.isin([endings, endings & 0xFFFF], _WIDE_SPACES).any(axis=0)
     letter = (data | 0x20) - ord("a") < 26
 
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    cuts[1:-1] = word_ends
     cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & letter[1:]
     cuts[1:-1] |= letter[:-1] & ((after == ord(".")) | (after == ord(",")))
     return cut_into_words(texts, cuts)

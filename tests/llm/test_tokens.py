@@ -1,6 +1,7 @@
 """Counting, encoding and decoding, against the tokenizer library."""
 
 import json
+import tracemalloc
 from functools import cache
 from hashlib import sha256
 from pathlib import Path
@@ -11,10 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from gameform.llm import batches, bpe, queries
+from gameform.llm import batches, bpe, queries, token_counts
 from gameform.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from gameform.llm.token_counts import GONE, TokenCounter, count_tokens, merge, read_piece_model
-from gameform.llm.vocabulary import Vocabulary, read_definition
+from gameform.llm.vocabulary import Vocabulary, read_definition, split_words
 from gameform.llm.words import WordCache
 from tests.llm.samples import documents, ids_of, in_order, library, odd_rows, rows_of, table_rows
 
@@ -23,6 +24,7 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 
 TRICKY = [*" \n\t.,'aBséÉßÿ×÷1 \u0085 ́Σ", "  ", "'re", "the", "<|endoftext|>"]
+TRICKY += "\u0915\u093f\ud55c\u1680\u180e\u2003\u200b\u2028\u205f\u3000\ufeff\xb5\U0001f642"
 texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join)
 
 
@@ -56,6 +58,42 @@ def test_of_different_pairs_with_one_rank_the_leftmost_merges():
     assert symbols == [99, GONE, 3]
 
 
+@both_tokenizers
+def test_every_character_may_end_a_word_as_in_the_library(name):
+    tokenizer, _, codec = tools(name)
+    batch = [f"{c}  {c}\n\n{c} " for c in map(chr, [*range(0x7F, 0x3100), 0xFEFF, 0x1F642])]
+    encoded = codec.encode(pa.array(batch, pa.binary()))
+    assert encoded.to_pylist() == [ids_of(tokenizer, text) for text in batch]
+
+
+def test_texts_in_any_script_are_cut_at_their_spaces():
+    words, _ = split_words(pa.array(["यह एक", "한글 문장 🙂 끝\u3000 끝"], pa.binary()))
+    expected = ["यह", " एक", "한글", " 문장", " 🙂", " 끝\u3000 끝"]
+    assert words.cast(pa.string()).to_pylist() == expected
+
+
+symbol = st.integers(0, 3)
+
+
+@given(st.lists(symbol), st.dictionaries(st.tuples(symbol, symbol), st.tuples(symbol, symbol)))
+def test_typed_arrays_merge_like_lists_whatever_the_ranks(symbols, merges):
+    packed = symbols.copy()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "SHORT_WORD", 0)
+        count = merge(packed, merges)
+    assert (count, packed) == (merge(symbols, merges), symbols)
+
+
+def test_a_long_unbroken_word_takes_few_bytes_per_symbol():
+    (tokenizer, counter, _), word = tools(BYTE_TOKENIZER), "thereandbackagain" * 6000
+    tracemalloc.start()
+    (count,) = counter.count(pa.array([word], pa.binary()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == len(ids_of(tokenizer, word))
+    assert peak < 40 * len(word)
+
+
 @cache
 def piece_tools():
     model = read_piece_model(tokenizer_path(PIECE_TOKENIZER))

@@ -1,12 +1,16 @@
 """The tables of a corpus folder, and the settings that the queries and the pipeline share."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gameform.llm.mixing import Recipe
+from gameform.session import ARROW_BYTES_SETTING, SETTINGS
 from gameform.sources.feeds import Feed, Feeds
 
+log = logging.getLogger(__name__)
+
 DOCUMENTS = Feed(
     "documents",
     {
@@ -33,8 +37,19 @@ HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 
 
 def read(spark: SparkSession, folder: str, table: Feed) -> DataFrame:
-    """All rows of one of a folder's tables."""
-    return Feeds(spark, folder).read(table)
+    """All rows of one of a folder's tables, in a session that is `prepared` for them."""
+    return Feeds(prepared(spark), folder).read(table)
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """The session, with the library's limit on Arrow batches if it was built without any.
+
+    Whole jobs call this, to bound their memory in a session from elsewhere. Operators never do.
+    """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        log.info("setting %s to %s", ARROW_BYTES_SETTING, SETTINGS[ARROW_BYTES_SETTING])
+        spark.conf.set(ARROW_BYTES_SETTING, SETTINGS[ARROW_BYTES_SETTING])
+    return spark
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:

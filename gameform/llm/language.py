@@ -8,6 +8,7 @@ smoothed towards its domain's, that towards its address suffix's, and that towar
 long text decides by itself; the rest settles short and ambiguous ones.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from gameform.operators.frames import aggregate, small_frame
 from gameform.operators.joins import broadcast_if_small, skew_join
 from gameform.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # Trigrams are hashed into buckets, so a model takes 256 KB per language and 64 MB at most.
@@ -179,13 +182,38 @@ def keep_languages(
     host: str = "NULL",
     declared: str = "NULL",
     fusion: Fusion = Fusion(),
+    fill: str | None = None,
 ) -> DataFrame:
-    """The whole rows identified as one of the `wanted` languages; by default, as any at all."""
+    """The whole rows identified as one of the `wanted` languages; by default, as any at all.
+
+    A column to `fill` gets the language found wherever it is null, empty or 'und'. Texts that are
+    null or without letters go. Null ids do no harm, repeated rows stay or go together, and an
+    empty table stays empty. How many rows go is logged. A wanted language that the model does not
+    know raises `ValueError`.
+    """
+    wanted = list(model.languages if wanted is None else wanted)
+    if unknown := set(wanted) - {*model.languages, UNDETERMINED}:
+        raise ValueError(f"the model knows {model.languages}, but not {sorted(unknown)}")
     key = row_key("text", "'host'", f"string({host})", "'declared'", f"string({declared})")
-    verdicts = identify_languages(docs, model, host, declared, [f"{key} AS key"], fusion)
-    accepted = verdicts.language.isin(list(model.languages if wanted is None else wanted))
-    rejected = materialize(verdicts.where(~accepted).select("key").distinct(), "rejected")
-    return keyed(docs, key).join(broadcast_if_small(rejected), "key", "left_anti").select("doc.*")
+    carry = [f"{key} AS key", f"{_is_blank(fill) if fill else 'false'} AS is_blank"]
+    verdicts = identify_languages(docs, model, host, declared, carry, fusion)
+    verdicts = verdicts.withColumn("goes", ~F.col("language").isin(wanted))
+    # Most rows stay as they are, and need no verdict beside their text.
+    changes = verdicts.where("goes OR is_blank").groupBy("key", "language", "goes").count()
+    changes = materialize(changes, "verdicts")
+    gone = dict(aggregate(changes.where("goes"), ["language"], "sum(count)").collect())
+    log.log(logging.WARNING if gone else logging.INFO, "keeping %s; rows that go: %s", wanted, gone)
+
+    judged = keyed(docs, key).join(broadcast_if_small(changes), "key", "left")
+    kept = judged.where("goes IS NOT TRUE")
+    if fill:
+        filled = F.expr(f"IF({_is_blank(f'doc.{fill}')}, language, doc.{fill})")
+        kept = kept.withColumn("doc", F.col("doc").withField(fill, filled))
+    return kept.select("doc.*")
+
+
+def _is_blank(code: str) -> str:
+    return f"coalesce({code}, '') IN ('', '{UNDETERMINED}')"
 
 
 def _text_evidence(

@@ -35,6 +35,9 @@ THRESHOLD = 0.5
 # The log odds that a score gives a text right on the margin.
 MARGIN_LOG_ODDS = 3.0
 
+# The share of the sample that goes first to each class, however rare it is.
+RESERVED_SHARE = 0.1
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
 
@@ -45,8 +48,9 @@ class Training:
 
     The log-count ratios count all labelled documents, with `smoothing` added to every count. The
     descent runs on a sample, chosen by hash, of at most `max_examples` documents that together
-    hold at most `max_ngrams` n-grams. It stops after `max_epochs`, or once no projected gradient
-    exceeds `tolerance`. `cost` weighs the hinge loss against the length of the weights.
+    hold at most `max_ngrams` n-grams, and in which both classes have a place. It stops after
+    `max_epochs`, or once no projected gradient exceeds `tolerance`. `cost` weighs the hinge loss
+    against the length of the weights.
     """
 
     smoothing: float = 1.0
@@ -82,7 +86,8 @@ class QualityModel:
         """The `carry` columns of every row, and a `score` from 0 to 1 for its whole `text`.
 
         Nothing but the text counts. A null, empty or blank one has no n-grams and gets the bias's
-        score. Null ids and repeated rows pass through. Nothing is shuffled.
+        score. Null ids and repeated rows pass through, and an empty table gives no rows. Nothing is
+        shuffled.
         """
         parts = self.ratios, self.weights, self.bias
         model = per_worker(docs.sparkSession, QualityModel, *parts)
@@ -229,12 +234,25 @@ def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, training: Training) -> pa.Table:
-    """The examples with the lowest lots, as many as both bounds allow, in that order."""
-    drawn = examples.select("lot", "n").orderBy("lot").limit(training.max_examples).toArrow()
-    lots = drawn["lot"].to_numpy()[np.cumsum(drawn["n"].to_numpy()) <= training.max_ngrams]
+    """As many examples as both bounds allow: each class's reserved ones, then the lowest lots."""
+    classes = [examples.where("good"), examples.where("NOT good")]
+    lowest = (own.select("lot", "n").orderBy("lot").limit(training.max_examples) for own in classes)
+    drawn = [own.toArrow() for own in lowest]
+    lots, sizes = (column.to_numpy() for column in pa.concat_tables(drawn).columns)
+    ranks = np.concatenate([np.arange(len(own)) for own in drawn])
+    turns = np.minimum(ranks, np.ceil(RESERVED_SHARE * training.max_examples))
+    order = np.lexsort((lots, turns))[: training.max_examples]
+    chosen = order[np.cumsum(sizes[order]) <= training.max_ngrams]
+    is_good = chosen < len(drawn[0])
+    good, bad = map(_with_lots, classes, (lots[chosen[is_good]], lots[chosen[~is_good]]))
+    return good.union(bad).toArrow().sort_by("lot")
+
+
+def _with_lots(examples: DataFrame, lots: np.ndarray) -> DataFrame:
+    """The examples that have their table's lowest `lots`, which are in ascending order."""
     if not len(lots):
-        return examples.limit(0).toArrow()
+        return examples.limit(0)
     below = examples.where(examples.lot < int(lots[-1]))
     # Repeated rows share a lot, and only some of the last lot's may fit.
     last = examples.where(examples.lot == int(lots[-1])).limit(int((lots == lots[-1]).sum()))
-    return below.union(last).toArrow().sort_by("lot")
+    return below.union(last)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from gameform.llm import quality, queries
+from gameform.llm.corpus import HELD_OUT
 from gameform.llm.quality import NgramHasher, Training, dual_coordinate_descent, train_quality
 from tests.llm.samples import documents, in_order, odd_rows, prose, rows_of, table_rows
 
@@ -42,6 +43,40 @@ def test_the_descent_finds_the_widest_margin_that_the_cost_allows(cost, weight):
     assert [weights[0], bias] == pytest.approx([weight, 0], abs=1e-6)
 
 
+def test_a_model_reaches_the_least_objective_that_a_dense_solver_finds(spark):
+    texts = [prose(seed, 6) if seed % 3 else junk(seed) for seed in range(40)]
+    # Every seventh label is wrong, so that some examples stay inside the margin.
+    good = np.array([(seed % 3 > 0) != (seed % 7 == 0) for seed in range(40)])
+    labels = documents(spark, enumerate(good.astype(int).tolist()), LABELS)
+    training = Training(tolerance=1e-7, max_epochs=2000)
+    model = train_quality(documents(spark, enumerate(texts)), labels, training)
+
+    sets = features_of(*texts)
+    columns = sorted(set.union(*sets))
+    held = np.array([[feature in own for feature in columns] for own in sets])
+    in_good, in_bad = held[good].sum(axis=0) + 1, held[~good].sum(axis=0) + 1
+    scaled = held * np.log(in_good / in_good.sum() / (in_bad / in_bad.sum()))
+    unit = np.column_stack([scaled / np.linalg.norm(scaled, axis=1)[:, None], np.ones(40)])
+    signed = np.where(good[:, None], unit, -unit)
+
+    def objective(weights):
+        return weights @ weights / 2 + np.maximum(1 - signed @ weights, 0).sum()
+
+    products, duals = signed @ signed.T, np.zeros(40)
+    for _ in range(20_000):
+        duals = (duals + (1 - products @ duals) / np.trace(products)).clip(0, 1)
+    fitted = np.append(model.weights[columns], model.bias)
+    assert objective(fitted) == pytest.approx(objective(duals @ signed), rel=1e-5)
+    assert fitted == pytest.approx(duals @ signed, abs=1e-4)
+
+
+def test_a_rare_class_stays_in_the_sample(spark):
+    rows = [(n, prose(n, 5) if n > 2 else junk(2 * n + 1)) for n in range(2000)]
+    labels = documents(spark, [(n, int(n > 2)) for n in range(2000)], LABELS)
+    model = train_quality(documents(spark, rows), labels, Training(max_examples=100))
+    assert rows_of(model.keep_good(documents(spark, rows[:6])), "doc_id") == [(3,), (4,), (5,)]
+
+
 def test_a_texts_features_do_not_depend_on_its_neighbours():
     texts = ["one Two 3", "", "one", "one one", "  ", " one\n"]
     assert features_of(*texts) == [features_of(text)[0] for text in texts]
@@ -106,3 +141,12 @@ def test_the_query_is_right_on_held_out_documents(spark, small_dir):
     held = scored[scored.held_out]
     called_good = held.predicted.groupby(held.doc_id.map(labels)).mean()
     assert called_good[0] <= 0.1 and called_good[1] >= 0.98
+
+
+def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
+    labels = spark.read.parquet(f"{tiny_dir}/labels.parquet")
+    flipped = labels.selectExpr("doc_id", f"IF({HELD_OUT}, 1 - quality, quality) AS quality")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{tiny_dir}/documents.parquet")
+    usual, other = (queries.quality_scores(spark, str(own)) for own in (tiny_dir, tmp_path))
+    assert rows_of(other) == rows_of(usual)

@@ -5,6 +5,7 @@ but the last return the columns of `documents` and drop any others. No stage sho
 judge it, and each turns an empty table into an empty table.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -17,43 +18,58 @@ from gameform.llm.corpus import (
     DOCUMENTS,
     RECIPE,
     WORD_TOKENIZER,
+    prepared,
     read,
     tokenizer_path,
     training_labels,
 )
-from gameform.llm.language import keep_languages, train_text_model
+from gameform.llm.language import TextModel, keep_languages, train_text_model
 from gameform.llm.mixing import mix_sources
-from gameform.llm.quality import train_quality
+from gameform.llm.quality import QualityModel, train_quality
 from gameform.llm.simhash import drop_near_duplicates
 from gameform.llm.stages import stored_stage
 from gameform.sources.scratch import scratch_folder
 
+log = logging.getLogger("gameform.corpus_pipeline")
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognisably in one of the corpus's languages.
+def filter_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: TextModel | None = None,
+    wanted: Sequence[str] | None = None,
+) -> DataFrame:
+    """Keep the documents that are recognisably in a `wanted` language, and fill in a blank `lang`.
 
-    Those are learnt from `lang`, but a row is judged by its text and source, so a null `lang` does
-    no harm. Texts that are null or without letters go, and if no row has a `lang`, only those.
-    Repeated rows stay or go together.
+    Without a saved `model`, one is learnt from `lang`; all its languages are wanted by default. A
+    row is judged by its text and source alone. Texts that are null or without letters go, and if
+    there is no language to know, only those, with a warning. Repeated rows stay or go together.
     """
-    docs = docs.select(*DOCUMENTS.columns)
-    model = train_text_model(docs)
-    if not model.languages:
+    docs = _documents(spark, docs)
+    model = model or train_text_model(docs)
+    if not (model.languages or wanted):
+        log.warning("no row has a language and no model was given: only texts without letters go")
         return docs.where(docs.text.rlike(r"\p{L}"))
-    return keep_languages(docs, model, host="source")
+    return keep_languages(docs, model, wanted, host="source", fill="lang")
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier trained on the folder's `labels` takes for good.
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: QualityModel | None = None
+) -> DataFrame:
+    """Keep the documents that a saved `model`, or one trained on the folder's `labels`, calls good.
 
-    Only the text counts, and a null one is empty. Unless some documents are labelled good and some
-    bad, there is nothing to learn from, and all stay.
+    Only the text counts, and a null one is empty, so repeated rows stay or go together. A model
+    that has not seen both good and bad documents cannot judge: then all stay, with a warning.
     """
-    docs = docs.select(*DOCUMENTS.columns)
-    model = train_quality(docs, training_labels(spark, sf_dir))
-    return model.keep_good(docs) if model.weights.any() else docs
+    docs = _documents(spark, docs)
+    model = model or train_quality(docs, training_labels(spark, sf_dir))
+    if not model.weights.any():
+        log.warning("the quality model has not seen both good and bad documents: all stay")
+        return docs
+    return model.keep_good(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,20 +77,25 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null, empty and blank texts form one group.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENTS.columns), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(_documents(spark, docs), shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document comes twice, once, in part or not at all.
 
-    Null is a source, and repeated rows each count. A text without words is never taken.
+    Rows are in the order that was drawn, and each holds one unbroken stretch of its document. Null
+    is a source, and repeated rows each count. A text without words is never taken.
     """
-    mixed = mix_sources(docs.select(*DOCUMENTS.columns), RECIPE).documents()
+    mixed = mix_sources(_documents(spark, docs), RECIPE).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's `doc_id`, `n_tokens`, `token_ids` and `decoded` text. A null text is empty."""
+    """Every row's `doc_id`, `n_tokens`, `token_ids` and `decoded` text.
+
+    A null text is empty, and repeated rows are each encoded.
+    """
+    prepared(spark)
     coded = bpe.round_trip(docs, tokenizer_path(WORD_TOKENIZER))
     return coded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded")
 
@@ -105,7 +126,9 @@ def store_stages(
     """
     docs, tables = read(spark, sf_dir, DOCUMENTS), {}
     for name, stage in stages:
-        docs = tables[name] = stored_stage(spark, output, name, partial(stage, spark, docs, sf_dir))
+        tables[name] = stored_stage(spark, output, name, partial(stage, spark, docs, sf_dir))
+        log.info("%s: %d rows in, %d rows out", name, docs.count(), tables[name].count())
+        docs = tables[name]
     return tables
 
 
@@ -113,10 +136,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Store every stage's result, and print how many rows each holds."""
     parser = corpus_parser("corpus_pipeline", main.__doc__)
     parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    parser.add_argument("--languages", nargs="+", help="codes to keep (default: all known ones)")
+    parser.add_argument("--language-model", help="folder of a saved model (default: train one)")
+    parser.add_argument("--quality-model", help="folder of a saved model (default: train one)")
     args = parser.parse_args(argv)
-    for name, table in store_stages(start(args), args.corpus, args.output).items():
+    spark = start(args)
+    language = TextModel.load(spark, args.language_model) if args.language_model else None
+    quality = QualityModel.load(spark, args.quality_model) if args.quality_model else None
+    configured = {
+        filter_languages: partial(filter_languages, model=language, wanted=args.languages),
+        filter_quality: partial(filter_quality, model=quality),
+    }
+    stages = [(name, configured.get(stage, stage)) for name, stage in STAGES]
+    for name, table in store_stages(spark, args.corpus, args.output, stages).items():
         print(f"{name}: {table.count()} rows")
 
 
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    prepared(spark)
+    return docs.select(*DOCUMENTS.columns)
+
+
 if __name__ == "__main__":
     main()

@@ -1,11 +1,15 @@
 """The corpus pipeline, stage by stage."""
 
+import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from gameform.llm.corpus import DOCUMENTS, WORD_TOKENIZER
+from gameform.llm.corpus import DOCUMENTS, WORD_TOKENIZER, read, training_labels
+from gameform.llm.language import train_text_model
+from gameform.llm.quality import train_quality
 from gameform.sources.scratch import materialize
 from tests.llm.samples import (
     DOCUMENT_COLUMNS,
@@ -42,6 +46,10 @@ def ids_in(frame):
     return Counter(doc_id for (doc_id,) in rows_of(frame, "doc_id"))
 
 
+def table_of(folder, stage):
+    return pq.read_table(folder / "stages" / stage).to_pydict()
+
+
 def test_all_stages_but_the_last_return_documents(outputs):
     assert [dict(frame.dtypes) for frame in outputs[:-1]] == [DOCUMENTS.columns] * 4
 
@@ -50,6 +58,7 @@ def test_texts_in_no_known_language_go(outputs):
     kept = ids_in(outputs[0])
     assert not kept.keys() & {10_000, 10_001, 10_002, 10_003, 20_000}
     assert len(kept.keys() & range(200)) >= 198
+    assert (None,) not in rows_of(outputs[0], "lang")
 
 
 def test_bad_documents_go_and_good_ones_stay(outputs, tiny_dir):
@@ -69,10 +78,17 @@ def test_the_mix_holds_half_as_many_words_again(outputs):
     before, after = (rows_of(frame, "text", "n_chars") for frame in outputs[2:4])
     words = [sum(len(text.encode().split()) for text, _ in rows) for rows in (before, after)]
     assert words[1] == pytest.approx(1.5 * words[0], abs=11)
-    assert max(ids_in(outputs[3]).values()) == 2
     assert all(len(text) == n_chars for text, n_chars in after)
 
 
+def test_the_mix_holds_unbroken_stretches_and_no_document_more_than_twice(outputs):
+    sources, taken = dict(rows_of(outputs[2], "doc_id", "text")), Counter()
+    for doc_id, text in rows_of(outputs[3], "doc_id", "text"):
+        assert text in sources[doc_id]
+        taken[doc_id] += len(text.encode().split())
+    assert max(taken[doc_id] / len(sources[doc_id].encode().split()) for doc_id in taken) == 2
+
+
 def test_every_mixed_row_is_encoded(outputs):
     tokenizer = library(WORD_TOKENIZER)
     assert rows_of(outputs[4], "doc_id", "token_ids") == in_order(
@@ -88,29 +104,48 @@ def test_a_stage_takes_no_rows_and_rows_of_nulls(spark, tiny_dir, stage):
     assert len(rows_of(stage(spark, nulls, tiny_dir))) == kept
 
 
-def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, tiny_dir):
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, tiny_dir, caplog):
     texts = ["plain words", "другой язык", "12 + 34", "", None]
     rows = [(doc_id, text, None, "src1", None) for doc_id, text in enumerate(texts)]
     docs = documents(spark, rows, DOCUMENT_COLUMNS)
     assert rows_of(corpus_pipeline.filter_languages(spark, docs, tiny_dir)) == rows[:2]
+    assert "no model was given" in caplog.text
 
 
-def test_bad_labels_alone_do_not_empty_the_corpus(spark, tiny_dir):
+def test_bad_labels_alone_do_not_empty_the_corpus(spark, tiny_dir, caplog):
     good = {row["doc_id"] for row in table_rows(tiny_dir, "labels") if row["quality"]}
     given = table_rows(tiny_dir, "documents")
     rows = [tuple(doc.values()) for doc in given if doc["doc_id"] not in good]
     docs = documents(spark, rows, DOCUMENT_COLUMNS)
     assert rows_of(corpus_pipeline.filter_quality(spark, docs, tiny_dir)) == in_order(rows)
+    assert "all stay" in caplog.text
+
+
+def test_saved_models_filter_a_corpus_without_any_labels(spark, tiny_dir, tmp_path, caplog):
+    docs = read(spark, tiny_dir, DOCUMENTS)
+    train_text_model(docs).save(spark, f"{tmp_path}/language")
+    train_quality(docs, training_labels(spark, tiny_dir)).save(spark, f"{tmp_path}/quality")
+    docs.drop("lang").write.parquet(f"{tmp_path}/documents.parquet")
+    models = f"--language-model {tmp_path}/language --quality-model {tmp_path}/quality"
+    options = f"--corpus {tmp_path} --output {tmp_path}/stages --languages en {models}"
+    corpus_pipeline.main(options.split())
+
+    english, good = (table_of(tmp_path, name) for name in ("language_id", "quality_classifier"))
+    assert set(english["lang"]) == {"en"}
+    assert set(english["doc_id"]) == set(ids_in(docs.where("lang = 'en'")))
+    assert 0.7 * len(english["doc_id"]) < len(good["doc_id"]) < len(english["doc_id"])
+    assert "rows that go" in caplog.text
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix])
-def test_texts_are_shuffled_once(spark, tiny_dir, configure, stage):
+def test_texts_move_once_to_be_fetched_and_once_to_be_ordered(spark, tiny_dir, configure, stage):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     kept = stage(spark, spark.read.parquet(f"{tiny_dir}/documents.parquet"), tiny_dir)
     plan = kept._jdf.queryExecution().executedPlan().toString()
     above_the_texts, scan = plan.split("FileScan")[:2]
     assert "text#" in scan
-    assert above_the_texts.count("Exchange") == 1
+    ordering = ["range"] if stage == corpus_pipeline.mix else []
+    assert re.findall(r"Exchange (\w+?)[pP]artition", above_the_texts) == [*ordering, "hash"]
 
 
 def test_a_run_gives_token_ids(spark, tiny_dir):

@@ -14,8 +14,9 @@ Built = TypeVar("Built")
 # A text as its UTF-8 bytes; a null text is empty.
 TEXT_BYTES = "binary(coalesce(text, ''))"
 
-# How much text array code gets at once. A longer document is still handed over whole.
-SLICE_BYTES = 4 << 20
+# How much text array code gets at once; its n-grams can take thirty times as much memory. A longer
+# document is still handed over whole.
+SLICE_BYTES = 1 << 20
 
 
 def map_texts(

@@ -13,7 +13,6 @@ from gameform.operators.frames import aggregate, union_all
 from gameform.operators.joins import Lookup, is_small, salted_join
 from gameform.operators.series import Series
 from gameform.schema import FAMILIES, GAME_KEY, Family
-from gameform.sources.scratch import materialize
 
 IS_KEYED = "game_id IS NOT NULL AND game_date IS NOT NULL"
 
@@ -108,10 +107,9 @@ class History:
         fits = is_small(sides) if fits is None else fits
         teams = sides.select("team") if fits else sides.select("team").distinct()
         places = loads.select("row_id", *PLACE_IN_SERIES)
-        places = Lookup(teams, ["team"], fits, spread_by="game_id").matching(places)
-        games = materialize(first_loads(places), "games-of-teams")
+        games = first_loads(Lookup(teams, ["team"], fits, spread_by="game_id").matching(places))
         if "game_date" not in sides.columns:
-            sides = Lookup(sides.select(*GAME_KEY), GAME_KEY, fits).matching(games)
+            sides = first_loads(Lookup(sides.select(*GAME_KEY), GAME_KEY, fits).matching(places))
         ids = Batch.stored(recent_games(games, sides, fits).select("row_id", "game_date"), "recent")
         recent = with_blocks(ids.lookup(["row_id"]).matching(loads.where(ids.within("game_date"))))
         # If all their ids can be broadcast, no team's games are too many for one task.

@@ -103,7 +103,8 @@ def test_a_slate_is_filtered_in_the_scan_and_before_parsing(spark, tiny_dir, pla
 
 def test_a_days_forecast_picks_its_games_before_any_shuffle(spark, tiny_dir, written_plans):
     forecasts.predict_winners(spark, tiny_dir)
-    assert first_steps(written_plans, "box_score.parquet") == ["BroadcastHashJoin"] * 2
+    # Narrow scans for the sides' dates, their starters and their teams' games, then the wide one.
+    assert first_steps(written_plans, "box_score.parquet") == ["BroadcastHashJoin"] * 4
     (formed,) = (plan for plan in written_plans if "lag(" in plan)
     assert formed.rindex("lag(") < formed.index("BroadcastHashJoin [row_id")
 

@@ -21,7 +21,7 @@ SETTINGS = {
     # A table's few dozen month folders are listed sooner than a job to list them would start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # By default Python gets batches of up to 64 MB, and both ends hold several off the heap.
-    ARROW_BYTES_SETTING: str(8 << 20),
+    ARROW_BYTES_SETTING: str(2 << 20),
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

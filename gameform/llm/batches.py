@@ -1,5 +1,6 @@
 """Running array code over texts, in Arrow batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -47,8 +48,7 @@ def in_slices(
         slices = max(1, round(offsets[-1] / size))
         for first, end in runs(offsets[:-1] * slices // (offsets[-1] + 1)):
             yield batch.slice(first, end - first)
-        # A worker outlives its task, and Arrow's pool would keep the largest size it ever had.
-        pa.default_memory_pool().release_unused()
+        _release_unused()
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Callable[[], Built]:
@@ -61,7 +61,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Calla
     def built() -> Built:
         held = shared.value
         if "built" not in held:
+            # What earlier jobs built may be caught in reference cycles, and would stay beside this.
+            gc.collect()
             held["built"] = build(*held["data"])
+            _release_unused()
         return held["built"]
 
     return built
@@ -121,6 +124,12 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def _release_unused() -> None:
+    """A worker outlives its task, and both allocators would keep the largest size they ever had."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _stored_offsets(values: pa.Array) -> np.ndarray:
     large = values.type in (pa.large_binary(), pa.large_string())
     offsets = np.frombuffer(values.buffers()[1], np.int64 if large else np.int32)

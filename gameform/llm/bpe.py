@@ -20,7 +20,7 @@ from gameform.llm.vocabulary import Vocabulary, byte_of_symbol, encode_by_word,
 from gameform.llm.words import WordCache
 
 # How many fragments a worker remembers, and the most symbols that one of them may have.
-CACHED_FRAGMENTS = 32_768
+CACHED_FRAGMENTS = 8192
 CACHED_LENGTH = 16
 
 
@@ -64,7 +64,7 @@ class FragmentEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         def merged(fragment: tuple[int, ...]) -> bytes:
-            symbols = array("i", fragment)
+            symbols = list(fragment)
             merge(symbols, vocabulary.merges)
             return array("i", filter(GONE.__ne__, symbols)).tobytes()
 

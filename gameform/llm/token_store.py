@@ -41,8 +41,8 @@ MATRIX_COLUMNS = ("alphabet", "planes", "directories")
 
 SHARD_TOKENS = 2 << 20
 
-# Every call of the word cache goes through all of it, so it gets this many bytes of text.
-ENCODED_AT_ONCE = 8 << 20
+# How much memory a worker spends on remembering the ids of words.
+CACHE_BYTES = 48 << 20
 
 
 def write_tokens(
@@ -61,7 +61,7 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard = TaskContext.get().partitionId() << 32
         pending, shard, reached = [], 0, 0
-        for part in in_slices(batches, "text", ENCODED_AT_ONCE):
+        for part in in_slices(batches, "text"):
             ids, offsets = encode_by_word(part["text"], packed_ids())
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             shards = (reached + offsets[:-1]) // shard_tokens
@@ -172,7 +172,7 @@ def _word_encoder(definition: str) -> WordCache:
             return array("i", [token.id for token in model.tokenize(piece)]).tobytes()
         return array("i", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    return WordCache(packed_ids, pa.binary())
+    return WordCache(packed_ids, pa.binary(), CACHE_BYTES)
 
 
 def _shard_row(shard: int, pending: list[tuple[list, np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -1,48 +1,76 @@
 """Doing costly work once per distinct word instead of once per occurrence."""
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_CACHE_BYTES = 48 << 20
-MAX_CACHE_CHUNKS = 256
+from gameform.llm.batches import bytes_of, offsets_of
+
+MAX_CACHE_BYTES = 16 << 20
+
+# These size the hash table, in which every word has two possible slots.
+BYTES_PER_SLOT = 20
+MIN_SLOTS = 1 << 12
 
 
 class WordCache:
-    """Applies `compute` to arrays of words, and remembers its results in an Arrow table.
+    """Applies `compute` to arrays of words, and remembers its results in a few flat buffers.
 
-    `compute` turns a string into a value of the type `kind`. A full cache keeps only the words of
-    the latest call, which costs time and never changes a result.
+    `compute` turns a string into a value of the type `kind`, which is binary or of fixed width. A
+    full cache keeps only the words of the latest call, and a word may lose its slot to another.
+    Both cost time and never change a result.
     """
 
     def __init__(
         self, compute: Callable[[str], object], kind: pa.DataType, max_bytes: int = MAX_CACHE_BYTES
     ) -> None:
-        self._compute = compute
-        self._max_bytes = max_bytes
-        self._known = pa.schema({"word": pa.binary(), "result": kind}).empty_table()
+        self._compute, self._kind, self._max_bytes = compute, kind, max_bytes
+        self._raw_kind = kind if kind == pa.binary() else pa.binary(kind.byte_width)
+        self._slots = np.zeros(max(MIN_SLOTS, max_bytes // BYTES_PER_SLOT), np.int32)
+        self._clear()
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of the UTF-8 `words`. Invalid bytes are read as U+FFFD."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary())
-        # The hash table is built over this call's words, which are far fewer than those cached.
-        matches = pc.index_in(self._known["word"], distinct)
-        found = matches.drop_null().to_numpy()
-        places = np.full(len(distinct), -1, np.int32)
-        places[found] = np.arange(len(found))
-
-        missing = np.flatnonzero(places < 0)
-        places[missing] = np.arange(len(found), len(distinct))
-        new_words = distinct.take(missing)
-        spelled = new_words.to_numpy(zero_copy_only=False)
-        new_results = [self._compute(word.decode(errors="replace")) for word in spelled]
-        new = pa.table([new_words, new_results], self._known.schema)
-
-        used = pa.concat_tables([self._known.filter(matches.is_valid()), new]).combine_chunks()
-        self._known = pa.concat_tables([self._known, new])
-        if self._known.nbytes > self._max_bytes or self._known[0].num_chunks > MAX_CACHE_CHUNKS:
-            self._known = used
-        return used["result"].chunk(0).take(places[coded.indices.to_numpy()])
+        spelled = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spelled), np.int64, len(spelled))
+        homes = np.array([hashes, hashes >> 32]) % len(self._slots)
+        places = np.zeros(len(distinct), np.int32)
+        for held in self._slots[homes]:
+            is_same = pc.equal(self._values(held), distinct).to_numpy(zero_copy_only=False)
+            places = np.maximum(places, held * is_same)
+
+        missing = np.flatnonzero(places == 0)
+        new = [self._compute(word.decode(errors="replace")) for word in spelled[missing]]
+        new = pa.array(new, self._kind).view(self._raw_kind).cast(pa.binary())
+        places[missing] = self._add(distinct.take(missing), new, homes[:, missing])
+        results = self._values(places + 1)
+        if len(self._data) + 4 * len(self._offsets) > self._max_bytes:
+            self._clear()
+            self._add(distinct, results, homes)
+        return results.cast(self._raw_kind).view(self._kind).take(coded.indices)
+
+    def _clear(self) -> None:
+        """Leave only the value at place 0, which free slots point to."""
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+        self._slots[:] = 0
+
+    def _add(self, words: pa.Array, results: pa.Array, homes: np.ndarray) -> np.ndarray:
+        """Store each word with its result right behind it, and return the words' places."""
+        places = len(self._offsets) - 1 + 2 * np.arange(len(words))
+        in_turns = np.arange(2 * len(words)).reshape(2, len(words)).T.ravel()
+        values = pa.concat_arrays([words, results]).take(in_turns)
+        ends = len(self._data) + offsets_of(values)[1:]
+        self._offsets.frombytes(ends.astype(np.int32).tobytes())
+        self._data += bytes_of(values).tobytes()
+        first, second = homes
+        self._slots[np.where(self._slots[first] == 0, first, second)] = places
+        return places
+
+    def _values(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers).take(places)

@@ -187,6 +187,16 @@ def test_a_word_is_computed_again_only_after_the_cache_was_full(max_bytes, calls
     assert len(seen) == calls
 
 
+@given(st.lists(st.lists(st.text("ab\0", max_size=3))))
+def test_words_that_share_slots_still_get_their_own_results(calls):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gameform.llm.words.MIN_SLOTS", 2)
+        cache = WordCache(lambda word: 2 * word.encode(), pa.binary(), max_bytes=200)
+        for words in calls:
+            results = cache(pa.array(words, pa.binary())).to_pylist()
+            assert results == [2 * word.encode() for word in words]
+
+
 def test_batches_are_sliced_by_bytes_and_never_within_a_text():
     batch = pa.record_batch({"text": [b"ab", b"", b"c", b"defghijkl", b"m", b"n"]})
     parts = [part["text"].to_pylist() for part in batches.in_slices([batch], "text", size=4)]

@@ -167,7 +167,9 @@ def identify_languages(
 
     levels = "suffix_votes", "domain_votes", "host_votes", "votes"
     informed = skew_join(rows, _host_votes(rows, width), ["host"], spread_by="carried")
-    return informed.withColumn("fused", fuse("log_odds", "tag", *levels)).select(
+    # Without this mark a later filter gets its own copy of the call, and a second worker per task.
+    fused = fuse.asNondeterministic()("log_odds", "tag", *levels)
+    return informed.withColumn("fused", fused).select(
         "carried.*",
         named("fused.best", f"fused.confidence >= {fusion.min_confidence}").alias("language"),
         F.expr("IF(trigrams > 0, fused.confidence, 0) AS confidence"),

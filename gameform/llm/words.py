@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from gameform.llm.batches import bytes_of, offsets_of
 
-MAX_CACHE_BYTES = 16 << 20
+MAX_CACHE_BYTES = 40 << 20
 
 # These size the hash table, in which every word has two possible slots.
 BYTES_PER_SLOT = 20

@@ -90,7 +90,8 @@ def rank_documents(
         for lot in range(lots)
     )
     rank = f"row_number() OVER (PARTITION BY item_id ORDER BY score DESC, {_BY_ID}) AS rank"
-    members = found.selectExpr("item_id", "explode(members) AS doc_id", "score")
+    best = first_per_key(found, ["item_id"], "score DESC, array_min(members) NULLS LAST", k)
+    members = best.selectExpr("item_id", "explode(members) AS doc_id", "score")
     return members.selectExpr("item_id", rank, "doc_id", "score").where(f"rank <= {k}")
 
 

@@ -104,6 +104,9 @@ def recent_games(
     include the team's. `games` is read once, and should have little more than `PLACE_IN_SERIES`:
     fetch the statistics afterwards.
     """
+    if fits:
+        # Rows that fit one broadcast can be grouped without a shuffle.
+        wanted = wanted.coalesce(1)
     dates = aggregate(wanted, ["team"], "min(game_date) AS since", "max(game_date) AS until")
     touched = Lookup(dates, ["team"], fits, "game_id").joined(games).where("game_date <= until")
     starter = ["team", "sp_id"]

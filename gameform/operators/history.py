@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gameform.operators.batch import Batch
 from gameform.operators.dedup import first_per_key
-from gameform.operators.form import PLACE_IN_SERIES, packed, recent_games
+from gameform.operators.form import packed, recent_games
 from gameform.operators.frames import aggregate, union_all
 from gameform.operators.joins import Lookup, is_small, salted_join
 from gameform.operators.series import Series
@@ -22,6 +22,12 @@ def first_loads(loads: DataFrame) -> DataFrame:
     return first_per_key(loads.where(IS_KEYED), GAME_KEY, "row_id")
 
 
+def first_places(loads: DataFrame) -> DataFrame:
+    """The key, `row_id`, date and starter of the `first_loads`, which are found without a sort."""
+    firsts = (f"min_by({column}, row_id) AS {column}" for column in ("game_date", "sp_id"))
+    return aggregate(loads.where(IS_KEYED), GAME_KEY, "min(row_id) AS row_id", *firsts)
+
+
 def with_blocks(games: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Add the arrays `batting` and `pitching` that forms are taken over, unless they are there."""
     lacking = [family for family in families if family.block not in games.columns]
@@ -106,10 +112,9 @@ class History:
         """
         fits = is_small(sides) if fits is None else fits
         teams = sides.select("team") if fits else sides.select("team").distinct()
-        places = loads.select("row_id", *PLACE_IN_SERIES)
-        games = first_loads(Lookup(teams, ["team"], fits, spread_by="game_id").matching(places))
+        games = first_places(Lookup(teams, ["team"], fits, spread_by="game_id").matching(loads))
         if "game_date" not in sides.columns:
-            sides = first_loads(Lookup(sides.select(*GAME_KEY), GAME_KEY, fits).matching(places))
+            sides = first_places(Lookup(sides.select(*GAME_KEY), GAME_KEY, fits).matching(loads))
         ids = Batch.stored(recent_games(games, sides, fits).select("row_id", "game_date"), "recent")
         recent = with_blocks(ids.lookup(["row_id"]).matching(loads.where(ids.within("game_date"))))
         # If all their ids can be broadcast, no team's games are too many for one task.

@@ -163,6 +163,14 @@ def test_a_game_needs_only_five_games_of_its_starter_and_five_of_the_others(spar
     assert sorted(lookup(behind, "game_id", "runs")) == [20, 24, 28, 32, *range(34, 41)]
 
 
+def test_a_game_loaded_twice_has_the_date_and_starter_of_its_first_load(spark):
+    firsts = [load(game, sp_id=None if game == 3 else game // 10) for game in range(1, 30)]
+    again = [load(3, on=19, row_id=90, sp_id=2), load(20, on=9, row_id=91, sp_id=0)]
+    loads = frame(spark, BOX_SCORE, [*again, *firsts, load(18, row_id=0, game_date=None)])
+    behind = History.behind(loads, loads.where("game_id = 20").select("team", "game_id")).games
+    assert lookup(behind, "game_id", "row_id") == {game: game for game in range(15, 21)}
+
+
 def test_streamed_forecasts_compute_the_forms_once(
     spark, tiny_dir, tmp_path, written_plans, monkeypatch
 ):

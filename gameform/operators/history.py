@@ -83,7 +83,8 @@ Part = WholeTeams | HotTeams
 class History:
     """One row per team-game, with hot teams kept apart so that only they pay for being cut up.
 
-    Its games come `with_blocks`. Building one counts the rows per team, a scan of that column.
+    Games with statistics come `with_blocks`. Building one counts the rows per team, a scan of that
+    column.
     """
 
     parts: tuple[Part, ...]
@@ -94,12 +95,18 @@ class History:
 
         Its forms are taken over the statistics that `families` list.
         """
-        return cls._lay_out(with_blocks(loads.where(IS_KEYED), families), ("team",), first_loads)
+        keyed = loads.where(IS_KEYED)
+        return cls._lay_out(with_blocks(keyed, families), keyed, to_games=first_loads)
 
     @classmethod
     def of_games(cls, games: DataFrame, keys: Sequence[str] = ("team",)) -> "History":
         """The history of games that have an id and a date and are unique within `keys`."""
-        return cls._lay_out(games, tuple(keys), lambda rows: rows)
+        return cls._lay_out(with_blocks(games), games, tuple(keys))
+
+    @classmethod
+    def of_places(cls, games: DataFrame, measured: DataFrame) -> "History":
+        """`of_games` without statistics. Teams are counted on the same games in `measured`."""
+        return cls._lay_out(games, measured)
 
     @classmethod
     def behind(cls, loads: DataFrame, sides: DataFrame, fits: bool | None = None) -> "History":
@@ -132,12 +139,15 @@ class History:
 
     @classmethod
     def _lay_out(
-        cls, rows: DataFrame, keys: tuple[str, ...], to_games: Callable[[DataFrame], DataFrame]
+        cls,
+        rows: DataFrame,
+        measured: DataFrame,
+        keys: tuple[str, ...] = ("team",),
+        to_games: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> "History":
-        teams = Series.measure(rows, keys)
-        rows = with_blocks(rows)
+        teams = Series.measure(measured, keys)
         if teams.cuts is None:
             return cls((WholeTeams(to_games(rows.repartition(*keys)), keys),))
         hot, others = rows.where(teams.cuts.is_hot), rows.where(f"NOT {teams.cuts.is_hot}")
         whole = WholeTeams(to_games(others.repartition(*keys)), keys)
-        return cls((whole, HotTeams(to_games(hot), teams, measured=hot)))
+        return cls((whole, HotTeams(to_games(hot), teams, measured.where(teams.cuts.is_hot))))

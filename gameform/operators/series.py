@@ -165,11 +165,15 @@ class Series:
             dated = f"IF({condition}, game_date, NULL)"
             return f"lead({dated}, {steps}) IGNORE NULLS OVER ({self.window})"
 
-        # A later piece may begin with such a game, on this piece's last date at the earliest.
-        last_date = f"max(game_date) OVER (PARTITION BY {self._partition})"
-        is_passed = f"{date_ahead(counting, reach)} < coalesce({date_ahead(by, 1)}, {last_date})"
-        own = games if self.cuts is None else self.cuts.assign(games)
-        return own.selectExpr("*", f"({is_passed}) IS NOT TRUE AS {name}").drop("_piece")
+        passed_on, next_date = date_ahead(counting, reach), date_ahead(by, 1)
+        if self.cuts is None:
+            is_passed = f"{next_date} IS NULL OR {passed_on} < {next_date}"
+        else:
+            # A later piece may begin with such a game, on this piece's last date at the earliest.
+            last_date = f"max(game_date) OVER (PARTITION BY {self._partition})"
+            is_passed = f"{passed_on} < coalesce({next_date}, {last_date})"
+            games = self.cuts.assign(games)
+        return games.selectExpr("*", f"({is_passed}) IS NOT TRUE AS {name}").drop("_piece")
 
     @property
     def _partition(self) -> str:

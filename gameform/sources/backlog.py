@@ -34,6 +34,10 @@ class Backlog:
     def __bool__(self) -> bool:
         return self.reached > self.done
 
+    def revises(self) -> bool:
+        """True if a waiting commit did more than add rows."""
+        return any(kinds != {"insert"} for kinds in self.table.writes_after(self.done).values())
+
     def rows(self) -> DataFrame:
         """The rows that the waiting commits wrote."""
         return self.table.changes_between(self.done, self.reached)

@@ -132,6 +132,19 @@ def test_a_days_updates_read_statistics_only_from_the_months_they_need(
     assert lookup(stored, "form_source", "runs_avg", "runs_p_avg") == {"starter": (297, 42)}
 
 
+def test_a_late_game_reads_no_statistics_from_the_months_since(spark, warehouse, written_plans):
+    # Games 40 and 200 each spoil the next five forms. Game 43 comes late, and ends that for 46.
+    history = [load(game, hits=None if game in (40, 200) else 1) for game in range(1, 300)]
+    late = history.pop(42)
+    seed_features(warehouse, frame(spark, BOX_SCORE, history))
+    written_plans.clear()
+    add_updates_by_day(warehouse, frame(spark, UPDATES, [late]))
+
+    assert months_in(scans_of(written_plans, "/games/", "hits")) == {202205}
+    gained = warehouse.features[ATTACK].read().where("stored_on IS NOT NULL")
+    assert lookup(gained, "game_id", "runs_avg") == {46: 43}
+
+
 def test_a_batch_of_listings_reads_means_only_from_its_games_months(
     spark, tiny_dir, warehouse, tmp_path, written_plans
 ):

@@ -28,7 +28,8 @@ LONG_LIMIT = 2**63
 def integer_vectors(rows: DataFrame, scale: int, carry: Sequence[str] = ("vec_id",)) -> DataFrame:
     """The `carry` columns, and `embedding` with every component x as floor(`scale` * x).
 
-    Rows go whose vector is null or holds a null or non-finite component.
+    Rows go whose vector is null or holds a null or non-finite component. A floor beyond 64 bits
+    becomes the nearest number that fits.
     """
     finite = rows.where("forall(embedding, x -> abs(double(x)) < double('inf'))")
     floors = f"transform(embedding, x -> floor({scale} * double(x))) AS embedding"
@@ -78,17 +79,18 @@ class Codebooks:
         return rows.mapInArrow(run, schema)
 
     def decode(self, codes: DataFrame, carry: Sequence[str] = ("vec_id",)) -> DataFrame:
-        """The `carry` columns, and the integer `embedding` that each `code` stands for."""
+        """The `carry` columns, and the integer `embedding` that each `code` stands for.
+
+        A null code gives a null vector. A code with another number of parts fails the job, as does
+        one with an index that the codebooks lack.
+        """
         rows = codes.select(*carry, "code")
         schema = StructType([*rows.schema[:-1], *StructType.fromDDL("embedding array<bigint>")])
-        parts, _, width = self.entries.shape
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 *carried, code = batch.columns
-                components = self.entries[np.arange(parts), bytes_of(code).reshape(-1, parts)]
-                vectors = list_array(components.ravel(), offsets_of(code) * width)
-                yield pa.record_batch([*carried, vectors], names=schema.names)
+                yield pa.record_batch([*carried, self._vectors_of(code)], names=schema.names)
 
         return rows.mapInArrow(run, schema)
 
@@ -118,6 +120,17 @@ class Codebooks:
         means = (sums // np.maximum(counts, 1)).astype(np.int64)
         return Codebooks(np.where(counts > 0, means, self.entries))
 
+    def _vectors_of(self, codes: pa.Array) -> pa.Array:
+        parts, count, width = self.entries.shape
+        given = codes.drop_null()
+        indexes, offsets = bytes_of(given), offsets_of(given)
+        if (np.diff(offsets) != parts).any() or (indexes >= count).any():
+            raise ValueError(f"the codebooks take codes of {parts} indexes below {count}")
+        components = self.entries[np.arange(parts), indexes.reshape(-1, parts)]
+        missing = codes.is_null().to_numpy(zero_copy_only=False)
+        places = pa.array(np.cumsum(~missing) - 1, mask=missing)
+        return list_array(components.ravel(), offsets * width).take(places)
+
     def _parts_and_entries(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Both by part position; as Python integers if a distance might overflow 64 bits."""
         parts, _, width = self.entries.shape

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import PythonException
 
 from gameform.llm import queries, queries_sql
 from gameform.llm.equal_average import nearest_entries
@@ -94,6 +95,24 @@ def test_saved_codebooks_restore_vectors_that_each_have_an_entry(spark, tmp_path
     assert rows_of(codebooks.decode(codebooks.encode(vectors))) == rows_of(vectors)
 
 
+def test_floors_beyond_64_bits_stop_at_the_limits(spark):
+    assert table(spark, [(1, [1e30, -1e30])]).first().embedding == [2**63 - 1, -(2**63)]
+
+
+def test_a_null_code_stands_for_a_null_vector(spark):
+    rows = [(1, None), (2, b"\1\0"), (3, None), (4, b"\0\1")]
+    codes = spark.createDataFrame(rows, "vec_id bigint, code binary").coalesce(1)
+    decoded = Codebooks(np.arange(8).reshape(2, 2, 2)).decode(codes)
+    assert dict(decoded.collect()) == {1: None, 2: [2, 3, 4, 5], 3: None, 4: [0, 1, 6, 7]}
+
+
+@pytest.mark.parametrize("foreign", [[b"\0", b"\0\1\0"], [b"\0\2"]])
+def test_codes_of_other_codebooks_are_refused(spark, foreign):
+    codes = spark.createDataFrame(enumerate(foreign), "vec_id bigint, code binary").coalesce(1)
+    with pytest.raises(PythonException, match="2 indexes below 2"):
+        Codebooks(np.arange(8).reshape(2, 2, 2)).decode(codes).collect()
+
+
 @pytest.mark.parametrize("rows, expected", [([], []), ([(1, [])], [(1, b"\0\0", 0)])])
 def test_tables_without_components(spark, rows, expected):
     vectors = table(spark, rows)

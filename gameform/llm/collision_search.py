@@ -22,6 +22,14 @@ SMALLEST_RADIUS = 1e-3
 # How many random offsets the collision threshold is simulated with.
 THRESHOLD_TRIALS = 2000
 
+# How many pairs of a query and a row are counted at once, and how many components are multiplied.
+# Both keep their arrays within a processor's cache.
+PAIRS_AT_ONCE = 1 << 18
+COMPONENTS_AT_ONCE = 1 << 15
+
+# The query number, row number and score of some verified pairs.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -59,11 +67,8 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def search(vectors: np.ndarray, asked: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
-        index = CollisionIndex(vectors, k, hashing)
-        found, scores = zip(*map(index.search, asked, own))
-        query = np.repeat(np.arange(len(asked)), list(map(len, found)))
-        return query, np.concatenate(found), np.concatenate(scores)
+    def search(vectors: np.ndarray, asked: np.ndarray, own: np.ndarray) -> Pairs:
+        return CollisionIndex(vectors, k, hashing).search(asked, own)
 
     def prepared(side: DataFrame) -> DataFrame:
         doubles = side.selectExpr("vec_id", "CAST(embedding AS array<double>) AS embedding")
@@ -89,8 +94,9 @@ class CollisionIndex:
         projected = self._directions @ points.T + self._lanes[:, None]
         order = np.argsort(projected, axis=1)
         self._values = np.take_along_axis(projected, order, axis=1).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(vectors)))
-        self._array_ends = np.arange(hashing.projections + 1) * len(vectors)
+        self._array_starts = np.arange(hashing.projections) * len(vectors)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
 
         offsets = _unit(random.normal(size=(THRESHOLD_TRIALS, points.shape[1])))
         collisions = (np.abs(offsets @ self._directions.T) <= self._reach).sum(axis=1)
@@ -100,46 +106,81 @@ class CollisionIndex:
         cosines = np.sort(tried @ points[:, :-1].T, axis=1)[:, -min(k + 1, len(vectors))]
         self._first_radius = max(SMALLEST_RADIUS, _chord(np.median(cosines)))
         self._points = points[:, :-1]
-
-    def search(self, query: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows found for a query, best first, and their scores. Row `own` is left out."""
-        direction = _unit(query)
-        centres = self._directions[:, :-1] @ direction + self._lanes
-        starts = ends = np.searchsorted(self._values, centres)
-        collisions = np.zeros(len(self._vectors), np.int64)
-        unverified = np.arange(len(self._vectors)) != own
-        best, scores = np.empty(0, np.int64), np.empty(0)
-
-        radius = self._first_radius
-        while unverified.any():
-            reach = min(self._reach * radius, 3.0)
-            lower, upper = np.searchsorted(self._values, [centres - reach, centres + reach])
-            # Count the entries that the windows gain, or those still outside if they are fewer.
-            if (starts - lower + upper - ends).sum() <= len(self._rows) - (upper - lower).sum():
-                collisions += self._tally((lower, starts), (ends, upper))
-            else:
-                outside = self._tally((self._array_ends[:-1], lower), (upper, self._array_ends[1:]))
-                collisions = len(centres) - outside
-            starts, ends = lower, upper
-
-            frequent = np.flatnonzero(unverified & (collisions >= self._threshold))
-            unverified[frequent] = False
-            best = np.append(best, frequent)
-            # Unlike a matrix product, this rounds alike for equal vectors, so they tie exactly.
-            scores = np.append(scores, (self._vectors[frequent] * query).sum(axis=1))
-            kept = np.lexsort((best, -scores))[: self._k]
-            best, scores = best[kept], scores[kept]
-
-            needed = _chord(self._points[best[-1]] @ direction) if len(best) == self._k else np.inf
-            if needed <= radius:
-                break
-            radius = min(needed, radius * self._growth)
-        return best, scores
-
-    def _tally(self, *stretches: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """How often each row occurs between the given starts and ends in the sorted arrays."""
-        entries = [self._rows[start:end] for start, end in np.hstack(stretches).T.tolist()]
-        return np.bincount(np.concatenate(entries), minlength=len(self._vectors))
+        self.pairs_verified = 0
+
+    def search(self, queries: np.ndarray, own: np.ndarray) -> Pairs:
+        """The rows found for each query, best first. A query's `own` row is left out."""
+        at_once, found = max(1, PAIRS_AT_ONCE // len(self._vectors)), []
+        for batch in np.split(np.arange(len(queries)), range(at_once, len(queries), at_once)):
+            query, row, score = self._search_in_step(queries[batch], own[batch])
+            found.append((batch[query], row, score))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _search_in_step(self, queries: np.ndarray, own: np.ndarray) -> Pairs:
+        """Widen all queries' windows together, each until its k-th best lies within its radius."""
+        directions = _unit(queries)
+        centres = directions @ self._directions[:, :-1].T + self._lanes
+        unverified = np.arange(len(self._vectors)) != own[:, None]
+        searching, radii = np.arange(len(queries)), np.full(len(queries), self._first_radius)
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
+        while len(searching):
+            frequent = unverified & (self._collisions(centres[searching], radii) >= self._threshold)
+            unverified ^= frequent
+            place, row, score = self._verified(queries[searching], frequent)
+            pooled = map(np.concatenate, zip(best, (searching[place], row, score)))
+            best = query, row, _ = _best_per_query(*pooled, self._k)
+
+            needed, kth = np.full(len(queries), np.inf), _ranks(query) == self._k - 1
+            needed[query[kth]] = _chord(_products(self._points[row[kth]], directions[query[kth]]))
+            going_on = (needed[searching] > radii) & unverified.any(axis=1)
+            searching, unverified = searching[going_on], unverified[going_on]
+            radii = np.minimum(needed[searching], radii[going_on] * self._growth)
+        return best
+
+    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """In how many of each query's windows each row lies."""
+        reach = np.minimum(self._reach * radii, 3.0)[:, None]
+        lower, upper = np.searchsorted(self._values, [centres - reach, centres + reach])
+        starts, widths = np.array([lower - self._array_starts, upper - lower], self._places.dtype)
+        counts = np.zeros((len(centres), len(self._vectors)), np.min_scalar_type(len(self._places)))
+        for places, start, width in zip(self._places, starts.T, widths.T):
+            # Places are unsigned, so one before the window's start wraps around beyond its width.
+            counts += (places - start[:, None] < width[:, None]).view(np.uint8)
+        return counts
+
+    def _verified(self, queries: np.ndarray, chosen: np.ndarray) -> Pairs:
+        """The pairs marked in `chosen` whose score is among their query's k highest."""
+        query, row = np.divmod(np.flatnonzero(chosen), len(self._vectors))
+        self.pairs_verified += len(query)
+        score, at_once = np.empty(len(query)), -(-COMPONENTS_AT_ONCE // queries.shape[1])
+        for first in range(0, len(query), at_once):
+            some = slice(first, first + at_once)
+            score[some] = _products(self._vectors[row[some]], queries[query[some]])
+
+        ranks = _ranks(query)
+        by_query = np.full((len(queries), ranks.max(initial=self._k) + 1), -np.inf)
+        by_query[query, ranks] = score
+        beaten = score < np.partition(by_query, -self._k)[query, -self._k]
+        return query[~beaten], row[~beaten], score[~beaten]
+
+
+def _best_per_query(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> Pairs:
+    """Each query's `k` highest scores in order; ties go to the earlier row."""
+    order = np.lexsort((row, -score, query))
+    kept = order[_ranks(query[order]) < k]
+    return query[kept], row[kept], score[kept]
+
+
+def _ranks(ascending: np.ndarray) -> np.ndarray:
+    """How many equal values come before each."""
+    counts = np.bincount(ascending)
+    return np.arange(len(ascending)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Inner products row by row. Unlike in a matrix product, equal vectors round alike and tie."""
+    return np.einsum("ij,ij->i", vectors, others)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -147,9 +188,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
-def _chord(cosine: float) -> float:
-    """The distance between two unit vectors."""
-    return np.sqrt(max(0.0, 2 - 2 * cosine))
+def _chord(cosines: np.ndarray) -> np.ndarray:
+    """The distances between unit vectors."""
+    return np.sqrt(np.maximum(0.0, 2 - 2 * cosines))
 
 
 def _orthogonal_directions(random: np.random.Generator, count: int, width: int) -> np.ndarray:

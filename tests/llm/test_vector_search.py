@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from gameform.llm import queries, queries_sql, vector_routing
+from gameform.llm import collision_search, queries, queries_sql, vector_routing
 from gameform.llm.collision_search import CollisionIndex, Hashing, nearest_neighbours
 from gameform.llm.pivot_index import PivotIndex
 from gameform.llm.pivot_search import exact_top_k, quantized
@@ -140,13 +140,33 @@ def test_collision_counting_finds_nine_in_ten_within_a_single_block(shape):
         "clusters": clustered(4000, 200),
         "plane": normal[:, :2],
     }[shape]
-    index, hits = CollisionIndex(vectors, 10, Hashing()), 0
+    query, found, _ = CollisionIndex(vectors, 10, Hashing()).search(vectors[:60], np.arange(60))
+    hits = 0
     for own in range(60):
         exact = [row for row in np.argsort(-vectors @ vectors[own])[:11] if row != own][:10]
-        hits += len(set(index.search(vectors[own], own)[0]) & set(exact))
+        hits += len(set(found[query == own]) & set(exact))
     assert hits >= 0.9 * 600
 
 
+@pytest.mark.parametrize("count", [1, 4, 255, 256, 700])
+def test_a_query_finds_the_same_rows_alone_as_in_a_batch(count, monkeypatch):
+    vectors = np.random.default_rng(3).integers(1, 6, (count, 5)) - 2.5
+    index, own = CollisionIndex(vectors, 7, Hashing()), np.arange(min(count, 40))
+    together = index.search(vectors[own], own)
+    assert together[0].tolist() == own.repeat(min(7, count - 1)).tolist()
+
+    monkeypatch.setattr(collision_search, "PAIRS_AT_ONCE", 1)
+    monkeypatch.setattr(collision_search, "COMPONENTS_AT_ONCE", 1)
+    assert np.array_equal(index.search(vectors[own], own), together)
+
+
+def test_only_a_small_part_of_a_block_is_verified():
+    vectors, own = clustered(8000, 16), np.arange(100)
+    index = CollisionIndex(vectors, 5, Hashing())
+    index.search(vectors[own], own)
+    assert index.pairs_verified < 0.25 * len(own) * len(vectors)
+
+
 def test_the_approximate_query_has_high_recall_and_exact_scores(spark, tiny_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in table_rows(tiny_dir, "embeddings")}
     exact = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20)

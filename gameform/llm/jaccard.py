@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from gameform.llm.batches import list_array, map_texts, offsets_of, running
+from gameform.llm.batches import list_array, map_texts, offsets_of, owners, running, runs
 from gameform.llm.components import LINKS, connected_components, stars, unite
 from gameform.llm.rows import row_key
 from gameform.llm.set_skipping import BlockIndex, SkippingJoin
@@ -73,16 +73,26 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every two classes that match: `set_no`, a smaller `other_set_no`, and their `overlap`.
 
-        A group of near copies has a pair for every two of them; `components` does without those.
+        A group of near copies has a pair for every two of them; `components` and `link_counts` do
+        without those.
+        """
+        percent, columns = self.percent, "set_no bigint, other_set_no bigint, overlap bigint"
+        return self._all_meetings().applyInArrow(lambda sets: _own_pairs(sets, percent), columns)
+
+    def link_counts(self) -> DataFrame:
+        """Every row's `doc_id` and `n_links`, the number of other rows that it matches.
+
+        Links are added up in the tasks that find them, so no pair is shuffled, and a class counts
+        for all its copies at once. Near copies still take time for every two of them. A repeated
+        row links to its repeats, and one with an empty set has 0.
         """
         percent = self.percent
-        seated = self.visits.selectExpr("*", f"{_piece('pieces')} AS piece").selectExpr(
-            "*", "explode(sequence(0, pieces - 1)) AS other"
+        found = self._all_meetings().applyInArrow(
+            lambda sets: _matched_copies(sets, percent), "set_no bigint, copies bigint"
         )
-        meetings = seated.selectExpr("*", "sort_array(array(piece, other)) AS meeting")
-        columns = "set_no bigint, other_set_no bigint, overlap bigint"
-        found = self._grouped(meetings).applyInArrow(lambda sets: _pairs(sets, percent), columns)
-        return found.distinct()
+        counts = aggregate(found.union(self._copies()), ["set_no"], "sum(copies) - 1 AS n_links")
+        counted = skew_join(self.members, counts, ["set_no"], "left", spread_by="row_no")
+        return counted.selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
 
     def components(self) -> DataFrame:
         """Every row's `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches.
@@ -108,8 +118,25 @@ class JaccardJoin:
         percent = self.percent
         return self._grouped(meetings).applyInArrow(lambda sets: _stars(sets, percent), LINKS)
 
-    def _grouped(self, meetings: DataFrame) -> GroupedData:
-        seats = meetings.select("home", "meeting", "set_no", "entries")
+    def _copies(self) -> DataFrame:
+        """How many rows each class stands for."""
+        return aggregate(self.members.where("set_no IS NOT NULL"), ["set_no"], "count(*) AS copies")
+
+    def _all_meetings(self) -> GroupedData:
+        """Every two pieces of each home, and each piece alone.
+
+        A set brings the entries of all its `homes`, so two that match are found in any home that
+        they share, and the first of those can answer for them.
+        """
+        gathered = "flatten(collect_list(entries)) AS entries", "collect_list(home) AS homes"
+        whole = aggregate(self.visits, ["set_no"], *gathered).join(self._copies(), "set_no")
+        seated = self.visits.selectExpr("* EXCEPT (entries)", f"{_piece('pieces')} AS piece")
+        meetings = "transform(sequence(0, pieces - 1), other -> sort_array(array(piece, other)))"
+        met = seated.join(whole, "set_no").selectExpr("*", f"explode({meetings}) AS meeting")
+        return self._grouped(met, "piece", "homes", "copies")
+
+    def _grouped(self, meetings: DataFrame, *carried: str) -> GroupedData:
+        seats = meetings.select("home", "meeting", "set_no", "entries", *carried)
         return seats.join(self.sets, "set_no").groupBy("home", "meeting")
 
 
@@ -239,13 +266,46 @@ def _pairs(sets: pa.Table, percent: int) -> pa.Table:
     return pa.table(columns, names=["set_no", "other_set_no", "overlap"])
 
 
+def _own_pairs(sets: pa.Table, percent: int) -> pa.Table:
+    """The matches that one meeting answers for.
+
+    The others are between sets that share an earlier home, or within a piece that also meets alone.
+    """
+    sets = sets.sort_by("set_no")
+    pieces, (low, high) = sets["piece"].to_numpy(), sets["meeting"][0].as_py()
+    is_own = (pieces[:, None] != pieces) | (low == high)
+    listed = sets["homes"].combine_chunks()
+    homes, visitors = listed.flatten().to_numpy(), owners(offsets_of(listed))
+    earlier = np.argsort(homes)[: np.count_nonzero(homes < sets["home"][0].as_py())]
+    for first, end in runs(homes[earlier]):
+        acquainted = visitors[earlier[first:end]]
+        is_own[np.ix_(acquainted, acquainted)] = False
+    pairs = _pairs(sets, percent)
+    return pairs.filter(is_own[_ends(pairs, sets["set_no"].to_numpy())])
+
+
+def _matched_copies(sets: pa.Table, percent: int) -> pa.Table:
+    """For each set of a meeting, the `copies` of all sets in its `_own_pairs`."""
+    sets = sets.sort_by("set_no")
+    numbers, copies = sets["set_no"].to_numpy(), sets["copies"].to_numpy()
+    ends = np.array(_ends(_own_pairs(sets, percent), numbers))
+    matched = np.zeros_like(copies)
+    np.add.at(matched, ends, copies[ends[::-1]])
+    return pa.table({"set_no": numbers, "copies": matched})
+
+
 def _stars(sets: pa.Table, percent: int) -> pa.Table:
     """Links from the sets of one meeting to the smallest that their matches lead to."""
-    numbers, pairs = np.sort(sets["set_no"].to_numpy()), _pairs(sets, percent)
-    ends = (np.searchsorted(numbers, column.to_numpy()) for column in pairs.columns[:2])
+    numbers = np.sort(sets["set_no"].to_numpy())
+    ends = _ends(_pairs(sets, percent), numbers)
     return pa.table(stars(numbers, unite(np.arange(len(numbers)), *ends)))
 
 
+def _ends(pairs: pa.Table, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the two sets of each pair lie among ascending set `numbers`."""
+    return tuple(np.searchsorted(numbers, column.to_numpy()) for column in pairs.columns[:2])
+
+
 def _prefix_length(percent: int) -> str:
     """SQL for one more than the number of a set's shingles that a match can lack."""
     return f"({100 - percent} * size DIV 100 + 1)"

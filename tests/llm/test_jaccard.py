@@ -1,5 +1,6 @@
 """The Jaccard join against comparing all pairs. All texts are made up for the tests."""
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -39,6 +40,12 @@ def brute_force(rows, width, percent):
     return in_order((row[0], len(own), firsts.get(at)) for row, own, at in zip(rows, sets, groups))
 
 
+def counted_links(rows, width, percent):
+    pairs = all_pairs([shingles_of(text, width) for _, text in rows], percent)
+    links = Counter(end for pair in pairs for end in pair)
+    return in_order((doc_id, links[at]) for at, (doc_id, _) in enumerate(rows))
+
+
 def edited(text, seed, edits):
     words, random = text.split(), np.random.default_rng(seed)
     for place in random.choice(len(words), edits, replace=False):
@@ -114,6 +121,14 @@ def test_no_link_is_lost_however_the_homes_are_cut(spark, families, piece_sets):
     assert rows_of(join.pairs()) == in_order(expected)
 
 
+@pytest.mark.parametrize("piece_sets", [512, 3])
+def test_every_link_is_counted_once_across_homes_pieces_and_copies(spark, families, piece_sets):
+    rows = [*families, *families[:20], *odd_rows()]
+    join = jaccard_join(documents(spark, rows), 3, 80, piece_sets)
+    assert max(Counter(rows_of(join.visits, "set_no")).values()) > 1
+    assert rows_of(join.link_counts()) == counted_links(rows, 3, 80)
+
+
 def test_nothing_needs_to_fit_in_a_broadcast(spark, families, monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(jaccard, "is_small", lambda _: False)
@@ -137,7 +152,7 @@ def test_the_pieces_of_one_group_of_near_copies_do_not_all_meet(spark, monkeypat
 
 def test_an_empty_table_gives_no_rows(spark):
     join = jaccard_join(documents(spark, []))
-    assert rows_of(join.components()) == rows_of(join.pairs()) == []
+    assert rows_of(join.components()) == rows_of(join.pairs()) == rows_of(join.link_counts()) == []
 
 
 def test_the_query_equals_its_statement(spark, small_dir):

@@ -161,10 +161,13 @@ class Mix:
         blocks = f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length})) AS block"
         begin = f"greatest(start, block * {length})"
         end = f"least(start + size, block * {length} + length)"
+        # The slots grow with the corpus, but the planner sizes them by the few sources that they
+        # are drawn from, and would broadcast any number of them.
+        slots = self.slots.hint("merge")
         return (
             self.packed.where("size > 0")
             .selectExpr("row_no", "key", "source_no", "start", "size", blocks)
-            .join(self.slots, ["source_no", "block"])
+            .join(slots, ["source_no", "block"])
             .selectExpr("*", f"{begin} - start AS first_token", f"{end} - {begin} AS n_tokens")
             .where("n_tokens > 0")
         )

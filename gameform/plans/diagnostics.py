@@ -12,6 +12,7 @@ from gameform.operators.form import is_complete, packed, prior_forms
 from gameform.operators.frames import aggregate
 from gameform.operators.history import History, Part
 from gameform.operators.joins import skew_join
+from gameform.plans.documents import never_broadcast
 from gameform.plans.features import label_of
 from gameform.plans.training_data import TrainingData
 from gameform.schema import FAMILIES, GAME_KEY, STATS
@@ -20,9 +21,10 @@ from gameform.sources.scratch import materialize
 
 def source_disagreements(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per statistic, how often and by how much two sources of the same team-games differ."""
+    parsed = never_broadcast(fetched.selectExpr(*GAME_KEY, f"{packed(STATS)} AS fetched"))
     gaps = (
         stored.selectExpr(*GAME_KEY, f"{packed(STATS)} AS stored")
-        .join(fetched.selectExpr(*GAME_KEY, f"{packed(STATS)} AS fetched"), list(GAME_KEY))
+        .join(parsed, list(GAME_KEY))
         .selectExpr("stored", "posexplode(fetched) AS (place, value)")
         .selectExpr("place", "nanvl(value - stored[place], NULL) AS gap")
     )

@@ -14,7 +14,7 @@ from gameform.jobs.forecasting import stored_forms
 from gameform.jobs.games import apply_corrections, insert_games, seed_games
 from gameform.operators.history import History
 from gameform.plans.features import feature_rows, side_by_side
-from gameform.queries import forecasts, games, inputs
+from gameform.queries import diagnostics, forecasts, games, inputs
 from gameform.schema import ATTACK
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
 from gameform.streaming.tables import stream_features, stream_forecasts
@@ -226,3 +226,11 @@ def test_archiving_scans_the_documents_once(spark, tiny_dir, warehouse, written_
     archive_documents(warehouse, feeds.read(SCHEDULE), feeds.read(FETCHES))
     assert len(first_steps(written_plans, "boxscore_raw.parquet")) == 1
     assert sum(plan.count("from_json") for plan in written_plans) == 1
+
+
+@pytest.mark.parametrize("query", [diagnostics.scorer_disagreements, inputs.matchups_in])
+def test_parsed_documents_are_not_broadcast_on_a_guess(spark, tmp_path, plan_of, query):
+    land(tmp_path, BOX_SCORE, [load(1)])
+    land(tmp_path, SCHEDULE, [listing(1)])
+    land(tmp_path, FETCHES, [fetch(1)])
+    assert "Broadcast" not in plan_of(query(spark, str(tmp_path)))

@@ -12,6 +12,7 @@ from gameform.jobs.documents import archive_documents
 from gameform.jobs.features import add_updates_by_day, extend_features, seed_features
 from gameform.jobs.forecasting import stored_forms
 from gameform.jobs.games import apply_corrections, insert_games, seed_games
+from gameform.operators.frames import TASK_ROWS_SETTING
 from gameform.operators.history import History
 from gameform.plans.features import feature_rows, side_by_side
 from gameform.queries import diagnostics, forecasts, games, inputs
@@ -234,3 +235,17 @@ def test_parsed_documents_are_not_broadcast_on_a_guess(spark, tmp_path, plan_of,
     land(tmp_path, SCHEDULE, [listing(1)])
     land(tmp_path, FETCHES, [fetch(1)])
     assert "Broadcast" not in plan_of(query(spark, str(tmp_path)))
+
+
+def league(teams, games):
+    """The loads of some teams that each play a game a day."""
+    places = [(team, game) for team in range(teams) for game in range(1, games + 1)]
+    return [load(game, row_id=row, team=f"T{team}") for row, (team, game) in enumerate(places)]
+
+
+def test_a_longer_history_gets_more_tasks_instead_of_larger_ones(spark, configure):
+    configure(TASK_ROWS_SETTING, "50")
+    games = History.of_loads(frame(spark, BOX_SCORE, league(1000, 2))).games
+    tasks = games.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = lookup(tasks, "task", "count").values()
+    assert sum(sizes) == 2000 and max(sizes) <= 100

@@ -19,6 +19,7 @@ from gameform.queries import diagnostics, forecasts, games, inputs
 from gameform.schema import ATTACK
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
 from gameform.streaming.tables import stream_features, stream_forecasts
+from tests.compare import assert_same_rows
 from tests.samples import fetch, frame, land, listing, load, lookup
 
 
@@ -249,3 +250,36 @@ def test_a_longer_history_gets_more_tasks_instead_of_larger_ones(spark, configur
     tasks = games.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = lookup(tasks, "task", "count").values()
     assert sum(sizes) == 2000 and max(sizes) <= 100
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Treat a few rows as a bulk, of which nothing fits a broadcast."""
+    configure(TASK_ROWS_SETTING, "10")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("gameform.operators.joins.MAX_BROADCAST_BYTES", -1)
+
+
+def test_a_bulk_of_features_is_written_where_it_was_computed(
+    spark, warehouse, written_plans, as_if_large
+):
+    again = [load(7, on=40, team="T0", row_id=-1), load(8, on=50, team="T1", row_id=900)]
+    loads = frame(spark, BOX_SCORE, [*league(3, 35), *again, *again])
+    seed_features(warehouse, loads)
+    assert [plan.count("Exchange") for plan in written_plans if "lag(" in plan] == [1, 1]
+    assert warehouse.games.read().count() == 3 * 35
+    for family, stored in warehouse.read_features().items():
+        assert_same_rows(stored.drop("stored_on"), feature_rows(History.of_loads(loads), family))
+
+
+def test_many_documents_are_shuffled_once_on_their_way_to_the_archive(
+    spark, warehouse, tmp_path, written_plans, as_if_large, monkeypatch
+):
+    # A filter of one word lets the unlisted games through. The broken documents are made up.
+    monkeypatch.setattr("gameform.operators.joins.FILTER_WORDS", 1)
+    land(tmp_path, FETCHES, [fetch(1), fetch(2, doc="{"), fetch(500), fetch(501, doc="{")])
+    schedule = frame(spark, SCHEDULE, [listing(game) for game in range(1, 300)])
+    archive_documents(warehouse, schedule, spark.read.parquet(f"{tmp_path}/boxscore_raw.parquet"))
+    assert not any("REBALANCE" in plan for plan in written_plans)
+    assert lookup(warehouse.archive.read(), "fetch_id", "home_name") == {1: "Alder Anglers"}
+    assert lookup(warehouse.quarantine.read(), "fetch_id", "reason") == {2: "not_object"}

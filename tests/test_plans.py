@@ -283,3 +283,13 @@ def test_many_documents_are_shuffled_once_on_their_way_to_the_archive(
     assert not any("REBALANCE" in plan for plan in written_plans)
     assert lookup(warehouse.archive.read(), "fetch_id", "home_name") == {1: "Alder Anglers"}
     assert lookup(warehouse.quarantine.read(), "fetch_id", "reason") == {2: "not_object"}
+
+
+def test_a_bulk_of_games_is_stored_without_gathering_it(
+    spark, warehouse, written_plans, as_if_large
+):
+    again = [load(7, on=40, row_id=-1), load(8, on=50, row_id=900)]
+    seed_games(warehouse.games, frame(spark, BOX_SCORE, [*map(load, range(1, 36)), *again]))
+    assert not any("REBALANCE" in plan for plan in written_plans)
+    expected = {game: game for game in range(1, 36)} | {7: -1}
+    assert lookup(warehouse.games.read(), "game_id", "row_id") == expected

@@ -12,15 +12,18 @@ from gameform.jobs.documents import archive_documents
 from gameform.jobs.features import add_updates_by_day, extend_features, seed_features
 from gameform.jobs.forecasting import stored_forms
 from gameform.jobs.games import apply_corrections, insert_games, seed_games
+from gameform.operators.batch import Batch
 from gameform.operators.frames import TASK_ROWS_SETTING
 from gameform.operators.history import History
 from gameform.plans.features import feature_rows, side_by_side
+from gameform.plans.schedule import fetches_of, matchups
+from gameform.plans.slates import slate_sides
 from gameform.queries import diagnostics, forecasts, games, inputs
 from gameform.schema import ATTACK
 from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
 from gameform.streaming.tables import stream_features, stream_forecasts
 from tests.compare import assert_same_rows
-from tests.samples import fetch, frame, land, listing, load, lookup
+from tests.samples import document, fetch, frame, land, listing, load, lookup
 
 
 @pytest.fixture
@@ -293,3 +296,17 @@ def test_a_bulk_of_games_is_stored_without_gathering_it(
     assert not any("REBALANCE" in plan for plan in written_plans)
     expected = {game: game for game in range(1, 36)} | {7: -1}
     assert lookup(warehouse.games.read(), "game_id", "row_id") == expected
+
+
+def test_a_large_slate_shuffles_its_means_once_and_no_document(
+    spark, warehouse, plan_of, as_if_large
+):
+    seed_features(warehouse, frame(spark, BOX_SCORE, league(3, 9)))
+    listings = frame(spark, SCHEDULE, [listing(8)])
+    fetches = frame(spark, FETCHES, [fetch(game, doc=document("T2", "T0")) for game in (8, 9)])
+    assert not re.search(r"partitioning\((game|fetch)_id", plan_of(fetches_of(fetches, listings)))
+
+    games = Batch.stored(matchups(listings, fetches), "matchups")
+    sides = slate_sides(games.rows, stored_forms(warehouse)(games))
+    assert re.findall(r"hashpartitioning\((team|game_id)", plan_of(sides)) == ["game_id"] * 2
+    assert lookup(sides, "side", "team", "attack[0]") == {"home": ("T2", 5), "away": ("T0", 5)}

@@ -310,3 +310,21 @@ def test_a_large_slate_shuffles_its_means_once_and_no_document(
     sides = slate_sides(games.rows, stored_forms(warehouse)(games))
     assert re.findall(r"hashpartitioning\((team|game_id)", plan_of(sides)) == ["game_id"] * 2
     assert lookup(sides, "side", "team", "attack[0]") == {"home": ("T2", 5), "away": ("T0", 5)}
+
+
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_many_late_games_are_placed_without_joining_the_history_by_shuffle(
+    spark, warehouse, written_plans, as_if_large, monkeypatch, filter_words
+):
+    monkeypatch.setattr("gameform.operators.joins.FILTER_WORDS", filter_words)
+    history = [load(game, hits=None if game == 40 else 1) for game in range(1, 120)]
+    late = [history.pop(place) for place in (*range(115, 70, -3), 42)]
+    seed_features(warehouse, frame(spark, BOX_SCORE, history))
+    insert_games(warehouse.games, frame(spark, UPDATES, late))
+    written_plans.clear()
+    extend_features(warehouse, "2023-01-01")
+
+    assert not any("lag(" in plan and "_features/" in plan for plan in written_plans)
+    gained = warehouse.features[ATTACK].read().where("stored_on IS NOT NULL")
+    expected = {game: game - 3 for game in (46, *range(116, 71, -3))}
+    assert lookup(gained, "game_id", "runs_avg") == expected

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from gameform.functions.dates import DateRange
 from gameform.jobs.documents import archive_documents
-from gameform.jobs.features import add_updates_by_day, extend_features, seed_features
+from gameform.jobs.features import (
+    add_updates_by_day,
+    extend_features,
+    refresh_features,
+    seed_features,
+)
 from gameform.jobs.forecasting import stored_forms
 from gameform.jobs.games import apply_corrections, insert_games, seed_games
 from gameform.operators.batch import Batch
@@ -328,3 +333,14 @@ def test_many_late_games_are_placed_without_joining_the_history_by_shuffle(
     gained = warehouse.features[ATTACK].read().where("stored_on IS NOT NULL")
     expected = {game: game - 3 for game in (46, *range(116, 71, -3))}
     assert lookup(gained, "game_id", "runs_avg") == expected
+
+
+def test_a_refresh_shuffles_the_games_and_the_stored_rows_once_each(
+    spark, warehouse, written_plans, as_if_large
+):
+    seed_features(warehouse, frame(spark, BOX_SCORE, league(20, 7)))
+    insert_games(warehouse.games, frame(spark, UPDATES, [load(99, on=5, team="T3")]))
+    written_plans.clear()
+    changes = refresh_features(warehouse).where("family = 'attack'")
+    assert [plan.count("Exchange") for plan in written_plans if "lag(" in plan] == [2, 2]
+    assert lookup(changes, "game_id", "team", "change") == dict.fromkeys((6, 7), ("T3", "update"))

@@ -44,7 +44,10 @@ def publish_features(warehouse: Warehouse) -> None:
     def publish(family: Family) -> None:
         backlog = warehouse.backlog("lookups", warehouse.features[family])
         if backlog:
-            latest = first_per_key(backlog.rows(), GAME_KEY, "commit_no DESC")
+            latest = backlog.rows()
+            # Only a revision can bring a key a second time.
+            if backlog.revises():
+                latest = first_per_key(latest, GAME_KEY, "commit_no DESC")
             changed = warehouse.features_by_key[family].revise(latest, _as_changes)
             log.info("%s features: %d rows published", family.name, changed)
             backlog.finish()

@@ -17,6 +17,7 @@ from gameform.jobs.features import (
 )
 from gameform.jobs.forecasting import stored_forms
 from gameform.jobs.games import apply_corrections, insert_games, seed_games
+from gameform.jobs.lookup import publish_features
 from gameform.operators.batch import Batch
 from gameform.operators.frames import TASK_ROWS_SETTING
 from gameform.operators.history import History
@@ -344,3 +345,12 @@ def test_a_refresh_shuffles_the_games_and_the_stored_rows_once_each(
     changes = refresh_features(warehouse).where("family = 'attack'")
     assert [plan.count("Exchange") for plan in written_plans if "lag(" in plan] == [2, 2]
     assert lookup(changes, "game_id", "team", "change") == dict.fromkeys((6, 7), ("T3", "update"))
+
+
+def test_added_features_are_published_with_one_shuffle(spark, warehouse, written_plans):
+    seed_features(warehouse, frame(spark, BOX_SCORE, league(2, 8)))
+    written_plans.clear()
+    publish_features(warehouse)
+    assert [plan.count("Exchange") for plan in written_plans] == [1, 1]
+    for family, copy in warehouse.features_by_key.items():
+        assert_same_rows(copy.read(), warehouse.features[family].read())

@@ -1,5 +1,7 @@
 """Queries that test the choices behind the forecasts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gameform.concurrency import together
@@ -7,10 +9,11 @@ from gameform.jobs.forecasting import newest_models
 from gameform.operators.history import first_loads
 from gameform.plans import diagnostics as plans
 from gameform.plans import documents
-from gameform.plans.features import forms_of_tables
+from gameform.plans.slates import picked_forms
 from gameform.queries import inputs
 from gameform.queries.games import season_pythagorean
 from gameform.sources.feeds import BOX_SCORE, FETCHES, Feeds
+from gameform.sources.scratch import materialize
 
 
 def scorer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +41,16 @@ def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_scaling_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """By slate size, how many picks change when means are scaled as in training instead."""
-    features, scalers = inputs.features_and_scalers(spark, data_dir)
-    forms = forms_of_tables(features)
+    (features, scalers), games = together(
+        spark,
+        lambda: inputs.features_and_scalers(spark, data_dir),
+        lambda: materialize(inputs.matchups_in(spark, data_dir), "matchups"),
+    )
+    forms = partial(picked_forms, features=features)
     by_slate, by_training = together(
         spark,
-        lambda: inputs.stored_forecasts(spark, data_dir, forms),
-        lambda: inputs.stored_forecasts(spark, data_dir, forms, scalers=scalers),
+        lambda: inputs.stored_forecasts(spark, data_dir, forms, games=games),
+        lambda: inputs.stored_forecasts(spark, data_dir, forms, scalers=scalers, games=games),
     )
     return plans.scaling_gap(by_slate, by_training)
 

@@ -26,10 +26,18 @@ from gameform.plans.schedule import fetches_of, matchups
 from gameform.plans.slates import slate_sides
 from gameform.queries import diagnostics, forecasts, games, inputs
 from gameform.schema import ATTACK
-from gameform.sources.feeds import BOX_SCORE, FETCHES, SCHEDULE, UPDATES, Feeds
+from gameform.sources.feeds import (
+    BOX_SCORE,
+    FETCHES,
+    MODEL_FILES,
+    MODEL_VERSIONS,
+    SCHEDULE,
+    UPDATES,
+    Feeds,
+)
 from gameform.streaming.tables import stream_features, stream_forecasts
 from tests.compare import assert_same_rows
-from tests.samples import document, fetch, frame, land, listing, load, lookup
+from tests.samples import document, fetch, frame, land, listing, load, lookup, model_file, version
 
 
 @pytest.fixture
@@ -354,3 +362,14 @@ def test_added_features_are_published_with_one_shuffle(spark, warehouse, written
     assert [plan.count("Exchange") for plan in written_plans] == [1, 1]
     for family, copy in warehouse.features_by_key.items():
         assert_same_rows(copy.read(), warehouse.features[family].read())
+
+
+def test_both_scalings_share_one_reading_of_the_documents(spark, tmp_path, written_plans):
+    land(tmp_path, BOX_SCORE, league(2, 12))
+    land(tmp_path, SCHEDULE, [listing(10)])
+    land(tmp_path, FETCHES, [fetch(10, doc=document("T0", "T1"))])
+    land(tmp_path, MODEL_VERSIONS, [version("a", "att", 1), version("d", "def", 1)])
+    land(tmp_path, MODEL_FILES, [model_file("a", "att", 15, 1), model_file("d", "def", 17, 1)])
+    diagnostics.forecast_scaling_gap(spark, str(tmp_path))
+    assert len(first_steps(written_plans, "boxscore_raw.parquet")) == 1
+    assert set(first_steps(written_plans, "gameform-features")) == {"BroadcastHashJoin"}

@@ -1,6 +1,6 @@
 """Scoring rows with stored networks, in Arrow batches and in double precision."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,30 @@ def prediction(spark: SparkSession, network: Network, inputs: str) -> Column:
     return _prediction_by_id(spark, {"": network}, "''", inputs)
 
 
+def predictions_holding(
+    spark: SparkSession, network: Network, inputs: str, held: Sequence[float | None]
+) -> Column:
+    """An array of outputs: one for each of the `inputs` in turn replaced by its `held` value.
+
+    A row reaches Python once, whatever its width. `inputs` may hold nulls, but not be null.
+    """
+    _check_size([network])
+    shared = spark.sparkContext.broadcast((network.widths, network.weights))
+    stand_ins = np.array(held, np.float64)
+
+    @F.arrow_udf("array<double>")
+    def predict(rows: pa.Array) -> pa.Array:
+        widths, weights = shared.value
+        own = Network(widths, weights.astype(np.float64))
+        values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), widths[0])
+        turns = np.eye(widths[0], dtype=bool)
+        outputs = np.column_stack([own.predict(np.where(at, stand_ins, values)) for at in turns])
+        starts = np.arange(len(rows) + 1, dtype=np.int32) * widths[0]
+        return pa.ListArray.from_arrays(starts, pa.array(outputs.ravel(), from_pandas=True))
+
+    return predict(F.expr(inputs))
+
+
 def score_by_id(
     rows: DataFrame, lots: Iterable[Mapping[str, Network]], model_id: str, inputs: str, output: str
 ) -> DataFrame:
@@ -44,11 +68,15 @@ def in_lots(sizes: Mapping[str, int], limit: int = MAX_BROADCAST_WEIGHTS) -> lis
     return lots
 
 
+def _check_size(networks: Iterable[Network]) -> None:
+    if sum(network.weights.size for network in networks) > MAX_BROADCAST_WEIGHTS:
+        raise ValueError(f"cannot broadcast more than {MAX_BROADCAST_WEIGHTS} weights at once")
+
+
 def _prediction_by_id(
     spark: SparkSession, networks: Mapping[str, Network], model_id: str, inputs: str
 ) -> Column:
-    if sum(network.weights.size for network in networks.values()) > MAX_BROADCAST_WEIGHTS:
-        raise ValueError(f"cannot broadcast more than {MAX_BROADCAST_WEIGHTS} weights at once")
+    _check_size(networks.values())
     shared = spark.sparkContext.broadcast(
         {name: (each.widths, each.weights) for name, each in networks.items()}
     )

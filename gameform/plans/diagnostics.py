@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gameform.functions.numbers import TOLERANCE, array, doubles
+from gameform.functions.numbers import TOLERANCE, array
 from gameform.functions.win_rate import win_rate
 from gameform.models.registry import Model
-from gameform.models.scoring import prediction
+from gameform.models.scoring import prediction, predictions_holding
 from gameform.operators.form import is_complete, packed, prior_forms
 from gameform.operators.frames import aggregate
 from gameform.operators.history import History, Part
@@ -72,14 +72,14 @@ def input_reliance(data: TrainingData, model: Model) -> DataFrame:
     `mean_shift` is how far predictions move, and `mse_increase` how much worse they get.
     """
     scaled = data.scaler.scaled()
-    typical = doubles(data.cleaned.selectExpr(*(f"avg({value})" for value in scaled)).first())
-    muted = f"transform(inputs, (value, i) -> IF(i = place, {typical}[i], value))"
+    typical = data.cleaned.selectExpr(*(f"avg({value})" for value in scaled)).first()
     spark = data.features.sparkSession
+    # A plain explode would infer a filter, and so score every row a second time.
     scored = (
         data.later.selectExpr("label", f"{array(scaled)} AS inputs")
         .withColumn("usual", prediction(spark, model.network, "inputs"))
-        .selectExpr("*", f"explode(sequence(0, {len(scaled) - 1})) AS place")
-        .withColumn("muted", prediction(spark, model.network, muted))
+        .withColumn("held", predictions_holding(spark, model.network, "inputs", list(typical)))
+        .selectExpr("label", "usual", "posexplode_outer(held) AS (place, muted)")
     )
     return aggregate(
         scored,

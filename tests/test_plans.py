@@ -18,12 +18,16 @@ from gameform.jobs.features import (
 from gameform.jobs.forecasting import stored_forms
 from gameform.jobs.games import apply_corrections, insert_games, seed_games
 from gameform.jobs.lookup import publish_features
+from gameform.models.linear import linear_model
+from gameform.models.registry import Model
 from gameform.operators.batch import Batch
 from gameform.operators.frames import TASK_ROWS_SETTING
 from gameform.operators.history import History
+from gameform.plans.diagnostics import input_reliance
 from gameform.plans.features import feature_rows, side_by_side
 from gameform.plans.schedule import fetches_of, matchups
 from gameform.plans.slates import slate_sides
+from gameform.plans.training_data import TrainingData
 from gameform.queries import diagnostics, forecasts, games, inputs
 from gameform.schema import ATTACK
 from gameform.sources.feeds import (
@@ -37,7 +41,7 @@ from gameform.sources.feeds import (
 )
 from gameform.streaming.tables import stream_features, stream_forecasts
 from tests.compare import assert_same_rows
-from tests.samples import document, fetch, frame, land, listing, load, lookup, model_file, version
+from tests.samples import day, document, fetch, frame, land, listing, load, lookup, model_file, version
 
 
 @pytest.fixture
@@ -373,3 +377,17 @@ def test_both_scalings_share_one_reading_of_the_documents(spark, tmp_path, writt
     diagnostics.forecast_scaling_gap(spark, str(tmp_path))
     assert len(first_steps(written_plans, "boxscore_raw.parquet")) == 1
     assert set(first_steps(written_plans, "gameform-features")) == {"BroadcastHashJoin"}
+
+
+def test_a_row_reaches_python_once_for_all_its_held_inputs(spark, warehouse, plan_of):
+    seed_features(warehouse, frame(spark, BOX_SCORE, league(1, 11)))
+    data = TrainingData(warehouse.features[ATTACK].read(), ATTACK, day(11))
+    network = linear_model([2 * (mean == "hits_avg") for mean in ATTACK.means], 0)
+    reliance = input_reliance(data, Model.new(network, data.scaler))
+    assert re.findall("Generate|ArrowEvalPython", plan_of(reliance)) == [
+        "Generate",
+        "ArrowEvalPython",
+    ]
+    # The training means run from 3 to 7, and the one later game has 8.
+    expected = dict.fromkeys(ATTACK.means, 0) | {"hits_avg": 2 * (8 - 5) / (7 - 3)}
+    assert lookup(reliance, "feature", "mean_shift") == expected

@@ -41,7 +41,18 @@ from gameform.sources.feeds import (
 )
 from gameform.streaming.tables import stream_features, stream_forecasts
 from tests.compare import assert_same_rows
-from tests.samples import day, document, fetch, frame, land, listing, load, lookup, model_file, version
+from tests.samples import (
+    day,
+    document,
+    fetch,
+    frame,
+    land,
+    listing,
+    load,
+    lookup,
+    model_file,
+    version,
+)
 
 
 @pytest.fixture

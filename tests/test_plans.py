@@ -29,7 +29,7 @@ from gameform.plans.schedule import fetches_of, matchups
 from gameform.plans.slates import slate_sides
 from gameform.plans.training_data import TrainingData
 from gameform.queries import diagnostics, forecasts, games, inputs
-from gameform.schema import ATTACK
+from gameform.schema import ATTACK, SIDES
 from gameform.sources.feeds import (
     BOX_SCORE,
     FETCHES,
@@ -284,6 +284,23 @@ def test_a_longer_history_gets_more_tasks_instead_of_larger_ones(spark, configur
     assert sum(sizes) == 2000 and max(sizes) <= 100
 
 
+def test_plain_form_forecasts_stay_in_tasks_that_follow_the_rows(spark, tmp_path, configure):
+    sides = [(team, on) for team in range(200) for on in range(1, 11)]
+    loads = [
+        load(team // 2 * 10 + on, on, row_id=row, team=f"T{team}", side=SIDES[team % 2])
+        for row, (team, on) in enumerate(sides)
+    ]
+    land(tmp_path, BOX_SCORE, loads)
+    land(tmp_path, SCHEDULE, [listing(game, 1) for game in range(1, 1001)] * 2)
+    configure(TASK_ROWS_SETTING, "50")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "199")
+    found = forecasts.form_baseline_forecast(spark, str(tmp_path))
+    tasks = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = lookup(tasks, "task", "count").values()
+    assert sum(sizes) == 500 and max(sizes) <= 50
+
+
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Treat a few rows as a bulk, of which nothing fits a broadcast."""

@@ -188,6 +188,21 @@ def test_every_epoch_is_measured_as_if_it_were_the_last(curved):
     assert train(curved, replace(SMALL, epochs=5)).curve == train(curved).curve[:5]
 
 
+def test_the_starting_weights_are_scored_on_the_test_rows_alone(spark, curved, monkeypatch):
+    scored, predict = spark.sparkContext.accumulator(0), Network.predict
+
+    def counted(network, inputs):
+        scored.add(len(inputs))
+        return predict(network, inputs)
+
+    test = curved.where("split = 'test'").toPandas()
+    errors = SMALL.fresh_network(2).predict(test[["a", "b"]].to_numpy()) - test.label
+    monkeypatch.setattr(Network, "predict", counted)
+    fit = train(curved, replace(SMALL, epochs=2))
+    assert fit.start_mse == pytest.approx(np.mean(errors**2), rel=1e-4)
+    assert scored.value == len(test) + 2 * curved.count()
+
+
 def test_scoring_gives_null_for_missing_inputs(spark):
     network = Network((2, 1), np.array([1.0, 10.0, -100.0]))
     rows = small_frame(spark, [([1.0, 2.0],), (None,), ([None, 2.0],)], "x array<double>")

@@ -1,5 +1,7 @@
 """Training and scoring leave silent units out, and still give what the whole network gives."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -99,3 +101,29 @@ def test_a_missing_input_spoils_its_own_output_only():
     network, inputs = half_silent(), np.array([[0.3, 0.1], [np.nan, 0.1]])
     whole, spoiled = network.predict(inputs)
     assert np.isnan(spoiled) and whole == pytest.approx(network.predict(inputs[:1])[0])
+
+
+def test_a_step_copies_no_layers_weights_or_slopes():
+    network = Network.fresh((2, 512, 256, 1), 0)
+    optimiser = Adam(1e-4, np.zeros((2, len(network.weights)), np.float32), steps=0)
+    dropout = Dropout(0.2, BATCH * 512, np.random.default_rng(1))
+    descent, (batch,) = Descent(network, optimiser, BATCH, dropout), batches(1, seed=6)
+    tracemalloc.start()
+    try:
+        descent.step(*batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < network.weights.nbytes / 10
+
+
+@pytest.mark.parametrize("size", [7, 160, 600, 1000])
+def test_the_weights_do_not_depend_on_where_the_gradient_is_cut(size, monkeypatch):
+    def weights_in_pieces_of(count):
+        monkeypatch.setattr(arithmetic, "UPDATE_WEIGHTS", count)
+        network = half_silent()
+        descend(network, batches(3, seed=7, second_input=2))
+        return network.weights
+
+    whole = weights_in_pieces_of(len(half_silent().weights))
+    np.testing.assert_allclose(weights_in_pieces_of(size), whole, rtol=1e-9, atol=1e-13)

@@ -203,6 +203,32 @@ def test_the_starting_weights_are_scored_on_the_test_rows_alone(spark, curved, m
     assert scored.value == len(test) + 2 * curved.count()
 
 
+def test_errors_are_measured_in_tasks_behind_the_training(spark, curved, tmp_path, monkeypatch):
+    trained, scored = ([spark.sparkContext.accumulator(0) for _ in range(8)] for _ in range(2))
+
+    def counting(calls, method):
+        def counted(*arguments):
+            calls[TaskContext.get().partitionId()].add(1)
+            return method(*arguments)
+
+        return counted
+
+    monkeypatch.setattr(Adam, "step", counting(trained, Adam.step))
+    monkeypatch.setattr(Network, "predict", counting(scored, Network.predict))
+    with pytest.raises(InterruptedError):
+        train(curved, saved=Stopping(spark, tmp_path, stop_after=3))
+    assert [calls.value > 0 for calls in trained] == [True] * 4 + [False] * 4
+    assert [calls.value > 0 for calls in scored] == [False] * 4 + [True] * 4
+
+
+@pytest.mark.parametrize("shards", [1, 4])
+def test_without_training_rows_the_weights_stay_as_they_are(curved, shards):
+    settings = replace(SMALL, epochs=1, shards=shards)
+    fit = train(curved.where("split = 'test'"), settings)
+    assert np.array_equal(fit.network.weights, settings.fresh_network(2).weights)
+    assert fit.test_mse == fit.start_mse > 0
+
+
 def test_scoring_gives_null_for_missing_inputs(spark):
     network = Network((2, 1), np.array([1.0, 10.0, -100.0]))
     rows = small_frame(spark, [([1.0, 2.0],), (None,), ([None, 2.0],)], "x array<double>")

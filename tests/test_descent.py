@@ -127,3 +127,32 @@ def test_the_weights_do_not_depend_on_where_the_gradient_is_cut(size, monkeypatc
 
     whole = weights_in_pieces_of(len(half_silent().weights))
     np.testing.assert_allclose(weights_in_pieces_of(size), whole, rtol=1e-9, atol=1e-13)
+
+
+def test_waking_units_leaves_the_other_weights_unsettled(updated):
+    quiet, loud = batches(REST_STEPS + 9, seed=8), batches(1, seed=9, second_input=2)
+    network = half_silent()
+    optimiser, dropout = tools(network)
+    descent = Descent(network, optimiser, BATCH, dropout)
+    for batch in quiet:
+        descent.step(*batch)
+    settled = network.weights.copy()
+    descent.step(*loud[0])
+    assert updated[-1] > updated[-2]
+    assert np.array_equal(network.weights, settled)
+
+
+@pytest.mark.parametrize("start", [half_silent(), Network((2, 1), np.zeros(3))])
+def test_a_block_of_batches_is_learnt_as_one_by_one_but_from_one_draw(start, monkeypatch):
+    lessons = batches(REST_STEPS + 9, seed=10) + batches(3, seed=11, second_input=2)
+    network, stepped = (Network(start.widths, start.weights.copy()) for _ in range(2))
+    expected, adam = descend(stepped, lessons)
+
+    monkeypatch.delattr(Dropout, "mask")
+    optimiser, dropout = tools(network)
+    descent = Descent(network, optimiser, BATCH, dropout)
+    blocks = np.split(np.array([np.column_stack(batch) for batch in lessons]), [100, 100])
+    assert [loss for block in blocks for loss in descent.learn(block)] == expected
+    descent.settle()
+    assert np.array_equal(network.weights, stepped.weights)
+    assert np.array_equal(optimiser.moments, adam.moments)

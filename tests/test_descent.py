@@ -156,3 +156,40 @@ def test_a_block_of_batches_is_learnt_as_one_by_one_but_from_one_draw(start, mon
     descent.settle()
     assert np.array_equal(network.weights, stepped.weights)
     assert np.array_equal(optimiser.moments, adam.moments)
+
+
+def mostly_linear():
+    """A network in which three of four first units fire on all inputs between 0 and 1."""
+    network = Network(WIDTHS, Network.fresh(WIDTHS, 0).weights.astype(float))
+    first, second, *_ = network.blocks()
+    first[-1, np.arange(WIDTHS[1]) % 4 > 0] = 1
+    second[-1] = np.linspace(-1, 1, WIDTHS[2])
+    return network
+
+
+def test_scoring_folds_the_units_that_fire_on_every_row(monkeypatch):
+    network = mostly_linear()
+    inputs = signal = np.random.default_rng(12).random((2 * arithmetic.SCORING_ROWS, 2))
+    for kernel, bias in network.layers():
+        expected = signal @ kernel + bias
+        signal = np.maximum(expected, 0)
+
+    shapes, matmul = [], np.matmul
+
+    def noted(left, right, out):
+        shapes.append(left.shape)
+        return matmul(left, right, out=out)
+
+    monkeypatch.setattr(np, "matmul", noted)
+    assert network.predict(inputs) == pytest.approx(expected[:, 0], rel=1e-9)
+    assert max(terms for units, terms in shapes if units == WIDTHS[2]) <= WIDTHS[1] / 4 + 3
+
+
+@pytest.mark.parametrize("odd", [np.nan, np.inf, -50.0])
+def test_an_odd_row_among_folded_ones_leaves_each_with_its_own_output(odd):
+    network = mostly_linear()
+    inputs = np.random.default_rng(13).random((arithmetic.SCORING_ROWS, 2))
+    inputs[7, 0] = odd
+    with np.errstate(invalid="ignore"):
+        alone = np.concatenate([network.predict([row]) for row in inputs])
+        assert network.predict(inputs) == pytest.approx(alone, rel=1e-9, nan_ok=True)
